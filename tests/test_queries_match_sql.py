@@ -4,6 +4,7 @@ import pytest
 
 from tests.odd_shop import odd_tables
 from tests.support import assert_matches_sql, queries_of, write_data_folder
+from tillhouse.analytics import queries as analytics
 from tillhouse.changes import queries as changes
 from tillhouse.loads import queries as loads
 from tillhouse.models import queries as models
@@ -12,7 +13,7 @@ from tillhouse.plans import queries as plans
 from tillhouse.quality import queries as quality
 from tillhouse.streaming import queries as streaming
 
-STATED = [query for query in queries_of(models, quality, loads, changes, plans, streaming) if plain_sql(query)]
+STATED = list(filter(plain_sql, queries_of(models, quality, loads, changes, plans, streaming, analytics)))
 each_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 
 

@@ -1,14 +1,16 @@
 """Daily series: filling their gaps, and looking back from a day without an unpartitioned window."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def without_gaps(series: DataFrame, value: str) -> DataFrame:
-    """A series of `date` and `value` with a row for every day from its first to its last; new days get 0."""
-    calendar = series.agg(F.sequence(F.min("date"), F.max("date")).alias("days")).select(F.explode("days").alias("date"))
+def without_gaps(series: DataFrame, value: str, through: date | None = None) -> DataFrame:
+    """A series of `date` and `value` with a row for each day from its first `through` its last; new days get 0."""
+    days = F.sequence(F.min("date"), F.lit(through) if through else F.max("date"))
+    calendar = series.agg(days.alias("days")).select(F.explode("days").alias("date"))
     return calendar.join(series, "date", "left").select("date", F.coalesce(value, F.lit(0)).alias(value))
 
 

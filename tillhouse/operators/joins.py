@@ -36,6 +36,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The values of `key`, null included, that would overload a task, each with the pieces to cut it into.
 
@@ -52,8 +57,7 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
         .orderBy(F.desc("is_total"), F.desc("sightings"))
         .take(MAX_HOT_KEYS + 1)
     )
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = {}
+    tasks, hot = shuffle_tasks(rows), {}
     for value, _, sightings in counts[1:]:
         task_loads = tasks * sightings / counts[0].sightings
         if sightings >= MIN_SIGHTINGS and task_loads > 0.5:

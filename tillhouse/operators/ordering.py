@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.scatter import scatter
+from tillhouse.operators.grouping import count_copies
 from tillhouse.schemas import MONEY
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.scratch import materialize
@@ -43,6 +44,27 @@ def with_position(rows: DataFrame, order: Order, name: str = "list_position") ->
     return with_totals_before(rows, order, **{name: F.lit(1)}).withColumn(name, F.col(name) + 1)
 
 
+def with_quantile_groups(rows: DataFrame, groups: int, **measures: Column) -> DataFrame:
+    """Add a column per entry of `measures`: which of `groups` equal parts of the stored `rows` each is in, from 1.
+
+    The part is decided exactly, by the share of rows with a strictly smaller value, so equal values share a part.
+    Only the least value of each part is collected, and the rows are compared with these instead of being shuffled.
+    Measures are whole numbers or money, and not null.
+    """
+    count, amounts = rows.count(), [measure.cast(MONEY) for measure in measures.values()]
+    values = rows.select(F.posexplode(F.array(*amounts)).alias("measure", "value"))
+    ranked = with_totals_before(count_copies(values, "measure", "value"), ["measure", "value"], before=F.col("copies"))
+    # Each earlier measure has put all rows before this one's.
+    part = F.expr(f"int(1 + {groups} * (before - bigint(measure) * {count}) div {max(count, 1)})")
+    starts = ranked.groupBy("measure", part).agg(F.min("value")).collect()
+
+    def part_of(measure: int) -> Column:
+        best_first = sorted((start[1:] for start in starts if start.measure == measure), reverse=True)
+        return F.coalesce(*(F.when(amounts[measure] >= least, number) for number, least in best_first), F.lit(1))
+
+    return rows.withColumns({name: part_of(measure) for measure, name in enumerate(measures)})
+
+
 def _offsets(totals: DataFrame) -> DataFrame:
     """Each range with the summed totals of those before it: one row per shuffle partition at most."""
     by_range = sorted(totals.collect())

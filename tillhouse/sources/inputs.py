@@ -26,6 +26,11 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
+def read_sales(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The shop's orders and its order lines."""
+    return read_inputs(spark, data_dir, "src_orders", "src_order_items")
+
+
 def read_raw_layer(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The folder's four raw tables, by name."""
     return {spec.name: read_input(spark, data_dir, spec.name) for spec in schemas.RAW_TABLES.values()}

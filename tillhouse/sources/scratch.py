@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,19 +31,25 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Like `checkpoint`, this cuts the lineage. Being Parquet, the result also lets later scans skip columns, and it has
     a true size for Spark to go by when it chooses a join.
     """
-    spark = spark or rows.sparkSession
-    path = (_scope.get() or scratch_folder(spark)).new_subfolder()
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(_scope.get(), spark or rows.sparkSession, rows)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Delete what `materialize` writes within the block at its end. For jobs that store all of their results."""
-    folder = scratch_folder(spark)
-    outer = _scope.set(folder)
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete what `materialize` writes within the block at its end.
+
+    The block is given a function that materializes a result so that it outlasts the block.
+    """
+    outer, inner = _scope.get(), scratch_folder(spark)
+    _scope.set(inner)
     try:
-        yield
+        yield partial(_store, outer, spark)
     finally:
-        _scope.reset(outer)
-        folder.discard_made()
+        _scope.set(outer)
+        inner.discard_made()
+
+
+def _store(folder: Folder | None, spark: SparkSession, rows: DataFrame) -> DataFrame:
+    path = (folder or scratch_folder(spark)).new_subfolder()
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
