@@ -25,7 +25,7 @@ _ODD_TIMES = [
 _ODD_TEXTS = ["", "   ", " Padded ", "\tTab", "Line\nbreak", " Hard space", 'Quo"te, \\', "ÉLAN", "～", "\U0001f6d2"]
 _CATEGORIES = ["Books", " Books ", "books", "Toys", "", " ", "\tToys", "Décor"]
 _STATUSES = ["paid"] * 7 + ["new"] * 2 + ["cancelled"]
-_ID_TEXTS = ["17", " 007 ", "0", "9223372036854775807", "9223372036854775808", "-1", "+1", "17.0", "1\n", "\t5", "٣", "", None]
+_ID_TEXTS = ["17", " 007 ", "0", str(2**63 - 1), str(2**63), "-1", "+1", "17.0", "1\n", "1\r", "\t5", "٣", "", None]
 _TIME_TEXTS = [
     "2024-05-07",
     " 2024-05-07T09:30:00.25 ",
@@ -48,6 +48,7 @@ _TIME_TEXTS = [
     None,
 ]
 _STATUS_TEXTS = ["paid", " new ", "cancelled", "PAID", 'paid, see "note"', "new\nrecheck", "\\", "#paid", "", None]
+_STATUS_TEXTS += ["paid\r", "paid\r\n", "\0paid", '"paid"', "\ufeffpaid"]
 
 
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
@@ -111,7 +112,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         for key in _ids(rng, 150)
     ]
     extract = [
-        (key, favouring_first(_ID_TEXTS), favouring_first(_ID_TEXTS), rng.choice(_TIME_TEXTS), rng.choice(_STATUS_TEXTS))
+        (key, favouring_first(_ID_TEXTS), favouring_first(_ID_TEXTS), *map(rng.choice, (_TIME_TEXTS, _STATUS_TEXTS)))
         for key in _ids(rng, 400)
     ]
     return {

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.sales import sold_lines
 from tillhouse.operators.grouping import count_copies, stack
-from tillhouse.operators.joins import shuffle_tasks, skew_join
+from tillhouse.operators.joins import skew_join
+from tillhouse.operators.sizes import shuffle_tasks
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 TILE_PRODUCTS = 256

@@ -4,16 +4,21 @@ A bulk basket links all of its products with each other. Those links are never l
 what all of them pass into the basket, less its own part.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import MAX_BULK, basket_items, bulk_bits, pairs_outside_bulk, with_both_products
 from tillhouse.operators.grouping import count_copies, stack
-from tillhouse.operators.joins import hot_keys, is_small, salted_join
+from tillhouse.operators.joins import Salting, hot_keys
+from tillhouse.operators.sizes import shuffle_tasks
 from tillhouse.sources.scratch import materialize, scratch_scope
 
+# The scores are stored after this many iterations, so that neither the plan nor a recovery grows with their number.
+ITERATIONS_PER_PLAN = 5
+
 
 def copurchase_rank(orders: DataFrame, lines: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each product that shares a basket with another: its number of `neighbours`, and its `score`. Scores sum to 1."""
@@ -23,24 +28,46 @@ def copurchase_rank(orders: DataFrame, lines: DataFrame, iterations: int = 10, d
         pairs = materialize(pairs)
         products = materialize(_linked_products(items, pairs, bulk))
         even_score = 1 / max(products.count(), 1)
+        new_score = (1 - damping) * even_score + damping * (F.coalesce("from_links", F.lit(0.0)) + F.col("from_bulk"))
 
-        links = _both_ways(pairs)
-        hubs = {} if is_small(products) else hot_keys(links, "product_id")
         scores = products.withColumn("score", F.lit(even_score))
-        for _ in range(iterations):
-            shares = scores.withColumn("share", F.col("score") / F.col("strength"))
-            passed = salted_join(links, shares.select("product_id", "share"), "product_id", hubs).select(
-                F.col("neighbour").alias("product_id"), (F.col("pair_orders") * F.col("share")).alias("received")
-            )
-            scores = materialize(
-                stack([passed, shares.withColumn("received", _received_in_bulk(shares, len(bulk)))])
-                .groupBy("product_id")
-                .agg(
-                    *(F.max(column).alias(column) for column in ("neighbours", "strength", "bits")),
-                    ((1 - damping) * even_score + damping * F.sum("received")).alias("score"),
-                )
-            )
-        return keep(scores.select("product_id", "neighbours", "score"))
+        with _passing_along(_both_ways(pairs)) as pass_on:
+            for done in range(iterations):
+                if done and (bulk or done % ITERATIONS_PER_PLAN == 0):
+                    scores = materialize(scores)
+                receivers = (scores if bulk else products).withColumn("from_bulk", _received_in_bulk(scores, len(bulk)))
+                scores = receivers.join(pass_on(scores), "product_id", "left")
+                scores = scores.select(*products.columns, new_score.alias("score"))
+            return keep(scores.select("product_id", "neighbours", "score"))
+
+
+@contextmanager
+def _passing_along(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function from scores to what each product receives `from_links`.
+
+    The links far outnumber the scores, so they are shuffled once and stay in place for all iterations. A best seller
+    is linked with most of the catalogue, and its links are cut into pieces.
+    """
+    hubs = Salting("product_id", hot_keys(links, "product_id"))
+    sender = ["product_id", *hubs.columns]
+    placed = hubs.split(links).repartition(shuffle_tasks(links), *sender).sortWithinPartitions(*sender).persist()
+
+    def pass_on(scores: DataFrame) -> DataFrame:
+        shares = hubs.repeat(scores.select("product_id", _share().alias("share")))
+        by_receiver = placed.join(shares.hint("merge"), sender).groupBy(F.col("neighbour").alias("product_id"))
+        return by_receiver.agg(F.sum(F.col("pair_orders") * F.col("share")).alias("from_links"))
+
+    try:
+        # Spark relies on the partitioning of a cached frame only once it has been computed.
+        placed.count()
+        yield pass_on
+    finally:
+        placed.unpersist()
+
+
+def _share() -> Column:
+    """What a product passes on per unit of link weight."""
+    return F.col("score") / F.col("strength")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -76,11 +103,12 @@ def _with_bulk_links(in_bulk: DataFrame, sizes: list[int]) -> DataFrame:
     all_bits = range(1 << len(sizes))
     neighbours = [sum(products for other, products in products_with.items() if bits & other) - 1 for bits in all_bits]
     strength = [sum(size - 1 for i, size in enumerate(sizes) if bits >> i & 1) for bits in all_bits]
-    return in_bulk.withColumns({"neighbours": F.get(F.lit(neighbours), "bits"), "strength": F.get(F.lit(strength), "bits")})
+    by_bits = {"neighbours": neighbours, "strength": strength}
+    return in_bulk.withColumns({name: F.get(F.lit(values), "bits") for name, values in by_bits.items()})
 
 
-def _received_in_bulk(shares: DataFrame, baskets: int) -> Column:
+def _received_in_bulk(scores: DataFrame, baskets: int) -> Column:
     """What a product receives from the others in its bulk baskets."""
     is_in = [F.getbit("bits", F.lit(i)) == 1 for i in range(baskets)]
-    pools = shares.agg(*(F.sum(F.when(inside, F.col("share"))) for inside in is_in)).first() if baskets else ()
-    return sum((F.when(inside, pool - F.col("share")).otherwise(0) for inside, pool in zip(is_in, pools)), F.lit(0.0))
+    pools = scores.agg(*(F.sum(F.when(inside, _share())) for inside in is_in)).first() if baskets else ()
+    return sum((F.when(inside, pool - _share()).otherwise(0) for inside, pool in zip(is_in, pools)), F.lit(0.0))

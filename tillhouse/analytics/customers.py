@@ -33,14 +33,13 @@ def first_and_repeat_purchases(orders: DataFrame, lines: DataFrame) -> DataFrame
     )
 
     def part(kind: str, order_count: Column, revenue: Column) -> Column:
-        return F.struct(
-            F.lit(kind).alias("purchase_kind"), order_count.cast(COUNT).alias("orders"), revenue.cast(MONEY).alias("revenue")
-        )
+        figures = order_count.cast(COUNT).alias("orders"), revenue.cast(MONEY).alias("revenue")
+        return F.struct(F.lit(kind).alias("purchase_kind"), *figures)
 
     # Only a day's opening order can be a first purchase or follow a gap; the day's others follow it at once.
     day_orders, day_revenue, opening_value = map(F.col, ("day_orders", "day_revenue", "opening_value"))
-    first_day = F.array(part("first", F.lit(1), opening_value), part("repeat", day_orders - 1, day_revenue - opening_value))
-    parts = F.when(F.isnull("gap"), first_day).otherwise(F.array(part("repeat", day_orders, day_revenue)))
+    first_day = [part("first", F.lit(1), opening_value), part("repeat", day_orders - 1, day_revenue - opening_value)]
+    parts = F.when(F.isnull("gap"), F.array(*first_day)).otherwise(F.array(part("repeat", day_orders, day_revenue)))
     return (
         days.select("customer_id", month_of("date").alias("order_month"), "gap", F.inline(parts))
         .where(F.col("orders") > 0)
@@ -91,7 +90,8 @@ def buyer_activity(orders: DataFrame, lines: DataFrame) -> DataFrame:
         )
     )
     today = F.lit(buyers.agg(F.max("last_day")).first()[0]).cast(DATE)
-    return buyers.select("customer_id", F.datediff(today, "last_day").alias("recency_days"), "total_orders", "total_spend")
+    recency = F.datediff(today, "last_day").alias("recency_days")
+    return buyers.select("customer_id", recency, "total_orders", "total_spend")
 
 
 def rfm_scores(orders: DataFrame, lines: DataFrame) -> DataFrame:

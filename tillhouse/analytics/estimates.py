@@ -41,7 +41,7 @@ def distinct_buyers(orders: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per month: the number of paid orders with lines, and the estimated median and upper percentiles of their values."""
+    """Per month: the paid orders with lines, and the estimated median and upper percentiles of their values."""
     estimates = F.percentile_approx("order_value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         paid_with_value(orders, lines)

@@ -1,114 +1,137 @@
-"""Marts that follow the order feed, recomputing only the days or customers that new versions touch."""
+"""Marts that follow the order feed, recomputing only the days or customers that new versions touch.
+
+Next to each mart lies a ledger with the newest version of every order and the sums of its lines. A refresh therefore
+needs the lines of the changed orders only, and finds the other orders of a touched day or customer already summed.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.changes.versions import CURRENT_ORDERS, newer_than_stored, newest_versions
+from tillhouse.changes.versions import newer_than, newest_versions
 from tillhouse.functions.dates import day_of
-from tillhouse.functions.money import line_amount, total
-from tillhouse.models.marts import sales_daily, with_customer_figures
-from tillhouse.models.sales import paid
+from tillhouse.functions.money import total
+from tillhouse.models.marts import with_default_figures
+from tillhouse.models.sales import order_category_sums, order_values, paid
 from tillhouse.operators.grouping import stack
-from tillhouse.operators.joins import rows_with_keys, skew_join
+from tillhouse.operators.keys import KeySet
 from tillhouse.operators.upsert import replace_keys, upsert
-from tillhouse.schemas import COUNT, DATE, ID, MONEY, SALES_DAILY, TEXT, TIME, TableSpec, schema
+from tillhouse.schemas import COUNT, DATE, ID, MONEY, SALES_DAILY, TEXT, TIME, TableSpec, extended, schema
 from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
 LIVE_SALES_DAILY = replace(SALES_DAILY, name="live_sales_daily")
 LIVE_CUSTOMER_FIGURES = TableSpec(
     "live_customer_figures",
     schema(customer_id=ID, total_orders=COUNT, total_spend=MONEY, first_order_date=TIME, last_order_date=TIME),
-    sort_key=("customer_id",),
 )
 LIVE_CATEGORY_SALES = TableSpec(
     "live_category_sales",
     schema(date=DATE, category=TEXT, total_orders=COUNT, total_qty_sold=COUNT, total_revenue=MONEY),
-    sort_key=("date",),
+)
+
+_VERSION = schema(order_id=ID, change_id=ID, status=TEXT)
+DAILY_LEDGER = TableSpec("daily_ledger", extended(_VERSION, date=DATE, order_value=MONEY), sort_key=("order_id",))
+CUSTOMER_LEDGER = TableSpec(
+    "customer_ledger", extended(_VERSION, customer_id=ID, order_ts=TIME, order_value=MONEY), sort_key=("order_id",)
+)
+CATEGORY_LEDGER = TableSpec(
+    "category_ledger", extended(_VERSION, date=DATE, category=TEXT, units=COUNT, amount=MONEY), sort_key=("order_id",)
 )
 
 
 @dataclass(frozen=True)
 class LiveMart:
-    """A stored mart whose rows for one value of `key` depend only on the orders that `key_of_order` maps to it.
+    """A stored mart whose rows for one value of `key` depend only on the orders with that value.
 
-    `compute` builds mart rows from current orders and their lines. The mart keeps its own table of current orders, to
-    know what an order was before a change.
+    `sum_lines` reduces order lines to the few rows per order that the ledger keeps, and `summarize` turns the ledger
+    rows of paid orders into rows of the mart.
     """
 
-    warehouse: Warehouse
-    spec: TableSpec
-    lines: DataFrame
+    table: Table
+    ledger: Table
     key: str
-    key_of_order: Column
-    compute: Callable[[DataFrame, DataFrame], DataFrame]
-
-    def read(self) -> DataFrame:
-        return self.warehouse.table(self.spec).read_or_empty()
+    lines: DataFrame
+    sum_lines: Callable[[DataFrame], DataFrame]
+    summarize: Callable[[DataFrame], DataFrame]
 
     def refresh(self, feed: DataFrame) -> None:
         """Take in rows of the order feed. Rows that were taken in before, or are outdated, change nothing."""
-        with scratch_scope(self.warehouse.spark):
-            self.apply(materialize(newest_versions(feed)))
+        with scratch_scope(self.table.spark):
+            versions = newest_versions(feed)
+            self.apply(materialize(versions) if self.table.exists() else versions)
 
     def apply(self, versions: DataFrame) -> None:
-        """`refresh` from a stored frame of `newest_versions`.
-
-        The mart is published before the current orders. After a stop between the two, the same versions still count
-        as new, so applying them again finds the same keys, including those that an order has moved away from.
+        """`refresh` from `newest_versions`, which an existing mart reads more than once."""
+        dated = versions.withColumn("date", day_of("order_ts"))
+        if self.table.exists():
+            self._update(dated)
+        else:
+            self.ledger.replace(dated.join(self.sum_lines(self.lines), "order_id", "left"))
+            self.table.replace(self.summarize(paid(self.ledger.read())))
+
+    def _update(self, versions: DataFrame) -> None:
+        """The mart is published before the ledger. After a stop between the two, the same versions still count as new,
+        so applying them again finds the same keys, including those that an order has moved away from.
         """
-        mart = self.warehouse.table(self.spec)
-        orders = self.warehouse.table(replace(CURRENT_ORDERS, name=f"{self.spec.name}_orders"))
-        if not orders.exists():
-            mart.replace(self.compute(versions, self.lines))
-            orders.replace(versions)
-            return
-
-        changed = materialize(newer_than_stored(orders, versions, self.key_of_order.alias("former_key")))
-        both_keys = F.array_compact(F.array(self.key_of_order, "former_key"))
-        touched = materialize(changed.select(F.explode(both_keys).alias(self.key)).distinct())
-        neighbours = rows_with_keys(orders.read().withColumn(self.key, self.key_of_order), touched, self.key)
-        current = stack([neighbours.join(changed, "order_id", "left_anti"), changed])
-        sales = materialize(paid(current).select(*CURRENT_ORDERS.schema.names))
-        rows = self.compute(sales, rows_with_keys(self.lines, sales, "order_id"))
-        replace_keys(mart, self.key, touched, rows.join(touched, self.key, "left_semi"))
-        upsert(orders, "order_id", changed)
+        offered, ledger = KeySet(versions, "order_id"), self.ledger.read()
+        known = offered.candidates(ledger).groupBy("order_id")
+        former = known.agg(F.max("change_id").alias("change_id"), F.max(self.key).alias("former_key"))
+        sums = self.sum_lines(offered.candidates(self.lines))
+        changed = materialize(newer_than(versions, former).join(sums, "order_id", "left"))
+
+        both_keys = F.array_compact(F.array(self.key, "former_key"))
+        touched_rows = materialize(changed.select(F.explode(both_keys).alias(self.key)).distinct())
+        touched = KeySet(touched_rows, self.key)
+        unchanged = touched.candidates(ledger).join(changed, "order_id", "left_anti")
+        recomputed = self.summarize(paid(stack([unchanged, changed])))
+        replace_keys(self.table, touched, recomputed.join(touched_rows, self.key, "left_semi"))
+        upsert(self.ledger, "order_id", changed)
 
 
 def live_sales_daily(warehouse: Warehouse, lines: DataFrame) -> LiveMart:
     """Paid orders and revenue per day. A day that loses its last sale is removed."""
-    return LiveMart(warehouse, LIVE_SALES_DAILY, lines, "date", day_of("order_ts"), sales_daily)
 
+    def summarize(sales: DataFrame) -> DataFrame:
+        by_day = sales.where(F.isnotnull("order_value")).groupBy("date")
+        return by_day.agg(F.count("*").alias("total_orders"), total("order_value").alias("total_revenue"))
 
-def live_customer_figures(warehouse: Warehouse, lines: DataFrame, customers: DataFrame) -> LiveMart:
-    """The figures of the customer mart for each of `customers`."""
+    tables = map(warehouse.table, (LIVE_SALES_DAILY, DAILY_LEDGER))
+    return LiveMart(*tables, "date", lines, order_values, summarize)
 
-    def compute(orders: DataFrame, their_lines: DataFrame) -> DataFrame:
-        return with_customer_figures(customers.select("customer_id"), orders, their_lines)
 
-    return LiveMart(warehouse, LIVE_CUSTOMER_FIGURES, lines, "customer_id", F.col("customer_id"), compute)
+def live_customer_figures(warehouse: Warehouse, lines: DataFrame, customers: DataFrame) -> LiveMart:
+    """The figures of the customer mart for each of `customers`, which has one row per customer."""
+
+    def summarize(sales: DataFrame) -> DataFrame:
+        figures = sales.groupBy("customer_id").agg(
+            F.count("*").alias("total_orders"),
+            total("order_value").alias("total_spend"),
+            F.min("order_ts").alias("first_order_date"),
+            F.max("order_ts").alias("last_order_date"),
+        )
+        return with_default_figures(customers.select("customer_id").join(figures, "customer_id", "left"))
+
+    tables = map(warehouse.table, (LIVE_CUSTOMER_FIGURES, CUSTOMER_LEDGER))
+    return LiveMart(*tables, "customer_id", lines, order_values, summarize)
 
 
 def live_category_sales(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> LiveMart:
     """Paid orders, units and revenue per day and category. `products` has one row per product."""
 
-    def compute(orders: DataFrame, their_lines: DataFrame) -> DataFrame:
-        dated = paid(orders).select("order_id", day_of("order_ts").alias("date"))
-        categorized = skew_join(their_lines, products.select("product_id", "category"), "product_id")
-        return (
-            skew_join(categorized, dated, "order_id", keys_like=their_lines)
-            .groupBy("date", "category")
-            .agg(
-                F.count_distinct("order_id").alias("total_orders"),
-                F.sum("qty").alias("total_qty_sold"),
-                total(line_amount()).alias("total_revenue"),
-            )
+    def summarize(sales: DataFrame) -> DataFrame:
+        by_day_and_category = sales.where(F.isnotnull("units")).groupBy("date", "category")
+        return by_day_and_category.agg(
+            F.count("*").alias("total_orders"),
+            F.sum("units").alias("total_qty_sold"),
+            total("amount").alias("total_revenue"),
         )
 
-    return LiveMart(warehouse, LIVE_CATEGORY_SALES, lines, "date", day_of("order_ts"), compute)
+    tables = map(warehouse.table, (LIVE_CATEGORY_SALES, CATEGORY_LEDGER))
+    return LiveMart(*tables, "date", lines, lambda some_lines: order_category_sums(some_lines, products), summarize)
 
 
 def with_change_kind(before: DataFrame, after: DataFrame, key: str) -> DataFrame:

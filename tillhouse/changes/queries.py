@@ -71,6 +71,6 @@ def product_history_merge(
 def _build_and_refresh(mart: marts.LiveMart, feed: DataFrame, built_on: date) -> DataFrame:
     is_earlier = F.col("batch_date") < F.lit(built_on)
     mart.refresh(feed.where(is_earlier))
-    before = mart.read()
+    before = mart.table.read()
     mart.refresh(feed.where(~is_earlier))
-    return marts.with_change_kind(before, mart.read(), mart.key)
+    return marts.with_change_kind(before, mart.table.read(), mart.key)

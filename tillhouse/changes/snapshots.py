@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import with_whole_seconds
 from tillhouse.operators.grouping import stack
-from tillhouse.operators.joins import rows_with_keys
+from tillhouse.operators.keys import KeySet
 from tillhouse.operators.upsert import replace_keys
 from tillhouse.schemas import DATE, PRODUCTS, TableSpec, extended
 from tillhouse.sources.scratch import materialize, scratch_scope
@@ -74,13 +74,14 @@ def merge_product_snapshot(history: Table, products: DataFrame, as_of: date) ->
     with scratch_scope(history.spark):
         compared = before.join(after, "product_id", "full")
         changes = materialize(compared.where(~F.col("before").eqNullSafe(F.col("after"))).drop("before"))
+        changed = KeySet(changes, "product_id")
         closed = (
-            rows_with_keys(stored, changes, "product_id")
+            changed.matching(stored)
             .withColumn("valid_to", F.coalesce("valid_to", F.lit(as_of)))
             .where(F.col("valid_from") != F.col("valid_to"))
         )
         opened = _opened(changes.where(F.isnotnull("after")).select("product_id", "after.*"), as_of)
-        replace_keys(history, "product_id", changes, stack([closed, opened]))
+        replace_keys(history, changed, stack([closed, opened]))
 
 
 def _opened(products: DataFrame, as_of: date) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import hot_keys
-from tillhouse.operators.ordering import RANGE, split_into_ranges
+from tillhouse.operators.ordering import RANGE, one_task_per_range, split_into_ranges
+from tillhouse.sources.scratch import materialize
 
 _COLUMNS = ("order_id", "period_number", "status", "valid_from", "valid_to", "versions")
 
@@ -21,8 +22,9 @@ def status_periods(feed: DataFrame) -> DataFrame:
         return _periods_within(versions, "order_id").select(*_COLUMNS)
     is_hot = F.col("order_id").isin(*hot)
     ranges = split_into_ranges(versions.where(is_hot).distinct(), ["order_id", "change_id"])
+    pieces = materialize(_periods_within(one_task_per_range(ranges), "order_id", RANGE))
     usual = _periods_within(versions.where(~is_hot), "order_id")
-    return usual.select(*_COLUMNS).unionByName(_joined_up(_periods_within(ranges, "order_id", RANGE)))
+    return usual.select(*_COLUMNS).unionByName(_joined_up(pieces))
 
 
 def _periods_within(versions: DataFrame, *group: str) -> DataFrame:

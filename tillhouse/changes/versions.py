@@ -3,12 +3,12 @@
 Only `change_id` tells which of an order's versions is the newer; neither its time nor its delivery does.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import whole_seconds
 from tillhouse.operators.grouping import greatest_per_key
-from tillhouse.operators.joins import rows_with_keys
+from tillhouse.operators.keys import KeySet
 from tillhouse.operators.upsert import upsert
 from tillhouse.schemas import ID, ORDERS, RAW_ORDERS, TIME, TableSpec, extended
 from tillhouse.sources.scratch import materialize, scratch_scope
@@ -24,21 +24,21 @@ def newest_versions(feed: DataFrame) -> DataFrame:
     return newest.withColumn("order_ts", whole_seconds("order_ts"))
 
 
-def newer_than_stored(orders: Table, versions: DataFrame, *from_stored: Column) -> DataFrame:
-    """Those of `versions`, a stored frame of `newest_versions`, that the table of current `orders` has yet to see.
+def newer_than(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of `versions` that the `stored` ones lack or precede. Both have one row per order.
 
-    `from_stored` adds columns that are computed from the row which a version replaces, and null for a new order.
+    Columns of `stored` other than `order_id` and `change_id` are passed on, and are null for a new order.
     """
-    stored = rows_with_keys(orders.read(), versions, "order_id")
-    replaced = stored.select("order_id", F.col("change_id").alias("stored_change_id"), *from_stored)
+    compared = versions.join(stored.withColumnRenamed("change_id", "stored_change_id"), "order_id", "left")
     is_newer = F.isnull("stored_change_id") | (F.col("change_id") > F.col("stored_change_id"))
-    return versions.join(replaced, "order_id", "left").where(is_newer).drop("stored_change_id")
+    return compared.where(is_newer).drop("stored_change_id")
 
 
 def apply_versions(orders: Table, versions: DataFrame) -> None:
     """Bring the table of current `orders` up to `versions`, a stored frame of `newest_versions`."""
     if orders.exists():
-        versions = materialize(newer_than_stored(orders, versions))
+        stored = KeySet(versions, "order_id").candidates(orders.read().select("order_id", "change_id"))
+        versions = materialize(newer_than(versions, stored))
     upsert(orders, "order_id", versions)
 
 

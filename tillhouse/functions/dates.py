@@ -4,7 +4,7 @@ The shop's times have no zone. Spark's `date_trunc`, and literals made from Pyth
 session's zone and move clock times that it skips, so nothing here uses them.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,12 @@ def literal(value: object) -> Column:
     return timestamp(value) if isinstance(value, datetime) else F.lit(value)
 
 
-def whole_seconds(time: Column | str) -> Column:
+def whole_seconds(column: str) -> Column:
     """Cut off the fraction of a second, so that 23:59:59.9 stays in its day."""
-    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.minute(time), F.second(time))
+    time = F.col(column)
+    # Zones are whole seconds apart, so the fraction is the same whichever one the cast goes through.
+    micros = F.pmod(F.unix_micros(time.cast("timestamp_ltz")), 1_000_000)
+    return F.when(micros == 0, time).otherwise(time - micros * timedelta(microseconds=1))
 
 
 def with_whole_seconds(rows: DataFrame) -> DataFrame:

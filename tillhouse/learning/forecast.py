@@ -32,7 +32,8 @@ def forecast_revenue(orders: DataFrame, lines: DataFrame, cutoff: date, days: in
         F.when(has_trend, F.regr_slope(amount, day)).otherwise(0.0),
     ).first()
     trend = F.greatest(level + slope * day, F.lit(0.0))
-    rhythm = history.groupBy(F.weekday("date").alias("weekday")).agg(F.median(F.try_divide(amount, trend)).alias("factor"))
+    by_weekday = history.groupBy(F.weekday("date").alias("weekday"))
+    rhythm = by_weekday.agg(F.median(F.try_divide(amount, trend)).alias("factor"))
 
     ahead = literal_rows(orders.sparkSession, ([cutoff + timedelta(days=n)] for n in range(days)), schema(date=DATE))
     forecast = F.round(trend * F.coalesce("factor", F.lit(1.0)), 2)

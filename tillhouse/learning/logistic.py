@@ -7,19 +7,27 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.grouping import count_copies
+from tillhouse.sources.scratch import materialize
+
+# Features are logarithms or flags, so a grid this fine loses next to nothing.
+GRID_STEPS_PER_UNIT = 8
 # Sums over tasks differ in their last digits from run to run. Keeping this many decimals makes scores repeatable.
 WEIGHT_DECIMALS = 6
 
 
 def fit_probability(examples: DataFrame, outcome: Column, features: Sequence[Column], untrained: Column) -> Column:
-    """The probability of the boolean `outcome` as a function of `features`, learned from the stored `examples`.
+    """The probability of the boolean `outcome` as a function of `features`, learned from `examples`.
 
-    Nothing can be learned unless both outcomes occur; the result is then `untrained`.
+    All examples are read once and counted per cell of a grid over the features. The solver's many passes then go over
+    the weighted cells, whose number levels off as the data grows. Nothing can be learned unless both outcomes occur;
+    the result is then `untrained`.
     """
-    if not examples.agg(F.bool_or(outcome) & F.bool_or(~outcome)).first()[0]:
+    cell = [(F.rint(x * GRID_STEPS_PER_UNIT) / GRID_STEPS_PER_UNIT).alias(f"x{i}") for i, x in enumerate(features)]
+    cells = materialize(count_copies(examples, *cell, outcome.cast("double").alias("label")))
+    if not cells.agg(F.min("label") < F.max("label")).first()[0]:
         return untrained
-    vectors = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    training = examples.select(outcome.cast("double").alias("label"), vectors.alias("features"))
-    model = LogisticRegression(regParam=0.001, tol=1e-5).fit(training)
-    terms = (round(float(weight), WEIGHT_DECIMALS) * feature for weight, feature in zip(model.coefficients.toArray(), features))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, WEIGHT_DECIMALS)))))
+    training = cells.withColumn("features", array_to_vector(F.array(*cells.columns[: len(features)])))
+    model = LogisticRegression(weightCol="copies", regParam=0.001, tol=1e-5).fit(training)
+    intercept, *weights = (round(w, WEIGHT_DECIMALS) for w in (model.intercept, *model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-sum((weight * feature for weight, feature in zip(weights, features)), F.lit(intercept))))

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import timestamp
 from tillhouse.models.sales import sold_lines
 from tillhouse.operators.grouping import count_copies, stack
-from tillhouse.operators.joins import shuffle_tasks, skew_join
+from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordering import with_position
+from tillhouse.operators.sizes import shuffle_tasks
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 FAVOURITES = 5
@@ -31,7 +32,8 @@ RUN_LENGTH = 1_000
 
 def recommend(orders: DataFrame, lines: DataFrame, cutoff: date, places: int = 10) -> DataFrame:
     """For each buyer before `cutoff`, the best `places` of the products sold by then that they had not bought."""
-    sales = sold_lines(orders.where(F.col("order_ts") < timestamp(cutoff)), lines.select("order_id", "product_id"), "customer_id")
+    history = orders.where(F.col("order_ts") < timestamp(cutoff))
+    sales = sold_lines(history, lines.select("order_id", "product_id"), "customer_id")
     with scratch_scope(orders.sparkSession) as keep:
         purchases = materialize(count_copies(sales, "customer_id", "product_id", name="times"))
         buyers = materialize(count_copies(purchases, "customer_id", name="owned"))
@@ -66,8 +68,9 @@ def _ranked_lists(purchases: DataFrame, favourites: DataFrame, popularity: DataF
     by_fans = skew_join(purchases.drop("times"), favourites.select("customer_id", "favourite"), "customer_id")
     bought = count_copies(by_fans, "favourite", "product_id", name="buying").where(F.col("buying") >= MIN_FANS)
     fan_lists = skew_join(bought, count_copies(favourites, "favourite", name="fans"), "favourite", keys_like=favourites)
-    scored = fan_lists.select("favourite", "product_id", (F.col("buying") / (F.col("fans") + PRIOR_FANS)).alias("score"))
-    return materialize(with_position(stack([scored, popularity]), ["favourite", F.desc("score"), "product_id"], "entry"))
+    share_of_fans = F.col("buying") / (F.col("fans") + PRIOR_FANS)
+    scored = stack([fan_lists.select("favourite", "product_id", share_of_fans.alias("score")), popularity])
+    return with_position(scored, ["favourite", F.desc("score"), "product_id"], "entry")
 
 
 def _entries_to_read(readers: DataFrame, lists: DataFrame, places: int) -> DataFrame:
@@ -81,4 +84,5 @@ def _entries_to_read(readers: DataFrame, lists: DataFrame, places: int) -> DataF
         F.explode(F.sequence("first", last_needed, F.lit(RUN_LENGTH))).alias("start"),
     )
     run = F.sequence("start", F.least("last", F.col("start") + RUN_LENGTH - 1))
-    return runs.repartition(shuffle_tasks(runs), "customer_id", "start").select("customer_id", F.explode(run).alias("entry"))
+    spread = runs.repartition(shuffle_tasks(runs), "customer_id", "start")
+    return spread.select("customer_id", F.explode(run).alias("entry"))

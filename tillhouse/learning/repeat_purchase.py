@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of
 from tillhouse.learning.logistic import fit_probability
 from tillhouse.models.sales import paid
-from tillhouse.sources.scratch import materialize
 
 
 def repeat_purchase_chance(orders: DataFrame, cutoff: date, horizon_days: int = 30) -> DataFrame:
@@ -17,7 +16,7 @@ def repeat_purchase_chance(orders: DataFrame, cutoff: date, horizon_days: int =
     The model learns from the same question asked one horizon earlier, whose answers are all known by `cutoff`. Where
     the history is too short for that, buyers are taken to keep ordering at their past rate.
     """
-    earlier = materialize(_buyers_as_of(orders, cutoff - timedelta(days=horizon_days), horizon_days))
+    earlier = _buyers_as_of(orders, cutoff - timedelta(days=horizon_days), horizon_days)
     daily_rate = F.col("past_orders") / (F.col("days_since_first") + horizon_days)
     features = [F.log1p(name) for name in ("past_orders", "recent_orders", "days_since_last", "days_since_first")]
     # A silence means more the more orders a buyer would usually have placed in it.

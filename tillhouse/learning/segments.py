@@ -23,7 +23,8 @@ def buyer_segments(orders: DataFrame, lines: DataFrame, segments: int = 5, seed:
         return buyers.withColumn("segment", F.lit(1))
     point = [(log - mean) / spread if spread > 1e-9 else F.lit(0.0) for log, (mean, spread) in zip(logs, scales)]
 
-    model = KMeans(k=segments, seed=seed, tol=0.01).fit(buyers.select(array_to_vector(F.array(*point)).alias("features")))
+    points = buyers.select(array_to_vector(F.array(*point)).alias("features"))
+    model = KMeans(k=segments, seed=seed, tol=0.01).fit(points)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: -centre[-1])
     distances = (
         F.struct(sum((x - c) ** 2 for x, c in zip(point, centre)).alias("distance"), F.lit(number).alias("number"))

@@ -12,7 +12,7 @@ from tillhouse.operators.grouping import greatest_per_key
 from tillhouse.operators.upsert import replace_where
 from tillhouse.schemas import ORDERS, RAW_ORDERS, STATUSES
 from tillhouse.sources.scratch import scratch_scope
-from tillhouse.sources.shop import Shop, TimeBound
+from tillhouse.sources.shop import Bound, Shop
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ def backfill_orders(shop: Shop, warehouse: Warehouse, start_date: date | None, e
         raise ValueError(f"the backfill starts on {start_date}, after its end on {end_date}")
     first, last = datetime.combine(start_date, time.min), datetime.combine(end_date, time.max)
     with scratch_scope(warehouse.spark):
-        reloaded = shop.read("orders", TimeBound("order_ts", ">=", first), TimeBound("order_ts", "<=", last))
+        reloaded = shop.read("orders", Bound("order_ts", ">=", first), Bound("order_ts", "<=", last))
         in_range = F.col("order_ts").between(timestamp(first), timestamp(last))
         replace_where(warehouse.table(RAW_ORDERS), in_range, conform(reloaded, ORDERS))
     log.info("reloaded the orders from %s through %s", start_date, end_date)

@@ -1,5 +1,6 @@
 """Each load, run on a sandbox that starts from the tables of a data folder. The result is the table as stored."""
 
+from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.dates import timestamp
 from tillhouse.loads import housekeeping, incremental, raw, registration
 from tillhouse.loads.cursor import orders_cursor
-from tillhouse.schemas import LOAD_STATE, PRODUCTS, RAW_CUSTOMERS, RAW_ORDER_ITEMS, RAW_ORDERS, RAW_PRODUCTS
+from tillhouse.schemas import LOAD_STATE, RAW_CUSTOMERS, RAW_ORDER_ITEMS, RAW_ORDERS, RAW_PRODUCTS
 from tillhouse.sources.inputs import input_path, read_input
 from tillhouse.sources.shop import FolderShop
 from tillhouse.sources.warehouse import sandbox
@@ -28,9 +29,14 @@ def full_refresh_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: the raw products after a refresh that ended before its swap, and the retry."""
+    """A recovery drill: the raw products after a refresh that failed between its write and its swap, and the retry."""
+
+    def interrupt(_written: DataFrame) -> None:
+        raise InterruptedError("the drill stops this load before its swap")
+
     shop, warehouse = FolderShop(spark, data_dir), sandbox(spark, data_dir, RAW_PRODUCTS)
-    warehouse.table(RAW_PRODUCTS).stage(raw.conform(shop.read("products"), PRODUCTS))
+    with suppress(InterruptedError):
+        raw.full_refresh(shop, warehouse, "products", audit=interrupt)
     raw.full_refresh(shop, warehouse, "products")
     return warehouse.read(RAW_PRODUCTS)
 

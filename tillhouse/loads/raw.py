@@ -13,7 +13,7 @@ from tillhouse.operators.grouping import labelled, stack, summary_rows
 from tillhouse.schemas import RAW_TABLES, cast_to
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.shop import Shop
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import Audit, Table
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,15 +38,22 @@ def describe_raw_tables(warehouse: Warehouse) -> DataFrame:
     return stack(labelled(_describe(warehouse.table(spec)), table_name=spec.name) for spec in RAW_TABLES.values())
 
 
-def full_refresh(shop: Shop, warehouse: Warehouse, table: str, defaults: Mapping[str, object] | None = None) -> None:
+def full_refresh(
+    shop: Shop,
+    warehouse: Warehouse,
+    table: str,
+    *,
+    defaults: Mapping[str, object] | None = None,
+    audit: Audit | None = None,
+) -> None:
     """Replace a raw table with the shop's `table`, conformed with `defaults` and sorted by its key.
 
-    Readers see the old table until the new one is complete, and keep it if the load fails. The swap retires the
-    replaced copy, and nothing that a failed attempt wrote ever becomes part of the table.
+    Readers see the old table until the new one is complete, and keep it if the load or its `audit` fails. The swap
+    retires the replaced copy, and nothing that a failed attempt wrote ever becomes part of the table.
     """
     spec = RAW_TABLES[table]
     with scratch_scope(warehouse.spark):
-        warehouse.table(spec).replace(conform(shop.read(table), spec.schema, defaults))
+        warehouse.table(spec).replace(conform(shop.read(table), spec.schema, defaults), audit)
     log.info("replaced %s", spec.name)
 
 

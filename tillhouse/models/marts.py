@@ -84,18 +84,9 @@ def customer_figures(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def with_customer_figures(
-    customers: DataFrame, orders: DataFrame, lines: DataFrame, *, fill_defaults: bool = True
-) -> DataFrame:
-    """Every row of `customers` with its `customer_figures`.
-
-    Absent figures are 0 and 1970-01-01, which dashboards can sum and sort without special cases. Pass
-    `fill_defaults=False` for nulls.
-    """
-    rows = skew_join(customers, customer_figures(orders, lines), "customer_id", "left")
-    if not fill_defaults:
-        return rows
-    return rows.withColumns(
+def with_default_figures(customers: DataFrame) -> DataFrame:
+    """Make absent `customer_figures` 0 and 1970-01-01, which dashboards can sum and sort without special cases."""
+    return customers.withColumns(
         {
             "total_orders": F.coalesce("total_orders", F.lit(0)),
             "total_spend": or_zero("total_spend"),
@@ -108,9 +99,13 @@ def with_customer_figures(
 def customers_orders(
     customers: DataFrame, orders: DataFrame, lines: DataFrame, *, fill_defaults: bool = True
 ) -> DataFrame:
-    """Every customer's name and email with their paid order count, spend, and first and last paid order time."""
+    """Every customer's name and email with their paid order count, spend, and first and last paid order time.
+
+    Pass `fill_defaults=False` for nulls in place of the default figures.
+    """
     contacts = customers.select("customer_id", "full_name", "email")
-    return with_customer_figures(contacts, orders, lines, fill_defaults=fill_defaults)
+    rows = skew_join(contacts, customer_figures(orders, lines), "customer_id", "left")
+    return with_default_figures(rows) if fill_defaults else rows
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, month_of
 from tillhouse.functions.money import line_amount, total
+from tillhouse.functions.scatter import scatter
 from tillhouse.operators.joins import many_to_many_join, skew_join
 from tillhouse.schemas import DATE, ID, INTEGER, MONEY, PAID, PRICE, TEXT, TIME, TableSpec, cast_to, schema
 
@@ -24,6 +25,8 @@ PAID_LINES = TableSpec(
     ),
     partition_by="order_month",
 )
+# A month is shuffled in this many parts, so that several tasks write it even if it holds most of the sales.
+PARTS_PER_MONTH = 32
 
 
 def paid(orders: DataFrame) -> DataFrame:
@@ -36,6 +39,13 @@ def order_values(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(F.sum(line_amount()).alias("order_value"))
 
 
+def order_category_sums(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """`units` and `amount` per order and category. `products` has one row per product, and unknown ones drop out."""
+    categorized = skew_join(lines, products.select("product_id", "category"), "product_id")
+    by_category = categorized.groupBy("order_id", "category")
+    return by_category.agg(F.sum("qty").alias("units"), F.sum(line_amount()).alias("amount"))
+
+
 def paid_with_value(orders: DataFrame, lines: DataFrame, how: str = "inner") -> DataFrame:
     """The paid ones of `orders`, which has one row per order, with `order_value`; "left" keeps those without lines."""
     return paid(orders).join(order_values(lines), "order_id", how)
@@ -66,9 +76,8 @@ def lines_with_orders_and_products(orders: DataFrame, lines: DataFrame, products
 def paid_lines(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """The wide table of sales for ad hoc analysis, ready to be written by month.
 
-    Rebalancing gives each month files of the advisory size: few for a quiet month, many for a busy one.
+    Rebalancing gives each month files of the advisory size, where every task would else leave a small file in each.
     """
     sales = lines_with_orders_and_products(paid(orders), lines, products)
-    return cast_to(sales.withColumn("order_month", month_of("order_ts")), PAID_LINES.schema).hint(
-        "rebalance", "order_month"
-    )
+    parted = sales.withColumns({"order_month": month_of("order_ts"), "part": F.pmod(scatter(sales), PARTS_PER_MONTH)})
+    return cast_to(parted.hint("rebalance", "order_month", "part"), PAID_LINES.schema)

@@ -6,15 +6,18 @@ joins. They never force a broadcast: Spark does that by itself for a side below
 """
 
 import math
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import literal
 from tillhouse.functions.scatter import scatter
+from tillhouse.operators.sizes import estimated_bytes, is_small, shuffle_tasks
 
 # Keys are counted on about this much of a table, and on no less than this share of it.
-PROBE_BYTES = 1 << 20
+PROBE_BYTES = 1 << 18
 MIN_PROBE_SHARE = 0.001
 # A key seen less often than this is noise.
 MIN_SIGHTINGS = 30
@@ -23,28 +26,12 @@ MAX_HOT_KEYS = 100
 # A hot key is cut into pieces of a quarter of the average task's rows.
 PIECES_PER_TASK = 4
 
-HotKeys = dict[object, int]
 
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark goes by when it decides whether to broadcast `rows`."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold`, and so too few to overload any task."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def shuffle_tasks(rows: DataFrame) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     """The values of `key`, null included, that would overload a task, each with the pieces to cut it into.
 
-    The counts are estimates. They decide only how work is spread, never what a join returns.
+    The counts are estimates from a scan of that one column. They decide only how work is spread, never what a join
+    returns.
     """
     if is_small(rows):
         return {}
@@ -65,6 +52,32 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return hot
 
 
+@dataclass(frozen=True)
+class Salting:
+    """Cuts the `hot` values of `key` into pieces, numbered in the column `salt`. Without any it changes nothing."""
+
+    key: str
+    hot: Mapping[object, int]
+    salt: str = "_salt"
+
+    @property
+    def columns(self) -> list[str]:
+        """What `split` and `repeat` add, and a join must match besides the key."""
+        return [self.salt] if self.hot else []
+
+    def split(self, rows: DataFrame) -> DataFrame:
+        """Put each row into one of its key's pieces."""
+        return rows.withColumn(self.salt, F.pmod(scatter(rows), self._pieces()).cast("int")) if self.hot else rows
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Put each row into all of its key's pieces."""
+        return rows.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self._pieces() - 1))) if self.hot else rows
+
+    def _pieces(self) -> Column:
+        key = F.col(self.key)
+        return F.coalesce(*(F.when(key.eqNullSafe(literal(value)), n) for value, n in self.hot.items()), F.lit(1))
+
+
 def skew_join(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, keys_like: DataFrame | None = None
 ) -> DataFrame:
@@ -73,56 +86,19 @@ def skew_join(
     `how` is inner, left, left_semi or left_anti. Where `facts` are costly to compute, `keys_like` names a cheaper
     frame with the same frequent keys.
     """
-    hot = {} if is_small(lookup) else hot_keys(facts if keys_like is None else keys_like, key)
-    return salted_join(facts, lookup, key, hot, how)
-
-
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: HotKeys, how: str = "inner") -> DataFrame:
-    """`skew_join` with known hot keys, for joining the same facts again and again."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched lookup rows")
-    if not hot:
+    if is_small(lookup):
         return facts.join(lookup, key, how)
-    pieces = _pieces(key, hot)
-    return _split(facts, "_salt", pieces).join(_repeat(lookup, "_salt", pieces), [key, "_salt"], how).drop("_salt")
+    salting = Salting(key, hot_keys(facts if keys_like is None else keys_like, key))
+    return salting.split(facts).join(salting.repeat(lookup), [key, *salting.columns], how).drop(salting.salt)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str, *, keys_like: DataFrame | None = None) -> DataFrame:
     """An inner join in which either side can have very frequent keys. `keys_like` stands in for `left`."""
-    left_keys = left if keys_like is None else keys_like
     if is_small(right) or is_small(left):
         return left.join(right, key)
-    salts = []
-    left_hot, right_hot = hot_keys(left_keys, key), hot_keys(right, key)
-    if left_hot:
-        pieces = _pieces(key, left_hot)
-        left, right = _split(left, "_left_salt", pieces), _repeat(right, "_left_salt", pieces)
-        salts.append("_left_salt")
-    if right_hot:
-        pieces = _pieces(key, right_hot)
-        left, right = _repeat(left, "_right_salt", pieces), _split(right, "_right_salt", pieces)
-        salts.append("_right_salt")
-    return left.join(right, [key, *salts]).drop(*salts)
-
-
-def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The `rows` whose `key` is among `keys`, a stored frame with one row per key.
-
-    The range of the keys is pushed to the scan. A table sorted by `key`, or in step with it, is then read only where
-    the keys lie, so a small change does not pay for the whole table.
-    """
-    low, high = keys.agg(F.min(key), F.max(key)).first()
-    in_range = rows.where(F.col(key).between(literal(low), literal(high)))
-    return skew_join(in_range, keys.select(key), key, "left_semi")
-
-
-def _pieces(key: str, hot: HotKeys) -> Column:
-    return F.coalesce(*(F.when(F.col(key).eqNullSafe(literal(value)), n) for value, n in hot.items()), F.lit(1))
-
-
-def _split(rows: DataFrame, salt: str, pieces: Column) -> DataFrame:
-    return rows.withColumn(salt, F.pmod(scatter(rows), pieces).cast("int"))
-
-
-def _repeat(rows: DataFrame, salt: str, pieces: Column) -> DataFrame:
-    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    of_left = Salting(key, hot_keys(left if keys_like is None else keys_like, key), "_left_salt")
+    of_right = Salting(key, hot_keys(right, key), "_right_salt")
+    left, right = of_right.repeat(of_left.split(left)), of_left.repeat(of_right.split(right))
+    return left.join(right, [key, *of_left.columns, *of_right.columns]).drop(of_left.salt, of_right.salt)

@@ -1,7 +1,8 @@
 """Positions and running totals over a whole table.
 
 A window without a partition would sort everything in one task. Here the rows are cut into ranges of similar size, each
-range is worked through by itself, and the totals of the ranges before it are added as an offset.
+range is worked through by itself, and the totals of the ranges before it are added as an offset. The ranges are stored
+first, because Spark would draw other boundaries for each of their readers.
 """
 
 from collections.abc import Sequence
@@ -13,35 +14,43 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.scatter import scatter
 from tillhouse.operators.grouping import count_copies
+from tillhouse.operators.sizes import shuffle_tasks
 from tillhouse.schemas import MONEY
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.scratch import materialize
 
 RANGE = "_range"
+# `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
+_PLACES_PER_PARTITION = 1 << 33
 
 Order = Sequence[Column | str]
 
 
 def split_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Add the column `RANGE`, which numbers ranges of similar size along `order`. Tied rows can span ranges.
+    """Add the column `RANGE`, which numbers ranges of similar size along `order`. Tied rows can span ranges."""
+    return materialize(_in_ranges(rows, order))
 
-    The result is stored, because Spark would draw other boundaries for each of its readers.
-    """
-    return materialize(rows.repartitionByRange(*order, scatter(rows)).withColumn(RANGE, F.spark_partition_id()))
+
+def one_task_per_range(ranges: DataFrame) -> DataFrame:
+    """Prepare `split_into_ranges` for windows by `RANGE`. Hashing would give some tasks several ranges."""
+    return ranges.repartitionById(shuffle_tasks(ranges), RANGE)
+
+
+def with_position(rows: DataFrame, order: Order, name: str = "list_position") -> DataFrame:
+    """Number the rows from 1 along `order`, without gaps, in one shuffle. Tied rows take consecutive positions."""
+    place = F.monotonically_increasing_id() % _PLACES_PER_PARTITION + 1
+    placed = materialize(_in_ranges(rows, order).sortWithinPartitions(*order).withColumn("_place", place))
+    with_offset = placed.join(_offsets(count_copies(placed, RANGE, name=name)), RANGE)
+    return with_offset.withColumn(name, F.col(name) + F.col("_place")).drop(RANGE, "_place")
 
 
 def with_totals_before(rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
     """Add a column per entry of `amounts`: its sum over all rows that come earlier in `order`, 0 for the first."""
-    ranged = split_into_ranges(rows, order)
-    totals = ranged.groupBy(RANGE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    ranges = split_into_ranges(rows, order)
+    totals = ranges.groupBy(RANGE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     earlier = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    running = {name: F.col(name) + F.coalesce(F.sum(amount).over(earlier), F.lit(0)) for name, amount in amounts.items()}
-    return ranged.join(F.broadcast(_offsets(totals)), RANGE).withColumns(running).drop(RANGE)
-
-
-def with_position(rows: DataFrame, order: Order, name: str = "list_position") -> DataFrame:
-    """Number the rows from 1 along `order`, without gaps. Tied rows take consecutive positions."""
-    return with_totals_before(rows, order, **{name: F.lit(1)}).withColumn(name, F.col(name) + 1)
+    sums = {name: F.col(name) + F.coalesce(F.sum(amount).over(earlier), F.lit(0)) for name, amount in amounts.items()}
+    return one_task_per_range(ranges).join(_offsets(totals), RANGE).withColumns(sums).drop(RANGE)
 
 
 def with_quantile_groups(rows: DataFrame, groups: int, **measures: Column) -> DataFrame:
@@ -65,9 +74,13 @@ def with_quantile_groups(rows: DataFrame, groups: int, **measures: Column) -> Da
     return rows.withColumns({name: part_of(measure) for measure, name in enumerate(measures)})
 
 
+def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    return rows.repartitionByRange(*order, scatter(rows)).withColumn(RANGE, F.spark_partition_id())
+
+
 def _offsets(totals: DataFrame) -> DataFrame:
-    """Each range with the summed totals of those before it: one row per shuffle partition at most."""
+    """Each range with the summed totals of those before it: a row per shuffle partition at most, so broadcast."""
     by_range = sorted(totals.collect())
     with localcontext(prec=MONEY.precision):
         sums = [list(accumulate((row[name] or 0 for row in by_range), initial=0)) for name in totals.columns[1:]]
-    return literal_rows(totals.sparkSession, zip((row[RANGE] for row in by_range), *sums), totals.schema)
+    return F.broadcast(literal_rows(totals.sparkSession, zip((row[RANGE] for row in by_range), *sums), totals.schema))

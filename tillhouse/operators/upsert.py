@@ -8,7 +8,7 @@ rather than the table. A change that stops midway has no effect, and repeating a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import rows_with_keys, skew_join
+from tillhouse.operators.keys import KeySet
 from tillhouse.schemas import cast_to
 from tillhouse.sources.filesystem import plain_path
 from tillhouse.sources.table import Table
@@ -23,27 +23,26 @@ def replace_where(table: Table, condition: Column, rows: DataFrame) -> None:
         table.replace(rows)
         return
     files = _distinct_files(table.read_paths(base.paths).where(condition).select(_file_path()))
-    survivors = table.read_paths(files).where(~condition.eqNullSafe(True))
-    table.replace_files(base, files, survivors.unionByName(cast_to(rows, table.spec.schema)))
+    table.rewrite_files(base, files, copied=_unless(condition, table.read_paths(files)), added=rows)
 
 
-def replace_keys(table: Table, key: str, keys: DataFrame, rows: DataFrame) -> None:
-    """Swap in `rows` for all stored rows whose `key` is among `keys`, a stored frame with one row per key.
-
-    A key without new rows is thereby deleted. Stored rows with a null key stay.
-    """
+def replace_keys(table: Table, keys: KeySet, rows: DataFrame) -> None:
+    """Swap in `rows` for all stored rows with one of `keys`, so that a key without new rows is deleted."""
     base = table.current()
     if not base.paths:
         table.replace(rows)
         return
-    files = _distinct_files(rows_with_keys(table.read_paths(base.paths).select(key, _file_path()), keys, key))
-    survivors = skew_join(table.read_paths(files), keys.select(key), key, "left_anti")
-    table.replace_files(base, files, survivors.unionByName(cast_to(rows, table.spec.schema)))
+    if keys.is_empty:
+        return
+    files = _distinct_files(keys.matching(table.read_paths(base.paths).select(keys.key, _file_path())))
+    stored = table.read_paths(files)
+    merged = keys.others_in_range(stored).unionByName(cast_to(rows, table.spec.schema))
+    table.rewrite_files(base, files, copied=_unless(keys.in_range, stored), added=merged)
 
 
 def upsert(table: Table, key: str, rows: DataFrame) -> None:
-    """Make each of `rows`, a stored frame with one row per key, the table's only row for its key."""
-    replace_keys(table, key, rows, rows)
+    """Make `rows`, a stored frame with few rows per key, the table's only rows for their keys."""
+    replace_keys(table, KeySet(rows, key), rows)
 
 
 def absent_from(table: Table, key: str, rows: DataFrame) -> DataFrame:
@@ -51,6 +50,10 @@ def absent_from(table: Table, key: str, rows: DataFrame) -> DataFrame:
     return rows.join(table.read_or_empty().select(key).distinct(), key, "left_anti")
 
 
+def _unless(condition: Column, rows: DataFrame) -> DataFrame:
+    return rows.where(~condition.eqNullSafe(True))
+
+
 def _file_path() -> Column:
     return F.col("_metadata.file_path").alias(_FILE)
 

@@ -50,6 +50,7 @@ class ShopRecipe:
 
 def seed_if_empty(spark: SparkSession, shop: Shop, recipe: ShopRecipe) -> bool:
     """Fill `shop` unless it has customers, and tell whether it was filled. A failed write is raised."""
+    shop.create_tables()
     if shop.has_rows("customers"):
         log.info("the shop has customers already and is left as it is")
         return False

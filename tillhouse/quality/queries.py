@@ -10,6 +10,7 @@ from tillhouse.operators.grouping import labelled, stack
 from tillhouse.quality import checks, constraints, gate, monitoring, quarantine, reconcile, suite
 from tillhouse.schemas import SHOP_TABLES, STATUSES
 from tillhouse.sources.inputs import read_input, read_inputs, read_raw_layer
+from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.warehouse import sandbox
 
 # The raw columns behind the staging layer's not-null tests.
@@ -28,9 +29,10 @@ def dq_email_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         labelled(gate.email_gate(read_input(spark, data_dir, table)), table_name=table)
         for table in ("raw_customers", "src_customers")
     )
-    for verdict in verdicts.collect():
+    both = verdicts.collect()
+    for verdict in both:
         gate.announce(verdict.table_name, verdict)
-    return verdicts
+    return literal_rows(spark, both, verdicts.schema)
 
 
 def dq_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,9 +77,7 @@ RAW_TABLES = {
     "order_items": RAW_ORDER_ITEMS,
 }
 
-SALES_DAILY = TableSpec(
-    "dm_sales_daily", schema(date=DATE, total_orders=COUNT, total_revenue=MONEY), sort_key=("date",)
-)
+SALES_DAILY = TableSpec("dm_sales_daily", schema(date=DATE, total_orders=COUNT, total_revenue=MONEY))
 SALES_BY_CATEGORY = TableSpec("dm_sales_by_category", schema(category=TEXT, total_qty_sold=COUNT, total_revenue=MONEY))
 CUSTOMERS_ORDERS = TableSpec(
     "dm_customers_orders",

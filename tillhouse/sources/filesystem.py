@@ -28,6 +28,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def create(self) -> None:
+        """Make the folder, unless its path is taken."""
+        if not self.has(""):
+            self._files.mkdirs(self._at(""))
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self.has(""):

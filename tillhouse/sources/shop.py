@@ -11,22 +11,31 @@ from tillhouse.schemas import ID, SHOP_TABLES
 from tillhouse.sources.database import ALL_ROWS, Database, extract, has_rows, insert_rows
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.inputs import input_path
+from tillhouse.sources.literals import literal_rows
 
 
-class TimeBound(NamedTuple):
-    """A comparison of a time column with a moment, for the source to apply before any row leaves it."""
+class Bound(NamedTuple):
+    """A comparison of a column with a time or an id, for the source to apply before any row leaves it."""
 
     column: str
     operator: Literal[">", ">=", "<", "<="]
-    moment: datetime
+    value: datetime | int
+
+    def sql(self, column: str, time_type: str = "") -> str:
+        """The comparison for a dialect that spells the column as `column`, and puts `time_type` before a time."""
+        value = f"{time_type} '{self.value}'" if isinstance(self.value, datetime) else int(self.value)
+        return f"{column} {self.operator} {value}"
 
 
 class Shop(Protocol):
     """A source of the tables customers, products, orders and order_items."""
 
-    def read(self, table: str, *bounds: TimeBound) -> DataFrame:
+    def read(self, table: str, *bounds: Bound) -> DataFrame:
         """The table's rows within `bounds`. The frame gives the same rows however often it is computed."""
 
+    def create_tables(self) -> None:
+        """Create the tables that the shop lacks, empty."""
+
     def has_rows(self, table: str) -> bool:
         """Whether the table holds any row."""
 
@@ -42,15 +51,17 @@ class FolderShop:
     folder: str
     prefix: str = "src_"
 
-    def read(self, table: str, *bounds: TimeBound) -> DataFrame:
+    def read(self, table: str, *bounds: Bound) -> DataFrame:
         rows = self.spark.read.parquet(self._path(table))
-        for column, operator, moment in bounds:
-            rows = rows.where(f"`{column}` {operator} TIMESTAMP_NTZ '{moment}'")
+        for bound in bounds:
+            rows = rows.where(bound.sql(f"`{bound.column}`", "TIMESTAMP_NTZ"))
         return rows
 
+    def create_tables(self) -> None:
+        for table in SHOP_TABLES:
+            Folder(self.spark, self._path(table)).create()
+
     def has_rows(self, table: str) -> bool:
-        if not Folder(self.spark, self._path(table)).names():
-            return False
         return not self.spark.read.schema(SHOP_TABLES[table]).parquet(self._path(table)).isEmpty()
 
     def fill(self, tables: Mapping[str, DataFrame]) -> None:
@@ -65,17 +76,21 @@ class FolderShop:
 
 @dataclass(frozen=True)
 class DatabaseShop:
-    """A shop whose tables `PREFIXcustomers` and so on exist in a relational database."""
+    """A shop with the tables `PREFIXcustomers` and so on in a relational database."""
 
     spark: SparkSession
     database: Database
     prefix: str = ""
 
-    def read(self, table: str, *bounds: TimeBound) -> DataFrame:
+    def read(self, table: str, *bounds: Bound) -> DataFrame:
         id_columns = [column.name for column in SHOP_TABLES[table] if column.dataType == ID]
-        terms = [f"{self.database.column(column)} {operator} '{moment}'" for column, operator, moment in bounds]
+        terms = [bound.sql(self.database.column(bound.column)) for bound in bounds]
         return extract(self.spark, self.database, self.prefix + table, id_columns, " AND ".join(terms) or ALL_ROWS)
 
+    def create_tables(self) -> None:
+        for table, layout in SHOP_TABLES.items():
+            insert_rows(self.database, self.prefix + table, literal_rows(self.spark, [], layout))
+
     def has_rows(self, table: str) -> bool:
         return has_rows(self.spark, self.database, self.prefix + table)
 

@@ -7,8 +7,9 @@ failed job left behind. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,9 @@ from tillhouse.schemas import TableSpec, cast_to
 from tillhouse.sources.filesystem import Folder, plain_path
 from tillhouse.sources.literals import literal_rows
 
+# Looks at rows that are written but not yet published, and raises to keep them from being published.
+Audit = Callable[[DataFrame], None]
+
 
 class MissingTable(LookupError):
     """The table has never been published."""
@@ -77,34 +81,32 @@ class Table:
             self.replace(self.read_or_empty())
 
     def adopt(self, path: str) -> None:
-        """Make existing Parquet data the table's content without copying it. That data is never changed."""
+        """Make a Parquet file or folder of files the table's content without copying it. It is never changed."""
         self._publish(self.current(), [Folder(self.spark, path).path])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Swap in `rows` for the whole content, and retire the replaced copy."""
-        self._publish(self.current(), [self.stage(rows)])
+    def replace(self, rows: DataFrame, audit: Audit | None = None) -> None:
+        """Swap in `rows` for the whole content once they are written and pass `audit`, and retire the replaced copy."""
+        base, folder = self.current(), self._write(self._clustered(rows))
+        if audit:
+            audit(self.read_paths([folder]))
+        self._publish(base, [folder])
 
     def append(self, rows: DataFrame) -> None:
         """Add all of `rows` or, on failure, none. Stored rows are neither rewritten nor compared with them."""
         base = self.current()
-        self._publish(base, [*base.paths, self.stage(rows)])
+        self._publish(base, [*base.paths, self._write(self._clustered(rows))])
 
-    def replace_files(self, base: Version, files: Collection[str], rows: DataFrame) -> None:
-        """Swap in `rows` for some `files` of version `base`, which must still be the newest."""
-        kept = base.paths
-        if files:
-            kept = sorted({plain_path(file) for file in self.read_paths(base.paths).inputFiles()} - set(files))
-        self._publish(base, [*kept, self.stage(rows)])
+    def rewrite_files(self, base: Version, files: Collection[str], copied: DataFrame, added: DataFrame) -> None:
+        """Swap out some `files` of version `base`, which must still be the newest.
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write `rows` in the table's layout to a new folder that readers do not see yet, and return its path."""
-        rows = cast_to(rows, self.spec.schema)
-        if key := self.spec.sort_key:
-            # Files cover successive key ranges, so scans can skip them; a very frequent key fills several files.
-            rows = rows.repartitionByRange(*key, scatter(rows)).sortWithinPartitions(*key)
-        folder = self._data.new_subfolder()
-        rows.write.parquet(folder, partitionBy=self.spec.partition_by)
-        return folder
+        In their place come the rows `copied` from them, which are clustered already and so are not shuffled, and the
+        `added` ones.
+        """
+        holders = {path for file in files for path in _with_parents(file)}
+        broken_up = self.read_paths([path for path in base.paths if path in holders])
+        siblings = sorted({plain_path(file) for file in broken_up.inputFiles()} - holders)
+        untouched = [path for path in base.paths if path not in holders]
+        self._publish(base, [*untouched, *siblings, self._write(copied.unionByName(self._clustered(added)))])
 
     def retired(self) -> list[str]:
         """Folders that no reader needs any more: replaced copies, and what failed jobs left behind.
@@ -116,6 +118,18 @@ class Table:
         needed = self._folders_of(newest, self._version(max(newest.number - 1, 0)))
         return sorted({f"{self._data.path}/{name}" for name in self._data.names()} - needed)
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Give each file its own range of the sort key, so that scans can skip it. A hot key fills several files."""
+        rows = cast_to(rows, self.spec.schema)
+        return rows.repartitionByRange(*self.spec.sort_key, scatter(rows)) if self.spec.sort_key else rows
+
+    def _write(self, rows: DataFrame) -> str:
+        """Write to a new folder that readers do not see yet, and return its path."""
+        folder = self._data.new_subfolder()
+        in_order = rows.sortWithinPartitions(*self.spec.sort_key) if self.spec.sort_key else rows
+        in_order.write.parquet(folder, partitionBy=self.spec.partition_by)
+        return folder
+
     def _publish(self, base: Version, paths: Sequence[str]) -> None:
         if self.spec.partition_by and len(paths) > 1:
             raise ValueError(f"{self.spec.name} is divided into folders and can only be replaced as a whole")
@@ -141,3 +155,7 @@ class Table:
 
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
+
+
+def _with_parents(path: str) -> list[str]:
+    return list(accumulate(path.split("/"), lambda parent, name: f"{parent}/{name}"))

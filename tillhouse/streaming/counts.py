@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import day_of, hour_of
-from tillhouse.operators.joins import rows_with_keys
+from tillhouse.operators.keys import KeySet
 from tillhouse.operators.upsert import replace_keys
 from tillhouse.quality.gate import email_gate
 from tillhouse.schemas import COUNT, DATE, ID, RATIO, TEXT, TIME, TableSpec, cast_to, schema
@@ -68,8 +68,8 @@ def _count_once(
         return cast_to(batch, ledger.spec.schema).distinct()
 
     def apply(batch: DataFrame) -> None:
-        periods = materialize(batch.select(period).distinct())
-        ledger.append(batch.join(rows_with_keys(ledger.read_or_empty(), periods, period), event_id, "left_anti"))
-        replace_keys(result, period, periods, summarize(rows_with_keys(ledger.read(), periods, period)))
+        periods = KeySet(materialize(batch.select(period).distinct()), period)
+        ledger.append(batch.join(periods.candidates(ledger.read_or_empty()), event_id, "left_anti"))
+        replace_keys(result, periods, summarize(periods.matching(ledger.read())))
 
     return keep_current(result, events, apply, reduce=without_copies, every=every)

@@ -59,7 +59,7 @@ def upsert_orders(warehouse: Warehouse, feed: DataFrame, every: str | None = Non
 
 def follow_with_mart(mart: LiveMart, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep a live mart current as orders are placed, paid, moved and cancelled."""
-    return keep_current(mart.warehouse.table(mart.spec), feed, mart.apply, reduce=newest_versions, every=every)
+    return keep_current(mart.table, feed, mart.apply, reduce=newest_versions, every=every)
 
 
 def total_orders(warehouse: Warehouse, orders: DataFrame, lines: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import timestamp
 from tillhouse.loads.cursor import Cursor
+from tillhouse.operators.keys import KeySet
 from tillhouse.operators.upsert import replace_keys
 from tillhouse.schemas import CANCELLED, ID, LOAD_STATE, NEW, PAID, TIME, TableSpec, schema
 from tillhouse.sources.warehouse import Warehouse
@@ -46,7 +47,7 @@ def alert_on_overdue_orders(
         orders = changed.drop("last_change").unionByName(awaited.read_or_empty().join(changed, "order_id", "left_anti"))
         is_past = deadline < timestamp(now)
         # An order leaves the awaited ones only after its alert is stored, so a stop in between loses none.
-        replace_keys(alerts, "order_id", orders, orders.where(not_settled_in_time & is_past))
+        replace_keys(alerts, KeySet(orders, "order_id"), orders.where(not_settled_in_time & is_past))
         awaited.replace(orders.where(not_settled_in_time & ~is_past))
         clock.save(now)
 

@@ -29,7 +29,7 @@ def stream_sales_by_day_category(spark: SparkSession, data_dir: str) -> DataFram
     lines, products = read_inputs(spark, data_dir, "src_order_items", "src_products")
     mart = live_category_sales(sandbox(spark, data_dir), lines, clean_products(products))
     orders.follow_with_mart(mart, stream_input(spark, data_dir, "order_feed")).awaitTermination()
-    return mart.read()
+    return mart.table.read_or_empty()
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
