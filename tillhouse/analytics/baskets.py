@@ -10,15 +10,17 @@ The pairs of a basket grow with the square of its size, so baskets are handled b
 
 import math
 from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.sales import sold_lines
+from tillhouse.models.sales import paid, sold_lines
 from tillhouse.operators.grouping import count_copies, stack
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.keys import KeySet
 from tillhouse.operators.sizes import shuffle_tasks
 from tillhouse.sources.scratch import materialize, scratch_scope
 
@@ -26,29 +28,55 @@ TILE_PRODUCTS = 256
 MAX_BULK = 8
 
 
-def basket_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """One stored row per `order_id` and `product_id` of the paid orders."""
-    return materialize(sold_lines(orders, lines.select("order_id", "product_id")).distinct())
+@dataclass(frozen=True)
+class Baskets:
+    """The baskets of all paid orders.
+
+    `short` has a row with the sorted `products` of each order whose lines fit a tile. A longer order is never gathered
+    into one row: `long_items` has a row for each of its products.
+    """
+
+    short: DataFrame
+    long_items: DataFrame
+
+    def items(self) -> DataFrame:
+        """One row per `order_id` and `product_id`."""
+        return self.short.select("order_id", F.explode("products").alias("product_id")).unionByName(self.long_items)
+
+    def count(self) -> int:
+        return self.short.select("order_id").union(self.long_items.select("order_id").distinct()).count()
 
 
-def pairs_outside_bulk(items: DataFrame, max_bulk: int) -> tuple[DataFrame, dict[int, int]]:
+def store_baskets(orders: DataFrame, lines: DataFrame) -> Baskets:
+    items = lines.select("order_id", "product_id")
+    lengths = count_copies(items, "order_id", name="length")
+    long_orders = KeySet(materialize(lengths.where(F.col("length") > TILE_PRODUCTS)), "order_id")
+    short = _gathered(long_orders.others(items), "order_id").join(paid(orders), "order_id", "left_semi")
+    if long_orders.is_empty:
+        return Baskets(materialize(short), items.where(F.lit(False)))
+    long_items = sold_lines(materialize(long_orders.matching(orders)), items.where(long_orders.in_range)).distinct()
+    return Baskets(materialize(short), materialize(long_items))
+
+
+def pairs_outside_bulk(baskets: Baskets, max_bulk: int) -> tuple[DataFrame, dict[int, int]]:
     """Set aside up to `max_bulk` bulk baskets, and count for each pair the other baskets that hold it.
 
     Returns the rows `product_a` < `product_b` with `pair_orders`, and the sizes of the bulk baskets by order.
     """
-    large = count_copies(items, "order_id", name="size").where(F.col("size") > TILE_PRODUCTS)
-    largest = large.orderBy(F.desc("size"), "order_id").take(max_bulk + 1)
-    bulk = dict(largest[:max_bulk])
-    listed = items.where(~F.col("order_id").isin(*bulk)) if bulk else items
-
-    if len(largest) == len(bulk):
-        pairs = _pairs_within(_tiles(listed, "order_id"))
-    else:
-        tile_counts = large.select("order_id", F.ceil(F.col("size") / TILE_PRODUCTS).alias("tiles"))
-        dealt = skew_join(listed, tile_counts, "order_id", "left").fillna({"tiles": 1})
-        tiles = _tiles(dealt.withColumn("tile", F.pmod(F.xxhash64("product_id"), "tiles")), "order_id", "tiles", "tile")
-        pairs = _pairs_within(tiles).unionByName(_pairs_across(tiles.where(F.col("tiles") > 1)))
-    return count_copies(pairs, "product_a", "product_b", name="pair_orders"), bulk
+    sizes = count_copies(baskets.long_items, "order_id", name="size")
+    largest = sizes.orderBy(F.desc("size"), "order_id").take(max_bulk + 1)
+    bulk = {order: size for order, size in largest[:max_bulk] if size > TILE_PRODUCTS}
+
+    pairs = [_pairs_within(baskets.short)]
+    if len(largest) > len(bulk):
+        listed = sizes.where(~F.col("order_id").isin(list(bulk)))
+        dealt = skew_join(baskets.long_items, listed, "order_id")
+        dealt = dealt.withColumn("tiles", F.ceil(F.col("size") / TILE_PRODUCTS))
+        dealt = dealt.withColumn("tile", F.pmod(F.xxhash64("product_id"), "tiles"))
+        # Tiles are small but much work, so their shuffle must not be coalesced.
+        tiles = _gathered(dealt.repartition(shuffle_tasks(dealt), "order_id", "tile"), "order_id", "tiles", "tile")
+        pairs += [_pairs_within(tiles), _pairs_across(tiles)]
+    return count_copies(stack(pairs), "product_a", "product_b", name="pair_orders"), bulk
 
 
 def bulk_bits(bulk: Mapping[int, int]) -> Column:
@@ -68,15 +96,17 @@ def with_both_products(pairs: DataFrame, products: DataFrame) -> DataFrame:
 def bought_together(orders: DataFrame, lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least `min_orders` baskets, with their lift over independent purchases."""
     with scratch_scope(orders.sparkSession) as keep:
-        items = basket_items(orders, lines)
-        baskets = _basket_count(items)
+        baskets = store_baskets(orders, lines)
+        all_orders = baskets.count()
+        worth_pairing = _of_frequent_products(baskets.long_items, baskets, min_orders)
         # With fewer bulk baskets than a pair needs, every wanted pair is also in a basket whose pairs are listed.
-        pairs, bulk = pairs_outside_bulk(_of_frequent_products(items, min_orders), min(min_orders - 1, MAX_BULK))
+        pairs, bulk = pairs_outside_bulk(replace(baskets, long_items=worth_pairing), min(min_orders - 1, MAX_BULK))
         candidates = keep(pairs.where(F.col("pair_orders") >= min_orders - len(bulk)))
-        products = keep(items.groupBy("product_id").agg(F.count("*").alias("orders"), bulk_bits(bulk).alias("bits")))
+        by_product = baskets.items().groupBy("product_id")
+        products = keep(by_product.agg(F.count("*").alias("orders"), bulk_bits(bulk).alias("bits")))
 
     together = F.col("pair_orders") + F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))
-    lift = together * float(baskets) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    lift = together * float(all_orders) / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return (
         with_both_products(candidates, products)
         .where(together >= min_orders)
@@ -94,12 +124,13 @@ def frequent_sets(
     keeps only frequent products, of which there are at most the mean basket size divided by `min_share`.
     """
     with scratch_scope(orders.sparkSession) as keep:
-        items = basket_items(orders, lines)
-        baskets = _basket_count(items)
-        needed = max(min_orders, math.ceil(baskets * min_share))
+        baskets = store_baskets(orders, lines)
+        all_orders = baskets.count()
+        needed = max(min_orders, math.ceil(all_orders * min_share))
+        trimmed = _gathered(_of_frequent_products(baskets.items(), baskets, needed), "order_id")
         # A row is a set in `copies` equal baskets, with their `products` of greater id that could still be added.
-        growing = count_copies(_tiles(_of_frequent_products(items, needed), "order_id"), "products")
-        growing = _grown(materialize(growing.where(F.size("products") > 1)).withColumn("product_ids", F.lit(None)))
+        growing = materialize(count_copies(trimmed.where(F.size("products") > 1), "products"))
+        growing = _grown(growing.withColumn("product_ids", F.lit(None)))
         found = []
         for size in count(2):
             grown = _grown(growing)
@@ -109,23 +140,20 @@ def frequent_sets(
             if frequent.isEmpty():
                 break
             growing = skew_join(grown, frequent.select("product_ids"), "product_ids", "left_semi")
-    return stack(found).withColumn("support", F.try_divide("total_orders", F.lit(baskets)))
-
-
-def _basket_count(items: DataFrame) -> int:
-    return items.select("order_id").distinct().count()
+    return stack(found).withColumn("support", F.try_divide("total_orders", F.lit(all_orders)))
 
 
-def _of_frequent_products(items: DataFrame, min_orders: int) -> DataFrame:
-    """No set can be in more baskets than any of its products, so rarer products need not be combined at all."""
-    frequent = count_copies(items, "product_id").where(F.col("copies") >= min_orders).select("product_id")
+def _of_frequent_products(items: DataFrame, baskets: Baskets, min_orders: int) -> DataFrame:
+    """No set can be in more `baskets` than any of its products, so rarer products need not be combined at all."""
+    if items.isEmpty():
+        return items
+    frequent = count_copies(baskets.items(), "product_id").where(F.col("copies") >= min_orders).select("product_id")
     return skew_join(items, materialize(frequent), "product_id", "left_semi")
 
 
-def _tiles(items: DataFrame, *tile: str) -> DataFrame:
-    """The sorted `products` of each tile. Tiles are small but much work, so their shuffle must not be coalesced."""
-    spread = items.repartition(shuffle_tasks(items), *tile)
-    return spread.groupBy(*tile).agg(F.sort_array(F.collect_list("product_id")).alias("products"))
+def _gathered(items: DataFrame, *group: str) -> DataFrame:
+    """The sorted distinct `products` of each `group`, which the caller knows to be of bounded size."""
+    return items.groupBy(*group).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
 
 
 def _with_greater_products(rows: DataFrame) -> DataFrame:

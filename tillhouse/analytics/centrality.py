@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import MAX_BULK, basket_items, bulk_bits, pairs_outside_bulk, with_both_products
+from tillhouse.analytics.baskets import MAX_BULK, bulk_bits, pairs_outside_bulk, store_baskets, with_both_products
 from tillhouse.operators.grouping import count_copies, stack
 from tillhouse.operators.joins import Salting, hot_keys
 from tillhouse.operators.sizes import shuffle_tasks
@@ -23,10 +23,10 @@ ITERATIONS_PER_PLAN = 5
 def copurchase_rank(orders: DataFrame, lines: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each product that shares a basket with another: its number of `neighbours`, and its `score`. Scores sum to 1."""
     with scratch_scope(orders.sparkSession) as keep:
-        items = basket_items(orders, lines)
-        pairs, bulk = pairs_outside_bulk(items, MAX_BULK)
+        baskets = store_baskets(orders, lines)
+        pairs, bulk = pairs_outside_bulk(baskets, MAX_BULK)
         pairs = materialize(pairs)
-        products = materialize(_linked_products(items, pairs, bulk))
+        products = materialize(_linked_products(baskets.long_items, pairs, bulk))
         even_score = 1 / max(products.count(), 1)
         new_score = (1 - damping) * even_score + damping * (F.coalesce("from_links", F.lit(0.0)) + F.col("from_bulk"))
 

@@ -9,12 +9,18 @@ from tillhouse.functions.dates import day_of, month_of
 from tillhouse.functions.sketches import distinct_estimate, distinct_sketch, merge_group
 from tillhouse.models.sales import paid, paid_with_value
 from tillhouse.operators.calendar import looking_back
+from tillhouse.operators.grouping import count_copies
+from tillhouse.operators.joins import skew_join
+from tillhouse.operators.ordering import with_totals_before
 from tillhouse.schemas import MONEY
+from tillhouse.sources.scratch import materialize
 
 BUYER_SPANS = (1, 7, 30)
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimated quantile is off by no more than one in this many orders.
 QUANTILE_ACCURACY = 10_000
+# The quantile sketch keeps doubles, whose 15 digits hold the cents of amounts below this.
+MAX_SKETCHED_VALUE = 10**13
 # With this many counters, an estimated count is off by under 0.04% of all lines.
 TRACKED_PRODUCTS = 10_000
 
@@ -41,13 +47,17 @@ def distinct_buyers(orders: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per month: the paid orders with lines, and the estimated median and upper percentiles of their values."""
-    estimates = F.percentile_approx("order_value", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        paid_with_value(orders, lines)
-        .groupBy(month_of("order_ts").alias("order_month"))
-        .agg(F.count("*").alias("total_orders"), *(estimates[i].cast(MONEY).alias(q) for i, q in enumerate(QUANTILES)))
-    )
+    """Per month: the paid orders with lines, and the estimated median and upper percentiles of their values.
+
+    Each estimate is the value of a real order. Should one be too large for the sketch to hold to the cent, the values
+    are ranked exactly instead.
+    """
+    values = paid_with_value(orders, lines).withColumn("order_month", month_of("order_ts"))
+    sketched = F.percentile_approx("order_value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = (sketched[i].cast(MONEY).alias(name) for i, name in enumerate(QUANTILES))
+    estimates = materialize(values.groupBy("order_month").agg(F.count("*").alias("total_orders"), *quantiles))
+    is_rounded = F.greatest(*map(F.abs, QUANTILES)) >= MAX_SKETCHED_VALUE
+    return estimates if estimates.where(is_rounded).isEmpty() else _exact_quantiles(values)
 
 
 def heavy_products(lines: DataFrame, min_share: float = 0.0045) -> DataFrame:
@@ -66,3 +76,13 @@ def heavy_products(lines: DataFrame, min_share: float = 0.0045) -> DataFrame:
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")).alias("product_id", "estimated_lines")
     return merged.select(leaders, "total_lines").where(F.col("estimated_lines") > F.col("total_lines") * min_share)
+
+
+def _exact_quantiles(values: DataFrame) -> DataFrame:
+    ascending = ["order_month", "order_value"]
+    ranked = with_totals_before(count_copies(values, *ascending), ascending, before=F.col("copies"))
+    months = ranked.groupBy("order_month").agg(F.min("before").alias("earlier"), F.sum("copies").alias("total_orders"))
+    share = (F.col("before") - F.col("earlier") + F.col("copies")) / F.col("total_orders")
+    value = F.col("order_value").cast(MONEY)
+    quantiles = (F.min(F.when(share >= quantile, value)).alias(name) for name, quantile in QUANTILES.items())
+    return skew_join(ranked, months, "order_month").groupBy("order_month", "total_orders").agg(*quantiles)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import total
 from tillhouse.functions.text import clean_email
+from tillhouse.models.marts import customer_figures, with_default_figures
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.grouping import count_copies
 from tillhouse.operators.joins import skew_join
@@ -36,3 +38,18 @@ def identity_clusters(accounts: DataFrame) -> DataFrame:
     return skew_join(clustered, others, "cluster_id", "left", keys_like=members).select(
         "customer_id", "cluster_id", (F.coalesce("others", F.lit(0)) + 1).alias("cluster_size")
     )
+
+
+def figures_per_cluster(clusters: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The accounts, paid orders and spend of each of the `identity_clusters`.
+
+    `main_customer_id` is the account to address: the one with the most paid orders, ties going to the lesser id.
+    """
+    accounts = with_default_figures(clusters.join(customer_figures(orders, lines), "customer_id", "left"))
+    return accounts.groupBy("cluster_id").agg(
+        F.min_by("customer_id", F.struct(-F.col("total_orders"), "customer_id")).alias("main_customer_id"),
+        F.count("*").alias("accounts"),
+        F.count_if(F.col("total_orders") > 0).alias("buying_accounts"),
+        F.sum("total_orders").alias("total_orders"),
+        total("total_spend").alias("total_spend"),
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import baskets, centrality, customers, estimates, identity, products, revenue
+from tillhouse.analytics import baskets, centrality, cube, customers, estimates, identity, products, revenue
 from tillhouse.models.staging import clean_products
 from tillhouse.operators.grouping import stack
 from tillhouse.sources.inputs import read_input, read_inputs, read_sales
@@ -10,7 +10,7 @@ from tillhouse.sources.inputs import read_input, read_inputs, read_sales
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers, units and amount for every combination of month, category and status."""
-    return revenue.sales_cube(*read_sales(spark, data_dir), _catalogue(spark, data_dir))
+    return cube.sales_cube(*read_sales(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def revenue_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +53,11 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_clusters(stack(read_inputs(spark, data_dir, "src_customers", "raw_customers")))
 
 
+def merged_customer_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid orders and spend per person, where a person is all the accounts that are linked by their emails."""
+    return identity.figures_per_cluster(customer_identity_clusters(spark, data_dir), *read_sales(spark, data_dir))
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that share at least three paid orders, with their lift."""
     return baskets.bought_together(*read_sales(spark, data_dir))

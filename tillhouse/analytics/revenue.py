@@ -1,13 +1,12 @@
-"""Revenue over time and across the dimensions that a dashboard filters on."""
+"""Revenue over time."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.money import line_amount, total
+from tillhouse.functions.money import total
 from tillhouse.models.sales import revenue_by_day
 from tillhouse.operators.calendar import looking_back, without_gaps
-from tillhouse.operators.joins import skew_join
 
 
 def running_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -29,31 +28,3 @@ def running_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum(revenue).over(Window.partitionBy(month_of("date")).orderBy("date")).alias("month_to_date"),
         F.try_divide(F.col("revenue_7d").cast("double"), F.col("week_before").cast("double")).alias("week_ratio"),
     )
-
-
-def sales_cube(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Exact orders, customers, units and amount for each combination of month, category and status; null means all.
-
-    A `cube` with two distinct counts would shuffle every line 24 times. Instead, lines shrink to orders and orders to
-    customers before they are repeated for the subtotals, after which both distinct counts are plain counts.
-    """
-    sums = [F.sum("total_qty").alias("total_qty"), total("total_amount").alias("total_amount")]
-    orders_too = [F.sum("total_orders").alias("total_orders"), *sums]
-    per_order = (
-        skew_join(lines, products.select("product_id", "category"), "product_id")
-        .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
-        .agg(F.sum("qty").alias("total_qty"), total(line_amount()).alias("total_amount"))
-    )
-    # An order has one month and one status, so order counts add up along these two.
-    buyer = ["customer_id", "category"]
-    subtotals = [[*buyer, *kept] for kept in (["order_month", "status"], ["order_month"], ["status"], [])]
-    per_customer = (
-        per_order.join(orders.withColumn("order_month", month_of("order_ts")), "order_id")
-        .groupBy(*subtotals[0])
-        .agg(F.count("*").alias("total_orders"), *sums)
-        .groupingSets(subtotals, *subtotals[0])
-        .agg(*orders_too)
-    )
-    return per_customer.groupBy("order_month", "category", "status").agg(
-        F.sum("total_orders").alias("total_orders"), F.count("*").alias("total_customers"), *sums
-    )

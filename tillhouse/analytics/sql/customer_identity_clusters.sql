@@ -1,5 +1,7 @@
 WITH RECURSIVE accounts AS (
-    SELECT DISTINCT customer_id, translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS email
+    SELECT DISTINCT
+        customer_id,
+        translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS email
     FROM (FROM src_customers UNION ALL FROM raw_customers)
     WHERE customer_id IS NOT NULL
 ), links AS (

@@ -40,8 +40,10 @@ def top_categories(category_mart: DataFrame) -> DataFrame:
 
 
 def customer_insights(customer_mart: DataFrame) -> DataFrame:
-    """All customers, ranked by spend. Names are not unique, so namesakes keep a row each."""
+    """All customers, ranked by spend. Names are not unique, so namesakes keep a row each.
+
+    The list is as long as the mart, so it is not sorted a second time: page through it by `list_position`.
+    """
     figures = customer_mart.select("customer_id", "full_name", "total_orders", "total_spend")
     order = [F.desc_nulls_last("total_spend"), F.asc_nulls_last("customer_id"), F.asc_nulls_last("full_name")]
-    ranked = with_position(figures, order)
-    return ranked.select("list_position", "full_name", "total_orders", "total_spend").orderBy("list_position")
+    return with_position(figures, order).select("list_position", "full_name", "total_orders", "total_spend")

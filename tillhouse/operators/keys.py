@@ -30,6 +30,11 @@ class KeySet:
     def is_empty(self) -> bool:
         return self.ends[0] is None
 
+    @property
+    def is_small(self) -> bool:
+        """Whether Spark broadcasts the set, so that rows are compared with it where they lie."""
+        return is_small(self._values)
+
     @property
     def in_range(self) -> Column:
         """Whether a row's key lies between the least and the greatest of the set. Null if either side has none."""
@@ -39,10 +44,10 @@ class KeySet:
         """The `rows` whose key is in the set."""
         return skew_join(rows.where(self.in_range), self._values, self.key, "left_semi")
 
-    def others_in_range(self, rows: DataFrame) -> DataFrame:
-        """The `rows` whose key lies within the set's range, but is not in the set."""
-        return skew_join(rows.where(self.in_range), self._values, self.key, "left_anti")
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The `rows` whose key is null or not in the set."""
+        return rows if self.is_empty else skew_join(rows, self._values, self.key, "left_anti").select(*rows.columns)
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All `matching` rows, and as few others as can be had without a shuffle: for a join that sorts them out."""
-        return self.matching(rows) if is_small(self._values) else rows.where(self.in_range)
+        return self.matching(rows) if self.is_small else rows.where(self.in_range)

@@ -36,8 +36,12 @@ def replace_keys(table: Table, keys: KeySet, rows: DataFrame) -> None:
         return
     files = _distinct_files(keys.matching(table.read_paths(base.paths).select(keys.key, _file_path())))
     stored = table.read_paths(files)
-    merged = keys.others_in_range(stored).unionByName(cast_to(rows, table.spec.schema))
-    table.rewrite_files(base, files, copied=_unless(keys.in_range, stored), added=merged)
+    if keys.is_small:
+        table.rewrite_files(base, files, copied=keys.others(stored), added=rows)
+    else:
+        # The join shuffles the rows within the keys' range, so these have to be clustered again.
+        merged = keys.others(stored.where(keys.in_range)).unionByName(cast_to(rows, table.spec.schema))
+        table.rewrite_files(base, files, copied=_unless(keys.in_range, stored), added=merged)
 
 
 def upsert(table: Table, key: str, rows: DataFrame) -> None:

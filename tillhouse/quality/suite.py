@@ -1,26 +1,31 @@
-"""The data tests that every build of the models must pass."""
+"""The data tests that every build of the models must pass.
 
-from collections.abc import Iterable, Mapping
+The values of all tested columns are stacked and counted in one shuffle, and every kind of test is read off these
+counts. Parent keys are counted along with them, so a relationship needs no join, and no value is too frequent.
+"""
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.grouping import labelled, stack, summary_rows
-from tillhouse.quality.checks import rows_where, value_counts, with_orphan_flag
-from tillhouse.schemas import STATUSES
+from tillhouse.operators.grouping import stack
+from tillhouse.schemas import INTEGER, STATUSES, TEXT, schema
+from tillhouse.sources.literals import literal_rows
 
 
 @dataclass(frozen=True)
 class ColumnTests:
-    """The tests on one column of a model. `parent` names a model that must hold each value in its like-named column."""
+    """The tests on one column of a model. `relationships` names the parent model, which has a like-named column."""
 
     model: str
     column: str
     unique: bool = False
     not_null: bool = False
     accepted_values: tuple[object, ...] = ()
-    parent: str | None = None
+    relationships: str | None = None
 
 
 DECLARED_TESTS = (
@@ -29,13 +34,22 @@ DECLARED_TESTS = (
     ColumnTests("stg_products", "product_id", unique=True, not_null=True),
     ColumnTests("stg_orders", "order_id", unique=True, not_null=True),
     ColumnTests("stg_orders", "status", accepted_values=STATUSES),
-    ColumnTests("stg_order_items", "order_id", not_null=True, parent="stg_orders"),
+    ColumnTests("stg_order_items", "order_id", not_null=True, relationships="stg_orders"),
     ColumnTests("dm_sales_daily", "date", unique=True, not_null=True),
     ColumnTests("dm_sales_daily", "total_revenue", not_null=True),
     ColumnTests("dm_sales_by_category", "category", unique=True, not_null=True),
     ColumnTests("dm_customers_orders", "customer_id", unique=True, not_null=True),
 )
 
+# Each kind of test, as an aggregate over a column's distinct values.
+_FAILURES = {
+    "unique": "count_if(value IS NOT NULL AND occurrences > 1)",
+    "not_null": "sum(occurrences) FILTER (WHERE value IS NULL)",
+    "accepted_values": "count_if(is_unexpected)",
+    "relationships": "sum(occurrences) FILTER (WHERE value IS NOT NULL AND NOT has_parent)",
+}
+_TESTS = schema(entry=INTEGER, model=TEXT, column_name=TEXT, test=TEXT)
+
 
 class SuiteFailed(RuntimeError):
     """At least one data test failed. `failures` is the sum of their failures."""
@@ -45,35 +59,52 @@ class SuiteFailed(RuntimeError):
         self.failures = failures
 
 
-def run_suite(models: Mapping[str, DataFrame], suite: Iterable[ColumnTests] = DECLARED_TESTS) -> DataFrame:
+def run_suite(models: Mapping[str, DataFrame], suite: Sequence[ColumnTests] = DECLARED_TESTS) -> DataFrame:
     """One row per test, passed or not. `failures` is the length of the list that `checks` would give for it."""
-    results = stack(labelled(_failures(tests, models), model=tests.model, column_name=tests.column) for tests in suite)
-    return results.withColumn("passed", F.col("failures") == 0)
+    outcomes = (
+        _tested_values(models, suite)
+        .groupBy("entry", "value")
+        .agg(
+            F.count_if(~F.col("is_parent")).alias("occurrences"),
+            F.bool_or("is_parent").alias("has_parent"),
+            F.bool_or("is_unexpected").alias("is_unexpected"),
+        )
+        .groupBy("entry")
+        .agg(*(F.expr(failures).alias(test) for test, failures in _FAILURES.items()))
+        .unpivot("entry", list(_FAILURES), "test", "failures")
+    )
+    declared = [
+        (entry, tests.model, tests.column, test)
+        for entry, tests in enumerate(suite)
+        for test in _FAILURES
+        if getattr(tests, test)
+    ]
+    # An empty model has no values, and passes.
+    results = literal_rows(outcomes.sparkSession, declared, _TESTS).join(outcomes, ["entry", "test"], "left").fillna(0)
+    return results.select("model", "column_name", "test", "failures", (F.col("failures") == 0).alias("passed"))
 
 
 def require_passed(results: DataFrame) -> None:
     """Raise `SuiteFailed`, naming every failed test, unless all rows of `run_suite` passed."""
-    if failed := [result for result in results.collect() if not result.passed]:
+    if failed := sorted(result for result in results.collect() if not result.passed):
         names = ", ".join(f"{r.test} of {r.model}.{r.column_name} ({r.failures})" for r in failed)
         raise SuiteFailed(f"failed tests: {names}", sum(result.failures for result in failed))
 
 
-def _failures(tests: ColumnTests, models: Mapping[str, DataFrame]) -> DataFrame:
-    """All tests of a column share one count of its values. Nulls alone can be counted without it."""
-    rows, value = models[tests.model], F.col(tests.column)
-    if tests.unique or tests.accepted_values or tests.parent:
-        values = value_counts(rows, tests.column)
-    else:
-        values = rows.select(tests.column, F.lit(1).alias("occurrences"))
-
-    failures = {}
-    if tests.unique:
-        failures["unique"] = F.count_if(value.isNotNull() & (F.col("occurrences") > 1))
-    if tests.not_null:
-        failures["not_null"] = rows_where(value.isNull())
-    if tests.accepted_values:
-        failures["accepted_values"] = F.count_if(~value.isin(*tests.accepted_values))
-    if tests.parent:
-        values = with_orphan_flag(values, models[tests.parent], tests.column)
-        failures["relationships"] = rows_where(F.col("is_orphan"))
-    return summary_rows(values, *({"test": test, "failures": count} for test, count in failures.items()))
+def _tested_values(models: Mapping[str, DataFrame], suite: Sequence[ColumnTests]) -> DataFrame:
+    """Every value that can bear on an `entry` of the suite, from a single pass over each model."""
+    wanted = defaultdict(list)
+    for entry, tests in enumerate(suite):
+        column = F.col(tests.column)
+        is_unexpected = ~column.isin(*tests.accepted_values) if tests.accepted_values else False
+        matters = F.lit(True) if tests.unique or tests.relationships else column.isNull() | is_unexpected
+        wanted[tests.model].append(F.when(matters, _value(entry, column, is_unexpected=is_unexpected)))
+        if tests.relationships:
+            wanted[tests.relationships].append(_value(entry, column, is_parent=True))
+    values = stack(models[model].select(F.inline(F.array(*structs))) for model, structs in wanted.items())
+    return values.where(F.isnotnull("entry"))
+
+
+def _value(entry: int, column: Column, is_parent: bool = False, is_unexpected: Column | bool = False) -> Column:
+    fields = {"entry": entry, "value": column.cast(TEXT), "is_parent": is_parent, "is_unexpected": is_unexpected}
+    return F.struct(*(F.lit(field).alias(name) for name, field in fields.items()))
