@@ -59,6 +59,17 @@ def cursor_history(feed: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delays(feed: DataFrame) -> DataFrame:
+    """Per status and days from an order's date to a delivery: the versions that took so long, each counted once.
+
+    `share_within` is the share of the status's versions that a lookback of that many days would catch.
+    """
+    delay = F.datediff("batch_date", day_of("order_ts")).alias("delay_days")
+    delays = feed.groupBy("status", delay).agg(F.count_distinct("change_id").alias("versions"))
+    status, versions = Window.partitionBy("status"), F.sum("versions")
+    return delays.withColumn("share_within", versions.over(status.orderBy("delay_days")) / versions.over(status))
+
+
 def known_states(feed: DataFrame) -> DataFrame:
     """The states that orders were known in, each from its `batch_date` until `superseded_on`, null for the last.
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.changes import deliveries, marts, snapshots, versions
+from tillhouse.changes.settlement import daily_settlement
 from tillhouse.changes.status_periods import status_periods
 from tillhouse.models.staging import clean_products
 from tillhouse.schemas import RAW_ORDERS
-from tillhouse.sources.inputs import read_input, read_inputs
+from tillhouse.sources.inputs import read_input, read_inputs, read_sales
 from tillhouse.sources.warehouse import sandbox
 
 # The days on which the folder's raw tables were last loaded and its source tables were extracted.
@@ -29,6 +30,11 @@ def cursor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.cursor_history(read_input(spark, data_dir, "order_feed"))
 
 
+def delivery_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after an order its versions are delivered, to choose how far a load should look back."""
+    return deliveries.delivery_delays(read_input(spark, data_dir, "order_feed"))
+
+
 def sales_daily_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's revenue moved after it was first reported."""
     return deliveries.revenue_restatement(*read_inputs(spark, data_dir, "order_feed", "src_order_items"))
@@ -39,6 +45,11 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_periods(read_input(spark, data_dir, "order_feed"))
 
 
+def order_settlement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new orders were paid, cancelled, refunded or left open, and how soon they were paid."""
+    return daily_settlement(read_input(spark, data_dir, "order_feed"))
+
+
 def refresh_sales_daily_changes(spark: SparkSession, data_dir: str, built_on: date = LAST_LOAD) -> DataFrame:
     """A daily mart from the deliveries before `built_on`, refreshed with the rest; each day tells how it changed."""
     mart = marts.live_sales_daily(sandbox(spark, data_dir), read_input(spark, data_dir, "src_order_items"))
@@ -68,6 +79,12 @@ def product_history_merge(
     return history.read()
 
 
+def category_revenue_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid revenue by the category that the product history gives for the day of the sale, against today's."""
+    history = product_history_merge(spark, data_dir)
+    return snapshots.sales_by_category_then_and_now(history, *read_sales(spark, data_dir))
+
+
 def _build_and_refresh(mart: marts.LiveMart, feed: DataFrame, built_on: date) -> DataFrame:
     is_earlier = F.col("batch_date") < F.lit(built_on)
     mart.refresh(feed.where(is_earlier))

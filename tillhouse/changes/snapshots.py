@@ -2,10 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import with_whole_seconds
+from tillhouse.functions.dates import day_of, with_whole_seconds
+from tillhouse.functions.money import line_amount, total
+from tillhouse.models.sales import sold_lines
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.keys import KeySet
 from tillhouse.operators.upsert import replace_keys
@@ -84,5 +86,35 @@ def merge_product_snapshot(history: Table, products: DataFrame, as_of: date) ->
         replace_keys(history, changed, stack([closed, opened]))
 
 
+def sales_by_category_then_and_now(history: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Paid units and revenue by the category that a product had on the day of the sale, and the one that it has now.
+
+    The category mart files all past sales under today's category; this shows what that moves. A product's first
+    version also stands for all earlier days and its last for all later ones. `category_now` is null once it is gone.
+    """
+    product = Window.partitionBy("product_id")
+    in_turn = product.orderBy("valid_from")
+    versions = history.select(
+        "product_id",
+        F.col("category").alias("category_then"),
+        F.max(F.when(F.isnull("valid_to"), F.col("category"))).over(product).alias("category_now"),
+        F.when(F.row_number().over(in_turn) > 1, F.col("valid_from")).alias("since"),
+        F.lead("valid_from").over(in_turn).alias("until"),
+    )
+    # Summed per day, a best seller has no more rows than any other product.
+    daily = (
+        sold_lines(orders.withColumn("date", day_of("order_ts")), lines, "date")
+        .groupBy("product_id", "date")
+        .agg(F.sum("qty").alias("units"), F.sum(line_amount()).alias("amount"))
+    )
+    day = F.col("date")
+    return (
+        daily.join(versions, "product_id")
+        .where((F.isnull("since") | (day >= F.col("since"))) & (F.isnull("until") | (day < F.col("until"))))
+        .groupBy("category_then", "category_now")
+        .agg(F.sum("units").alias("total_qty_sold"), total("amount").alias("total_revenue"))
+    )
+
+
 def _opened(products: DataFrame, as_of: date) -> DataFrame:
     return products.withColumns({"valid_from": F.lit(as_of), "valid_to": F.lit(None).cast(DATE)})

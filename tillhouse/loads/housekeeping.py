@@ -6,10 +6,12 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import timestamp
+from tillhouse.functions.dates import day_of, timestamp
+from tillhouse.loads.cursor import orders_cursor
 from tillhouse.loads.raw import conform
 from tillhouse.operators.grouping import greatest_per_key
 from tillhouse.operators.upsert import replace_where
+from tillhouse.quality.reconcile import day_checksums
 from tillhouse.schemas import ORDERS, RAW_ORDERS, STATUSES
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.shop import Bound, Shop
@@ -37,6 +39,21 @@ def backfill_orders(shop: Shop, warehouse: Warehouse, start_date: date | None, e
     log.info("reloaded the orders from %s through %s", start_date, end_date)
 
 
+def repair_drifted_days(shop: Shop, warehouse: Warehouse) -> list[date]:
+    """Backfill exactly those days before the cursor's own whose orders differ from the shop's, and return them."""
+    table = warehouse.table(RAW_ORDERS)
+    end = datetime.combine(orders_cursor(warehouse).read(), time.min)
+    with scratch_scope(warehouse.spark):
+        source = conform(shop.read("orders", Bound("order_ts", "<", end)), ORDERS)
+        compared = day_checksums(source, table.read().where(F.col("order_ts") < timestamp(end)))
+        days = sorted(day.date for day in compared.where(~F.col("is_equal")).collect())
+        if days:
+            has_drifted = day_of("order_ts").isin(days)
+            replace_where(table, has_drifted, source.where(has_drifted))
+    log.info("reloaded the orders of %d days before %s", len(days), end.date())
+    return days
+
+
 def one_row_per_order(orders: DataFrame) -> DataFrame:
     """Of each order's rows, the one furthest in its life; then the latest, so that the choice is repeatable."""
     stage_of_life = F.coalesce(F.array_position(F.lit(list(STATUSES)), F.col("status")), F.lit(0))

@@ -11,7 +11,7 @@ from tillhouse.loads.cursor import orders_cursor
 from tillhouse.schemas import LOAD_STATE, RAW_CUSTOMERS, RAW_ORDER_ITEMS, RAW_ORDERS, RAW_PRODUCTS
 from tillhouse.sources.inputs import input_path, read_input
 from tillhouse.sources.shop import FolderShop
-from tillhouse.sources.warehouse import sandbox
+from tillhouse.sources.warehouse import Warehouse, sandbox
 
 
 def ensure_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,14 @@ def incremental_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw orders after a cursor load, each row with the cursor that the load saved."""
     warehouse = sandbox(spark, data_dir, RAW_ORDERS, LOAD_STATE)
     incremental.load_new_orders(FolderShop(spark, data_dir), warehouse)
-    return warehouse.read(RAW_ORDERS).withColumn("cursor_after", timestamp(orders_cursor(warehouse).read()))
+    return _orders_with_cursor(warehouse)
+
+
+def lookback_load_orders(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """The raw orders after a cursor load that also reloads the last `days` days, each row with the saved cursor."""
+    warehouse = sandbox(spark, data_dir, RAW_ORDERS, LOAD_STATE)
+    incremental.load_orders_with_lookback(FolderShop(spark, data_dir), warehouse, days)
+    return _orders_with_cursor(warehouse)
 
 
 def incremental_load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +81,13 @@ def backfill_orders_range(
     return warehouse.read(RAW_ORDERS)
 
 
+def repair_drifted_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw orders after reloading every past day whose checksum differs from the source's."""
+    warehouse = sandbox(spark, data_dir, RAW_ORDERS, LOAD_STATE)
+    housekeeping.repair_drifted_days(FolderShop(spark, data_dir), warehouse)
+    return warehouse.read(RAW_ORDERS)
+
+
 def compact_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw orders after being rewritten with one row per order."""
     warehouse = sandbox(spark, data_dir, RAW_ORDERS)
@@ -87,3 +101,7 @@ def register_customers(spark: SparkSession, data_dir: str, load_time: datetime =
     customers.adopt(input_path(data_dir, "src_customers"))
     registration.register_customers(customers, read_input(spark, data_dir, "customer_signups"), load_time)
     return customers.read()
+
+
+def _orders_with_cursor(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(RAW_ORDERS).withColumn("cursor_after", timestamp(orders_cursor(warehouse).read()))

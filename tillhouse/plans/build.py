@@ -36,11 +36,12 @@ def build_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     return staging | results_of(warehouse.spark, builds)
 
 
-def open_views(warehouse: Warehouse) -> None:
-    """Let a new session query a warehouse by name: its raw tables, staging models and the marts built so far."""
-    publish_staging(warehouse)
+def open_views(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Let a new session query a warehouse by name, and return its staging models and the marts built so far."""
     tables = (warehouse.table(mart.spec) for mart in MARTS)
-    _name_views({table.spec.name: table.read() for table in tables if table.exists()})
+    marts = {table.spec.name: table.read() for table in tables if table.exists()}
+    _name_views(marts)
+    return publish_staging(warehouse) | marts
 
 
 def mart_totals(mart: Mart, rows: DataFrame) -> DataFrame:

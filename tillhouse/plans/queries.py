@@ -9,7 +9,7 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.plans import build, daily, seed
 from tillhouse.schemas import CUSTOMERS_ORDERS, LOAD_STATE, RAW_TABLES, SALES_BY_CATEGORY, SALES_DAILY, TEXT
 from tillhouse.sources.inputs import read_inputs
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.shop import FolderShop, Shop
 from tillhouse.sources.warehouse import Warehouse, sandbox
 
@@ -58,7 +58,7 @@ def seed_shop_if_empty(
 ) -> DataFrame:
     """Seed a new shop of the same size as the source, and list its lines with their order, customer and product."""
     sizes = (table.count() for table in read_inputs(spark, data_dir, "src_customers", "src_products", "src_orders"))
-    folder = scratch_folder(spark).new_subfolder()
+    folder = scratch_path(spark)
     seed.seed_if_empty(spark, FolderShop(spark, folder), seed.ShopRecipe(now, *sizes, seed=random_seed))
 
     tables = read_inputs(spark, folder, "src_customers", "src_products", "src_orders", "src_order_items")

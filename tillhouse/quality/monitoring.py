@@ -1,22 +1,25 @@
 """Reports that show whether a load looks as it usually does."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tillhouse.functions.dates import EPOCH, day_of, timestamp
+from tillhouse.functions.dates import EPOCH, day_of, literal, timestamp, whole_seconds
 from tillhouse.functions.sketches import distinct_estimate, distinct_sketch, merge_group
 from tillhouse.functions.text import clean_email
 from tillhouse.operators.calendar import looking_back, without_gaps
 from tillhouse.operators.grouping import count_copies, labelled, stack, summary_rows
 from tillhouse.operators.joins import skew_join
-from tillhouse.schemas import COUNT, INTEGER, TEXT
+from tillhouse.schemas import COUNT, INTEGER, TEXT, TIME
 
 # A day is compared with the same weekday of the four weeks before it, and flagged outside these multiples.
 COMPARED_LAGS = (7, 14, 21, 28)
 LOW_VOLUME, HIGH_VOLUME = 0.5, 1.5
+# A daily load is up to a day behind. Any more than this means that a run was missed.
+STALE_AFTER = timedelta(hours=36)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -24,6 +27,20 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(labelled(rows.agg(F.count("*").alias("row_count")), table_name=name) for name, rows in tables.items())
 
 
+def freshness(source: DataFrame, raw: DataFrame, column: str) -> DataFrame:
+    """One row: how far the newest time in a raw table's `column` lies behind the source's, and the rows in between."""
+    loaded_until = literal(raw.agg(F.max(whole_seconds(column))).first()[0]).cast(TIME)
+    time = whole_seconds(column)
+    waiting = F.count_if(loaded_until.isNull() | (time > loaded_until))
+    is_within_limit = F.max(time) <= loaded_until + STALE_AFTER
+    return source.agg(
+        F.max(time).alias("source_until"),
+        loaded_until.alias("loaded_until"),
+        waiting.alias("waiting_rows"),
+        F.when(waiting == 0, "current").when(is_within_limit, "behind").otherwise("stale").alias("status"),
+    )
+
+
 def volume_alerts(raw_orders: DataFrame) -> DataFrame:
     """Each day's loaded order rows against the usual number: 'low' hints at an outage, 'high' at a double load.
 

@@ -109,6 +109,21 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(map(compare, SHOP_TABLES))
 
 
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the warehouse's customers and orders lag behind the source's, to notice a load that has stopped."""
+
+    def lag(entity: str, column: str) -> DataFrame:
+        source, raw = read_inputs(spark, data_dir, f"src_{entity}", f"raw_{entity}")
+        return labelled(monitoring.freshness(source, raw, column), entity=entity)
+
+    return stack([lag("customers", "created_at"), lag("orders", "order_ts")])
+
+
+def reconcile_day_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which days' orders differ between the source and the warehouse, found without shuffling any order."""
+    return reconcile.day_checksums(*read_inputs(spark, data_dir, "src_orders", "raw_orders"))
+
+
 def reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the cursor load has lost, doubled or left outdated, to decide what to backfill."""
     source, raw, load_state = read_inputs(spark, data_dir, "src_orders", "raw_orders", "load_state")

@@ -40,6 +40,27 @@ def row_count_differences(source: DataFrame, raw: DataFrame) -> DataFrame:
     return copies_per_side(source, raw).agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in counts.items()))
 
 
+def day_checksums(source: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per order date: the orders in the source and in the warehouse, and whether they are the same at whole seconds.
+
+    The sides are compared by the sums of their rows' 64-bit hashes. Each task thus shuffles one row per day, where
+    `order_issues` shuffles every order: run this first, and that on the days that differ.
+    """
+    sides = [source.withColumn("side", F.lit(1)), raw.withColumn("side", F.lit(-1))]
+    # The hash passes over nulls, so it is also told where they are.
+    fingerprint = F.xxhash64(*source.columns, *map(F.isnull, source.columns)).cast("decimal(20,0)")
+    side = F.col("side")
+    return (
+        with_whole_seconds(stack(sides))
+        .groupBy(day_of("order_ts").alias("date"))
+        .agg(
+            F.count_if(side > 0).alias("source_rows"),
+            F.count_if(side < 0).alias("raw_rows"),
+            (F.sum(side * fingerprint) == 0).alias("is_equal"),
+        )
+    )
+
+
 def order_issues(source: DataFrame, raw: DataFrame, cursor: datetime) -> DataFrame:
     """Every order that the warehouse lacks, has too often, or has in an outdated form.
 

@@ -13,16 +13,9 @@ from tillhouse.sources.filesystem import Folder
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """This application's part of `spark.checkpoint.dir`. Only a local session may leave that setting unset."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        shared = tempfile.mkdtemp(prefix="tillhouse-")
-        context.setCheckpointDir(shared)
-    return Folder(spark, f"{shared}/tillhouse-{context.applicationId}")
+def scratch_path(spark: SparkSession) -> str:
+    """The path of a new folder that every executor can reach."""
+    return (_scope.get() or _application_folder(spark)).new_subfolder()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -36,11 +29,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Delete what `materialize` writes within the block at its end.
+    """Delete what `materialize` and `scratch_path` hand out within the block at its end.
 
     The block is given a function that materializes a result so that it outlasts the block.
     """
-    outer, inner = _scope.get(), scratch_folder(spark)
+    outer, inner = _scope.get(), _application_folder(spark)
     _scope.set(inner)
     try:
         yield partial(_store, outer, spark)
@@ -50,6 +43,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 
 
 def _store(folder: Folder | None, spark: SparkSession, rows: DataFrame) -> DataFrame:
-    path = (folder or scratch_folder(spark)).new_subfolder()
+    path = (folder or _application_folder(spark)).new_subfolder()
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> Folder:
+    """This application's part of `spark.checkpoint.dir`. Only a local session may leave that setting unset."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        shared = tempfile.mkdtemp(prefix="tillhouse-")
+        context.setCheckpointDir(shared)
+    return Folder(spark, f"{shared}/tillhouse-{context.applicationId}")

@@ -100,8 +100,10 @@ class DatabaseShop:
             insert_rows(self.database, self.prefix + table, tables[table])
 
 
-def open_shop(spark: SparkSession, location: str | Shop) -> Shop:
-    """The shop at a JDBC address or in a folder. A shop that is already open is passed through."""
+def open_shop(spark: SparkSession, location: str | Shop, properties: Mapping[str, str] | None = None) -> Shop:
+    """The shop in a folder, or at a JDBC address with these `properties`. One that is open already is returned."""
     if not isinstance(location, str):
         return location
-    return DatabaseShop(spark, Database(location)) if location.startswith("jdbc:") else FolderShop(spark, location)
+    if location.startswith("jdbc:"):
+        return DatabaseShop(spark, Database(location, properties or {}))
+    return FolderShop(spark, location)

@@ -4,9 +4,10 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import RAW_TABLES, TableSpec
+from tillhouse.schemas import RAW_TABLES, TableSpec, schema
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.inputs import input_path
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.table import Table
 
 
@@ -37,6 +38,12 @@ class Warehouse:
         """The four raw tables, by name."""
         return {spec.name: self.read(spec) for spec in RAW_TABLES.values()}
 
+    def retired(self) -> list[str]:
+        """The folders of all tables that no reader needs any more; see `Table.retired`."""
+        names = sorted(Folder(self.spark, self.root).names())
+        tables = (Table(self.spark, f"{self.root}/{name}", TableSpec(name, schema())) for name in names)
+        return [folder for table in tables for folder in table.retired()]
+
 
 def sandbox(spark: SparkSession, data_dir: str, *starting_tables: TableSpec) -> Warehouse:
     """A new warehouse in the shared scratch folder, for running a job without touching the tables of `data_dir`.
@@ -44,7 +51,7 @@ def sandbox(spark: SparkSession, data_dir: str, *starting_tables: TableSpec) ->
     It starts with that folder's tables named like `starting_tables`. These are shallow copies: no row is moved until
     a job changes the file that holds it.
     """
-    warehouse = Warehouse(spark, scratch_folder(spark).new_subfolder())
+    warehouse = Warehouse(spark, scratch_path(spark))
     for spec in starting_tables:
         warehouse.table(spec).adopt(input_path(data_dir, spec.name))
     return warehouse

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.changes.settlement import first_time_in
 from tillhouse.functions.dates import timestamp
 from tillhouse.loads.cursor import Cursor
 from tillhouse.operators.keys import KeySet
@@ -31,11 +32,10 @@ def alert_on_overdue_orders(
     Time is the feed's own: its latest change so far. Each batch looks again at the orders that it changes and at all
     awaited ones. So an order falls overdue without any row of its own, and a late row can withdraw its alert.
     """
-    changed_at, status = F.col("changed_at"), F.col("status")
     timelines = feed.groupBy("order_id").agg(
-        F.min(F.when(status == NEW, changed_at)).alias("opened_at"),
-        F.min(F.when(status.isin(PAID, CANCELLED), changed_at)).alias("settled_at"),
-        F.max(changed_at).alias("last_change"),
+        first_time_in(NEW).alias("opened_at"),
+        first_time_in(PAID, CANCELLED).alias("settled_at"),
+        F.max("changed_at").alias("last_change"),
     )
     deadline = F.col("opened_at") + F.make_dt_interval(hours=F.lit(hours_allowed))
     not_settled_in_time = F.isnull("settled_at") | (F.col("settled_at") > deadline)

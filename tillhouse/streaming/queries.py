@@ -2,60 +2,58 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.changes.marts import live_category_sales
+from tillhouse.changes.marts import LIVE_CATEGORY_SALES, LIVE_SALES_DAILY
 from tillhouse.changes.versions import CURRENT_ORDERS
-from tillhouse.models.staging import clean_products
-from tillhouse.sources.inputs import read_inputs, stream_input
+from tillhouse.schemas import TableSpec
 from tillhouse.sources.warehouse import sandbox
-from tillhouse.streaming import counts, orders, overdue
+from tillhouse.streaming.counts import HOURLY_STATUS_COUNTS, SIGNUP_GATE
+from tillhouse.streaming.jobs import STREAMS
+from tillhouse.streaming.orders import DELIVERED_ORDERS, ORDER_TOTALS
+from tillhouse.streaming.overdue import OVERDUE_ORDERS
 
 
 def stream_incremental_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that a recurring cursor load takes from the daily deliveries."""
-    warehouse = sandbox(spark, data_dir)
-    orders.load_deliveries(warehouse, stream_input(spark, data_dir, "order_feed")).awaitTermination()
-    return warehouse.table(orders.DELIVERED_ORDERS).read_or_empty()
+    return _caught_up(spark, data_dir, DELIVERED_ORDERS)
 
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every order in the feed."""
-    warehouse = sandbox(spark, data_dir)
-    orders.upsert_orders(warehouse, stream_input(spark, data_dir, "order_feed")).awaitTermination()
-    return warehouse.table(CURRENT_ORDERS).read_or_empty()
+    return _caught_up(spark, data_dir, CURRENT_ORDERS)
+
+
+def stream_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily mart, kept current from the feed instead of being rebuilt once a day."""
+    return _caught_up(spark, data_dir, LIVE_SALES_DAILY)
 
 
 def stream_sales_by_day_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid orders, units and revenue per day and category, with cancelled sales taken back."""
-    lines, products = read_inputs(spark, data_dir, "src_order_items", "src_products")
-    mart = live_category_sales(sandbox(spark, data_dir), lines, clean_products(products))
-    orders.follow_with_mart(mart, stream_input(spark, data_dir, "order_feed")).awaitTermination()
-    return mart.table.read_or_empty()
+    return _caught_up(spark, data_dir, LIVE_CATEGORY_SALES)
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line count and value of each order, from the source's orders and the warehouse's lines as two streams."""
-    warehouse = sandbox(spark, data_dir)
-    placed, lines = (stream_input(spark, data_dir, name) for name in ("src_orders", "raw_order_items"))
-    orders.total_orders(warehouse, placed, lines).awaitTermination()
-    return warehouse.table(orders.ORDER_TOTALS).read_or_empty()
+    return _caught_up(spark, data_dir, ORDER_TOTALS)
 
 
 def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order changes per hour and status, each counted once."""
-    warehouse = sandbox(spark, data_dir)
-    counts.count_status_changes(warehouse, stream_input(spark, data_dir, "order_feed")).awaitTermination()
-    return warehouse.table(counts.HOURLY_STATUS_COUNTS).read_or_empty()
+    return _caught_up(spark, data_dir, HOURLY_STATUS_COUNTS)
 
 
 def stream_signup_email_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blank-email gate's verdict on each day of sign-up requests."""
-    warehouse = sandbox(spark, data_dir)
-    counts.gate_signups(warehouse, stream_input(spark, data_dir, "customer_signups")).awaitTermination()
-    return warehouse.table(counts.SIGNUP_GATE).read_or_empty()
+    return _caught_up(spark, data_dir, SIGNUP_GATE)
 
 
 def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were neither paid nor cancelled a day after they were opened."""
+    return _caught_up(spark, data_dir, OVERDUE_ORDERS)
+
+
+def _caught_up(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Run the stream that keeps the table `spec` until it has taken all files, and read the table."""
     warehouse = sandbox(spark, data_dir)
-    overdue.alert_on_overdue_orders(warehouse, stream_input(spark, data_dir, "order_feed")).awaitTermination()
-    return warehouse.table(overdue.OVERDUE_ORDERS).read_or_empty()
+    STREAMS[spec.name](warehouse, data_dir, None).awaitTermination()
+    return warehouse.table(spec).read_or_empty()
