@@ -1,27 +1,36 @@
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import settings
+from tests import small_shop
+from tests.support import settings, write_data_folder
+from tillhouse.sources.shop import FolderShop
 from tillhouse.sources.warehouse import Warehouse
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # A zone with daylight saving, so that any dependence on the zone shows.
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Thousands of tiny jobs spend their time on allocating pages, compiling code and recording call sites.
+    "spark.driver.memory": "3g",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, so that any dependence on the zone shows."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    session = SparkSession.builder.master("local[*]").config(map=SESSION_SETTINGS).getOrCreate()
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -36,9 +45,28 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def make_shop(spark, tmp_path):
+    """Write the small shop to a new folder, with other rows for the tables that are named."""
+    numbers = count()
+
+    def make(**tables) -> FolderShop:
+        rows = {f"src_{name}": rows for name, rows in (small_shop.TABLES | tables).items()}
+        return FolderShop(spark, write_data_folder(tmp_path / f"shop{next(numbers)}", **rows))
+
+    return make
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Plan small inputs like large ones: nothing is broadcast, and shuffles keep all their partitions."""
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, large):
         yield
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request):
+    """Run a test with the plans for small inputs, and again with those for large ones."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

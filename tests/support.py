@@ -1,21 +1,26 @@
 """Helpers for building input tables and comparing results."""
 
-import inspect
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import unquote, urlsplit
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.inputs import INPUT_SCHEMAS
 from tillhouse.sources.literals import literal_rows
+from tillhouse.sources.warehouse import Warehouse
 
 _PARSERS = {T.TimestampNTZType: datetime.fromisoformat, T.DateType: date.fromisoformat, T.DecimalType: Decimal}
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -89,19 +94,52 @@ def assert_matches_sql(result, data_dir, statement):
         assert all(map(_is_close, numbers, expected_numbers)), f"{exact} has {numbers} instead of {expected_numbers}"
 
 
-def queries_of(*modules):
-    """The public functions that the modules define."""
-    return [
-        function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    ]
+class Stop(Exception):
+    """Stands for the end of the process in the middle of a job."""
+
+
+@contextmanager
+def stopping_after(publications):
+    """Within the block, raise `Stop` as soon as this many table versions have been published, and at each later try."""
+    create_text, done = Folder.create_text, []
+
+    def publish(folder, name, text):
+        if len(done) < publications:
+            create_text(folder, name, text)
+            done.append(name)
+        if len(done) >= publications:
+            raise Stop
+
+    with patch.object(Folder, "create_text", publish):
+        yield
+
+
+def reopened(warehouse) -> Warehouse:
+    """The warehouse as a later run sees it, knowing only what is stored."""
+    return Warehouse(warehouse.spark, warehouse.root)
+
+
+def files_of(table) -> list[Path]:
+    return sorted(Path(unquote(urlsplit(file).path)) for file in table.read().inputFiles())
+
+
+def stored_keys(table) -> list[list[tuple]]:
+    """The sort keys in each file of a table that has rows, in their stored order."""
+    files = (pq.read_table(file, columns=list(table.spec.sort_key)).to_pylist() for file in files_of(table))
+    return [[tuple(row.values()) for row in rows] for rows in files if rows]
+
+
+def busiest_share(result) -> float:
+    """The share of all rows that the fullest partition of `result` holds."""
+    sizes = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
 
 
 def plan_of(result) -> str:
     """The physical plan, as `explain("formatted")` prints it."""
-    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 @contextmanager

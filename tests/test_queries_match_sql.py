@@ -3,18 +3,14 @@
 import pytest
 
 from tests.odd_shop import odd_tables
-from tests.support import assert_matches_sql, queries_of, write_data_folder
-from tillhouse.analytics import queries as analytics
-from tillhouse.changes import queries as changes
-from tillhouse.loads import queries as loads
-from tillhouse.models import queries as models
+from tests.support import assert_matches_sql, plan_of, write_data_folder
+from tillhouse.catalogue import QUERIES
 from tillhouse.plain_sql import plain_sql
-from tillhouse.plans import queries as plans
-from tillhouse.quality import queries as quality
-from tillhouse.streaming import queries as streaming
 
-STATED = list(filter(plain_sql, queries_of(models, quality, loads, changes, plans, streaming, analytics)))
-each_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+each_query = pytest.mark.parametrize("query", list(filter(plain_sql, QUERIES.values())))
+
+# Operators that pair all rows with all, or that leave the JVM.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +31,10 @@ def test_on_the_sample_shop(spark, test_data, query):
 
 @each_query
 def test_on_odd_and_skewed_rows_planned_as_if_large(spark, odd_folder, as_if_large, query):
-    assert_matches_sql(query(spark, odd_folder), odd_folder, plain_sql(query))
+    result = query(spark, odd_folder)
+    plan = plan_of(result)
+    assert [operator for operator in UNSCALABLE if operator in plan] == []
+    assert_matches_sql(result, odd_folder, plain_sql(query))
 
 
 @each_query
