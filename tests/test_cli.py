@@ -62,6 +62,11 @@ def test_an_unreachable_source_is_a_failure(run, tmp_path, warehouse):
     assert "blocked" in run(f"daily --source {tmp_path}/nowhere --warehouse {warehouse.root}", cli.FAILED)
 
 
+def test_a_table_that_was_never_built_is_named(run, warehouse, caplog):
+    run(f"dashboard top_categories --warehouse {warehouse.root}", cli.FAILED)
+    assert "dm_sales_by_category has not been published" in caplog.text
+
+
 def test_loading_and_repairing_orders(run, make_shop, warehouse):
     def orders_after(command, orders):
         run(f"{command} --source {make_shop(orders=orders).folder} --warehouse {warehouse.root}")

@@ -8,8 +8,9 @@ from pyspark.errors import AnalysisException
 
 from tests.small_shop import CUSTOMERS, JOINED, LINES, LOADED_ORDERS, ORDERS
 from tests.support import Stop, assert_rows, files_of, plan_of, reopened, stopping_after, stored_keys
-from tillhouse.loads import cursor, housekeeping, incremental, raw
+from tillhouse.loads import housekeeping, incremental, raw
 from tillhouse.loads.cursor import orders_cursor
+from tillhouse.operators import compaction
 from tillhouse.schemas import LOAD_STATE, RAW_CUSTOMERS, RAW_ORDER_ITEMS, RAW_ORDERS, RAW_TABLES
 
 FIRST_CURSOR = datetime(2024, 3, 3, 10, 0, 0, 500_000)
@@ -109,7 +110,7 @@ def test_the_cursor_reaches_the_scan_of_the_source(make_shop):
 
 def test_the_cursor_log_is_merged_without_losing_an_entry(warehouse):
     moments = [FIRST_CURSOR - timedelta(days=days) for days in range(4)]
-    with patch.object(cursor, "MAX_LOG_FILES", 2):
+    with patch.object(compaction, "MAX_SMALL_FILES", 2):
         for moment in moments:
             orders_cursor(warehouse).save(moment)
     assert len(files_of(warehouse.table(LOAD_STATE))) == 2

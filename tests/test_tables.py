@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import Stop, assert_rows, files_of, frame, reopened, stopping_after, stored_keys, write_file
+from tillhouse.operators import compaction
 from tillhouse.operators.keys import KeySet
 from tillhouse.operators.upsert import replace_keys, replace_where, upsert
 from tillhouse.schemas import ID, TEXT, TableSpec, schema
@@ -115,6 +116,19 @@ def test_a_small_change_rewrites_only_the_file_that_it_touches(warehouse, notes,
     assert_rows(table.read(), [*((key, "old") for key in range(799)), (799, "new")])
 
 
+def test_many_small_files_are_merged_and_large_ones_stay(warehouse, notes, monkeypatch):
+    table, many = warehouse.table(NOTES), [(key, f"note {key}") for key in range(5_000)]
+    table.replace(notes(many))
+    (large_file,) = files_of(table)
+    monkeypatch.setattr(compaction, "SMALL_FILE_BYTES", large_file.stat().st_size)
+    monkeypatch.setattr(compaction, "MAX_SMALL_FILES", 2)
+    for rows, files_afterwards in [(OLD, 2), ([], 3), (OLD, 2)]:
+        table.append(notes(rows))
+        compaction.merge_small_files(table)
+        assert len(files_of(table)) == files_afterwards and large_file in files_of(table)
+    assert_rows(table.read(), many + OLD + OLD)
+
+
 def test_rows_for_which_a_condition_is_null_stay(table, notes):
     table.append(notes([(None, "kept")]))
     replace_where(table, F.col("key") > 1, notes([(7, "new")]))

@@ -16,9 +16,6 @@ from tillhouse.operators.joins import Salting, hot_keys
 from tillhouse.operators.sizes import shuffle_tasks
 from tillhouse.sources.scratch import materialize, scratch_scope
 
-# The scores are stored after this many iterations, so that neither the plan nor a recovery grows with their number.
-ITERATIONS_PER_PLAN = 5
-
 
 def copurchase_rank(orders: DataFrame, lines: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each product that shares a basket with another: its number of `neighbours`, and its `score`. Scores sum to 1."""
@@ -28,17 +25,14 @@ def copurchase_rank(orders: DataFrame, lines: DataFrame, iterations: int = 10, d
         pairs = materialize(pairs)
         products = materialize(_linked_products(baskets.long_items, pairs, bulk))
         even_score = 1 / max(products.count(), 1)
-        new_score = (1 - damping) * even_score + damping * (F.coalesce("from_links", F.lit(0.0)) + F.col("from_bulk"))
 
         scores = products.withColumn("score", F.lit(even_score))
         with _passing_along(_both_ways(pairs)) as pass_on:
-            for done in range(iterations):
-                if done and (bulk or done % ITERATIONS_PER_PLAN == 0):
-                    scores = materialize(scores)
-                receivers = (scores if bulk else products).withColumn("from_bulk", _received_in_bulk(scores, len(bulk)))
-                scores = receivers.join(pass_on(scores), "product_id", "left")
-                scores = scores.select(*products.columns, new_score.alias("score"))
-            return keep(scores.select("product_id", "neighbours", "score"))
+            for _ in range(iterations):
+                received = scores.join(pass_on(scores), "product_id", "left").fillna({"from_links": 0})
+                score = (1 - damping) * even_score + damping * (F.col("from_links") + _from_bulk(scores, len(bulk)))
+                scores = materialize(received.select(*products.columns, score.alias("score")))
+        return keep(scores.select("product_id", "neighbours", "score"))
 
 
 @contextmanager
@@ -107,7 +101,7 @@ def _with_bulk_links(in_bulk: DataFrame, sizes: list[int]) -> DataFrame:
     return in_bulk.withColumns({name: F.get(F.lit(values), "bits") for name, values in by_bits.items()})
 
 
-def _received_in_bulk(scores: DataFrame, baskets: int) -> Column:
+def _from_bulk(scores: DataFrame, baskets: int) -> Column:
     """What a product receives from the others in its bulk baskets."""
     is_in = [F.getbit("bits", F.lit(i)) == 1 for i in range(baskets)]
     pools = scores.agg(*(F.sum(F.when(inside, _share())) for inside in is_in)).first() if baskets else ()

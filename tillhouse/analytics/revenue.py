@@ -7,13 +7,14 @@ from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import total
 from tillhouse.models.sales import revenue_by_day
 from tillhouse.operators.calendar import looking_back, without_gaps
+from tillhouse.sources.scratch import materialize
 
 
 def running_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Every day's revenue, with its seven-day and month-to-date totals and the ratio of that week to the one before."""
     lag, revenue = F.col("lag"), F.col("revenue")
     weeks = (
-        looking_back(without_gaps(revenue_by_day(orders, lines), "revenue"), range(14))
+        looking_back(without_gaps(materialize(revenue_by_day(orders, lines)), "revenue"), range(14))
         .groupBy("date")
         .agg(
             total(F.when(lag == 0, revenue)).alias("revenue"),

@@ -22,6 +22,7 @@ from tillhouse.quality.suite import SuiteFailed
 from tillhouse.session import start_session
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.shop import open_shop
+from tillhouse.sources.table import MissingTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.jobs import STREAMS
 
@@ -69,9 +70,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except RunFailed as failure:
         _deliver(report_frame(spark, failure.steps), options)
         return REJECTED if isinstance(failure, DataRejected) else FAILED
-    except SuiteFailed as failure:
+    except (SuiteFailed, MissingTable) as failure:
         log.error("%s", failure)
-        return REJECTED
+        return REJECTED if isinstance(failure, SuiteFailed) else FAILED
     return SUCCEEDED
 
 

@@ -13,7 +13,8 @@ from tillhouse.changes import snapshots
 from tillhouse.changes.versions import merge_into_raw_orders
 from tillhouse.loads import housekeeping, incremental, order_files, raw, registration
 from tillhouse.models import dashboards
-from tillhouse.models.staging import clean_products
+from tillhouse.models.marts import MARTS
+from tillhouse.models.staging import clean_products, staging_layer
 from tillhouse.operators.grouping import count_copies, labelled, stack
 from tillhouse.plans.build import build_models, describe_models, open_views
 from tillhouse.plans.daily import report_frame, run_daily
@@ -135,7 +136,8 @@ def build(warehouse: Warehouse) -> DataFrame:
 @command
 def test(warehouse: Warehouse) -> None:
     """Run the data tests on the published models."""
-    require_passed(run_suite(open_views(warehouse)))
+    marts = {mart.spec.name: warehouse.read(mart.spec) for mart in MARTS}
+    require_passed(run_suite(staging_layer(warehouse.raw_layer()) | marts))
     log.info("all data tests passed")
 
 

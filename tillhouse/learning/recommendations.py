@@ -19,7 +19,7 @@ from tillhouse.models.sales import sold_lines
 from tillhouse.operators.grouping import count_copies, stack
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordering import with_position
-from tillhouse.operators.sizes import shuffle_tasks
+from tillhouse.operators.sizes import is_small, shuffle_tasks
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 FAVOURITES = 5
@@ -46,12 +46,14 @@ def recommend(orders: DataFrame, lines: DataFrame, cutoff: date, places: int = 1
         lists = _ranked_lists(purchases, favourites, popularity)
 
         readers = buyers.join(favourites.where(F.col("list_position") == 1), "customer_id")
-        entries = _entries_to_read(readers, lists, places)
+        # Spark takes exploded rows for as few as they came from, so it has to be kept from broadcasting the entries.
+        listed = lists if is_small(lists) else lists.hint("merge")
+        read = skew_join(_entries_to_read(readers, lists, places), listed, "entry")
         candidates = (
-            skew_join(entries, lists.drop("favourite"), "entry")
+            stack([read, purchases])
             .groupBy("customer_id", "product_id")
-            .agg(F.max("score").alias("score"))
-            .join(purchases, ["customer_id", "product_id"], "left_anti")
+            .agg(F.max("score").alias("score"), F.max("times").alias("times"))
+            .where(F.isnull("times"))
         )
         return keep(_best_per_buyer(candidates, F.col("score"), places))
 
@@ -70,7 +72,7 @@ def _ranked_lists(purchases: DataFrame, favourites: DataFrame, popularity: DataF
     fan_lists = skew_join(bought, count_copies(favourites, "favourite", name="fans"), "favourite", keys_like=favourites)
     share_of_fans = F.col("buying") / (F.col("fans") + PRIOR_FANS)
     scored = stack([fan_lists.select("favourite", "product_id", share_of_fans.alias("score")), popularity])
-    return with_position(scored, ["favourite", F.desc("score"), "product_id"], "entry")
+    return materialize(with_position(materialize(scored), ["favourite", F.desc("score"), "product_id"], "entry"))
 
 
 def _entries_to_read(readers: DataFrame, lists: DataFrame, places: int) -> DataFrame:

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import EPOCH, timestamp
+from tillhouse.operators.compaction import merge_small_files
 from tillhouse.schemas import LOAD_STATE
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
 ORDERS_CURSOR = "orders_watermark"
-# Every save adds a file to the log. At this many, the next save merges them.
-MAX_LOG_FILES = 32
 
 
 def read_cursor(load_state: DataFrame, name: str = ORDERS_CURSOR, default: datetime = EPOCH) -> datetime:
@@ -33,11 +32,8 @@ class Cursor:
         return read_cursor(self._log.read(), self._name, self._default) if self._log.exists() else self._default
 
     def save(self, moment: datetime) -> None:
-        entry = literal_rows(self._log.spark, [(self._name, moment)], LOAD_STATE.schema)
-        if len(self._log.current().paths) < MAX_LOG_FILES:
-            self._log.append(entry)
-        else:
-            self._log.replace(self._log.read().union(entry).hint("rebalance"))
+        self._log.append(literal_rows(self._log.spark, [(self._name, moment)], LOAD_STATE.schema))
+        merge_small_files(self._log)
 
 
 def orders_cursor(warehouse: Warehouse) -> Cursor:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def without_gaps(series: DataFrame, value: str, through: date | None = None) -> DataFrame:
-    """A series of `date` and `value` with a row for each day from its first `through` its last; new days get 0."""
+    """A stored series of `date` and `value` with a row for each day from its first `through` its last, 0 if new."""
     days = F.sequence(F.min("date"), F.lit(through) if through else F.max("date"))
     calendar = series.agg(days.alias("days")).select(F.explode("days").alias("date"))
     return calendar.join(series, "date", "left").select("date", F.coalesce(value, F.lit(0)).alias(value))

@@ -33,8 +33,6 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     The counts are estimates from a scan of that one column. They decide only how work is spread, never what a join
     returns.
     """
-    if is_small(rows):
-        return {}
     values = rows.select(key)
     share = min(1.0, max(PROBE_BYTES / max(estimated_bytes(values), 1), MIN_PROBE_SHARE))
     counts = (

@@ -14,6 +14,7 @@ from tillhouse.operators.calendar import looking_back, without_gaps
 from tillhouse.operators.grouping import count_copies, labelled, stack, summary_rows
 from tillhouse.operators.joins import skew_join
 from tillhouse.schemas import COUNT, INTEGER, TEXT, TIME
+from tillhouse.sources.scratch import materialize
 
 # A day is compared with the same weekday of the four weeks before it, and flagged outside these multiples.
 COMPARED_LAGS = (7, 14, 21, 28)
@@ -48,7 +49,7 @@ def volume_alerts(raw_orders: DataFrame) -> DataFrame:
     time, or with the placeholder 1970-01-01, are left out.
     """
     dated = raw_orders.where(F.col("order_ts") > timestamp(EPOCH))
-    volume = without_gaps(count_copies(dated, day_of("order_ts").alias("date"), name="rows"), "rows")
+    volume = without_gaps(materialize(count_copies(dated, day_of("order_ts").alias("date"), name="rows")), "rows")
     is_earlier = F.col("lag") > 0
     has_history = F.count_if(is_earlier) == len(COMPARED_LAGS)
     compared = (

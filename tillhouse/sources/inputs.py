@@ -36,11 +36,8 @@ def read_raw_layer(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {spec.name: read_input(spark, data_dir, spec.name) for spec in schemas.RAW_TABLES.values()}
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
-    """One table of the folder as a stream of the files that arrive in it, under its declared schema.
-
-    `options` are those of Spark's file source, such as `maxBytesPerTrigger`.
-    """
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of the folder as a stream of the files that arrive in it, under its declared schema."""
     # The file source refuses a path that names a single file, but takes a pattern that matches just that name.
     pattern = input_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options).parquet(pattern)
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(pattern)

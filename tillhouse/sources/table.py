@@ -96,17 +96,20 @@ class Table:
         base = self.current()
         self._publish(base, [*base.paths, self._write(self._clustered(rows))])
 
-    def rewrite_files(self, base: Version, files: Collection[str], copied: DataFrame, added: DataFrame) -> None:
+    def rewrite_files(
+        self, base: Version, files: Collection[str], *, added: DataFrame, copied: DataFrame | None = None
+    ) -> None:
         """Swap out some `files` of version `base`, which must still be the newest.
 
-        In their place come the rows `copied` from them, which are clustered already and so are not shuffled, and the
-        `added` ones.
+        In their place come the `added` rows, and those `copied` from them, which are clustered already and so are not
+        shuffled.
         """
         holders = {path for file in files for path in _with_parents(file)}
         broken_up = self.read_paths([path for path in base.paths if path in holders])
         siblings = sorted({plain_path(file) for file in broken_up.inputFiles()} - holders)
         untouched = [path for path in base.paths if path not in holders]
-        self._publish(base, [*untouched, *siblings, self._write(copied.unionByName(self._clustered(added)))])
+        rows = self._clustered(added) if copied is None else copied.unionByName(self._clustered(added))
+        self._publish(base, [*untouched, *siblings, self._write(rows)])
 
     def retired(self) -> list[str]:
         """Folders that no reader needs any more: replaced copies, and what failed jobs left behind.

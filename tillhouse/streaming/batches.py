@@ -1,16 +1,17 @@
 """Running a stream into warehouse tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.compaction import merge_small_files
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Table
 
 
 def keep_current(
-    table: Table,
+    tables: Sequence[Table],
     stream: DataFrame,
     apply: Callable[[DataFrame], None],
     *,
@@ -20,14 +21,17 @@ def keep_current(
     """Start handing each micro-batch of `stream` to `apply`, after shrinking it with `reduce` and storing it.
 
     A streaming aggregate hands over the groups that changed, with their full values. After a stop Spark repeats the
-    unfinished batch, so `apply` must have no further effect when it gets the same batch again. The checkpoint lies
-    with `table`, the job's result: one is of no use without the other.
+    unfinished batch, so `apply` must have no further effect on `tables` when it gets the same batch again. The
+    checkpoint lies with the first of them, the job's result: one is of no use without the other.
     """
+    result = tables[0]
 
     def take(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(table.spark):
-            apply(materialize(reduce(batch), table.spark))
+        with scratch_scope(result.spark):
+            apply(materialize(reduce(batch), result.spark))
+        for table in tables:
+            merge_small_files(table)
 
     writer = stream.writeStream.foreachBatch(take).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{table.root}/checkpoint")
+    return writer.start(checkpointLocation=f"{result.root}/checkpoint")

@@ -72,4 +72,4 @@ def _count_once(
         ledger.append(batch.join(periods.candidates(ledger.read_or_empty()), event_id, "left_anti"))
         replace_keys(result, periods, summarize(periods.matching(ledger.read())))
 
-    return keep_current(result, events, apply, reduce=without_copies, every=every)
+    return keep_current([result, ledger], events, apply, reduce=without_copies, every=every)

@@ -48,18 +48,18 @@ def load_deliveries(warehouse: Warehouse, feed: DataFrame, every: str | None = N
             table.append(loaded.join(tail_from(table, before), ["batch_date", "order_id"], "left_anti"))
             cursor.save(after)
 
-    return keep_current(table, feed, apply, reduce=offered_orders, every=every)
+    return keep_current([table], feed, apply, reduce=offered_orders, every=every)
 
 
 def upsert_orders(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the newest version of every order. The table is its own state, so the stream holds none."""
     table = warehouse.table(CURRENT_ORDERS)
-    return keep_current(table, feed, partial(apply_versions, table), reduce=newest_versions, every=every)
+    return keep_current([table], feed, partial(apply_versions, table), reduce=newest_versions, every=every)
 
 
 def follow_with_mart(mart: LiveMart, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep a live mart current as orders are placed, paid, moved and cancelled."""
-    return keep_current(mart.table, feed, mart.apply, reduce=newest_versions, every=every)
+    return keep_current([mart.table, mart.ledger], feed, mart.apply, reduce=newest_versions, every=every)
 
 
 def total_orders(warehouse: Warehouse, orders: DataFrame, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -87,4 +87,4 @@ def total_orders(warehouse: Warehouse, orders: DataFrame, lines: DataFrame, ever
         )
     )
     table = warehouse.table(ORDER_TOTALS)
-    return keep_current(table, totals, partial(upsert, table, "order_id"), every=every)
+    return keep_current([table], totals, partial(upsert, table, "order_id"), every=every)

@@ -51,4 +51,4 @@ def alert_on_overdue_orders(
         awaited.replace(orders.where(not_settled_in_time & ~is_past))
         clock.save(now)
 
-    return keep_current(alerts, timelines, apply, every=every)
+    return keep_current([alerts], timelines, apply, every=every)
