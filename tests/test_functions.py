@@ -71,8 +71,11 @@ def test_draws_reach_both_ends_and_follow_their_weights(spark):
     assert coins["a"] == pytest.approx(7_500, abs=200)
 
 
-def test_scatter_splits_identical_rows_and_is_the_same_when_a_task_is_run_again(spark):
-    identical = spark.range(100, numPartitions=4).select(F.lit(1).alias("key"))
-    scattered = identical.select(scatter(identical))
-    assert len(set(scattered.collect())) == 4
-    assert scattered.collect() == identical.select(scatter(identical)).collect()
+@pytest.mark.parametrize(("file_format", "distinct_numbers"), [("parquet", 100), ("json", 4)])
+def test_scatter_splits_identical_rows_alike_on_every_attempt(spark, tmp_path, file_format, distinct_numbers):
+    folder = str(tmp_path / "identical")
+    spark.range(100, numPartitions=4).select(F.lit(1).alias("key")).write.save(folder, file_format)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        identical = spark.read.load(folder, file_format)
+        first, second = (identical.select(scatter(identical)).collect() for _ in range(2))
+    assert first == second and len(set(first)) == distinct_numbers

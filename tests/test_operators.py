@@ -61,6 +61,12 @@ def test_a_salted_join_spreads_the_hot_key(facts, lookup, as_if_large):
     assert busiest_share(skew_join(facts, lookup, "key")) < 1 / 4
 
 
+def test_a_salted_join_sends_each_row_to_the_same_task_when_it_is_run_again(facts, lookup, as_if_large):
+    stored = materialize(facts)
+    first, second = (skew_join(stored, lookup, "key").select("number", F.spark_partition_id()) for _ in range(2))
+    assert_rows(second, first.collect())
+
+
 def test_a_left_join_spreads_a_mass_of_null_keys(facts, lookup, as_if_large):
     unkeyed = facts.withColumn("key", F.nullif("key", F.lit(HOT)))
     assert busiest_share(skew_join(unkeyed, lookup, "key", "left")) < 1 / 4

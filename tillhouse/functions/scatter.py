@@ -1,5 +1,6 @@
 """Spreading rows over tasks in a way that survives the loss of an executor."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +9,18 @@ def scatter(rows: DataFrame) -> Column:
     """An arbitrary 64-bit number per row, for splitting the rows of one key among tasks.
 
     A random number or a row counter would differ when a lost task is run again, and the shuffle would then lose or
-    double rows. A row's values and its partition are the same on every attempt. The partition is part of the number so
-    that a mass of identical rows is split as finely as the input is.
+    double rows. A row's values, its partition and its place in a file are the same on every attempt. The last two
+    split even a mass of identical rows.
     """
-    return F.xxhash64(*rows.columns, F.spark_partition_id())
+    return F.xxhash64(*rows.columns, F.spark_partition_id(), _place_in_file(rows))
+
+
+def _place_in_file(rows: DataFrame) -> Column:
+    """A row's number in its Parquet file, or 0 for rows that do not stem from one, such as aggregates."""
+    try:
+        place = rows.metadataColumn("_metadata")["row_index"]
+        # Only selecting the column tells whether the file format provides it.
+        rows.select(place)
+    except AnalysisException:
+        return F.lit(0)
+    return place
