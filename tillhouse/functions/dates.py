@@ -33,9 +33,13 @@ def whole_seconds(column: str) -> Column:
     return F.when(micros == 0, time).otherwise(time - micros * timedelta(microseconds=1))
 
 
+def time_columns(rows: DataFrame) -> list[str]:
+    return [column.name for column in rows.schema if column.dataType == TIME]
+
+
 def with_whole_seconds(rows: DataFrame) -> DataFrame:
     """`rows` with every timestamp column cut to whole seconds."""
-    return rows.withColumns({f.name: whole_seconds(f.name) for f in rows.schema if f.dataType == TIME})
+    return rows.withColumns({name: whole_seconds(name) for name in time_columns(rows)})
 
 
 def hour_of(time: Column | str) -> Column:
