@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
-from tillhouse.analytics import baskets, centrality
+from tillhouse.analytics import baskets, bundles, centrality, pairs
 from tillhouse.schemas import ORDER_ITEMS, ORDERS
 
 _rng = random.Random(5)
@@ -19,7 +19,8 @@ BASKETS = [sorted(_rng.sample(CATALOGUE, size)) for size in [1, 2, 3, 4] * 10 +
 
 @pytest.fixture(autouse=True)
 def tiny_tiles(monkeypatch):
-    monkeypatch.setattr(baskets, "TILE_PRODUCTS", 4)
+    for module in (baskets, pairs):
+        monkeypatch.setattr(module, "TILE_PRODUCTS", 4)
 
 
 @pytest.fixture
@@ -43,7 +44,7 @@ def test_pairs(sales, min_orders):
         for (a, b), together in sets_of_size(2).items()
         if together >= min_orders
     ]
-    assert_rows(baskets.bought_together(*sales, min_orders), expected)
+    assert_rows(pairs.bought_together(*sales, min_orders), expected)
 
 
 def test_sets_of_any_size(sales):
@@ -54,7 +55,7 @@ def test_sets_of_any_size(sales):
         if orders >= len(BASKETS) / 15
     ]
     assert max(size for _, size, _, _ in expected) > 3
-    assert_rows(baskets.frequent_sets(*sales, min_orders=2, min_share=Fraction(1, 15)), expected)
+    assert_rows(bundles.frequent_sets(*sales, min_orders=2, min_share=Fraction(1, 15)), expected)
 
 
 def test_ranks(sales):
@@ -74,7 +75,12 @@ def test_ranks(sales):
 
 
 def test_the_five_billion_pairs_of_a_wholesale_order_are_never_listed(spark):
-    orders = frame(spark, ORDERS, [(1, 1, "2024-03-01", "paid")])
-    lines = spark.range(100_000).select(F.lit(1).cast("long").alias("order_id"), F.col("id").alias("product_id"))
-    ranked = centrality.copurchase_rank(orders, lines, iterations=1)
-    assert_rows(ranked.groupBy("neighbours", F.round("score", 12)).count(), [(99_999, 1e-5, 100_000)])
+    orders = frame(spark, ORDERS, [(order, 1, "2024-03-01", "paid") for order in range(3)])
+    everything = spark.range(100_000).select(F.lit(0).alias("order_id"), F.col("id").alias("product_id"))
+    others = frame(spark, ORDER_ITEMS, [(order, product, 1, "1.00") for order in (1, 2) for product in (7, 8)])
+    lines = everything.union(others.select("order_id", "product_id"))
+
+    assert_rows(pairs.bought_together(orders, lines), [(7, 8, 3, 3, 3, 1.0)])
+    assert_rows(bundles.frequent_sets(orders, lines, min_orders=2), [("7,8", 2, 3, 1.0)])
+    ranked = centrality.copurchase_rank(orders, lines, iterations=1).groupBy("neighbours")
+    assert_rows(ranked.agg(F.count("*"), F.round(F.sum("score"), 9)), [(99_999, 100_000, 1.0)])

@@ -1,28 +1,24 @@
-"""Products that are bought together. A basket is the set of distinct products of one paid order.
+"""Baskets: the sets of distinct products of the paid orders.
 
-The pairs of a basket grow with the square of its size, so baskets are handled by size, and all three ways are exact:
+The combinations within a basket grow with the square of its size or faster, so baskets are handled by size. Every way
+is exact.
 
-- Up to `TILE_PRODUCTS` products, a basket is one tile, whose pairs are a bounded piece of work.
-- The few largest baskets beyond that are *bulk*, and their pairs are never listed. Each product carries a bit per bulk
-  basket instead, and the bits that two products share tell how many of these baskets hold both.
-- Any other large basket is cut into tiles, and its pairs of tiles are spread over the cluster.
+- A *short* basket has at most `TILE_PRODUCTS` lines. It is one row, whose pairs are a bounded piece of work.
+- A *long* basket stays a row per product, so that any number of tasks can share it.
+- The few largest of the long baskets are set aside as *bulk*, and their combinations are never listed. What was found
+  in the other baskets is looked up in them instead.
 """
 
-import math
-from collections.abc import Mapping
+from collections.abc import Collection
 from dataclasses import dataclass, replace
-from fractions import Fraction
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.sales import paid, sold_lines
-from tillhouse.operators.grouping import count_copies, stack
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.grouping import count_copies
 from tillhouse.operators.keys import KeySet
-from tillhouse.operators.sizes import shuffle_tasks
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.scratch import materialize
 
 TILE_PRODUCTS = 256
 MAX_BULK = 8
@@ -30,160 +26,59 @@ MAX_BULK = 8
 
 @dataclass(frozen=True)
 class Baskets:
-    """The baskets of all paid orders.
-
-    `short` has a row with the sorted `products` of each order whose lines fit a tile. A longer order is never gathered
-    into one row: `long_items` has a row for each of its products.
-    """
+    """`short` has the sorted `products` per `order_id`, and `long_items` a row per `order_id` and `product_id`."""
 
     short: DataFrame
     long_items: DataFrame
 
     def items(self) -> DataFrame:
-        """One row per `order_id` and `product_id`."""
+        """One row per `order_id` and `product_id`, of short and long baskets alike."""
         return self.short.select("order_id", F.explode("products").alias("product_id")).unionByName(self.long_items)
 
     def count(self) -> int:
+        """The number of baskets."""
         return self.short.select("order_id").union(self.long_items.select("order_id").distinct()).count()
 
+    def bulk(self, at_most: int = MAX_BULK) -> dict[int, int]:
+        """The sizes of the baskets to set aside, by order."""
+        sizes = count_copies(self.long_items, "order_id", name="size").where(F.col("size") > TILE_PRODUCTS)
+        return dict(sizes.orderBy(F.desc("size"), "order_id").take(min(at_most, MAX_BULK)))
+
+    def items_of(self, bulk: Collection[int]) -> DataFrame:
+        """One row per product of each of the `bulk` baskets."""
+        return self.long_items.where(F.col("order_id").isin(list(bulk)))
+
+    def without(self, bulk: Collection[int]) -> "Baskets":
+        """All baskets but the `bulk` ones."""
+        return replace(self, long_items=self.long_items.where(~F.col("order_id").isin(list(bulk))))
+
 
 def store_baskets(orders: DataFrame, lines: DataFrame) -> Baskets:
+    """The baskets of all paid orders. Lines are counted first, so that no long order is ever gathered into a row."""
     items = lines.select("order_id", "product_id")
     lengths = count_copies(items, "order_id", name="length")
     long_orders = KeySet(materialize(lengths.where(F.col("length") > TILE_PRODUCTS)), "order_id")
-    short = _gathered(long_orders.others(items), "order_id").join(paid(orders), "order_id", "left_semi")
+    short = materialize(gathered(long_orders.others(items), "order_id").join(paid(orders), "order_id", "left_semi"))
     if long_orders.is_empty:
-        return Baskets(materialize(short), items.where(F.lit(False)))
-    long_items = sold_lines(materialize(long_orders.matching(orders)), items.where(long_orders.in_range)).distinct()
-    return Baskets(materialize(short), materialize(long_items))
-
-
-def pairs_outside_bulk(baskets: Baskets, max_bulk: int) -> tuple[DataFrame, dict[int, int]]:
-    """Set aside up to `max_bulk` bulk baskets, and count for each pair the other baskets that hold it.
-
-    Returns the rows `product_a` < `product_b` with `pair_orders`, and the sizes of the bulk baskets by order.
-    """
-    sizes = count_copies(baskets.long_items, "order_id", name="size")
-    largest = sizes.orderBy(F.desc("size"), "order_id").take(max_bulk + 1)
-    bulk = {order: size for order, size in largest[:max_bulk] if size > TILE_PRODUCTS}
-
-    pairs = [_pairs_within(baskets.short)]
-    if len(largest) > len(bulk):
-        listed = sizes.where(~F.col("order_id").isin(list(bulk)))
-        dealt = skew_join(baskets.long_items, listed, "order_id")
-        dealt = dealt.withColumn("tiles", F.ceil(F.col("size") / TILE_PRODUCTS))
-        dealt = dealt.withColumn("tile", F.pmod(F.xxhash64("product_id"), "tiles"))
-        # Tiles are small but much work, so their shuffle must not be coalesced.
-        tiles = _gathered(dealt.repartition(shuffle_tasks(dealt), "order_id", "tile"), "order_id", "tiles", "tile")
-        pairs += [_pairs_within(tiles), _pairs_across(tiles)]
-    return count_copies(stack(pairs), "product_a", "product_b", name="pair_orders"), bulk
-
-
-def bulk_bits(bulk: Mapping[int, int]) -> Column:
-    """Over a product's basket items: a number whose bit i tells whether the i-th bulk basket holds the product."""
-    return F.bit_or(F.coalesce(*(F.when(F.col("order_id") == order, 1 << i) for i, order in enumerate(bulk)), F.lit(0)))
+        return Baskets(short, items.where(F.lit(False)))
+    long_items = sold_lines(materialize(long_orders.matching(orders)), items.where(long_orders.in_range))
+    return Baskets(short, materialize(long_items.distinct()))
 
 
-def with_both_products(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the columns of `products` for both ends of each of the stored `pairs`, with the suffixes _a and _b."""
-    described = pairs
-    for end in "ab":
-        names = {name: f"{name}_{end}" for name in products.columns} | {"product_id": f"product_{end}"}
-        described = skew_join(described, products.withColumnsRenamed(names), f"product_{end}", "left", keys_like=pairs)
-    return described
-
-
-def bought_together(orders: DataFrame, lines: DataFrame, min_orders: int = 3) -> DataFrame:
-    """The pairs of products that share at least `min_orders` baskets, with their lift over independent purchases."""
-    with scratch_scope(orders.sparkSession) as keep:
-        baskets = store_baskets(orders, lines)
-        all_orders = baskets.count()
-        worth_pairing = _of_frequent_products(baskets.long_items, baskets, min_orders)
-        # With fewer bulk baskets than a pair needs, every wanted pair is also in a basket whose pairs are listed.
-        pairs, bulk = pairs_outside_bulk(replace(baskets, long_items=worth_pairing), min(min_orders - 1, MAX_BULK))
-        candidates = keep(pairs.where(F.col("pair_orders") >= min_orders - len(bulk)))
-        by_product = baskets.items().groupBy("product_id")
-        products = keep(by_product.agg(F.count("*").alias("orders"), bulk_bits(bulk).alias("bits")))
-
-    together = F.col("pair_orders") + F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))
-    lift = together * float(all_orders) / (F.col("orders_a").cast("double") * F.col("orders_b"))
-    return (
-        with_both_products(candidates, products)
-        .where(together >= min_orders)
-        .select("product_a", "product_b", together.alias("pair_orders"), "orders_a", "orders_b", lift.alias("lift"))
-    )
-
-
-def frequent_sets(
-    orders: DataFrame, lines: DataFrame, min_orders: int = 5, min_share: Fraction = Fraction(1, 1000)
-) -> DataFrame:
-    """All sets of two or more products that are in at least `min_orders` baskets and `min_share` of all baskets.
-
-    Sets grow by one product per pass, and only from frequent sets within baskets that hold them. Unlike FP-growth,
-    which builds a tree of all baskets with a product in one task's memory, each pass is a plain aggregation. A basket
-    keeps only frequent products, of which there are at most the mean basket size divided by `min_share`.
-    """
-    with scratch_scope(orders.sparkSession) as keep:
-        baskets = store_baskets(orders, lines)
-        all_orders = baskets.count()
-        needed = max(min_orders, math.ceil(all_orders * min_share))
-        trimmed = _gathered(_of_frequent_products(baskets.items(), baskets, needed), "order_id")
-        # A row is a set in `copies` equal baskets, with their `products` of greater id that could still be added.
-        growing = materialize(count_copies(trimmed.where(F.size("products") > 1), "products"))
-        growing = _grown(growing.withColumn("product_ids", F.lit(None)))
-        found = []
-        for size in count(2):
-            grown = _grown(growing)
-            counted = grown.groupBy("product_ids").agg(F.sum("copies").alias("total_orders"))
-            frequent = keep(counted.where(F.col("total_orders") >= needed))
-            found.append(frequent.select("product_ids", F.lit(size).alias("set_size"), "total_orders"))
-            if frequent.isEmpty():
-                break
-            growing = skew_join(grown, frequent.select("product_ids"), "product_ids", "left_semi")
-    return stack(found).withColumn("support", F.try_divide("total_orders", F.lit(all_orders)))
-
-
-def _of_frequent_products(items: DataFrame, baskets: Baskets, min_orders: int) -> DataFrame:
-    """No set can be in more `baskets` than any of its products, so rarer products need not be combined at all."""
-    if items.isEmpty():
-        return items
-    frequent = count_copies(baskets.items(), "product_id").where(F.col("copies") >= min_orders).select("product_id")
-    return skew_join(items, materialize(frequent), "product_id", "left_semi")
-
-
-def _gathered(items: DataFrame, *group: str) -> DataFrame:
+def gathered(items: DataFrame, *group: str) -> DataFrame:
     """The sorted distinct `products` of each `group`, which the caller knows to be of bounded size."""
     return items.groupBy(*group).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
 
 
-def _with_greater_products(rows: DataFrame) -> DataFrame:
+def with_greater_products(rows: DataFrame) -> DataFrame:
     """One row per `product` of each row's sorted `products`, which are cut to those after it."""
     each = rows.select("*", F.posexplode("products").alias("place", "product"))
     return each.withColumn("products", F.slice("products", F.col("place") + 2, F.size("products"))).drop("place")
 
 
-def _grown(sets: DataFrame) -> DataFrame:
-    longer = _with_greater_products(sets)
-    return longer.withColumn("product_ids", F.concat_ws(",", "product_ids", "product")).drop("product")
-
+def bulk_bits(bulk: Collection[int]) -> Column:
+    """Over a product's basket items: a number whose bit i tells whether the i-th bulk basket holds the product.
 
-def _pairs_within(tiles: DataFrame) -> DataFrame:
-    ends = _with_greater_products(tiles)
-    return ends.select(F.col("product").alias("product_a"), F.explode("products").alias("product_b"))
-
-
-def _pairs_across(tiles: DataFrame) -> DataFrame:
-    """Send each tile to a meeting with every other tile of its basket, and pair their products there."""
-    invited = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    meeting = ["order_id", F.least("tile", "partner"), F.greatest("tile", "partner")]
-    meetings = (
-        invited.where(F.col("tile") != F.col("partner"))
-        .repartition(shuffle_tasks(tiles), *meeting)
-        .groupBy(*meeting)
-        .agg(F.collect_list("products").alias("sides"))
-    )
-    return (
-        meetings.select("sides", F.explode(F.get("sides", 0)).alias("one"))
-        .select("one", F.explode(F.get("sides", 1)).alias("other"))
-        .select(F.least("one", "other").alias("product_a"), F.greatest("one", "other").alias("product_b"))
-    )
+    The bits that two products share are the bulk baskets that hold both.
+    """
+    return F.bit_or(F.coalesce(*(F.when(F.col("order_id") == order, 1 << i) for i, order in enumerate(bulk)), F.lit(0)))

@@ -10,7 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import MAX_BULK, bulk_bits, pairs_outside_bulk, store_baskets, with_both_products
+from tillhouse.analytics.baskets import bulk_bits, store_baskets
+from tillhouse.analytics.pairs import pair_counts, with_both_products
 from tillhouse.operators.grouping import count_copies, stack
 from tillhouse.operators.joins import Salting, hot_keys
 from tillhouse.operators.sizes import shuffle_tasks
@@ -21,9 +22,9 @@ def copurchase_rank(orders: DataFrame, lines: DataFrame, iterations: int = 10, d
     """Each product that shares a basket with another: its number of `neighbours`, and its `score`. Scores sum to 1."""
     with scratch_scope(orders.sparkSession) as keep:
         baskets = store_baskets(orders, lines)
-        pairs, bulk = pairs_outside_bulk(baskets, MAX_BULK)
-        pairs = materialize(pairs)
-        products = materialize(_linked_products(baskets.long_items, pairs, bulk))
+        bulk = baskets.bulk()
+        pairs = materialize(pair_counts(baskets.without(bulk)))
+        products = materialize(_linked_products(pairs, baskets.items_of(bulk), bulk))
         even_score = 1 / max(products.count(), 1)
 
         scores = products.withColumn("score", F.lit(even_score))
@@ -72,12 +73,11 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(*ways)), "*").drop("product_a", "product_b")
 
 
-def _linked_products(items: DataFrame, pairs: DataFrame, bulk: Mapping[int, int]) -> DataFrame:
+def _linked_products(pairs: DataFrame, bulk_items: DataFrame, bulk: Mapping[int, int]) -> DataFrame:
     """Each linked product's `neighbours`, the summed weight of its links as `strength`, and its bulk `bits`."""
     parts, is_new_neighbour = [], F.lit(True)
     if bulk:
-        in_bulk = items.where(F.col("order_id").isin(*bulk)).groupBy("product_id").agg(bulk_bits(bulk).alias("bits"))
-        in_bulk = materialize(in_bulk)
+        in_bulk = materialize(bulk_items.groupBy("product_id").agg(bulk_bits(bulk).alias("bits")))
         parts.append(_with_bulk_links(in_bulk, list(bulk.values())))
         pairs = with_both_products(pairs, in_bulk).fillna(0)
         is_new_neighbour = F.col("bits_a").bitwiseAND(F.col("bits_b")) == 0

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import baskets, centrality, cube, customers, estimates, identity, products, revenue
+from tillhouse.analytics import bundles, centrality, cube, customers, estimates, identity, pairs, products, revenue
 from tillhouse.models.staging import clean_products
 from tillhouse.operators.grouping import stack
 from tillhouse.sources.inputs import read_input, read_inputs, read_sales
@@ -60,12 +60,12 @@ def merged_customer_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that share at least three paid orders, with their lift."""
-    return baskets.bought_together(*read_sales(spark, data_dir))
+    return pairs.bought_together(*read_sales(spark, data_dir))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for bundles: the sets of products that are in at least five paid orders and a thousandth of all."""
-    return baskets.frequent_sets(*read_sales(spark, data_dir))
+    return bundles.frequent_sets(*read_sales(spark, data_dir))
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
