@@ -13,7 +13,7 @@ from tillhouse.loads.cursor import Cursor, orders_cursor
 from tillhouse.loads.raw import full_refresh
 from tillhouse.models.marts import MARTS
 from tillhouse.plans import build
-from tillhouse.plans.daily import BLOCKED, FAILED, OK, DataRejected, RunFailed, run_daily
+from tillhouse.plans.daily import BLOCKED, FAILED, OK, DataRejected, LoadPolicy, RunFailed, run_daily
 from tillhouse.schemas import RAW_CUSTOMERS, SALES_BY_CATEGORY, SALES_DAILY
 from tillhouse.sources.shop import FolderShop
 from tillhouse.sources.warehouse import Warehouse
@@ -54,6 +54,14 @@ def test_a_restart_after_the_append_neither_loses_nor_doubles_revenue(spark, mak
     assert orders_cursor(warehouse).read() == datetime(2024, 3, 4, 9, 0, 0, 500_000)
 
 
+def test_a_run_can_load_just_the_last_days(spark, make_shop, warehouse, first_run):
+    late, late_line = (17, 5, "2024-03-03 06:00:00", "paid"), (17, 3, 1, "1.00")
+    # The shop no longer has the lines of the first two days, which a full refresh would show.
+    shop = make_shop(orders=[*NEXT_DAY["orders"], late], order_items=[*NEXT_DAY["order_items"][6:], late_line])
+    run_daily(spark, shop, warehouse.root, LoadPolicy(lookback_days=0, new_lines_only=True))
+    assert_rows(warehouse.read(SALES_DAILY), [*NEXT_DAILY_SALES, ("2024-03-03", 1, "1.00")])
+
+
 def test_a_failed_gate_keeps_the_new_raw_tables_and_the_old_marts(spark, make_shop, warehouse, first_run):
     shop = make_shop(customers=[*CUSTOMERS, (6, "Ed", "", JOINED)], **NEXT_DAY)
     with pytest.raises(DataRejected, match="16.67%") as rejection:
@@ -82,6 +90,7 @@ def test_a_failed_load_blocks_all_later_steps(spark, make_shop, warehouse):
         run_daily(spark, ShopWithoutProducts(spark, make_shop().folder), warehouse.root)
     assert not isinstance(failure.value, DataRejected)
     assert statuses(failure.value.steps) == [OK, FAILED, OK, OK] + [BLOCKED] * 5
+    assert orders_cursor(warehouse).read() == datetime(1970, 1, 1)
 
 
 def test_a_mart_that_fails_keeps_its_table_and_does_not_hold_up_the_others(make_shop, warehouse, first_run):

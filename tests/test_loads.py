@@ -1,7 +1,7 @@
 """Loads into the raw layer, with retries and stops."""
 
 from datetime import date, datetime, timedelta
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -127,13 +127,21 @@ def test_lines_of_new_orders_are_loaded_once(make_shop, later_shop, loaded):
 
 
 def test_a_lookback_catches_late_orders_with_their_lines(later_shop, loaded):
-    incremental.load_new_order_items(later_shop, loaded, lookback_days=1)
-    incremental.load_orders_with_lookback(later_shop, loaded, days=1)
+    incremental.load_new_orders(later_shop, loaded, lookback_days=1, with_lines=True)
     assert_rows(loaded.read(RAW_ORDERS), RELOADED_ORDERS)
     assert_rows(loaded.read(RAW_ORDER_ITEMS).select("order_id"), [(12,), (15,), (17,), (18,), (18,)])
     assert orders_cursor(loaded).read() == datetime(2024, 3, 4, 9)
 
 
+def test_an_order_placed_during_a_load_gets_its_lines(make_shop, later_shop, warehouse):
+    snapshots = iter([make_shop()])
+    busy_shop = Mock(read=lambda table, *bounds: next(snapshots, later_shop).read(table, *bounds))
+    for _ in range(2):
+        incremental.load_new_orders(busy_shop, warehouse, with_lines=True)
+    assert_rows(warehouse.read(RAW_ORDERS), [*LOADED_ORDERS, NEWER])
+    assert warehouse.read(RAW_ORDER_ITEMS).where("order_id = 18").count() == 2
+
+
 def test_a_backfill_repairs_its_days_after_a_stop_and_keeps_the_cursor(later_shop, loaded):
     days = date(2024, 3, 2), date(2024, 3, 3)
     with stopping_after(0), pytest.raises(Stop):

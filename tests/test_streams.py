@@ -1,6 +1,8 @@
 """Streams that get their rows in several parts, and are stopped in between, end like one batch over all rows."""
 
+import os
 import random
+import time
 from contextlib import suppress
 
 import pytest
@@ -36,7 +38,10 @@ def in_whole_deliveries(feed):
 
 
 def deliver(folder, table, part, rows):
-    write_file(folder / f"{table}.parquet" / f"{part}.parquet", INPUT_SCHEMAS[table], rows)
+    """Add a file to a table. Each part was written a month before the previous one, and has been held up since."""
+    file, written = folder / f"{table}.parquet" / f"{part}.parquet", time.time() - part * 30 * 86_400
+    write_file(file, INPUT_SCHEMAS[table], rows)
+    os.utime(file, (written, written))
 
 
 @pytest.mark.parametrize(
@@ -59,7 +64,7 @@ def test_cutting_and_stopping_a_stream_does_not_change_its_result(tmp_path, ware
         # Without orders dated after their delivery, the cursor moves in every part.
         parts["order_feed"] = in_whole_deliveries([row for row in tables["order_feed"] if row[3].date() <= row[-1]])
     for table in tables.keys() - STREAMED:
-        deliver(folder, table, "all", tables[table])
+        deliver(folder, table, 0, tables[table])
 
     def run():
         STREAMS[spec.name](reopened(warehouse), str(folder), None).awaitTermination()

@@ -49,6 +49,7 @@ _OPTIONS = {
     "orders": dict(type=int, default=ShopRecipe.orders, help="how many to make (default: %(default)s)"),
     "random_seed": dict(type=int, default=ShopRecipe.seed, help="equal seeds make equal shops"),
     "reload_orders": dict(action="store_true", help="replace the raw orders instead of appending the new ones"),
+    "new_lines_only": dict(action="store_true", help="load the lines of new orders instead of all lines"),
     "with_lines": dict(action="store_true", help="load the lines of these orders too"),
     "lookback_days": dict(type=int, help="also reload this many days before the cursor"),
     "start_date": dict(type=date.fromisoformat, help="the first day to reload"),

@@ -17,7 +17,7 @@ from tillhouse.models.marts import MARTS
 from tillhouse.models.staging import clean_products, staging_layer
 from tillhouse.operators.grouping import count_copies, labelled, stack
 from tillhouse.plans.build import build_models, describe_models, open_views
-from tillhouse.plans.daily import report_frame, run_daily
+from tillhouse.plans.daily import LoadPolicy, report_frame, run_daily
 from tillhouse.plans.seed import ShopRecipe, seed_if_empty
 from tillhouse.quality import constraints
 from tillhouse.quality.quarantine import outcome_counts, screen
@@ -43,6 +43,7 @@ CHARTS = {
 
 
 def command(function: Callable) -> Callable:
+    """Offer `function` as a subcommand. Its docstring is the help text."""
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -56,10 +57,12 @@ def seed(
 
 
 @command
-def daily(source: Shop, warehouse: Warehouse, reload_orders: bool) -> DataFrame:
+def daily(
+    source: Shop, warehouse: Warehouse, reload_orders: bool, lookback_days: int | None, new_lines_only: bool
+) -> DataFrame:
     """Load the raw tables, gate on blank emails, build the models and test them."""
-    spark = warehouse.spark
-    return report_frame(spark, run_daily(spark, source, warehouse.root, reload_orders=reload_orders))
+    policy = LoadPolicy(reload_orders=reload_orders, lookback_days=lookback_days, new_lines_only=new_lines_only)
+    return report_frame(warehouse.spark, run_daily(warehouse.spark, source, warehouse.root, policy))
 
 
 @command
@@ -71,12 +74,7 @@ def refresh(source: Shop, warehouse: Warehouse, table: str, now: datetime) -> No
 @command
 def load_orders(source: Shop, warehouse: Warehouse, with_lines: bool, lookback_days: int | None) -> None:
     """Load the orders that are newer than the cursor, and advance it."""
-    if with_lines:
-        incremental.load_new_order_items(source, warehouse, lookback_days)
-    if lookback_days is None:
-        incremental.load_new_orders(source, warehouse)
-    else:
-        incremental.load_orders_with_lookback(source, warehouse, lookback_days)
+    incremental.load_new_orders(source, warehouse, lookback_days=lookback_days, with_lines=with_lines)
 
 
 @command

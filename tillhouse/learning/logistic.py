@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import count_copies
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_scope
 
 # Features are logarithms or flags, so a grid this fine loses next to nothing.
 GRID_STEPS_PER_UNIT = 8
@@ -24,10 +24,11 @@ def fit_probability(examples: DataFrame, outcome: Column, features: Sequence[Col
     the result is then `untrained`.
     """
     cell = [(F.rint(x * GRID_STEPS_PER_UNIT) / GRID_STEPS_PER_UNIT).alias(f"x{i}") for i, x in enumerate(features)]
-    cells = materialize(count_copies(examples, *cell, outcome.cast("double").alias("label")))
-    if not cells.agg(F.min("label") < F.max("label")).first()[0]:
-        return untrained
-    training = cells.withColumn("features", array_to_vector(F.array(*cells.columns[: len(features)])))
-    model = LogisticRegression(weightCol="copies", regParam=0.001, tol=1e-5).fit(training)
+    with scratch_scope(examples.sparkSession):
+        cells = materialize(count_copies(examples, *cell, outcome.cast("double").alias("label")))
+        if not cells.agg(F.min("label") < F.max("label")).first()[0]:
+            return untrained
+        training = cells.withColumn("features", array_to_vector(F.array(*cells.columns[: len(features)])))
+        model = LogisticRegression(weightCol="copies", regParam=0.001, tol=1e-5).fit(training)
     intercept, *weights = (round(w, WEIGHT_DECIMALS) for w in (model.intercept, *model.coefficients.toArray().tolist()))
     return 1 / (1 + F.exp(-sum((weight * feature for weight, feature in zip(weights, features)), F.lit(intercept))))

@@ -58,7 +58,7 @@ def incremental_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_load_orders(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """The raw orders after a cursor load that also reloads the last `days` days, each row with the saved cursor."""
     warehouse = sandbox(spark, data_dir, RAW_ORDERS, LOAD_STATE)
-    incremental.load_orders_with_lookback(FolderShop(spark, data_dir), warehouse, days)
+    incremental.load_new_orders(FolderShop(spark, data_dir), warehouse, lookback_days=days)
     return _orders_with_cursor(warehouse)
 
 

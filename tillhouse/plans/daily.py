@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import run_together
 from tillhouse.loads.cursor import orders_cursor
-from tillhouse.loads.incremental import append_new_orders, reload_all_orders
+from tillhouse.loads.incremental import load_new_order_items, reload_all_orders, store_new_orders
 from tillhouse.loads.raw import ensure_raw_tables, full_refresh
 from tillhouse.models.marts import MARTS, Mart
 from tillhouse.plans.build import mart_totals, publish_mart, publish_staging
 from tillhouse.quality import gate
 from tillhouse.quality.suite import SuiteFailed, require_passed, run_suite
-from tillhouse.schemas import COUNT, MONEY, RAW_CUSTOMERS, RAW_TABLES, TEXT, schema
+from tillhouse.schemas import COUNT, MONEY, RAW_CUSTOMERS, RAW_ORDER_ITEMS, RAW_TABLES, TEXT, schema
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.shop import Shop, open_shop
 from tillhouse.sources.warehouse import Warehouse
@@ -36,6 +36,19 @@ STEP_NAMES = (*(spec.name for spec in RAW_TABLES.values()), GATE, *(mart.spec.na
 _REPORT = schema(step=TEXT, status=TEXT, row_count=COUNT, revenue=MONEY, detail=TEXT)
 
 
+@dataclass(frozen=True)
+class LoadPolicy:
+    """How much of the two large tables a run loads. By default it appends the new orders and replaces all lines.
+
+    `reload_orders` replaces all orders instead, and `lookback_days` those of the last days. `new_lines_only` takes just
+    the lines of new orders and of the lookback, so that the cost of the loads no longer grows with the shop's history.
+    """
+
+    reload_orders: bool = False
+    lookback_days: int | None = None
+    new_lines_only: bool = False
+
+
 @dataclass(frozen=True)
 class Step:
     """How a step ended. `row_count` is a table's rows, the gate's blank emails or the tests' failures."""
@@ -59,35 +72,34 @@ class DataRejected(RunFailed):
     """The job itself worked, but the gate or the tests found fault with the data. A retry alone will not help."""
 
 
-def run_daily(spark: SparkSession, source: str | Shop, warehouse: str, *, reload_orders: bool = False) -> list[Step]:
+def run_daily(spark: SparkSession, source: str | Shop, warehouse: str, policy: LoadPolicy = LoadPolicy()) -> list[Step]:
     """Bring the warehouse in the folder `warehouse` up to date from `source`, a JDBC address or a folder.
 
-    Returns the report, or raises `RunFailed` with it. `reload_orders` replaces the raw orders in full, as is always
-    done for the other tables, instead of appending the new ones.
+    Returns the report, or raises `RunFailed` with it.
     """
-    return DailyRun(open_shop(spark, source), Warehouse(spark, warehouse), reload_orders=reload_orders).run()
+    return DailyRun(open_shop(spark, source), Warehouse(spark, warehouse), policy).run()
 
 
 def report_frame(spark: SparkSession, steps: Sequence[Step]) -> DataFrame:
+    """A report as a frame, with one row per step."""
     return literal_rows(spark, map(astuple, steps), _REPORT)
 
 
 class DailyRun:
     """One run of the daily job. It knows of earlier runs only what they stored in the warehouse."""
 
-    def __init__(self, shop: Shop, warehouse: Warehouse, *, reload_orders: bool = False):
+    def __init__(self, shop: Shop, warehouse: Warehouse, policy: LoadPolicy = LoadPolicy()):
         self._shop = shop
         self._warehouse = warehouse
-        self._load_orders = reload_all_orders if reload_orders else append_new_orders
+        self._policy = policy
         self._newest_order: datetime | None = None
         self._models: dict[str, DataFrame] = {}
         self._steps = {name: Step(name, BLOCKED) for name in STEP_NAMES}
         self._errors: list[BaseException] = []
 
     def run(self) -> list[Step]:
-        self.load_raw_tables()
-        self.save_cursor()
-        for stage in (self.apply_gate, self.build_models, self.test_models):
+        """Go through the stages until one fails; return the report, or raise `RunFailed` with it."""
+        for stage in (self.load_raw_tables, self._save_cursor, self._apply_gate, self._build_models, self._test_models):
             if not self._has_failed():
                 stage()
         steps = list(self._steps.values())
@@ -98,22 +110,28 @@ class DailyRun:
         return steps
 
     def load_raw_tables(self) -> None:
+        """The first stage: create the missing raw tables and load all four, without saving the cursor."""
         ensure_raw_tables(self._warehouse)
-        self._take({spec.name: partial(self._load, table) for table, spec in RAW_TABLES.items()})
-
-    def save_cursor(self) -> None:
+        loads = {spec.name: partial(self._load, table) for table, spec in RAW_TABLES.items()}
+        # New lines are read after the orders, so that the cursor never passes an order that was placed in between.
+        new_lines = loads.pop(RAW_ORDER_ITEMS.name) if self._policy.new_lines_only else None
+        self._take(loads)
+        if new_lines and not self._has_failed():
+            self._take({RAW_ORDER_ITEMS.name: new_lines})
+
+    def _save_cursor(self) -> None:
         if self._newest_order:
             orders_cursor(self._warehouse).save(self._newest_order)
 
-    def apply_gate(self) -> None:
+    def _apply_gate(self) -> None:
         self._take({GATE: self._gate})
 
-    def build_models(self) -> None:
+    def _build_models(self) -> None:
         staging = publish_staging(self._warehouse)
         self._models.update(staging)
         self._take({mart.spec.name: partial(self._build, mart, staging) for mart in MARTS})
 
-    def test_models(self) -> None:
+    def _test_models(self) -> None:
         self._take({TESTS: self._test})
 
     def _take(self, steps: Mapping[str, Callable[[], Step]]) -> None:
@@ -130,8 +148,12 @@ class DailyRun:
         return any(step.status == FAILED for step in self._steps.values())
 
     def _load(self, table: str) -> Step:
-        if table == "orders":
-            self._newest_order = self._load_orders(self._shop, self._warehouse)
+        if table == "orders" and self._policy.reload_orders:
+            self._newest_order = reload_all_orders(self._shop, self._warehouse)
+        elif table == "orders":
+            self._newest_order = store_new_orders(self._shop, self._warehouse, self._policy.lookback_days)
+        elif table == "order_items" and self._policy.new_lines_only:
+            load_new_order_items(self._shop, self._warehouse, self._policy.lookback_days)
         else:
             full_refresh(self._shop, self._warehouse, table)
         return Step(RAW_TABLES[table].name, OK, self._warehouse.read(RAW_TABLES[table]).count())

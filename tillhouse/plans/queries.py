@@ -73,6 +73,6 @@ def seed_shop_if_empty(
 def _run_and_report(shop: Shop, warehouse: Warehouse, reload_orders: bool = False) -> list[daily.Step]:
     """Run the daily job. A failed gate or test is part of the report here; any other failure is raised."""
     try:
-        return daily.run_daily(warehouse.spark, shop, warehouse.root, reload_orders=reload_orders)
+        return daily.run_daily(warehouse.spark, shop, warehouse.root, daily.LoadPolicy(reload_orders=reload_orders))
     except daily.DataRejected as rejection:
         return rejection.steps

@@ -1,6 +1,7 @@
 WITH last_good AS (
-    SELECT CASE WHEN (SELECT 100 * count(*) FILTER (email IS NULL OR email = '') <= count(*) FROM raw_customers) THEN 'raw'
-                WHEN (SELECT 100 * count(*) FILTER (email IS NULL OR email = '') <= count(*) FROM src_customers) THEN 'src'
+    SELECT CASE
+        WHEN (SELECT 100 * count(*) FILTER (email IS NULL OR email = '') <= count(*) FROM raw_customers) THEN 'raw'
+        WHEN (SELECT 100 * count(*) FILTER (email IS NULL OR email = '') <= count(*) FROM src_customers) THEN 'src'
            END AS tables
 )
 SELECT trim(category, ' ') AS category, sum(qty)::BIGINT AS total_qty_sold,

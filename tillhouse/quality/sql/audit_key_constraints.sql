@@ -1,7 +1,8 @@
 WITH audits (table_name, column_name, kind, checked_rows, violations) AS (
     SELECT 'raw_customers', 'customer_id', 'primary_key', count(*), count(*) FILTER (customer_id IS NULL OR n > 1)
         FROM (SELECT *, count(*) OVER (PARTITION BY customer_id) AS n FROM raw_customers)
-    UNION ALL SELECT 'raw_products', 'product_id', 'primary_key', count(*), count(*) FILTER (product_id IS NULL OR n > 1)
+    UNION ALL
+    SELECT 'raw_products', 'product_id', 'primary_key', count(*), count(*) FILTER (product_id IS NULL OR n > 1)
         FROM (SELECT *, count(*) OVER (PARTITION BY product_id) AS n FROM raw_products)
     UNION ALL SELECT 'raw_orders', 'order_id', 'primary_key', count(*), count(*) FILTER (order_id IS NULL OR n > 1)
         FROM (SELECT *, count(*) OVER (PARTITION BY order_id) AS n FROM raw_orders)

@@ -40,4 +40,5 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder as a stream of the files that arrive in it, under its declared schema."""
     # The file source refuses a path that names a single file, but takes a pattern that matches just that name.
     pattern = input_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(pattern)
+    # By default it also ignores a file that was written more than a week before the newest one.
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d").parquet(pattern)
