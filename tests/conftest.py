@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import small_shop
-from tests.support import settings, write_data_folder
+from tests.support import AS_IF_LARGE, settings, write_data_folder
 from tillhouse.sources.shop import FolderShop
 from tillhouse.sources.warehouse import Warehouse
 
@@ -59,9 +59,7 @@ def make_shop(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small inputs like large ones: nothing is broadcast, and shuffles keep all their partitions."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -2,10 +2,9 @@
 
 import math
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
-from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import unquote, urlsplit
@@ -22,6 +21,9 @@ from tillhouse.sources.inputs import INPUT_SCHEMAS
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.warehouse import Warehouse
 
+# Plan small inputs like large ones: nothing is broadcast, and shuffles keep all their partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _PARSERS = {T.TimestampNTZType: datetime.fromisoformat, T.DateType: date.fromisoformat, T.DecimalType: Decimal}
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -137,9 +139,7 @@ def busiest_share(result) -> float:
 
 def plan_of(result) -> str:
     """The physical plan, as `explain("formatted")` prints it."""
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 @contextmanager

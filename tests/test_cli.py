@@ -1,5 +1,6 @@
 """The command line, from a new shop to its dashboard."""
 
+import re
 import shlex
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 from tests.small_shop import CUSTOMERS, DAILY_SALES, JOINED, LINES, ORDERS
 from tests.support import assert_rows, write_data_folder
 from tillhouse import cli
+from tillhouse.catalogue import QUERIES
 from tillhouse.changes.snapshots import PRODUCT_HISTORY
 from tillhouse.changes.versions import CURRENT_ORDERS
 from tillhouse.commands import CHARTS, COMMANDS
@@ -33,6 +35,11 @@ def test_every_command_explains_itself(capsys, command):
     assert ending.value.code == 0 and COMMANDS[command].__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_every_query_is_documented():
+    listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.MULTILINE)
+    assert listed == list(QUERIES)
+
+
 def test_from_an_empty_shop_to_the_dashboard(run, tmp_path, warehouse):
     source, target = f"--source {tmp_path}/shop", f"--warehouse {warehouse.root}"
     run(f"seed {source} --customers 30 --products 20 --orders 200 --now 2024-07-01")

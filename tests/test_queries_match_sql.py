@@ -1,42 +1,44 @@
-"""Every query that has a plain SQL statement returns exactly what that statement does."""
+"""Every query that has a plain SQL statement returns exactly what that statement does, by a plan that scales."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.odd_shop import odd_tables
-from tests.support import assert_matches_sql, plan_of, write_data_folder
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, settings, write_data_folder
 from tillhouse.catalogue import QUERIES
 from tillhouse.plain_sql import plain_sql
 
-each_query = pytest.mark.parametrize("query", list(filter(plain_sql, QUERIES.values())))
+SAMPLE, ODD, EMPTY = "sample shop", "odd and skewed rows planned as if large", "empty tables"
 
 # Operators that pair all rows with all, or that leave the JVM.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.fixture(scope="module")
-def odd_folder(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
-
-
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("empty"))
-
-
-@each_query
-def test_on_the_sample_shop(spark, test_data, query):
-    folder = str(test_data / "sf0.01")
-    assert_matches_sql(query(spark, folder), folder, plain_sql(query))
-
-
-@each_query
-def test_on_odd_and_skewed_rows_planned_as_if_large(spark, odd_folder, as_if_large, query):
-    result = query(spark, odd_folder)
+def compare(query, spark, folder):
+    result = query(spark, folder)
     plan = plan_of(result)
     assert [operator for operator in UNSCALABLE if operator in plan] == []
-    assert_matches_sql(result, odd_folder, plain_sql(query))
+    assert_matches_sql(result, folder, plain_sql(query))
 
 
-@each_query
-def test_on_empty_tables(spark, empty_folder, query):
-    assert_matches_sql(query(spark, empty_folder), empty_folder, plain_sql(query))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, test_data, tmp_path_factory):
+    """The selected comparisons, running side by side. One at a time, their tiny jobs would leave most cores idle."""
+    large_session = spark.newSession()
+    inputs = {
+        SAMPLE: (spark, str(test_data / "sf0.01")),
+        ODD: (large_session, write_data_folder(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))),
+        EMPTY: (spark, write_data_folder(tmp_path_factory.mktemp("empty"))),
+    }
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(case["query"], case["tables"]) for case in selected]
+    with settings(large_session, AS_IF_LARGE), ThreadPoolExecutor(max_workers=6) as pool:
+        yield {(query, tables): pool.submit(compare, query, *inputs[tables]) for query, tables in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", list(filter(plain_sql, QUERIES.values())))
+@pytest.mark.parametrize("tables", [SAMPLE, ODD, EMPTY])
+def test_a_query_matches_its_statement(comparisons, tables, query):
+    comparisons[query, tables].result()
