@@ -1,6 +1,7 @@
 """The building blocks against brute force in Python, on rows of which one key holds a third."""
 
 import random
+from collections import Counter
 from datetime import date
 from itertools import accumulate, pairwise
 
@@ -18,6 +19,7 @@ from tillhouse.operators.ordering import (
     split_into_ranges,
     with_position,
     with_quantile_groups,
+    with_rows_reached,
     with_totals_before,
 )
 from tillhouse.schemas import COUNT, DATE, ID, TEXT, schema
@@ -116,6 +118,19 @@ def test_running_totals_cross_the_ranges(facts, any_size):
     assert_rows(totals, zip(range(3_000), accumulate((key or 0 for key, _ in FACTS), initial=0)))
 
 
+@pytest.mark.parametrize("with_hot_group", [True, False])
+def test_rows_reached_are_counted_per_group(spark, as_if_large, with_hot_group):
+    bars = [(key, number, number % 5 + 1) for key, number in FACTS if key and (with_hot_group or key != HOT)]
+    counted, reached = Counter(), []
+    for key, _, copies in bars:
+        counted[key] += copies
+        reached.append(counted[key])
+    placed = with_rows_reached(frame(spark, schema(key=ID, number=ID, copies=COUNT), bars), "key", "number")
+    expected = [(*bar, so_far, counted[bar[0]]) for bar, so_far in zip(bars, reached)]
+    assert_rows(placed.select("key", "number", "copies", "reached", "group_size"), expected)
+    assert busiest_share(placed) < 1 / 4
+
+
 def test_equal_values_share_a_quantile_group(facts, as_if_large):
     keys = sorted(key for key, _ in FACTS if key is not None)
     grouped = with_quantile_groups(facts.dropna(), 5, fifth=F.col("key")).select("key", "fifth")

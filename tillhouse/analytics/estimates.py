@@ -10,8 +10,7 @@ from tillhouse.functions.sketches import distinct_estimate, distinct_sketch, mer
 from tillhouse.models.sales import paid, paid_with_value
 from tillhouse.operators.calendar import looking_back
 from tillhouse.operators.grouping import count_copies
-from tillhouse.operators.joins import skew_join
-from tillhouse.operators.ordering import with_totals_before
+from tillhouse.operators.ordering import with_rows_reached
 from tillhouse.schemas import MONEY
 from tillhouse.sources.scratch import materialize
 
@@ -79,10 +78,8 @@ def heavy_products(lines: DataFrame, min_share: float = 0.0045) -> DataFrame:
 
 
 def _exact_quantiles(values: DataFrame) -> DataFrame:
-    ascending = ["order_month", "order_value"]
-    ranked = with_totals_before(count_copies(values, *ascending), ascending, before=F.col("copies"))
-    months = ranked.groupBy("order_month").agg(F.min("before").alias("earlier"), F.sum("copies").alias("total_orders"))
-    share = (F.col("before") - F.col("earlier") + F.col("copies")) / F.col("total_orders")
-    value = F.col("order_value").cast(MONEY)
+    histogram = materialize(count_copies(values, "order_month", F.col("order_value").cast(MONEY).alias("value")))
+    share, value = F.col("reached") / F.col("group_size"), F.col("value")
+    by_month = with_rows_reached(histogram, "order_month", "value").groupBy("order_month")
     quantiles = (F.min(F.when(share >= quantile, value)).alias(name) for name, quantile in QUANTILES.items())
-    return skew_join(ranked, months, "order_month").groupBy("order_month", "total_orders").agg(*quantiles)
+    return by_month.agg(F.sum("copies").alias("total_orders"), *quantiles)

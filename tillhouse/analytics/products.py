@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import line_amount, or_zero, total, total_or_zero
 from tillhouse.models.sales import sold_lines
-from tillhouse.operators.ordering import with_totals_before
+from tillhouse.operators.joins import skew_join
+from tillhouse.operators.ordering import with_rows_reached, with_totals_before
 from tillhouse.schemas import MONEY
 from tillhouse.sources.scratch import materialize
 
@@ -60,26 +61,20 @@ def revenue_classes(orders: DataFrame, lines: DataFrame, products: DataFrame) ->
 def price_realization(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per sold product: revenue against its worth at list price, lines below and above it, and the median price.
 
-    The exact lower median comes from a histogram. A best seller then brings one row per price to its window, however
-    many lines it has.
+    The exact lower median comes from a histogram, in which even a best seller has just one row per price.
     """
-    histogram = (
-        sold_lines(orders, lines)
-        .groupBy("product_id", "item_price")
-        .agg(F.count("*").alias("lines"), F.sum("qty").alias("qty"))
-    )
-    product = Window.partitionBy("product_id")
-    reaches_middle = 2 * F.sum("lines").over(product.orderBy("item_price")) >= F.sum("lines").over(product)
+    by_price = sold_lines(orders, lines).groupBy("product_id", "item_price")
+    histogram = materialize(by_price.agg(F.count("*").alias("copies"), F.sum("qty").alias("qty")))
+    ranked = with_rows_reached(histogram, "product_id", "item_price")
     charged, listed = F.col("item_price"), F.col("list_price")
     return (
-        histogram.withColumn("reaches_middle", reaches_middle)
-        .join(products.select("product_id", F.col("price").alias("list_price")), "product_id")
+        skew_join(ranked, products.withColumnRenamed("price", "list_price"), "product_id", keys_like=histogram)
         .groupBy("product_id", "list_price")
         .agg(
             total(line_amount()).alias("total_revenue"),
             (F.sum("qty") * listed).cast(MONEY).alias("list_value"),
-            F.sum(F.when(charged < listed, F.col("lines")).otherwise(0)).alias("lines_below"),
-            F.sum(F.when(charged > listed, F.col("lines")).otherwise(0)).alias("lines_above"),
-            F.min(F.when(F.col("reaches_middle"), charged)).alias("median_price"),
+            F.sum(F.when(charged < listed, F.col("copies")).otherwise(0)).alias("lines_below"),
+            F.sum(F.when(charged > listed, F.col("copies")).otherwise(0)).alias("lines_above"),
+            F.min(F.when(2 * F.col("reached") >= F.col("group_size"), charged)).alias("median_price"),
         )
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.scatter import scatter
 from tillhouse.operators.grouping import count_copies
+from tillhouse.operators.joins import hot_keys, skew_join
 from tillhouse.operators.sizes import shuffle_tasks
 from tillhouse.schemas import MONEY
 from tillhouse.sources.literals import literal_rows
@@ -53,6 +54,22 @@ def with_totals_before(rows: DataFrame, order: Order, **amounts: Column) -> Data
     return one_task_per_range(ranges).join(_offsets(totals), RANGE).withColumns(sums).drop(RANGE)
 
 
+def with_rows_reached(histogram: DataFrame, group: str, value: str) -> DataFrame:
+    """Prepare exact quantiles per `group` from a stored histogram, which has the `copies` of each group and value.
+
+    Adds `reached`, the group's copies up to and including the value, and `group_size`, all of them. One window per
+    group does that, unless a group has enough distinct values to overload a task.
+    """
+    copies = F.sum("copies")
+    if not hot_keys(histogram, group):
+        whole = Window.partitionBy(group)
+        return histogram.withColumns({"reached": copies.over(whole.orderBy(value)), "group_size": copies.over(whole)})
+    ranked = materialize(with_totals_before(histogram, [group, value], before=F.col("copies")))
+    groups = ranked.groupBy(group).agg(F.min("before").alias("before_group"), copies.alias("group_size"))
+    reached = F.col("before") - F.col("before_group") + F.col("copies")
+    return skew_join(ranked, groups, group).withColumn("reached", reached).drop("before", "before_group")
+
+
 def with_quantile_groups(rows: DataFrame, groups: int, **measures: Column) -> DataFrame:
     """Add a column per entry of `measures`: which of `groups` equal parts of the stored `rows` each is in, from 1.
 
