@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_shop import odd_tables
-from tests.support import assert_matches_sql, assert_rows, reopened, stopping_after, write_file
+from tests.support import assert_matches_sql, assert_rows, frame, reopened, stopping_after, write_file
 from tillhouse.changes.marts import LIVE_CATEGORY_SALES, LIVE_SALES_DAILY
 from tillhouse.changes.versions import CURRENT_ORDERS
 from tillhouse.plain_sql import plain_sql
@@ -80,6 +80,13 @@ def test_cutting_and_stopping_a_stream_does_not_change_its_result(tmp_path, ware
     assert_matches_sql(warehouse.read(spec), folder, plain_sql(query))
 
 
+def test_deliveries_can_arrive_as_one_folder_per_day(spark, tmp_path, warehouse):
+    versions = [(n, n, 1, day, "new", day, day) for n, day in enumerate(["2024-03-01", "2024-03-02"])]
+    frame(spark, ORDER_FEED, versions).write.parquet(str(tmp_path / "order_feed.parquet"), partitionBy="batch_date")
+    STREAMS[DELIVERED_ORDERS.name](warehouse, str(tmp_path), None).awaitTermination()
+    assert_rows(warehouse.read(DELIVERED_ORDERS), [(day, n, 1, day, "new") for n, *_, day in versions])
+
+
 def test_a_running_stream_raises_an_alert_without_a_row_of_the_order_and_withdraws_it(tmp_path, warehouse):
     feed = tmp_path / "order_feed.parquet"
     feed.mkdir()

@@ -74,11 +74,14 @@ class LiveMart:
             self.table.replace(self.summarize(paid(self.ledger.read())))
 
     def _update(self, versions: DataFrame) -> None:
-        """The mart is published before the ledger. After a stop between the two, the same versions still count as new,
-        so applying them again finds the same keys, including those that an order has moved away from.
+        """Recompute the former and the new key of every order that has changed.
+
+        The mart is published before the ledger. After a stop between the two, the same versions still count as new, so
+        applying them again finds the same keys, including those that an order has moved away from.
         """
         offered, ledger = KeySet(versions, "order_id"), self.ledger.read()
         known = offered.candidates(ledger).groupBy("order_id")
+        # An order's rows in the ledger all have the same version and key.
         former = known.agg(F.max("change_id").alias("change_id"), F.max(self.key).alias("former_key"))
         sums = self.sum_lines(offered.candidates(self.lines))
         changed = materialize(newer_than(versions, former).join(sums, "order_id", "left"))

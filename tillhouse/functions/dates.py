@@ -34,6 +34,7 @@ def whole_seconds(column: str) -> Column:
 
 
 def time_columns(rows: DataFrame) -> list[str]:
+    """The names of the zoneless timestamp columns."""
     return [column.name for column in rows.schema if column.dataType == TIME]
 
 

@@ -29,9 +29,11 @@ class Cursor:
         self._default = default
 
     def read(self) -> datetime:
+        """The greatest value saved so far, or else the default."""
         return read_cursor(self._log.read(), self._name, self._default) if self._log.exists() else self._default
 
     def save(self, moment: datetime) -> None:
+        """Add a value to the log. Call this only once the rows up to it are stored."""
         self._log.append(literal_rows(self._log.spark, [(self._name, moment)], LOAD_STATE.schema))
         merge_small_files(self._log)
 

@@ -30,6 +30,7 @@ def revenue_trend(daily_mart: DataFrame, grain: str = "day") -> DataFrame:
 
 
 def best_category_first() -> list[Column]:
+    """The order of the category mart and its chart. The name breaks ties, so that positions are repeatable."""
     return [F.desc_nulls_last("total_revenue"), F.asc_nulls_last("category")]
 
 

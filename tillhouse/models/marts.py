@@ -118,6 +118,7 @@ class Mart:
     revenue: str
 
     def compute(self, staging: Mapping[str, DataFrame]) -> DataFrame:
+        """The mart's rows, given the staging models by name."""
         return self.function(*(staging[name] for name in self.inputs))
 
 

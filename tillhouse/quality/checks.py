@@ -5,7 +5,7 @@ Only `null_rows` is concerned with nulls; they pass the other three.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import count_copies
@@ -34,17 +34,5 @@ def orphans(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
-    """Each value of `column`, null included, with its `occurrences`. Failures are counted on this, not on rows."""
+    """Each value of `column`, null included, with its `occurrences`."""
     return count_copies(rows, column, name="occurrences")
-
-
-def rows_where(condition: Column) -> Column:
-    """Over `value_counts`: the number of rows whose value meets `condition`."""
-    return F.coalesce(F.sum(F.when(condition, F.col("occurrences"))), F.lit(0))
-
-
-def with_orphan_flag(values: DataFrame, parents: DataFrame, column: str) -> DataFrame:
-    """Add `is_orphan` to `value_counts`: the value is not null, and no parent row has it in its own `column`."""
-    known = parents.select(column).distinct().withColumn("is_known", F.lit(True))
-    is_orphan = F.col(column).isNotNull() & F.col("is_known").isNull()
-    return values.join(known, column, "left").select(*values.columns, is_orphan.alias("is_orphan"))

@@ -6,11 +6,11 @@ Parquet tables enforce nothing, so after retries and repairs by hand the raw lay
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import labelled, stack, summary_rows
-from tillhouse.quality.checks import rows_where, value_counts, with_orphan_flag
+from tillhouse.quality.checks import value_counts
 from tillhouse.schemas import STATUSES
 
 
@@ -77,10 +77,10 @@ def audit_parents(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per foreign key: the child rows that have a value, those without a parent, and their distinct values."""
 
     def audit(table: str, column: str, parent: str) -> DataFrame:
-        values = with_orphan_flag(value_counts(raw[table], column), raw[parent], column)
+        values = _with_orphan_flag(value_counts(raw[table], column), raw[parent], column)
         counts = values.agg(
-            rows_where(F.col(column).isNotNull()).alias("checked_rows"),
-            rows_where(F.col("is_orphan")).alias("violations"),
+            _rows_where(F.col(column).isNotNull()).alias("checked_rows"),
+            _rows_where(F.col("is_orphan")).alias("violations"),
             F.count_if("is_orphan").alias("missing_keys"),
         )
         return labelled(counts, table_name=table, column_name=column)
@@ -93,8 +93,8 @@ def _audit_keys(rows: DataFrame, rules: Constraints) -> DataFrame:
         value, repeats = F.col(column), F.col("occurrences") > 1
         is_primary = column == rules.primary_key
         counts = value_counts(rows, column).agg(
-            rows_where(F.lit(True)).alias("checked_rows"),
-            rows_where(value.isNull() | repeats if is_primary else value.isNotNull() & repeats).alias("violations"),
+            _rows_where(F.lit(True)).alias("checked_rows"),
+            _rows_where(value.isNull() | repeats if is_primary else value.isNotNull() & repeats).alias("violations"),
         )
         return labelled(counts, column_name=column, kind="primary_key" if is_primary else "unique")
 
@@ -104,3 +104,15 @@ def _audit_keys(rows: DataFrame, rules: Constraints) -> DataFrame:
 
     others = (column for column in rows.columns if column != rules.primary_key)
     return stack([*map(audit_key, rules.keys), summary_rows(rows, *map(required, others))])
+
+
+def _rows_where(condition: Column) -> Column:
+    """Over `value_counts`: the number of rows whose value meets `condition`."""
+    return F.coalesce(F.sum(F.when(condition, F.col("occurrences"))), F.lit(0))
+
+
+def _with_orphan_flag(values: DataFrame, parents: DataFrame, column: str) -> DataFrame:
+    """Add `is_orphan` to `value_counts`: the value is not null, and no parent row has it in its own `column`."""
+    known = parents.select(column).distinct().withColumn("is_known", F.lit(True))
+    is_orphan = F.col(column).isNotNull() & F.col("is_known").isNull()
+    return values.join(known, column, "left").select(*values.columns, is_orphan.alias("is_orphan"))

@@ -20,12 +20,17 @@ class Folder:
         given = self._hadoop_path(path)
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = plain_path(self._files.makeQualified(given).toUri().toString())
-        self.made: set[str] = set()
+        self._made: set[str] = set()
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is a folder at this path, rather than a file or nothing."""
+        return self._files.isDirectory(self._at(""))
+
     def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
         return self._files.exists(self._at(name))
 
     def create(self) -> None:
@@ -40,6 +45,7 @@ class Folder:
         return [entry.getPath().getName() for entry in self._files.listStatus(self._at(""))]
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -61,11 +67,11 @@ class Folder:
     def new_subfolder(self) -> str:
         """The path of a subfolder that nobody has used."""
         path = f"{self.path}/{uuid4().hex}"
-        self.made.add(path)
+        self._made.add(path)
         return path
 
     def discard_made(self, keep: frozenset[str] = frozenset()) -> None:
         """Delete the subfolders from `new_subfolder`, apart from those in `keep`."""
-        for path in self.made - keep:
+        for path in self._made - keep:
             self._files.delete(self._hadoop_path(path), True)
-            self.made.remove(path)
+            self._made.remove(path)

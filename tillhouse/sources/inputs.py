@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
+from tillhouse.sources.filesystem import Folder
 
 INPUT_SCHEMAS = {
     **{f"src_{name}": layout for name, layout in schemas.SHOP_TABLES.items()},
@@ -14,6 +15,7 @@ INPUT_SCHEMAS = {
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where a table of the folder lies."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -23,6 +25,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of the folder, in the order of `names`."""
     return [read_input(spark, data_dir, name) for name in names]
 
 
@@ -38,7 +41,8 @@ def read_raw_layer(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder as a stream of the files that arrive in it, under its declared schema."""
+    path = input_path(data_dir, name)
     # The file source refuses a path that names a single file, but takes a pattern that matches just that name.
-    pattern = input_path(data_dir, "{" + name + "}")
-    # By default it also ignores a file that was written more than a week before the newest one.
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d").parquet(pattern)
+    source = path if Folder(spark, path).exists() else input_path(data_dir, "{" + name + "}")
+    # By default it ignores a file that was written more than a week before the newest one.
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d").parquet(source)

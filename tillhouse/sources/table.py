@@ -57,6 +57,7 @@ class Table:
         return self._newest_seen
 
     def exists(self) -> bool:
+        """Whether any version has been published."""
         return self.current().number > 0
 
     def read(self) -> DataFrame:

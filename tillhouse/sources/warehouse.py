@@ -21,12 +21,14 @@ class Warehouse:
         self._lock = Lock()
 
     def table(self, spec: TableSpec) -> Table:
+        """The handle on a table, which need not exist yet."""
         with self._lock:
             if spec.name not in self._tables:
                 self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec)
             return self._tables[spec.name]
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """A table's published rows."""
         return self.table(spec).read()
 
     def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.changes.marts import live_category_sales, live_sales_daily
+from tillhouse.changes.marts import LIVE_CATEGORY_SALES, LIVE_SALES_DAILY, live_category_sales, live_sales_daily
+from tillhouse.changes.versions import CURRENT_ORDERS
 from tillhouse.models.staging import clean_products
 from tillhouse.sources.inputs import read_input, read_inputs, stream_input
 from tillhouse.sources.warehouse import Warehouse
@@ -15,6 +16,8 @@ StreamJob = Callable[[Warehouse, str, str | None], StreamingQuery]
 
 
 def _reading(start: Callable[..., StreamingQuery], *tables: str) -> StreamJob:
+    """A job that calls `start` with a stream of each of the folder's `tables`."""
+
     def job(warehouse: Warehouse, data_dir: str, every: str | None = None) -> StreamingQuery:
         return start(warehouse, *(stream_input(warehouse.spark, data_dir, name) for name in tables), every=every)
 
@@ -38,12 +41,12 @@ def _feed(warehouse: Warehouse, data_dir: str) -> DataFrame:
 
 # Each stream, under the name of the table that it keeps current.
 STREAMS: dict[str, StreamJob] = {
-    "delivered_orders": _reading(orders.load_deliveries, "order_feed"),
-    "current_orders": _reading(orders.upsert_orders, "order_feed"),
-    "live_sales_daily": _sales_daily,
-    "live_category_sales": _category_sales,
-    "order_totals": _reading(orders.total_orders, "src_orders", "raw_order_items"),
-    "hourly_status_counts": _reading(counts.count_status_changes, "order_feed"),
-    "signup_gate": _reading(counts.gate_signups, "customer_signups"),
-    "overdue_orders": _reading(overdue.alert_on_overdue_orders, "order_feed"),
+    orders.DELIVERED_ORDERS.name: _reading(orders.load_deliveries, "order_feed"),
+    CURRENT_ORDERS.name: _reading(orders.upsert_orders, "order_feed"),
+    LIVE_SALES_DAILY.name: _sales_daily,
+    LIVE_CATEGORY_SALES.name: _category_sales,
+    orders.ORDER_TOTALS.name: _reading(orders.total_orders, "src_orders", "raw_order_items"),
+    counts.HOURLY_STATUS_COUNTS.name: _reading(counts.count_status_changes, "order_feed"),
+    counts.SIGNUP_GATE.name: _reading(counts.gate_signups, "customer_signups"),
+    overdue.OVERDUE_ORDERS.name: _reading(overdue.alert_on_overdue_orders, "order_feed"),
 }
