@@ -14,7 +14,7 @@ from tillhouse.analytics.baskets import bulk_bits, store_baskets
 from tillhouse.analytics.pairs import pair_counts, with_both_products
 from tillhouse.operators.grouping import count_copies, stack
 from tillhouse.operators.joins import Salting, hot_keys
-from tillhouse.operators.sizes import shuffle_tasks
+from tillhouse.operators.sizes import tasks_for
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 
@@ -45,7 +45,8 @@ def _passing_along(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame
     """
     hubs = Salting("product_id", hot_keys(links, "product_id"))
     sender = ["product_id", *hubs.columns]
-    placed = hubs.split(links).repartition(shuffle_tasks(links), *sender).sortWithinPartitions(*sender).persist()
+    tasks = tasks_for(links.sparkSession, links.count())
+    placed = hubs.split(links).repartition(tasks, *sender).sortWithinPartitions(*sender).persist()
 
     def pass_on(scores: DataFrame) -> DataFrame:
         shares = hubs.repeat(scores.select("product_id", _share().alias("share")))

@@ -15,7 +15,7 @@ from tillhouse.analytics.baskets import (
 )
 from tillhouse.operators.grouping import count_copies, stack
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.sizes import shuffle_tasks
+from tillhouse.operators.sizes import tasks_for
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 
@@ -47,9 +47,11 @@ def pair_counts(baskets: Baskets) -> DataFrame:
     the tiles of one basket are spread over the cluster.
     """
     pairs = [_pairs_within(baskets.short)]
-    if not baskets.long_items.isEmpty():
-        tiles = _tiles(baskets.long_items)
-        pairs += [_pairs_within(tiles), _pairs_across(tiles)]
+    sizes = count_copies(baskets.long_items, "order_id", name="size")
+    if long_pairs := sizes.agg(F.sum(F.col("size") ** 2 / 2)).first()[0]:
+        tasks = tasks_for(sizes.sparkSession, long_pairs)
+        tiles = _tiles(baskets.long_items, sizes, tasks)
+        pairs += [_pairs_within(tiles), _pairs_across(tiles, tasks)]
     return count_copies(stack(pairs), "product_a", "product_b", name="pair_orders")
 
 
@@ -70,12 +72,11 @@ def _trimmed(baskets: Baskets, frequent: DataFrame) -> Baskets:
     return replace(baskets, long_items=materialize(kept))
 
 
-def _tiles(items: DataFrame) -> DataFrame:
+def _tiles(items: DataFrame, sizes: DataFrame, tasks: int) -> DataFrame:
     """Deal each basket's products out to its number of `tiles`."""
-    tile_counts = items.groupBy("order_id").agg(F.ceil(F.count("*") / TILE_PRODUCTS).alias("tiles"))
+    tile_counts = sizes.select("order_id", F.ceil(F.col("size") / TILE_PRODUCTS).alias("tiles"))
     dealt = skew_join(items, tile_counts, "order_id").withColumn("tile", F.pmod(F.xxhash64("product_id"), "tiles"))
-    # Tiles are small but much work, so their shuffles name a number of tasks, which keeps Spark from merging these.
-    return gathered(dealt.repartition(shuffle_tasks(items), "order_id", "tile"), "order_id", "tiles", "tile")
+    return gathered(dealt.repartition(tasks, "order_id", "tile"), "order_id", "tiles", "tile")
 
 
 def _pairs_within(tiles: DataFrame) -> DataFrame:
@@ -83,13 +84,13 @@ def _pairs_within(tiles: DataFrame) -> DataFrame:
     return ends.select(F.col("product").alias("product_a"), F.explode("products").alias("product_b"))
 
 
-def _pairs_across(tiles: DataFrame) -> DataFrame:
+def _pairs_across(tiles: DataFrame, tasks: int) -> DataFrame:
     """Send each tile to a meeting with every other tile of its basket, and pair their products there."""
     invited = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     meeting = ["order_id", F.least("tile", "partner"), F.greatest("tile", "partner")]
     meetings = (
         invited.where(F.col("tile") != F.col("partner"))
-        .repartition(shuffle_tasks(tiles), *meeting)
+        .repartition(tasks, *meeting)
         .groupBy(*meeting)
         .agg(F.collect_list("products").alias("sides"))
     )

@@ -19,7 +19,7 @@ from tillhouse.models.sales import sold_lines
 from tillhouse.operators.grouping import count_copies, stack
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordering import with_position
-from tillhouse.operators.sizes import is_small, shuffle_tasks
+from tillhouse.operators.sizes import is_small, tasks_for
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 FAVOURITES = 5
@@ -86,5 +86,6 @@ def _entries_to_read(readers: DataFrame, lists: DataFrame, places: int) -> DataF
         F.explode(F.sequence("first", last_needed, F.lit(RUN_LENGTH))).alias("start"),
     )
     run = F.sequence("start", F.least("last", F.col("start") + RUN_LENGTH - 1))
-    spread = runs.repartition(shuffle_tasks(runs), "customer_id", "start")
+    most_entries = readers.agg(F.sum(2 * (F.col("owned") + places))).first()[0] or 0
+    spread = runs.repartition(tasks_for(runs.sparkSession, most_entries), "customer_id", "start")
     return spread.select("customer_id", F.explode(run).alias("entry"))

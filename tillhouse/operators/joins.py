@@ -42,7 +42,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
         .orderBy(F.desc("is_total"), F.desc("sightings"))
         .take(MAX_HOT_KEYS + 1)
     )
-    tasks, hot = shuffle_tasks(rows), {}
+    tasks, hot = shuffle_tasks(rows.sparkSession), {}
     for value, _, sightings in counts[1:]:
         task_loads = tasks * sightings / counts[0].sightings
         if sightings >= MIN_SIGHTINGS and task_loads > 0.5:

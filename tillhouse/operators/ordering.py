@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.scatter import scatter
 from tillhouse.operators.grouping import count_copies
 from tillhouse.operators.joins import hot_keys, skew_join
-from tillhouse.operators.sizes import shuffle_tasks
 from tillhouse.schemas import MONEY
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.scratch import materialize
@@ -34,7 +33,8 @@ def split_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
 def one_task_per_range(ranges: DataFrame) -> DataFrame:
     """Prepare `split_into_ranges` for windows by `RANGE`. Hashing would give some tasks several ranges."""
-    return ranges.repartitionById(shuffle_tasks(ranges), RANGE)
+    # Each range was stored as one file.
+    return ranges.repartitionById(max(len(ranges.inputFiles()), 1), RANGE)
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "list_position") -> DataFrame:

@@ -1,6 +1,8 @@
 """How large a frame is and how finely the session cuts it. These figures steer plans, never results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+ROWS_PER_TASK = 2_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -13,6 +15,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
+def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """The number of tasks for a step of so many `rows`, where the shuffled bytes do not tell Spark that."""
+    return min(shuffle_tasks(spark), max(spark.sparkContext.defaultParallelism, int(rows / ROWS_PER_TASK)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import Draws
 from tillhouse.functions.text import ascii_lower
+from tillhouse.operators.sizes import ROWS_PER_TASK
 from tillhouse.schemas import CANCELLED, NEW, PAID, PRICE
 from tillhouse.sources.shop import Shop
 
@@ -34,8 +35,6 @@ NAME_STARTS = ("Bel", "Cor", "Dun", "Fen", "Gal", "Lum", "Mor", "Nim", "Pol", "Q
 NAME_MIDDLES = ("a", "e", "i", "o", "u", "ana", "eri", "olo")
 NAME_ENDS = ("dex", "fin", "lia", "mo", "na", "ric", "ta", "vo", "x", "zen")
 
-ROWS_PER_TASK = 2_000_000
-
 
 @dataclass(frozen=True)
 class ShopRecipe:
