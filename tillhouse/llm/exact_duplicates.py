@@ -38,7 +38,7 @@ class DigestIndex:
         if not folder.has(_LAYOUT_FILE):
             folder.create_text(_LAYOUT_FILE, json.dumps({"buckets": buckets or shuffle_tasks(spark)}))
         buckets = json.loads(folder.read_text(_LAYOUT_FILE))["buckets"]
-        self._table = SortedTable(spark, f"{path}/digests", f"{DIGEST} string, keep_id long", DIGEST, buckets)
+        self._table = SortedTable(spark, f"{path}/digests", f"{DIGEST} string, keep_id long", [DIGEST], buckets)
 
     def __enter__(self) -> "DigestIndex":
         return self

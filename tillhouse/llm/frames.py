@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from hashlib import sha256
 
@@ -11,6 +11,7 @@ from tillhouse.sources.filesystem import Folder
 
 # 32 MB of ids. More are joined by a shuffle.
 MAX_BROADCAST_IDS = 4_000_000
+DOCUMENT_KEY = ["key_id", "key_hash"]
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -24,6 +25,12 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def document_key() -> list[Column]:
+    """The two numbers of `DOCUMENT_KEY`, which tell documents apart even where ids are null or repeated."""
+    key_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    return [key_id.alias("key_id"), F.xxhash64(whole_text(), "doc_id").alias("key_hash")]
+
+
 def uniform(purpose: str, *identity: Column | str) -> Column:
     """A number from 0 up to 1 that is the same for the same `identity` on every run and every retry."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), *identity), 11) / float(1 << 53)
@@ -56,13 +63,23 @@ def split_by_ids(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataF
 
     Few enough ids are broadcast, so that no text is shuffled.
     """
-    listed = ids.select(F.col("doc_id").alias("listed_id")).alias("listed")
-    if listed.count() <= MAX_BROADCAST_IDS:
-        listed = F.broadcast(listed)
+    listed = _broadcast_if_few(ids.select(F.col("doc_id").alias("listed_id")).alias("listed"))
     given, is_listed = documents.alias("given"), F.col("given.doc_id").eqNullSafe(F.col("listed.listed_id"))
     return given.join(listed, is_listed, "left_semi"), given.join(listed, is_listed, "left_anti")
 
 
+def attach_findings(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`doc_id` and `text`, left-joined with stored `findings` by `DOCUMENT_KEY`, and those that surely have none."""
+    keyed = documents.select("doc_id", F.col("text").cast("string"), *document_key())
+    ids = _broadcast_if_few(findings.select("key_id"))
+    concerned = keyed.join(ids, "key_id", "left_semi").join(findings, DOCUMENT_KEY, "left")
+    return concerned, keyed.join(ids, "key_id", "left_anti").select("doc_id", "text")
+
+
+def _broadcast_if_few(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete the shuffle files of each action in the block as it ends, not at some garbage collection."""
@@ -80,15 +97,15 @@ class SortedTable:
     Only a catalog can tell Spark of that layout, so the folder is registered there under a name made from its path.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fields: str, key: str, buckets: int):
+    def __init__(self, spark: SparkSession, path: str, fields: str, key: Sequence[str], buckets: int):
         folder = Folder(spark, path)
         folder.create()
         self._spark, self._key, self._buckets = spark, key, buckets
         self._name = f"sorted_{sha256(folder.path.encode()).hexdigest()[:24]}"
-        location = folder.path.replace("\\", "\\\\").replace("'", "\\'")
+        location, columns = folder.path.replace("\\", "\\\\").replace("'", "\\'"), ", ".join(key)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._name} ({fields}) USING parquet OPTIONS (compression 'zstd') "
-            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+            f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
 
     def read(self) -> DataFrame:
@@ -97,7 +114,7 @@ class SortedTable:
 
     def aligned(self, rows: DataFrame) -> DataFrame:
         """`rows`, partitioned like the table's buckets."""
-        return rows.repartition(self._buckets, self._key)
+        return rows.repartition(self._buckets, *self._key)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, as one sorted file per bucket."""

@@ -113,4 +113,5 @@ def list_column(matrix: np.ndarray) -> pa.Array:
 
 def matrix_of(column: pa.Array) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix."""
-    return column.flatten().to_numpy().reshape(len(column), -1)
+    values = column.flatten().to_numpy()
+    return values.reshape(len(column), len(values) // len(column))
