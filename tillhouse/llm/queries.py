@@ -6,9 +6,20 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import read_corpus
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.exact_duplicates import DigestIndex, mark_exact_duplicates
+from tillhouse.llm.frames import id_batches
+from tillhouse.llm.kneser_ney import fit_kneser_ney, score_texts
 from tillhouse.llm.language import fit_language_filter, identify_languages
+from tillhouse.llm.mixing import rate_documents
+from tillhouse.llm.near_duplicates import find_near_duplicates
+from tillhouse.llm.pseudonyms import replace_personal_data
+from tillhouse.llm.recipe import fit_target_mixture
+from tillhouse.llm.repeats import SuffixIndex, remove_repeats
+from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tillhouse.sources.scratch import scratch_path
 
+# The setting that holds the key of the surrogates. Spark hides settings named like this from its logs.
+SURROGATE_SECRET = "spark.tillhouse.surrogates.secret"
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document. A fifth of them is held out from training, to measure accuracy."""
@@ -17,12 +28,65 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability and perplexity of every document under a trigram model of all but a held-out tenth."""
+    documents, held_out = read_corpus(spark, data_dir, "documents"), _held_out(folds=10, fold=0)
+    model = fit_kneser_ney(documents.where(~held_out), scratch_path(spark))
+    train_tokens = F.lit(model.levels[0].tokens).cast("long").alias("train_tokens")
+    return score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data.
+
+    Set `spark.tillhouse.surrogates.secret` for real data. Under the public default key, anyone can test a guess.
+    """
+    key = spark.conf.get(SURROGATE_SECRET, "rehearsal").encode()
+    return replace_personal_data(read_corpus(spark, data_dir, "documents"), key)
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's domain posteriors, and the rate and copies that bring the corpus to the target weights."""
+    documents = read_corpus(spark, data_dir, "documents")
+    return rate_documents(documents, fit_target_mixture(spark, documents, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where documents that share 80% of their four-word shingles are linked."""
+    return find_near_duplicates(read_corpus(spark, data_dir, "documents"), shingle_words=4)
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those with its text. The newer half is checked against the older."""
     with DigestIndex(spark, scratch_path(spark)) as index:
         return mark_exact_duplicates(read_corpus(spark, data_dir, "documents"), index, batches=2)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur twice. They are indexed in three batches."""
+    documents = read_corpus(spark, data_dir, "documents")
+    with SuffixIndex(spark, scratch_path(spark)) as index:
+        for number, batch in enumerate(id_batches(documents, 3)):
+            index.add(batch, f"batch {number}")
+        cut = remove_repeats(documents, index)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic. The labels of a third of them are held out, to measure accuracy."""
+    documents, held_out = read_corpus(spark, data_dir, "documents"), _held_out(folds=3, fold=1)
+    model = fit_toxicity(documents, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in 13-word passages of the benchmark, and of which items."""
     found = find_contamination(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
