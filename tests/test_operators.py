@@ -8,7 +8,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, busiest_share, frame, plan_of
+from tests.support import assert_rows, busiest_share, frame, plan_of, settings
 from tillhouse.operators.calendar import without_gaps
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.grouping import greatest_per_key
@@ -45,6 +45,11 @@ def test_only_a_key_that_would_overload_a_task_is_hot(facts, as_if_large):
     assert hot_keys(facts, "number") == {}
 
 
+def test_any_number_of_keys_can_be_hot(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert len(hot_keys(spark.range(15_000).selectExpr("id % 150 AS key"), "key")) == 150
+
+
 @pytest.mark.parametrize(
     ("how", "expected"),
     [
@@ -101,6 +106,12 @@ def test_the_range_of_a_key_set_reaches_the_scan(spark, facts):
     assert "GreaterThanOrEqual(key,20)" in plan and "LessThanOrEqual(key,30)" in plan
 
 
+def test_one_stray_key_does_not_widen_the_scan(spark, facts):
+    keys = KeySet(frame(spark, schema(number=ID), [(5,), *((number,) for number in range(2_900, 3_000))]), "number")
+    scanned = materialize(facts).where(keys.in_range)
+    assert scanned.count() == 101 and "GreaterThanOrEqual(number,2900)" in plan_of(scanned)
+
+
 def test_positions_run_from_one_along_the_order(facts, any_size):
     in_order = sorted(FACTS, key=lambda fact: (fact[0] is None, -(fact[0] or 0), fact[1]))
     numbered = with_position(facts, [F.desc_nulls_last("key"), "number"])

@@ -4,11 +4,13 @@ The shop's times have no zone. Spark's `date_trunc`, and literals made from Pyth
 session's zone and move clock times that it skips, so nothing here uses them.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.ranges import any_of, joined_up
 from tillhouse.schemas import TIME
 
 EPOCH = datetime(1970, 1, 1)
@@ -53,6 +55,13 @@ def day_of(time: Column | str) -> Column:
     return F.to_date(time)
 
 
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a time lies on one of `days`. Unlike a test of `day_of`, this reaches the scan."""
+    time, runs = F.col(column), joined_up(((day, day) for day in days), timedelta(days=1))
+    ends = ((timestamp(first), timestamp(datetime.combine(last, datetime.max.time()))) for first, last in runs)
+    return any_of([time.between(start, end) for start, end in ends])
+
+
 def period_of(time: Column | str, grain: str) -> Column:
     """The first day of the day, week (from Monday), month, quarter or year that holds `time`."""
     if grain not in GRAINS:

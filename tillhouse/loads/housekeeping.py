@@ -6,7 +6,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of, timestamp
+from tillhouse.functions.dates import on_days, timestamp
 from tillhouse.loads.cursor import orders_cursor
 from tillhouse.loads.raw import conform
 from tillhouse.operators.grouping import greatest_per_key
@@ -48,7 +48,7 @@ def repair_drifted_days(shop: Shop, warehouse: Warehouse) -> list[date]:
         compared = day_checksums(source, table.read().where(F.col("order_ts") < timestamp(end)))
         days = sorted(day.date for day in compared.where(~F.col("is_equal")).collect())
         if days:
-            has_drifted = day_of("order_ts").isin(days)
+            has_drifted = on_days("order_ts", days)
             replace_where(table, has_drifted, source.where(has_drifted))
     log.info("reloaded the orders of %d days before %s", len(days), end.date())
     return days

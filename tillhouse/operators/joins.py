@@ -7,7 +7,8 @@ joins. They never force a broadcast: Spark does that by itself for a side below
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,6 @@ PROBE_BYTES = 1 << 18
 MIN_PROBE_SHARE = 0.001
 # A key seen less often than this is noise.
 MIN_SIGHTINGS = 30
-# Each further key holds under 1% of the rows, and adaptive execution can split it within the salted join.
-MAX_HOT_KEYS = 100
 # A hot key is cut into pieces of a quarter of the average task's rows.
 PIECES_PER_TASK = 4
 
@@ -31,18 +30,32 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     """The values of `key`, null included, that would overload a task, each with the pieces to cut it into.
 
     The counts are estimates from a scan of that one column. They decide only how work is spread, never what a join
-    returns.
+    returns, so a column that was probed before is not scanned again.
     """
-    values = rows.select(key)
+    values, spark = rows.select(F.col(key).alias("key")), rows.sparkSession
+    identity = (spark.sparkContext.applicationId, values.semanticHash(), values.dtypes[0])
+    return dict(_probe(_Probed(identity, values), shuffle_tasks(spark)))
+
+
+@dataclass(frozen=True)
+class _Probed:
+    identity: tuple
+    values: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _probe(column: _Probed, tasks: int) -> dict[object, int]:
+    values = column.values
     share = min(1.0, max(PROBE_BYTES / max(estimated_bytes(values), 1), MIN_PROBE_SHARE))
     counts = (
         values.sample(share, seed=0)
-        .rollup(key)
-        .agg(F.grouping(key).alias("is_total"), F.count("*").alias("sightings"))
+        .rollup("key")
+        .agg(F.grouping("key").alias("is_total"), F.count("*").alias("sightings"))
         .orderBy(F.desc("is_total"), F.desc("sightings"))
-        .take(MAX_HOT_KEYS + 1)
+        # No more keys than this can each have over half of a task's rows.
+        .take(2 * tasks + 1)
     )
-    tasks, hot = shuffle_tasks(rows.sparkSession), {}
+    hot = {}
     for value, _, sightings in counts[1:]:
         task_loads = tasks * sightings / counts[0].sightings
         if sightings >= MIN_SIGHTINGS and task_loads > 0.5:

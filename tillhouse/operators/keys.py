@@ -1,30 +1,35 @@
 """Finding the few rows that a change concerns in a large table."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import literal
+from tillhouse.functions.ranges import any_of, joined_up
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.sizes import is_small
 
+# The span of the keys is cut into this many cells, and each cell with keys gives one range.
+CELLS = 64
+
 
 class KeySet:
     """The values of `key` in `rows`, a stored frame of any size with few rows per value.
 
-    Only the least and the greatest value are collected. Their range is pushed to every scan, so a table that is sorted
-    by `key`, or in step with it, is read only where the keys lie.
+    Only a few ranges that cover the values are collected. They are pushed to every scan, so a table that is sorted by
+    `key`, or in step with it, is read only where the keys lie, and one stray key does not widen the scan.
     """
 
     def __init__(self, rows: DataFrame, key: str):
         self.key = key
-        self._values = rows.select(key)
+        self.values = rows.select(key)
 
     @cached_property
     def ends(self) -> Row:
         """The least and the greatest key, or two nulls."""
-        return self._values.agg(F.min(self.key), F.max(self.key)).first()
+        return self.values.agg(F.min(self.key), F.max(self.key)).first()
 
     @property
     def is_empty(self) -> bool:
@@ -33,20 +38,31 @@ class KeySet:
     @property
     def is_small(self) -> bool:
         """Whether Spark broadcasts the set, so that rows are compared with it where they lie."""
-        return is_small(self._values)
+        return is_small(self.values)
+
+    @cached_property
+    def ranges(self) -> list[tuple]:
+        """The first and last key of each stretch that has keys. Keys other than ids and days make one stretch."""
+        low, high = self.ends
+        if self.is_empty or type(low) not in (int, date) or low == high:
+            return [] if self.is_empty else [(low, high)]
+        key, is_day = F.col(self.key), isinstance(low, date)
+        share = F.datediff(key, F.lit(low)) / (high - low).days if is_day else (key - float(low)) / float(high - low)
+        cells = self.values.dropna().groupBy(F.floor(share * CELLS)).agg(F.min(key), F.max(key)).collect()
+        return joined_up((cell[1:] for cell in cells), (high - low) / CELLS)
 
     @property
     def in_range(self) -> Column:
-        """Whether a row's key lies between the least and the greatest of the set. Null if either side has none."""
-        return F.col(self.key).between(*map(literal, self.ends))
+        """Whether a row's key lies within one of the `ranges`. It is not true for a null key."""
+        return any_of([F.col(self.key).between(*map(literal, ends)) for ends in self.ranges])
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The `rows` whose key is in the set."""
-        return skew_join(rows.where(self.in_range), self._values, self.key, "left_semi")
+        return skew_join(rows.where(self.in_range), self.values, self.key, "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The `rows` whose key is null or not in the set."""
-        return rows if self.is_empty else skew_join(rows, self._values, self.key, "left_anti").select(*rows.columns)
+        return rows if self.is_empty else skew_join(rows, self.values, self.key, "left_anti").select(*rows.columns)
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All `matching` rows, and as few others as can be had without a shuffle: for a join that sorts them out."""
