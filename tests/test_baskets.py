@@ -1,4 +1,4 @@
-"""Basket analysis against brute force, with tiles so small that all three ways of handling a basket are taken."""
+"""Basket analysis against brute force, with tiles so small that every way of handling a basket is taken."""
 
 import random
 from collections import Counter, defaultdict
@@ -84,3 +84,13 @@ def test_the_five_billion_pairs_of_a_wholesale_order_are_never_listed(spark):
     assert_rows(bundles.frequent_sets(orders, lines, min_orders=2), [("7,8", 2, 3, 1.0)])
     ranked = centrality.copurchase_rank(orders, lines, iterations=1).groupBy("neighbours")
     assert_rows(ranked.agg(F.count("*"), F.round(F.sum("score"), 9)), [(99_999, 100_000, 1.0)])
+
+
+def test_nor_are_those_of_twenty_wholesale_orders(spark):
+    orders = frame(spark, ORDERS, [(order, 1, "2024-03-01", "paid") for order in range(20)])
+    lines = spark.range(2_000_000).select((F.col("id") % 20).alias("order_id"), F.col("id").alias("product_id"))
+
+    assert pairs.bought_together(orders, lines).isEmpty()
+    assert bundles.frequent_sets(orders, lines).isEmpty()
+    ranked = centrality.copurchase_rank(orders, lines, iterations=1).groupBy("neighbours")
+    assert_rows(ranked.agg(F.count("*"), F.round(F.sum("score"), 9)), [(99_999, 2_000_000, 1.0)])

@@ -1,27 +1,22 @@
 """Baskets: the sets of distinct products of the paid orders.
 
-The combinations within a basket grow with the square of its size or faster, so baskets are handled by size. Every way
-is exact.
+The combinations within a basket grow with the square of its size, so baskets are stored by size.
 
 - A *short* basket has at most `TILE_PRODUCTS` lines. It is one row, whose pairs are a bounded piece of work.
 - A *long* basket stays a row per product, so that any number of tasks can share it.
-- The few largest of the long baskets are set aside as *bulk*, and their combinations are never listed. What was found
-  in the other baskets is looked up in them instead.
 """
 
-from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.sales import paid, sold_lines
+from tillhouse.models.sales import sold_lines
 from tillhouse.operators.grouping import count_copies
 from tillhouse.operators.keys import KeySet
 from tillhouse.sources.scratch import materialize
 
 TILE_PRODUCTS = 256
-MAX_BULK = 8
 
 
 @dataclass(frozen=True)
@@ -30,6 +25,20 @@ class Baskets:
 
     short: DataFrame
     long_items: DataFrame
+    has_long: bool
+
+    @classmethod
+    def of(cls, items: DataFrame) -> "Baskets":
+        """Store the baskets of rows of `order_id` and `product_id`, which are stored and may repeat.
+
+        The rows are counted first, so that no long basket is ever gathered into a row.
+        """
+        lengths = count_copies(items, "order_id", name="length")
+        long_orders = KeySet(materialize(lengths.where(F.col("length") > TILE_PRODUCTS)), "order_id")
+        short = materialize(gathered(long_orders.others(items), "order_id"))
+        if long_orders.is_empty:
+            return cls(short, items.where(F.lit(False)), has_long=False)
+        return cls(short, materialize(long_orders.matching(items).distinct()), has_long=True)
 
     def items(self) -> DataFrame:
         """One row per `order_id` and `product_id`, of short and long baskets alike."""
@@ -39,46 +48,12 @@ class Baskets:
         """The number of baskets."""
         return self.short.select("order_id").union(self.long_items.select("order_id").distinct()).count()
 
-    def bulk(self, at_most: int = MAX_BULK) -> dict[int, int]:
-        """The sizes of the baskets to set aside, by order."""
-        sizes = count_copies(self.long_items, "order_id", name="size").where(F.col("size") > TILE_PRODUCTS)
-        return dict(sizes.orderBy(F.desc("size"), "order_id").take(min(at_most, MAX_BULK)))
-
-    def items_of(self, bulk: Collection[int]) -> DataFrame:
-        """One row per product of each of the `bulk` baskets."""
-        return self.long_items.where(F.col("order_id").isin(list(bulk)))
-
-    def without(self, bulk: Collection[int]) -> "Baskets":
-        """All baskets but the `bulk` ones."""
-        return replace(self, long_items=self.long_items.where(~F.col("order_id").isin(list(bulk))))
-
 
 def store_baskets(orders: DataFrame, lines: DataFrame) -> Baskets:
-    """The baskets of all paid orders. Lines are counted first, so that no long order is ever gathered into a row."""
-    items = lines.select("order_id", "product_id")
-    lengths = count_copies(items, "order_id", name="length")
-    long_orders = KeySet(materialize(lengths.where(F.col("length") > TILE_PRODUCTS)), "order_id")
-    short = materialize(gathered(long_orders.others(items), "order_id").join(paid(orders), "order_id", "left_semi"))
-    if long_orders.is_empty:
-        return Baskets(short, items.where(F.lit(False)))
-    long_items = sold_lines(materialize(long_orders.matching(orders)), items.where(long_orders.in_range))
-    return Baskets(short, materialize(long_items.distinct()))
+    """The baskets of all paid orders."""
+    return Baskets.of(materialize(sold_lines(orders, lines.select("order_id", "product_id"))))
 
 
 def gathered(items: DataFrame, *group: str) -> DataFrame:
     """The sorted distinct `products` of each `group`, which the caller knows to be of bounded size."""
     return items.groupBy(*group).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-
-
-def with_greater_products(rows: DataFrame) -> DataFrame:
-    """One row per `product` of each row's sorted `products`, which are cut to those after it."""
-    each = rows.select("*", F.posexplode("products").alias("place", "product"))
-    return each.withColumn("products", F.slice("products", F.col("place") + 2, F.size("products"))).drop("place")
-
-
-def bulk_bits(bulk: Collection[int]) -> Column:
-    """Over a product's basket items: a number whose bit i tells whether the i-th bulk basket holds the product.
-
-    The bits that two products share are the bulk baskets that hold both.
-    """
-    return F.bit_or(F.coalesce(*(F.when(F.col("order_id") == order, 1 << i) for i, order in enumerate(bulk)), F.lit(0)))

@@ -1,19 +1,20 @@
 """Sets of products, of any size, that are often bought in one order.
 
-Sets grow by one product per pass, and only from frequent sets within baskets that hold them. Unlike FP-growth, which
-builds a tree of all baskets with a product in one task's memory, each pass is a plain aggregation.
+A frequent set is the union of two smaller frequent sets that differ only in their last product. So every pass is a
+search for frequent pairs, in which such sets are the products, and those that one order holds with the same beginning
+are a basket. Unlike FP-growth, this builds no tree of all baskets with a product in one task's memory.
 """
 
 import math
 from fractions import Fraction
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import Baskets, gathered, store_baskets, with_greater_products
-from tillhouse.operators.grouping import count_copies, stack
-from tillhouse.operators.joins import skew_join
+from tillhouse.analytics.baskets import Baskets, store_baskets
+from tillhouse.analytics.pairs import frequent_pairs, pairs_within
+from tillhouse.operators.grouping import stack
+from tillhouse.operators.joins import many_to_many_join, skew_join
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 
@@ -22,54 +23,39 @@ def frequent_sets(
 ) -> DataFrame:
     """All sets of two or more products that are in at least `min_orders` baskets and `min_share` of all baskets."""
     with scratch_scope(orders.sparkSession) as keep:
-        baskets = store_baskets(orders, lines)
+        baskets, found = store_baskets(orders, lines), []
         all_orders = baskets.count()
         needed = max(min_orders, math.ceil(all_orders * min_share))
-        # A frequent set must make up in the other baskets for what the bulk ones can give it at most.
-        bulk = baskets.bulk(at_most=needed // 2)
-        needed_outside_bulk = needed - len(bulk)
-
-        growing, found = _single_products(baskets.without(bulk), needed_outside_bulk), []
-        for size in count(2):
-            grown = _grown(growing)
-            frequent = _in_at_least(needed_outside_bulk, grown)
-            if bulk:
-                candidates = materialize(frequent)
-                frequent = _in_at_least(needed, stack([candidates, _held(candidates, size, baskets.items_of(bulk))]))
-            frequent = keep(frequent)
-            found.append(frequent.select("product_ids", F.lit(size).alias("set_size"), "total_orders"))
-            if frequent.isEmpty():
+        while True:
+            pairs = keep(frequent_pairs(baskets, needed, set_aside=min_orders - 1))
+            found.append(pairs.select(_union().alias("members"), F.col("pair_orders").alias("total_orders")))
+            if pairs.isEmpty():
                 break
-            growing = skew_join(grown, frequent.select("product_ids"), "product_ids", "left_semi")
-            growing = materialize(growing.where(F.size("products") > 0))
-    return stack(found).withColumn("support", F.try_divide("total_orders", F.lit(all_orders)))
-
-
-def _single_products(baskets: Baskets, needed: int) -> DataFrame:
-    """The sets of one product. A row is a set in `total_orders` equal baskets, with their `products` of greater id.
-
-    Baskets keep only the products that are in `needed` of them. However large the shop, those are at most about the
-    mean basket size divided by the least share.
-    """
-    frequent = count_copies(baskets.items(), "product_id").where(F.col("copies") >= needed).select("product_id")
-    trimmed = gathered(skew_join(baskets.items(), materialize(frequent), "product_id", "left_semi"), "order_id")
-    distinct = materialize(count_copies(trimmed.where(F.size("products") > 1), "products", name="total_orders"))
-    return _grown(distinct.withColumn("product_ids", F.lit(None)))
-
-
-def _grown(sets: DataFrame) -> DataFrame:
-    """Each set with each of its basket's greater products added."""
-    longer = with_greater_products(sets)
-    return longer.withColumn("product_ids", F.concat_ws(",", "product_ids", "product")).drop("product")
-
-
-def _in_at_least(needed: int, sets: DataFrame) -> DataFrame:
-    counted = sets.groupBy("product_ids").agg(F.sum("total_orders").alias("total_orders"))
-    return counted.where(F.col("total_orders") >= needed)
-
-
-def _held(sets: DataFrame, size: int, bulk_items: DataFrame) -> DataFrame:
-    """A row for each of `sets` and each bulk basket that holds all `size` of its products."""
-    members = sets.select("product_ids", F.explode(F.split("product_ids", ",").cast("array<long>")).alias("product_id"))
-    matches = count_copies(skew_join(members, bulk_items, "product_id"), "product_ids", "order_id")
-    return matches.where(F.col("copies") == size).select("product_ids", F.lit(1).alias("total_orders"))
+            baskets = _of_larger_sets(baskets, pairs)
+    members = F.sort_array(F.split("members", ",").cast("array<long>"))
+    return stack(found).select(
+        F.array_join(members.cast("array<string>"), ",").alias("product_ids"),
+        F.size(members).alias("set_size"),
+        "total_orders",
+        F.try_divide("total_orders", F.lit(all_orders)).alias("support"),
+    )
+
+
+def _of_larger_sets(baskets: Baskets, pairs: DataFrame) -> Baskets:
+    """The baskets of the next pass. A long basket is searched only for the frequent partners of its products."""
+    listed = pairs_within(baskets.short).withColumn("product_id", _union())
+    held = [skew_join(listed, pairs.select(_union().alias("product_id")), "product_id", "left_semi")]
+    if baskets.has_long:
+        firsts, seconds = (baskets.long_items.withColumnRenamed("product_id", f"product_{end}") for end in "ab")
+        partners = many_to_many_join(firsts, pairs, "product_a").join(seconds, ["order_id", "product_b"], "left_semi")
+        held.append(partners.withColumn("product_id", _union()))
+    basket = _extended("order_id", "product_a").alias("order_id")
+    return Baskets.of(materialize(stack(held).select(basket, "product_id")))
+
+
+def _union() -> Column:
+    return _extended("product_a", "product_b")
+
+
+def _extended(listing: str, by_last_of: str) -> Column:
+    return F.concat_ws(",", listing, F.substring_index(F.col(by_last_of).cast("string"), ",", -1))

@@ -1,20 +1,16 @@
 """PageRank of products in the network of joint purchases, where a link weighs as many baskets as hold both ends.
 
-A bulk basket links all of its products with each other. Those links are never listed: each of its products receives
-what all of them pass into the basket, less its own part.
+Scores need no links: each product passes its share into its baskets, and receives all that the others passed into them.
+So an iteration costs as much as the baskets have products, however large any basket is.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import bulk_bits, store_baskets
-from tillhouse.analytics.pairs import pair_counts, with_both_products
+from tillhouse.analytics.baskets import Baskets, store_baskets
+from tillhouse.analytics.pairs import pair_counts, pairs_within
 from tillhouse.operators.grouping import count_copies, stack
-from tillhouse.operators.joins import Salting, hot_keys
-from tillhouse.operators.sizes import tasks_for
+from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 
@@ -22,88 +18,54 @@ def copurchase_rank(orders: DataFrame, lines: DataFrame, iterations: int = 10, d
     """Each product that shares a basket with another: its number of `neighbours`, and its `score`. Scores sum to 1."""
     with scratch_scope(orders.sparkSession) as keep:
         baskets = store_baskets(orders, lines)
-        bulk = baskets.bulk()
-        pairs = materialize(pair_counts(baskets.without(bulk)))
-        products = materialize(_linked_products(pairs, baskets.items_of(bulk), bulk))
+        items = materialize(baskets.items())
+        # A product's strength, the summed weight of its links, is what it receives when all pass on 1.
+        strengths = _received(items, items.withColumn("share", F.lit(1))).toDF("product_id", "pooled", "baskets")
+        linked = strengths.select("product_id", "baskets", F.expr("pooled - baskets AS strength")).where("strength > 0")
+        products = materialize(linked)
         even_score = 1 / max(products.count(), 1)
 
-        scores = products.withColumn("score", F.lit(even_score))
-        with _passing_along(_both_ways(pairs)) as pass_on:
-            for _ in range(iterations):
-                received = scores.join(pass_on(scores), "product_id", "left").fillna({"from_links": 0})
-                score = (1 - damping) * even_score + damping * (F.col("from_links") + _from_bulk(scores, len(bulk)))
-                scores = materialize(received.select(*products.columns, score.alias("score")))
-        return keep(scores.select("product_id", "neighbours", "score"))
-
-
-@contextmanager
-def _passing_along(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function from scores to what each product receives `from_links`.
+        scores, share = products.withColumn("score", F.lit(even_score)), F.col("score") / F.col("strength")
+        score = (1 - damping) * even_score + damping * (F.col("pooled") - F.col("baskets") * share)
+        for _ in range(iterations):
+            passed = skew_join(items, scores.select("product_id", share.alias("share")), "product_id")
+            received = scores.join(_received(items, passed).drop("baskets"), "product_id")
+            scores = materialize(received.select(*products.columns, score.alias("score")))
+        return keep(scores.join(_neighbours(baskets), "product_id").select("product_id", "neighbours", "score"))
 
-    The links far outnumber the scores, so they are shuffled once and stay in place for all iterations. A best seller
-    is linked with most of the catalogue, and its links are cut into pieces.
-    """
-    hubs = Salting("product_id", hot_keys(links, "product_id"))
-    sender = ["product_id", *hubs.columns]
-    tasks = tasks_for(links.sparkSession, links.count())
-    placed = hubs.split(links).repartition(tasks, *sender).sortWithinPartitions(*sender).persist()
 
-    def pass_on(scores: DataFrame) -> DataFrame:
-        shares = hubs.repeat(scores.select("product_id", _share().alias("share")))
-        by_receiver = placed.join(shares.hint("merge"), sender).groupBy(F.col("neighbour").alias("product_id"))
-        return by_receiver.agg(F.sum(F.col("pair_orders") * F.col("share")).alias("from_links"))
+def _received(items: DataFrame, passed: DataFrame) -> DataFrame:
+    """Per product: the sum of all shares `passed` into its baskets, its own included, and the number of `baskets`."""
+    pools = passed.groupBy("order_id").agg(F.sum("share").alias("pool"))
+    by_product = skew_join(items, pools, "order_id").groupBy("product_id")
+    return by_product.agg(F.sum("pool").alias("pooled"), F.count("*").alias("baskets"))
 
-    try:
-        # Spark relies on the partitioning of a cached frame only once it has been computed.
-        placed.count()
-        yield pass_on
-    finally:
-        placed.unpersist()
 
+def _neighbours(baskets: Baskets) -> DataFrame:
+    """The number of other products that each shares a basket with.
 
-def _share() -> Column:
-    """What a product passes on per unit of link weight."""
-    return F.col("score") / F.col("strength")
+    Products with the same long baskets are of one *kind* and have the same neighbours there, so only kinds are paired
+    within long baskets. A short basket adds the neighbours whose kinds do not meet already.
+    """
+    listed = _both_ways(pairs_within(baskets.short).drop("order_id").distinct()).toDF("product_id", "neighbour")
+    if not baskets.has_long:
+        return count_copies(listed, "product_id", name="neighbours")
+
+    digest = F.concat_ws(":", *(F.bit_xor(F.xxhash64("order_id", F.lit(half))) for half in range(2)))
+    kinds = materialize(baskets.long_items.groupBy("product_id").agg(digest.alias("kind")))
+    by_kind = skew_join(baskets.long_items, kinds, "product_id").select("order_id", F.col("kind").alias("product_id"))
+    across = _both_ways(pair_counts(Baskets.of(materialize(by_kind.distinct())))).toDF("kind", "other_kind")
+    meetings = materialize(across.union(kinds.select("kind", "kind").distinct()))
+    sizes = count_copies(kinds, F.col("kind").alias("other_kind"), name="size")
+    reach = skew_join(meetings, sizes, "other_kind").groupBy("kind").agg((F.sum("size") - 1).alias("neighbours"))
+
+    meeting = F.concat("kind", F.lit(" "), "other_kind").alias("meeting")
+    others = skew_join(materialize(listed), kinds.toDF("neighbour", "other_kind"), "neighbour", "left")
+    counted = materialize(count_copies(others, "product_id", "other_kind", name="neighbours"))
+    in_short = skew_join(counted, kinds, "product_id", "left").select("product_id", "neighbours", meeting)
+    parts = [skew_join(kinds, reach, "kind"), skew_join(in_short, meetings.select(meeting), "meeting", "left_anti")]
+    return stack(parts).groupBy("product_id").agg(F.sum("neighbours").alias("neighbours"))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    ways = (
-        F.struct(F.col(f"product_{start}").alias("product_id"), F.col(f"product_{end}").alias("neighbour"))
-        for start, end in ("ab", "ba")
-    )
-    return pairs.select(F.inline(F.array(*ways)), "*").drop("product_a", "product_b")
-
-
-def _linked_products(pairs: DataFrame, bulk_items: DataFrame, bulk: Mapping[int, int]) -> DataFrame:
-    """Each linked product's `neighbours`, the summed weight of its links as `strength`, and its bulk `bits`."""
-    parts, is_new_neighbour = [], F.lit(True)
-    if bulk:
-        in_bulk = materialize(bulk_items.groupBy("product_id").agg(bulk_bits(bulk).alias("bits")))
-        parts.append(_with_bulk_links(in_bulk, list(bulk.values())))
-        pairs = with_both_products(pairs, in_bulk).fillna(0)
-        is_new_neighbour = F.col("bits_a").bitwiseAND(F.col("bits_b")) == 0
-    listed = _both_ways(pairs).select(
-        "product_id",
-        is_new_neighbour.cast("int").alias("neighbours"),
-        F.col("pair_orders").alias("strength"),
-        F.lit(0).alias("bits"),
-    )
-    sums = (F.sum(column).alias(column) for column in ("neighbours", "strength", "bits"))
-    return stack([listed, *parts]).groupBy("product_id").agg(*sums)
-
-
-def _with_bulk_links(in_bulk: DataFrame, sizes: list[int]) -> DataFrame:
-    """Add the neighbours and strength that bulk baskets give. Both depend only on `bits`, which has few values."""
-    products_with = dict(count_copies(in_bulk, "bits").collect())
-    all_bits = range(1 << len(sizes))
-    neighbours = [sum(products for other, products in products_with.items() if bits & other) - 1 for bits in all_bits]
-    strength = [sum(size - 1 for i, size in enumerate(sizes) if bits >> i & 1) for bits in all_bits]
-    by_bits = {"neighbours": neighbours, "strength": strength}
-    return in_bulk.withColumns({name: F.get(F.lit(values), "bits") for name, values in by_bits.items()})
-
-
-def _from_bulk(scores: DataFrame, baskets: int) -> Column:
-    """What a product receives from the others in its bulk baskets."""
-    is_in = [F.getbit("bits", F.lit(i)) == 1 for i in range(baskets)]
-    pools = scores.agg(*(F.sum(F.when(inside, _share())) for inside in is_in)).first() if baskets else ()
-    return sum((F.when(inside, pool - _share()).otherwise(0) for inside, pool in zip(is_in, pools)), F.lit(0.0))
+    return pairs.select(F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a"))

@@ -2,42 +2,54 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import (
-    TILE_PRODUCTS,
-    Baskets,
-    bulk_bits,
-    gathered,
-    store_baskets,
-    with_greater_products,
-)
+from tillhouse.analytics.baskets import TILE_PRODUCTS, Baskets, gathered, store_baskets
 from tillhouse.operators.grouping import count_copies, stack
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.sizes import tasks_for
 from tillhouse.sources.scratch import materialize, scratch_scope
 
+_PAIR = ["product_a", "product_b"]
+
 
 def bought_together(orders: DataFrame, lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least `min_orders` baskets, with their lift over independent purchases."""
     with scratch_scope(orders.sparkSession) as keep:
         baskets = store_baskets(orders, lines)
         all_orders = baskets.count()
-        # With fewer bulk baskets than a pair needs, every wanted pair is also in one of the others.
-        bulk = baskets.bulk(at_most=min_orders - 1)
-        by_product = baskets.items().groupBy("product_id")
-        products = keep(by_product.agg(F.count("*").alias("orders"), bulk_bits(bulk).alias("bits")))
-        listed = _trimmed(baskets.without(bulk), products.where(F.col("orders") >= min_orders))
-        candidates = keep(pair_counts(listed).where(F.col("pair_orders") >= min_orders - len(bulk)))
-
-    together = F.col("pair_orders") + F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))
-    lift = together * float(all_orders) / (F.col("orders_a").cast("double") * F.col("orders_b"))
-    return (
-        with_both_products(candidates, products)
-        .where(together >= min_orders)
-        .select("product_a", "product_b", together.alias("pair_orders"), "orders_a", "orders_b", lift.alias("lift"))
-    )
+        products = keep(count_copies(baskets.items(), "product_id", name="orders"))
+        pairs = keep(frequent_pairs(baskets, min_orders, set_aside=min_orders - 1))
+    lift = F.col("pair_orders") * float(all_orders) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return with_both_products(pairs, products).select(*_PAIR, "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def frequent_pairs(baskets: Baskets, needed: int, set_aside: int) -> DataFrame:
+    """The rows of `pair_counts` with at least `needed` baskets, without listing the pairs of the largest ones.
+
+    Each product is left out of its `set_aside` largest long baskets. These are fewer than `needed`, so both ends of a
+    frequent pair remain in the smallest basket that they share, and the pair is listed there. It is then looked up in
+    the baskets that either end was left out of.
+    """
+    if not baskets.has_long:
+        return pair_counts(baskets).where(F.col("pair_orders") >= needed)
+    frequent = count_copies(baskets.items(), "product_id").where(F.col("copies") >= needed).select("product_id")
+    items = materialize(skew_join(baskets.long_items, frequent, "product_id", "left_semi"))
+    largest = materialize(_largest_baskets(items, set_aside))
+    is_left_out = F.array_contains("largest", F.col("order_id")).eqNullSafe(True)
+    remaining = materialize(skew_join(items, largest, "product_id", "left").where(~is_left_out).drop("largest"))
+
+    # One that stays short of `needed` by more than was set aside cannot make it up.
+    listed = pair_counts(replace(baskets, long_items=remaining)).where(F.col("pair_orders") >= needed - set_aside)
+    has_more = F.isnotnull("largest_a") & F.isnotnull("largest_b")
+    described = with_both_products(listed, largest, keys_like=baskets.items())
+    candidates = materialize(described.where(has_more | (F.col("pair_orders") >= needed)))
+    probes = candidates.withColumn("order_id", F.explode(F.array_union("largest_a", "largest_b")))
+    unsure = F.when(F.array_contains("largest_a", F.col("order_id")), F.col("product_b")).otherwise(F.col("product_a"))
+    held = probes.withColumn("product_id", unsure).join(items, ["order_id", "product_id"], "left_semi")
+    by_pair = stack([candidates, held.withColumn("pair_orders", F.lit(1))]).groupBy(_PAIR)
+    return by_pair.agg(F.sum("pair_orders").alias("pair_orders")).where(F.col("pair_orders") >= needed)
 
 
 def pair_counts(baskets: Baskets) -> DataFrame:
@@ -46,30 +58,41 @@ def pair_counts(baskets: Baskets) -> DataFrame:
     A long basket is cut into tiles of about the size of a short one. No row ever stands for more than two tiles, and
     the tiles of one basket are spread over the cluster.
     """
-    pairs = [_pairs_within(baskets.short)]
+    pairs = [pairs_within(baskets.short)]
     sizes = count_copies(baskets.long_items, "order_id", name="size")
-    if long_pairs := sizes.agg(F.sum(F.col("size") ** 2 / 2)).first()[0]:
+    if long_pairs := baskets.has_long and sizes.agg(F.sum(F.col("size") ** 2 / 2)).first()[0]:
         tasks = tasks_for(sizes.sparkSession, long_pairs)
         tiles = _tiles(baskets.long_items, sizes, tasks)
-        pairs += [_pairs_within(tiles), _pairs_across(tiles, tasks)]
-    return count_copies(stack(pairs), "product_a", "product_b", name="pair_orders")
+        pairs += [pairs_within(tiles), _pairs_across(tiles, tasks)]
+    return count_copies(stack(pairs), *_PAIR, name="pair_orders")
 
 
-def with_both_products(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the columns of `products` for both ends of each of the stored `pairs`, with the suffixes _a and _b."""
+def pairs_within(rows: DataFrame) -> DataFrame:
+    """The `order_id` of each row with every pair of its sorted `products`."""
+    each = rows.select("order_id", "products", F.posexplode("products").alias("place", "product_a"))
+    greater = F.slice("products", F.col("place") + 2, F.size("products"))
+    return each.select("order_id", "product_a", F.explode(greater).alias("product_b"))
+
+
+def with_both_products(pairs: DataFrame, products: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+    """Add the columns of `products` for both ends of each pair, with the suffixes _a and _b.
+
+    Unless `pairs` are stored, `keys_like` names a frame with the same frequent values of `product_id`.
+    """
     described = pairs
     for end in "ab":
         names = {name: f"{name}_{end}" for name in products.columns} | {"product_id": f"product_{end}"}
-        described = skew_join(described, products.withColumnsRenamed(names), f"product_{end}", "left", keys_like=pairs)
+        like = pairs if keys_like is None else keys_like.withColumnsRenamed(names)
+        described = skew_join(described, products.withColumnsRenamed(names), f"product_{end}", "left", keys_like=like)
     return described
 
 
-def _trimmed(baskets: Baskets, frequent: DataFrame) -> Baskets:
-    """No pair is in more baskets than either of its products, so long baskets need only keep the `frequent` ones."""
-    if baskets.long_items.isEmpty():
-        return baskets
-    kept = skew_join(baskets.long_items, frequent.select("product_id"), "product_id", "left_semi")
-    return replace(baskets, long_items=materialize(kept))
+def _largest_baskets(items: DataFrame, places: int) -> DataFrame:
+    """Spark keeps only each task's largest baskets of a product ahead of the window's shuffle."""
+    sized = skew_join(items, count_copies(items, "order_id", name="size"), "order_id")
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id"))
+    chosen = sized.withColumn("place", place).where(F.col("place") <= places)
+    return chosen.groupBy("product_id").agg(F.collect_list("order_id").alias("largest"))
 
 
 def _tiles(items: DataFrame, sizes: DataFrame, tasks: int) -> DataFrame:
@@ -79,11 +102,6 @@ def _tiles(items: DataFrame, sizes: DataFrame, tasks: int) -> DataFrame:
     return gathered(dealt.repartition(tasks, "order_id", "tile"), "order_id", "tiles", "tile")
 
 
-def _pairs_within(tiles: DataFrame) -> DataFrame:
-    ends = with_greater_products(tiles)
-    return ends.select(F.col("product").alias("product_a"), F.explode("products").alias("product_b"))
-
-
 def _pairs_across(tiles: DataFrame, tasks: int) -> DataFrame:
     """Send each tile to a meeting with every other tile of its basket, and pair their products there."""
     invited = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
