@@ -10,7 +10,7 @@ import pytest
 
 from tests.odd_shop import odd_tables
 from tests.support import write_data_folder
-from tillhouse.analytics import queries
+from tillhouse.analytics import estimates, queries
 from tillhouse.quality.queries import profile_raw_columns
 from tillhouse.schemas import RAW_TABLES, TEXT
 
@@ -65,9 +65,9 @@ def test_order_value_quantiles(spark, tables, folder):
 
     rows = queries.approx_order_value_quantiles(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == sorted((month, len(values)) for month, values in months.items())
-    for month, orders, *estimates in rows:
+    for month, orders, *estimated in rows:
         values = sorted(months[month])
-        for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
+        for quantile, estimate in zip((0.5, 0.9, 0.99), estimated):
             assert bisect_left(values, estimate) <= (quantile + 0.002) * orders
             assert bisect_right(values, estimate) >= (quantile - 0.002) * orders
 
@@ -82,6 +82,13 @@ def test_heavy_products(spark, tables, folder):
         assert row[1:] == (pytest.approx(lines[row.product_id], abs=0.001 * total), total)
 
 
+def test_the_sketch_grows_for_a_small_share_or_refuses_it(spark):
+    lines = spark.range(60_000, numPartitions=2).selectExpr("id % 15000 AS product_id")
+    assert estimates.heavy_products(lines, min_share=0.00005).where("estimated_lines = 4").count() == 15_000
+    with pytest.raises(ValueError, match="count smaller ones"):
+        estimates.heavy_products(lines, min_share=0.00001)
+
+
 def test_column_profiles(spark, tables, folder):
     def profile(column, cells):
         values = [cell for cell in cells if cell is not None]

@@ -1,4 +1,4 @@
-"""Estimates from sketches, where exact answers would shuffle every value."""
+"""Figures from summaries that are far smaller than the rows: sketches and histograms."""
 
 import math
 
@@ -16,12 +16,10 @@ from tillhouse.sources.scratch import materialize
 
 BUYER_SPANS = (1, 7, 30)
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# An estimated quantile is off by no more than one in this many orders.
-QUANTILE_ACCURACY = 10_000
-# The quantile sketch keeps doubles, whose 15 digits hold the cents of amounts below this.
-MAX_SKETCHED_VALUE = 10**13
-# With this many counters, an estimated count is off by under 0.04% of all lines.
-TRACKED_PRODUCTS = 10_000
+# With this many counters over the least share, an estimated count is off by under a tenth of that share.
+COUNTERS_PER_SHARE = 45
+# The most that Spark's sketch of frequent items takes.
+MAX_COUNTERS = 1_000_000
 
 
 def distinct_buyers(orders: DataFrame) -> DataFrame:
@@ -46,40 +44,35 @@ def distinct_buyers(orders: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per month: the paid orders with lines, and the estimated median and upper percentiles of their values.
+    """Per month: the paid orders with lines, and the median and upper percentiles of their values.
 
-    Each estimate is the value of a real order. Should one be too large for the sketch to hold to the cent, the values
-    are ranked exactly instead.
+    Orders are counted per value, and there are far fewer amounts in cents than orders. Read off these counts, each
+    quantile is exact and is the value of a real order. A sketch would keep doubles, which lose the cents of large sums.
     """
-    values = paid_with_value(orders, lines).withColumn("order_month", month_of("order_ts"))
-    sketched = F.percentile_approx("order_value", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    quantiles = (sketched[i].cast(MONEY).alias(name) for i, name in enumerate(QUANTILES))
-    estimates = materialize(values.groupBy("order_month").agg(F.count("*").alias("total_orders"), *quantiles))
-    is_rounded = F.greatest(*map(F.abs, QUANTILES)) >= MAX_SKETCHED_VALUE
-    return estimates if estimates.where(is_rounded).isEmpty() else _exact_quantiles(values)
+    values = paid_with_value(orders, lines)
+    month, value = month_of("order_ts").alias("order_month"), F.col("order_value").cast(MONEY).alias("value")
+    by_month = with_rows_reached(materialize(count_copies(values, month, value)), "order_month", "value")
+    share = F.col("reached") / F.col("group_size")
+    quantiles = (F.min(F.when(share >= quantile, F.col("value"))).alias(name) for name, quantile in QUANTILES.items())
+    return by_month.groupBy("order_month").agg(F.sum("copies").alias("total_orders"), *quantiles)
 
 
 def heavy_products(lines: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The products estimated to be on more than `min_share` of the `lines`, which may be raw, in one pass.
 
-    Given the sketch's error bound, the default reports every product above 0.5% and none below 0.4%.
+    The sketch is sized for `min_share`, so the default reports every product above 0.5% and none below 0.4%. A share
+    too small for any sketch raises `ValueError`.
     """
-    candidates = min(math.ceil(2 / min_share), TRACKED_PRODUCTS)
+    if not COUNTERS_PER_SHARE / MAX_COUNTERS <= min_share <= 1:
+        raise ValueError(f"a sketch finds shares from {COUNTERS_PER_SHARE / MAX_COUNTERS} to 1; count smaller ones")
+    counters, candidates = round(COUNTERS_PER_SHARE / min_share), math.ceil(2 / min_share)
     sketches = (
         lines.where(F.isnotnull("product_id"))
         .groupBy(merge_group())
-        .agg(F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS}) AS sketch"))
+        .agg(F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"))
     )
     merged = sketches.groupBy(F.lit(True)).agg(
-        F.sum("lines").alias("total_lines"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS}) AS sketch")
+        F.sum("lines").alias("total_lines"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")).alias("product_id", "estimated_lines")
     return merged.select(leaders, "total_lines").where(F.col("estimated_lines") > F.col("total_lines") * min_share)
-
-
-def _exact_quantiles(values: DataFrame) -> DataFrame:
-    histogram = materialize(count_copies(values, "order_month", F.col("order_value").cast(MONEY).alias("value")))
-    share, value = F.col("reached") / F.col("group_size"), F.col("value")
-    by_month = with_rows_reached(histogram, "order_month", "value").groupBy("order_month")
-    quantiles = (F.min(F.when(share >= quantile, value)).alias(name) for name, quantile in QUANTILES.items())
-    return by_month.agg(F.sum("copies").alias("total_orders"), *quantiles)

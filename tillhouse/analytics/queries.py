@@ -79,7 +79,7 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of paid order values per month."""
+    """The median, 90th and 99th percentile of paid order values per month."""
     return estimates.order_value_quantiles(*read_sales(spark, data_dir))
 
 
