@@ -1,5 +1,6 @@
 """Forecasting daily revenue from its trend and its weekly rhythm."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,28 +13,30 @@ from tillhouse.schemas import DATE, schema
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.scratch import materialize
 
-# With fewer days than this, a slope would mostly measure which weekdays the history starts and ends on.
-MIN_TREND_DAYS = 28
+# The ridge penalty on the slope, in squared days. It halves the slope of three weeks and hardly touches that of twelve.
+SLOPE_PENALTY = 700
+# Each weekday's factor is drawn towards 1 as if this many ordinary weeks had been seen too.
+PRIOR_WEEKS = 0.25
 
 
 def forecast_revenue(orders: DataFrame, lines: DataFrame, cutoff: date, days: int = 14) -> DataFrame:
     """The forecast revenue of the `days` from `cutoff` on, next to the actual revenue as far as there is any.
 
     The forecast is a straight trend through all earlier days, times a factor per weekday. The factors are medians, so
-    a sale or an outage does not distort its weekday.
+    a sale or an outage does not distort its weekday. The slope is measured within weekdays, so it does not matter on
+    which one the history starts. Both are regularized, so the shorter the history, the flatter the forecast.
     """
     revenue = materialize(revenue_by_day(orders, lines))
     history = without_gaps(revenue.where(F.col("date") < F.lit(cutoff)), "revenue", through=cutoff - timedelta(days=1))
     amount, day = F.col("revenue").cast("double"), F.datediff("date", F.lit(cutoff))
 
-    has_trend = F.count("*") >= MIN_TREND_DAYS
-    level, slope = history.agg(
-        F.coalesce(F.when(has_trend, F.regr_intercept(amount, day)), F.avg(amount), F.lit(0.0)),
-        F.when(has_trend, F.regr_slope(amount, day)).otherwise(0.0),
-    ).first()
-    trend = F.greatest(level + slope * day, F.lit(0.0))
-    by_weekday = history.groupBy(F.weekday("date").alias("weekday"))
-    rhythm = by_weekday.agg(F.median(F.try_divide(amount, trend)).alias("factor"))
+    by_weekday, weeks = history.groupBy(F.weekday("date").alias("weekday")), F.count("*")
+    moments = by_weekday.agg(F.regr_sxy(amount, day), F.regr_sxx(amount, day), F.sum(amount), F.sum(day), weeks)
+    together, spread, amounts, offsets, count = map(math.fsum, zip([0] * 5, *moments.collect()))
+    slope = together / (spread + SLOPE_PENALTY)
+    trend = F.greatest((amounts - slope * offsets) / max(count, 1) + slope * day, F.lit(0.0))
+    factor = (weeks * F.median(F.try_divide(amount, trend)) + PRIOR_WEEKS) / (weeks + PRIOR_WEEKS)
+    rhythm = by_weekday.agg(factor.alias("factor"))
 
     ahead = literal_rows(orders.sparkSession, ([cutoff + timedelta(days=n)] for n in range(days)), schema(date=DATE))
     forecast = F.round(trend * F.coalesce("factor", F.lit(1.0)), 2)

@@ -1,8 +1,9 @@
 """Recommending products that a buyer does not have yet.
 
-A buyer's taste is summed up by a few favourites: the products that they buy often and others seldom. Those who have a
-product among their favourites are its fans. A product's score for a buyer is the share of their top favourite's fans
-that bought it, or else its share of all buyers, whichever is greater.
+Buyers are sorted into circles of similar taste by label propagation over all purchases. Each product starts as a circle
+of its own. In turn, every buyer joins the circle that their purchases weigh most in, and every product the circle that
+its purchases weigh most in. A purchase weighs more the more often the buyer made it and the fewer others did. A
+product's score is the number of buyers in the circle who have it, tempered by its share of all buyers.
 
 The work grows in step with the purchases. Buyers are never paired with each other or with the whole catalogue, and yet
 each gets exactly their best-scoring products: a buyer who has n products finds these within the first n + `places`
@@ -22,15 +23,15 @@ from tillhouse.operators.ordering import with_position
 from tillhouse.operators.sizes import is_small, tasks_for
 from tillhouse.sources.scratch import materialize, scratch_scope
 
-FAVOURITES = 5
-# What a single fan bought is chance. Shares are also taken of a few more fans than there are, to temper small groups.
-MIN_FANS = 2
-PRIOR_FANS = 2
+# Each circle is scored as if this many average buyers belonged to it too, so that small circles are not all chance.
+PRIOR_BUYERS = 10
+# Weights are whole numbers of these units, so that their sums do not depend on the order of adding.
+WEIGHT_UNITS = 1_000_000
 # A buyer's entries of a list are produced in runs of this many, so that a guest account's are spread over tasks.
 RUN_LENGTH = 1_000
 
 
-def recommend(orders: DataFrame, lines: DataFrame, cutoff: date, places: int = 10) -> DataFrame:
+def recommend(orders: DataFrame, lines: DataFrame, cutoff: date, places: int = 10, iterations: int = 3) -> DataFrame:
     """For each buyer before `cutoff`, the best `places` of the products sold by then that they had not bought."""
     history = orders.where(F.col("order_ts") < timestamp(cutoff))
     sales = sold_lines(history, lines.select("order_id", "product_id"), "customer_id")
@@ -40,12 +41,10 @@ def recommend(orders: DataFrame, lines: DataFrame, cutoff: date, places: int = 1
         share_of_all = F.count("*") / max(buyers.count(), 1)
         popularity = materialize(purchases.groupBy("product_id").agg(share_of_all.alias("score")))
 
-        distinctive = F.col("times") * -F.log("score")
-        favourites = _best_per_buyer(skew_join(purchases, popularity, "product_id"), distinctive, FAVOURITES)
-        favourites = materialize(favourites.withColumnRenamed("product_id", "favourite"))
-        lists = _ranked_lists(purchases, favourites, popularity)
+        circles = _circles(_weighted(purchases, popularity), iterations)
+        lists = _ranked_lists(purchases, circles, popularity)
 
-        readers = buyers.join(favourites.where(F.col("list_position") == 1), "customer_id")
+        readers = buyers.join(circles, "customer_id")
         # Spark takes exploded rows for as few as they came from, so it has to be kept from broadcasting the entries.
         listed = lists if is_small(lists) else lists.hint("merge")
         read = skew_join(_entries_to_read(readers, lists, places), listed, "entry")
@@ -65,22 +64,45 @@ def _best_per_buyer(products: DataFrame, merit: Column, places: int) -> DataFram
     return ranked.where(F.col("list_position") <= places)
 
 
-def _ranked_lists(purchases: DataFrame, favourites: DataFrame, popularity: DataFrame) -> DataFrame:
-    """The list of each `favourite`, and under null that of all buyers: end to end, best first, numbered by `entry`."""
-    by_fans = skew_join(purchases.drop("times"), favourites.select("customer_id", "favourite"), "customer_id")
-    bought = count_copies(by_fans, "favourite", "product_id", name="buying").where(F.col("buying") >= MIN_FANS)
-    fan_lists = skew_join(bought, count_copies(favourites, "favourite", name="fans"), "favourite", keys_like=favourites)
-    share_of_fans = F.col("buying") / (F.col("fans") + PRIOR_FANS)
-    scored = stack([fan_lists.select("favourite", "product_id", share_of_fans.alias("score")), popularity])
-    return materialize(with_position(materialize(scored), ["favourite", F.desc("score"), "product_id"], "entry"))
+def _weighted(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Each purchase with its `weight`, scaled so that a guest account has no more say than any other buyer."""
+    merit = (F.col("times") * -F.log("score")).alias("merit")
+    merits = materialize(skew_join(purchases, popularity, "product_id").select("customer_id", "product_id", merit))
+    norms = merits.groupBy("customer_id").agg(F.sqrt(F.sum(F.col("merit") ** 2)).cast("float").alias("norm"))
+    weight = F.coalesce(F.try_divide(WEIGHT_UNITS * F.col("merit"), F.col("norm")).cast("long"), F.lit(0))
+    scaled = skew_join(merits, norms, "customer_id")
+    return materialize(scaled.select("customer_id", "product_id", weight.alias("weight")))
+
+
+def _circles(weighted: DataFrame, iterations: int) -> DataFrame:
+    """The `circle` of each buyer."""
+
+    def heaviest(votes: DataFrame, member: str) -> DataFrame:
+        sums = votes.groupBy(member, "circle").agg(F.sum("weight").alias("weight"))
+        return materialize(sums.groupBy(member).agg(F.max_by("circle", F.struct("weight", "circle")).alias("circle")))
+
+    circles = heaviest(weighted.withColumn("circle", F.col("product_id")), "customer_id")
+    for _ in range(iterations):
+        of_products = heaviest(skew_join(weighted, circles, "customer_id"), "product_id")
+        circles = heaviest(skew_join(weighted, of_products, "product_id"), "customer_id")
+    return circles
+
+
+def _ranked_lists(purchases: DataFrame, circles: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The list of each `circle`, and under null that of all buyers: end to end, best first, numbered by `entry`."""
+    overall = popularity.withColumn("score", PRIOR_BUYERS * F.col("score"))
+    bought = count_copies(skew_join(purchases, circles, "customer_id"), "circle", "product_id", name="buying")
+    tempered = skew_join(bought, overall, "product_id", keys_like=purchases)
+    scored = stack([tempered.select("circle", "product_id", F.expr("buying + score AS score")), overall])
+    return materialize(with_position(materialize(scored), ["circle", F.desc("score"), "product_id"], "entry"))
 
 
 def _entries_to_read(readers: DataFrame, lists: DataFrame, places: int) -> DataFrame:
     """Each `customer_id` with every `entry` of their two lists that can be among their recommendations."""
-    extents = lists.groupBy("favourite").agg(F.min("entry").alias("first"), F.max("entry").alias("last"))
-    overall = readers.withColumns({"first": F.lit(1), "last": F.lit(lists.where(F.isnull("favourite")).count())})
+    extents = lists.groupBy("circle").agg(F.min("entry").alias("first"), F.max("entry").alias("last"))
+    overall = readers.withColumns({"first": F.lit(1), "last": F.lit(lists.where(F.isnull("circle")).count())})
     last_needed = F.least("last", F.col("first") + F.col("owned") + places - 1)
-    runs = stack([overall, skew_join(readers, extents, "favourite")]).select(
+    runs = stack([overall, skew_join(readers, extents, "circle")]).select(
         "customer_id",
         last_needed.alias("last"),
         F.explode(F.sequence("first", last_needed, F.lit(RUN_LENGTH))).alias("start"),
