@@ -12,7 +12,7 @@ from tillhouse.operators.grouping import stack
 from tillhouse.plans import queries, seed
 from tillhouse.plans.seed import ShopRecipe, generate_shop, seed_if_empty
 from tillhouse.quality.constraints import audit_checks, audit_keys, audit_parents
-from tillhouse.sources.shop import FolderShop
+from tillhouse.sources.shop import FolderShop, PartlyFilled
 
 NOW = datetime(2024, 7, 1)
 RECIPE = ShopRecipe(NOW, customers=300, products=60, orders=4_000)
@@ -81,10 +81,17 @@ def test_the_listing_shows_every_line_of_a_shop_as_large_as_the_source(spark, ma
     assert_rows(queries.seed_shop_if_empty(spark, make_shop().folder), map(listed, shop["order_items"].collect()))
 
 
-def test_a_shop_with_customers_is_left_alone(spark, make_shop):
+def test_a_shop_with_customers_is_left_alone(spark, make_shop, caplog):
     shop = make_shop(orders=[])
     assert not seed_if_empty(spark, shop, RECIPE)
-    assert not shop.has_rows("orders")
+    assert not shop.has_rows("orders") and "it has no orders" in caplog.text
+
+
+def test_a_shop_with_products_of_its_own_is_not_seeded_around_them(spark, make_shop):
+    shop = make_shop(customers=[], orders=[], order_items=[])
+    with pytest.raises(PartlyFilled, match="products"):
+        seed_if_empty(spark, shop, RECIPE)
+    assert not shop.has_rows("order_items")
 
 
 def test_a_failed_fill_is_raised_and_a_rerun_completes_it(spark, tmp_path, generated):
@@ -92,7 +99,9 @@ def test_a_failed_fill_is_raised_and_a_rerun_completes_it(spark, tmp_path, gener
     shop.create_tables()
     tables["products"] = tables["products"].withColumn("name", F.raise_error("disk full").cast("string"))
     with pytest.raises(PySparkException, match="disk full"):
-        shop.fill(tables)
+        shop.fill(tables, repr(RECIPE))
+    with pytest.raises(PartlyFilled):
+        seed_if_empty(spark, shop, replace(RECIPE, products=1))
     assert seed_if_empty(spark, shop, RECIPE)
     for table, rows in generated.items():
         assert_rows(shop.read(table), rows)

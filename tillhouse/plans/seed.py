@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.draws import Draws
 from tillhouse.functions.text import ascii_lower
 from tillhouse.operators.sizes import ROWS_PER_TASK
-from tillhouse.schemas import CANCELLED, NEW, PAID, PRICE
+from tillhouse.schemas import CANCELLED, NEW, PAID, PRICE, SHOP_TABLES
 from tillhouse.sources.shop import Shop
 
 log = logging.getLogger(__name__)
@@ -48,12 +48,17 @@ class ShopRecipe:
 
 
 def seed_if_empty(spark: SparkSession, shop: Shop, recipe: ShopRecipe) -> bool:
-    """Fill `shop` unless it has customers, and tell whether it was filled. A failed write is raised."""
+    """Fill `shop` unless it has customers, and tell whether it was filled. A failed write is raised.
+
+    A shop with other rows but no customers raises `PartlyFilled`, unless an interrupted fill of this recipe left them.
+    """
     shop.create_tables()
     if shop.has_rows("customers"):
         log.info("the shop has customers already and is left as it is")
+        if empty := [table for table in SHOP_TABLES if not shop.has_rows(table)]:
+            log.warning("it has no %s; if a fill broke off, empty all four tables and seed again", " or ".join(empty))
         return False
-    shop.fill(generate_shop(spark, recipe))
+    shop.fill(generate_shop(spark, recipe), repr(recipe))
     return True
 
 

@@ -3,16 +3,24 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache, partial
 from typing import Literal, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.concurrency import results_of
 from tillhouse.schemas import ID, SHOP_TABLES
 from tillhouse.sources.database import ALL_ROWS, Database, extract, has_rows, insert_rows
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.inputs import input_path
 from tillhouse.sources.literals import literal_rows
 
+_RECIPE_FILE = "recipe_"
+
+
+class PartlyFilled(RuntimeError):
+    """The shop has rows that new ones would not agree with."""
+
 
 class Bound(NamedTuple):
     """A comparison of a column with a time or an id, for the source to apply before any row leaves it."""
@@ -39,8 +47,18 @@ class Shop(Protocol):
     def has_rows(self, table: str) -> bool:
         """Whether the table holds any row."""
 
-    def fill(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write the first rows of all four tables of an empty shop. A failure is raised."""
+    def fill(self, tables: Mapping[str, DataFrame], recipe: str) -> None:
+        """Write the first rows of all four tables of a shop without customers. A failure is raised.
+
+        `recipe` tells these rows from any others. Rows that cannot be traced to it raise `PartlyFilled`.
+        """
+
+
+class RepeatableShop:
+    """A view of a shop for one job, in which reading the same part again gives the same rows."""
+
+    def __init__(self, shop: Shop):
+        self.read = cache(shop.read)
 
 
 @dataclass(frozen=True)
@@ -64,11 +82,17 @@ class FolderShop:
     def has_rows(self, table: str) -> bool:
         return not self.spark.read.schema(SHOP_TABLES[table]).parquet(self._path(table)).isEmpty()
 
-    def fill(self, tables: Mapping[str, DataFrame]) -> None:
+    def fill(self, tables: Mapping[str, DataFrame], recipe: str) -> None:
+        folder, filled = Folder(self.spark, self.folder), list(filter(self.has_rows, SHOP_TABLES))
+        attempts = sorted(name for name in folder.names() if name.startswith(self.prefix + _RECIPE_FILE))
+        if not filled:
+            folder.create_text(f"{self.prefix}{_RECIPE_FILE}{len(attempts):06d}", recipe)
+        elif not attempts or folder.read_text(attempts[-1]) != recipe:
+            raise PartlyFilled(f"the shop has no customers, but {' and '.join(filled)} from elsewhere")
         # Customers go last: a shop counts as empty until it has them, so a rerun completes an interrupted fill.
-        for table in reversed(SHOP_TABLES):
-            if not self.has_rows(table):
-                tables[table].write.parquet(self._path(table), mode="append")
+        writes = {table: partial(tables[table].write.parquet, self._path(table), "append") for table in SHOP_TABLES}
+        results_of(self.spark, {table: writes[table] for table in writes.keys() - {"customers", *filled}})
+        writes["customers"]()
 
     def _path(self, table: str) -> str:
         return input_path(self.folder, self.prefix + table)
@@ -84,7 +108,7 @@ class DatabaseShop:
 
     def read(self, table: str, *bounds: Bound) -> DataFrame:
         id_columns = [column.name for column in SHOP_TABLES[table] if column.dataType == ID]
-        terms = [bound.sql(self.database.column(bound.column)) for bound in bounds]
+        terms = [bound.sql(self.database.column(self.spark, bound.column)) for bound in bounds]
         return extract(self.spark, self.database, self.prefix + table, id_columns, " AND ".join(terms) or ALL_ROWS)
 
     def create_tables(self) -> None:
@@ -94,7 +118,10 @@ class DatabaseShop:
     def has_rows(self, table: str) -> bool:
         return has_rows(self.spark, self.database, self.prefix + table)
 
-    def fill(self, tables: Mapping[str, DataFrame]) -> None:
+    def fill(self, tables: Mapping[str, DataFrame], recipe: str) -> None:
+        # Each connection commits by itself, so a table with rows need not have them all, and no fill can be resumed.
+        if filled := list(filter(self.has_rows, SHOP_TABLES)):
+            raise PartlyFilled(f"the shop has no customers, but {' and '.join(filled)}")
         # Parents go first, as the database's foreign keys demand.
         for table in SHOP_TABLES:
             insert_rows(self.database, self.prefix + table, tables[table])
