@@ -1,6 +1,9 @@
+from unittest.mock import patch
+
 import pytest
 
-from tests.support import assert_rows
+from tests.support import Stop, assert_rows, reopened, stopping_after
+from tillhouse.loads import order_files
 from tillhouse.loads.order_files import IMPORTED_ORDERS, REJECTED_ORDERS, import_order_files, import_outcomes
 
 HEADER = "row_id,order_id,customer_id,order_ts,status\n"
@@ -46,6 +49,27 @@ def test_importing_a_folder_again_adds_only_its_new_rows(warehouse, exports):
     assert_rows(import_outcomes(warehouse).select("row_id"), [(row_id,) for row_id in range(1, 9)])
 
 
+def test_files_that_were_taken_are_not_read_again(warehouse, exports):
+    import_order_files(warehouse, str(exports))
+    with patch.object(order_files, "read_order_files", wraps=order_files.read_order_files) as read:
+        import_order_files(warehouse, str(exports))
+    assert read.call_args.args[1] == [] and import_outcomes(warehouse).count() == 6
+
+
+@pytest.mark.parametrize("publications", [2, 3])
+def test_corrections_conflicts_and_empty_text_even_across_a_stop(warehouse, exports, publications):
+    import_order_files(warehouse, str(exports))
+    later = '3,17,5,2024-05-07,paid\n2,99,5,2024-02-29,new\n1,7,5,2024-05-07 09:30:00,paid\n7,"",,2024-05-08,new\n'
+    (exports / "tuesday.csv").write_text(HEADER + later)
+    with stopping_after(publications), pytest.raises(Stop):
+        import_order_files(warehouse, str(exports))
+    import_order_files(reopened(warehouse), str(exports))
+    assert_rows(warehouse.read(IMPORTED_ORDERS).select("row_id", "order_id"), [(1, 7), (2, 7), (3, 17)])
+    assert_rows(warehouse.read(order_files.CONFLICTING_ORDERS), [(2, "99", "5", "2024-02-29", "new")])
+    quarantined = warehouse.read(REJECTED_ORDERS).where("row_id NOT IN (4, 5, 6)")
+    assert_rows(quarantined, [(7, "", None, "2024-05-08", "new", "order_id")])
+
+
 @pytest.mark.parametrize("text", ["row_id,customer_id,order_id,order_ts,status\n" + EXPORT, HEADER + "9,1"])
 def test_a_file_with_other_columns_or_a_torn_row_imports_nothing(warehouse, exports, text):
     (exports / "broken.csv").write_text(text)

@@ -1,19 +1,28 @@
 """Importing the orders of another sales channel from untyped CSV exports."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tillhouse.concurrency import results_of
 from tillhouse.functions.dates import whole_seconds
-from tillhouse.operators.upsert import absent_from
-from tillhouse.schemas import ID, ORDER_EXTRACT, ORDERS, STATUSES, TEXT, TIME, TableSpec, extended
+from tillhouse.operators.grouping import least_per_key
+from tillhouse.operators.keys import KeySet
+from tillhouse.operators.upsert import replace_keys
+from tillhouse.schemas import COUNT, ID, ORDER_EXTRACT, ORDERS, STATUSES, TEXT, TIME, TableSpec, extended, schema
+from tillhouse.sources.filesystem import plain_path
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
-# Both tables keep the export's `row_id`, by which a row that was imported before is recognised.
-IMPORTED_ORDERS = TableSpec("imported_orders", extended(ORDERS, row_id=ID), sort_key=("order_ts", "order_id"))
-REJECTED_ORDERS = TableSpec("rejected_orders", extended(ORDER_EXTRACT, reject_column=TEXT))
+log = logging.getLogger(__name__)
+
+# Each `row_id` of the exports is in one of these two tables, once.
+IMPORTED_ORDERS = TableSpec("imported_orders", extended(ORDERS, row_id=ID), sort_key=("row_id",))
+REJECTED_ORDERS = TableSpec("rejected_orders", extended(ORDER_EXTRACT, reject_column=TEXT), sort_key=("row_id",))
+# The text of rows that came under the `row_id` of another order.
+CONFLICTING_ORDERS = TableSpec("conflicting_orders", ORDER_EXTRACT)
+IMPORTED_FILES = TableSpec("imported_order_files", schema(path=TEXT, length=COUNT, modified=COUNT))
 
 # The exports follow RFC 4180: a header, doubled quotes, and line breaks within quoted fields.
 CSV_FORMAT = {"header": True, "escape": '"', "multiLine": True}
@@ -23,9 +32,11 @@ _ID_FORM = r"\A[0-9]+\z"
 _TIME_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)?\z"
 
 
-def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of all exports in `folder`. A file with another header or a torn row fails the read."""
-    return spark.read.options(**CSV_FORMAT, enforceSchema=False, mode="FAILFAST").csv(folder, schema=ORDER_EXTRACT)
+def read_order_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The text of these exports. A file with another header or a torn row fails the read."""
+    # By default, a quoted empty field would be null like a missing one.
+    reader = spark.read.options(**CSV_FORMAT, enforceSchema=False, mode="FAILFAST", nullValue="\uffff")
+    return reader.csv(paths, schema=ORDER_EXTRACT)
 
 
 def with_typed_order(exported: DataFrame) -> DataFrame:
@@ -49,22 +60,18 @@ def with_typed_order(exported: DataFrame) -> DataFrame:
 def import_order_files(warehouse: Warehouse, folder: str) -> None:
     """Append the valid rows of the exports in `folder` to the imported orders, and the rest to the quarantine.
 
-    Rejected rows keep their original text, to be corrected at the source. Rows that are stored already are skipped,
-    so an import can be repeated after a stop or when the folder has gained files.
+    Rejected rows keep their original text, and leave the quarantine once they come again corrected. A row whose
+    `row_id` belongs to another order is kept among the conflicts, with a warning. Files that were taken before are not
+    read again unless they have changed, and an import can be repeated after a stop.
     """
-
-    def append(spec: TableSpec, rows: DataFrame) -> None:
-        table = warehouse.table(spec)
-        table.append(absent_from(table, "row_id", rows))
-
-    with scratch_scope(warehouse.spark):
-        parsed = materialize(with_typed_order(read_order_files(warehouse.spark, folder)))
-        is_valid = F.isnull("reject_column")
-        writes = {
-            "accepted": lambda: append(IMPORTED_ORDERS, parsed.where(is_valid).select("row_id", "typed.*")),
-            "rejected": lambda: append(REJECTED_ORDERS, parsed.where(~is_valid)),
-        }
-        results_of(warehouse.spark, writes)
+    spark, taken = warehouse.spark, warehouse.table(IMPORTED_FILES)
+    listing = spark.read.format("binaryFile").load(folder)
+    files = listing.select("_metadata.file_path", "length", F.unix_micros("modificationTime"))
+    with scratch_scope(spark):
+        new_files = materialize(files.toDF(*IMPORTED_FILES.schema.names).subtract(taken.read_or_empty()))
+        exported = read_order_files(spark, [plain_path(file.path) for file in new_files.collect()])
+        _take_in(warehouse, materialize(with_typed_order(exported)))
+        taken.append(new_files)
 
 
 def import_outcomes(warehouse: Warehouse) -> DataFrame:
@@ -73,6 +80,25 @@ def import_outcomes(warehouse: Warehouse) -> DataFrame:
     return rejected.unionByName(warehouse.read(IMPORTED_ORDERS), allowMissingColumns=True)
 
 
+def _take_in(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Of the rows with one id, a stored order stands first, then a valid row, then the least text."""
+    imported, rejected, conflicting = map(warehouse.table, (IMPORTED_ORDERS, REJECTED_ORDERS, CONFLICTING_ORDERS))
+    ids, text, is_valid = KeySet(rows, "row_id"), F.struct(*ORDERS.names), F.isnull("reject_column")
+    stored = materialize(ids.matching(imported.read_or_empty()).select("row_id", text.alias("typed")))
+    firsts = materialize(least_per_key(rows.join(stored, "row_id", "left_anti"), ["row_id"], F.struct(~is_valid, text)))
+
+    identity = F.struct("row_id", "typed").alias("identity")
+    standing = stored.select(identity).union(firsts.select(identity))
+    displaced = rows.select("*", identity).join(standing, "identity", "left_anti").select(*ORDER_EXTRACT.names)
+    conflicts = materialize(displaced.subtract(conflicting.read_or_empty()))
+    if count := conflicts.count():
+        log.warning("%d rows differ from the order that has their row_id; see %s", count, CONFLICTING_ORDERS.name)
+        conflicting.append(conflicts)
+    # The orders go last: once they are stored, their ids are not looked at again.
+    replace_keys(rejected, KeySet(firsts, "row_id"), firsts.where(~is_valid))
+    imported.append(firsts.where(is_valid).select("row_id", "typed.*"))
+
+
 def _parsed(column: str, form: str, kind: DataType) -> Column:
     text = F.trim(column)
     return F.when(text.rlike(form), text.try_cast(kind))
