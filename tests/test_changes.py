@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 
 from tests import small_shop
-from tests.support import Stop, assert_rows, frame, reopened, stopping_after
+from tests.support import Stop, assert_rows, files_of, frame, reopened, stopping_after
 from tillhouse.changes import marts, snapshots
 from tillhouse.changes.status_periods import status_periods
 from tillhouse.changes.versions import merge_into_raw_orders
@@ -69,6 +69,25 @@ def test_a_moved_order_leaves_its_former_customer_even_across_a_stop(spark, ware
     )
 
 
+def test_a_small_scattered_change_rewrites_no_file_of_the_customer_mart(spark, warehouse, feed, as_if_large):
+    ids = range(1_000)
+    customers = frame(spark, CUSTOMERS, [(n, "", "", FRIDAY) for n in ids])
+    lines = frame(spark, ORDER_ITEMS, [(n, 1, 1, "2.00") for n in ids])
+    mart = marts.live_customer_figures(warehouse, lines, customers)
+    mart.refresh(feed(*((n, n, n, FRIDAY, "paid") for n in ids)))
+    tables = (mart.table, mart.ledger, mart.register)
+    files = [files_of(table.base) for table in tables]
+
+    mart.refresh(feed(*((1_000 + n, n, n, FRIDAY, "cancelled") for n in ids[::25])))
+    assert [files_of(table.base) for table in tables] == files and len(files[0]) == 8
+    assert_rows(mart.table.read().select("customer_id", "total_orders"), [(n, int(n % 25 > 0)) for n in ids])
+
+    mart.refresh(feed(*((2_000 + n, n, n, FRIDAY, "cancelled") for n in ids[::5]), (3_001, 1, 0, FRIDAY, "paid")))
+    assert all(table.changes.read().isEmpty() for table in tables)
+    orders = {n: int(n % 5 > 0) for n in ids} | {0: 1, 1: 0}
+    assert_rows(mart.table.read().select("customer_id", "total_orders"), orders.items())
+
+
 @pytest.mark.parametrize("run_length", [1, 7, 250, 600])
 def test_the_periods_of_an_order_with_most_versions_are_joined_up_across_tasks(spark, as_if_large, run_length):
     versions = [
@@ -97,3 +116,13 @@ def test_the_product_history_over_several_snapshots(spark, warehouse):
         snapshots.sales_by_category_then_and_now(history.read(), orders, lines),
         [("Books", "Maps", 1, "1.00"), ("Maps", "Maps", 2, "2.00"), ("Home", None, 3, "3.00")],
     )
+
+
+def test_repeated_and_null_ids_in_a_snapshot_leave_the_history_as_it_is(spark, warehouse):
+    history = warehouse.table(snapshots.PRODUCT_HISTORY)
+    atlas, kite, lamp = (1, "Atlas", "Books", "1"), (2, "Kite", "Toys", "5"), (3, "Lamp", "Home", "9")
+    dirty = frame(spark, PRODUCTS, [atlas, kite, (2, "Kite", "Home", "5"), (None, "?", "", "0"), lamp, lamp])
+    snapshots.start_product_history(history, frame(spark, PRODUCTS, [atlas, kite]), date(2024, 3, 1))
+    for day in (2, 3):
+        snapshots.merge_product_snapshot(history, dirty, date(2024, 3, day))
+    assert_rows(history.read(), [(*atlas, FRIDAY, None), (*kite, FRIDAY, None)])

@@ -107,3 +107,31 @@ def test_a_running_stream_raises_an_alert_without_a_row_of_the_order_and_withdra
         assert_rows(alerts_after(4, 10, "paid", "2024-03-02 09:00:00"), [])
     finally:
         stream.stop()
+
+
+def test_a_running_stream_counts_lines_that_land_before_or_after_their_order(tmp_path, warehouse):
+    for table in ("order_feed", "src_order_items"):
+        (tmp_path / f"{table}.parquet").mkdir()
+    stream, day = STREAMS[LIVE_SALES_DAILY.name](warehouse, str(tmp_path), "100 milliseconds"), "2024-03-01"
+
+    def mart_after(table, row):
+        write_file(tmp_path / "draft", INPUT_SCHEMAS[table], [row])
+        (tmp_path / "draft").rename(tmp_path / f"{table}.parquet" / f"{time.time_ns()}.parquet")
+        stream.processAllAvailable()
+        return warehouse.read(LIVE_SALES_DAILY)
+
+    try:
+        assert_rows(mart_after("src_order_items", (10, 1, 1, "20.00")), [])
+        assert_rows(mart_after("order_feed", (1, 10, 1, day, "paid", day, day)), [(day, 1, "20.00")])
+        assert_rows(mart_after("order_feed", (2, 11, 1, day, "paid", day, day)), [(day, 1, "20.00")])
+        assert_rows(mart_after("src_order_items", (11, 1, 2, "3.00")), [(day, 2, "26.00")])
+    finally:
+        stream.stop()
+
+
+def test_state_is_kept_on_disk_under_a_plain_session(spark, tmp_path, warehouse):
+    deliver(tmp_path, "order_feed", 0, [(1, 10, 1, "2024-03-01", "new", "2024-03-01", "2024-03-01")])
+    stream = STREAMS[OVERDUE_ORDERS.name](warehouse, str(tmp_path), None)
+    stream.awaitTermination()
+    assert "rocksdbPutCount" in stream.recentProgress[0].stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

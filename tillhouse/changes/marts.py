@@ -1,7 +1,8 @@
 """Marts that follow the order feed, recomputing only the days or customers that new versions touch.
 
-Next to each mart lies a ledger with the newest version of every order and the sums of its lines. A refresh therefore
-needs the lines of the changed orders only, and finds the other orders of a touched day or customer already summed.
+Next to each mart lie two tables. The *ledger* has the sums of every order's lines, clustered by the mart's key, so that
+the other orders of a touched day or customer are found already summed. The *register* has every order's newest version,
+clustered by order. A refresh therefore needs the lines of the changed orders only, and rewrites neither table.
 """
 
 from collections.abc import Callable
@@ -10,49 +11,54 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.changes.versions import newer_than, newest_versions
-from tillhouse.functions.dates import day_of
+from tillhouse.changes.versions import CURRENT_ORDERS
+from tillhouse.functions.dates import day_of, whole_seconds
 from tillhouse.functions.money import total
 from tillhouse.models.marts import with_default_figures
 from tillhouse.models.sales import order_category_sums, order_values, paid
-from tillhouse.operators.grouping import stack
 from tillhouse.operators.keys import KeySet
-from tillhouse.operators.upsert import replace_keys, upsert
-from tillhouse.schemas import COUNT, DATE, ID, MONEY, SALES_DAILY, TEXT, TIME, TableSpec, extended, schema
+from tillhouse.operators.overlay import OverlaidTable
+from tillhouse.operators.upsert import replace_keys
+from tillhouse.schemas import COUNT, DATE, ID, MONEY, ORDERS, SALES_DAILY, TEXT, TIME, TableSpec, extended, schema
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
-LIVE_SALES_DAILY = replace(SALES_DAILY, name="live_sales_daily")
+LIVE_SALES_DAILY = replace(SALES_DAILY, name="live_sales_daily", sort_key=("date",))
 LIVE_CUSTOMER_FIGURES = TableSpec(
     "live_customer_figures",
     schema(customer_id=ID, total_orders=COUNT, total_spend=MONEY, first_order_date=TIME, last_order_date=TIME),
+    sort_key=("customer_id",),
 )
 LIVE_CATEGORY_SALES = TableSpec(
     "live_category_sales",
     schema(date=DATE, category=TEXT, total_orders=COUNT, total_qty_sold=COUNT, total_revenue=MONEY),
+    sort_key=("date",),
 )
 
-_VERSION = schema(order_id=ID, change_id=ID, status=TEXT)
-DAILY_LEDGER = TableSpec("daily_ledger", extended(_VERSION, date=DATE, order_value=MONEY), sort_key=("order_id",))
+DAILY_LEDGER = TableSpec("daily_ledger", schema(date=DATE, order_id=ID, order_value=MONEY), ("date", "order_id"))
 CUSTOMER_LEDGER = TableSpec(
-    "customer_ledger", extended(_VERSION, customer_id=ID, order_ts=TIME, order_value=MONEY), sort_key=("order_id",)
+    "customer_ledger",
+    schema(customer_id=ID, order_id=ID, order_ts=TIME, order_value=MONEY),
+    sort_key=("customer_id", "order_id"),
 )
 CATEGORY_LEDGER = TableSpec(
-    "category_ledger", extended(_VERSION, date=DATE, category=TEXT, units=COUNT, amount=MONEY), sort_key=("order_id",)
+    "category_ledger", schema(date=DATE, order_id=ID, category=TEXT, units=COUNT, amount=MONEY), ("date", "order_id")
 )
+_VERSION = extended(ORDERS, change_id=ID)
 
 
 @dataclass(frozen=True)
 class LiveMart:
     """A stored mart whose rows for one value of `key` depend only on the orders with that value.
 
-    `sum_lines` reduces order lines to the few rows per order that the ledger keeps, and `summarize` turns the ledger
-    rows of paid orders into rows of the mart.
+    `sum_lines` reduces order lines to the few rows per order that the ledger keeps for paid orders, and `summarize`
+    turns these into rows of the mart.
     """
 
-    table: Table
-    ledger: Table
+    table: Table | OverlaidTable
+    ledger: OverlaidTable
+    register: OverlaidTable
     key: str
     lines: DataFrame
     sum_lines: Callable[[DataFrame], DataFrame]
@@ -61,38 +67,58 @@ class LiveMart:
     def refresh(self, feed: DataFrame) -> None:
         """Take in rows of the order feed. Rows that were taken in before, or are outdated, change nothing."""
         with scratch_scope(self.table.spark):
-            versions = newest_versions(feed)
-            self.apply(materialize(versions) if self.table.exists() else versions)
-
-    def apply(self, versions: DataFrame) -> None:
-        """`refresh` from `newest_versions`, which an existing mart reads more than once."""
-        dated = versions.withColumn("date", day_of("order_ts"))
-        if self.table.exists():
-            self._update(dated)
-        else:
-            self.ledger.replace(dated.join(self.sum_lines(self.lines), "order_id", "left"))
-            self.table.replace(self.summarize(paid(self.ledger.read())))
+            self.apply(materialize(order_news(feed)))
 
-    def _update(self, versions: DataFrame) -> None:
-        """Recompute the former and the new key of every order that has changed.
+    def apply(self, news: DataFrame) -> None:
+        """`refresh` from stored `order_news`.
 
-        The mart is published before the ledger. After a stop between the two, the same versions still count as new, so
-        applying them again finds the same keys, including those that an order has moved away from.
+        The register is published last. After a stop before that, the same versions still count as new, so applying
+        them again finds the same keys, including those that an order has moved away from.
         """
-        offered, ledger = KeySet(versions, "order_id"), self.ledger.read()
-        known = offered.candidates(ledger).groupBy("order_id")
-        # An order's rows in the ledger all have the same version and key.
-        former = known.agg(F.max("change_id").alias("change_id"), F.max(self.key).alias("former_key"))
-        sums = self.sum_lines(offered.candidates(self.lines))
-        changed = materialize(newer_than(versions, former).join(sums, "order_id", "left"))
-
-        both_keys = F.array_compact(F.array(self.key, "former_key"))
-        touched_rows = materialize(changed.select(F.explode(both_keys).alias(self.key)).distinct())
-        touched = KeySet(touched_rows, self.key)
-        unchanged = touched.candidates(ledger).join(changed, "order_id", "left_anti")
-        recomputed = self.summarize(paid(stack([unchanged, changed])))
-        replace_keys(self.table, touched, recomputed.join(touched_rows, self.key, "left_semi"))
-        upsert(self.ledger, "order_id", changed)
+        if self.register.exists():
+            self._update(news)
+        else:
+            orders = news.where(F.isnotnull("change_id"))
+            self.ledger.replace(self._sales(orders, self.lines))
+            self.table.replace(self.summarize(self.ledger.read()))
+            self.register.replace(orders)
+
+    def _update(self, news: DataFrame) -> None:
+        """Recompute the former and the new key of every order that has a newer version or new lines."""
+        version = F.struct(*_VERSION.names)
+        known = KeySet(news, "order_id").candidates(self.register.read()).select("order_id", version.alias("former"))
+        is_newer = F.coalesce(F.col("change_id") > F.col("former.change_id"), F.isnotnull("change_id"))
+        compared = news.join(known, "order_id", "left").where(is_newer | (F.col("has_lines") & F.isnotnull("former")))
+        now = F.when(is_newer, version).otherwise(F.col("former"))
+        changed = materialize(compared.select("former", now.alias("now")))
+
+        orders = changed.select("now.*")
+        ids = KeySet(orders, "order_id")
+        if ids.is_empty:
+            return
+        self.ledger.replace_keys(ids, materialize(self._sales(orders, ids.candidates(self.lines))))
+        keys = materialize(_dated(orders.union(changed.select("former.*"))).select(self.key).dropna().distinct())
+        touched = KeySet(keys, self.key)
+        rows = materialize(self.summarize(touched.candidates(self.ledger.read())).join(keys, self.key, "left_semi"))
+        if isinstance(self.table, OverlaidTable):
+            self.table.replace_keys(touched, rows)
+        else:
+            replace_keys(self.table, touched, rows)
+        self.register.replace_keys(ids, orders)
+
+    def _sales(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
+        return _dated(paid(orders)).join(self.sum_lines(lines), "order_id", "left")
+
+
+def order_news(events: DataFrame) -> DataFrame:
+    """Per order: its newest version among `events`, or nulls, and whether it `has_lines` that are new.
+
+    Events are rows of the order feed, or rows with only an `order_id`, which tell of a new line.
+    """
+    version = F.struct(*(name for name in CURRENT_ORDERS.schema.names if name != "order_id"))
+    newest, has_lines = F.max_by(version, "change_id"), F.bool_or(F.isnull("change_id"))
+    news = events.groupBy("order_id").agg(newest.alias("newest"), has_lines.alias("has_lines"))
+    return news.select("order_id", "newest.*", "has_lines").withColumn("order_ts", whole_seconds("order_ts"))
 
 
 def live_sales_daily(warehouse: Warehouse, lines: DataFrame) -> LiveMart:
@@ -102,7 +128,7 @@ def live_sales_daily(warehouse: Warehouse, lines: DataFrame) -> LiveMart:
         by_day = sales.where(F.isnotnull("order_value")).groupBy("date")
         return by_day.agg(F.count("*").alias("total_orders"), total("order_value").alias("total_revenue"))
 
-    tables = map(warehouse.table, (LIVE_SALES_DAILY, DAILY_LEDGER))
+    tables = warehouse.table(LIVE_SALES_DAILY), *_books(warehouse, DAILY_LEDGER)
     return LiveMart(*tables, "date", lines, order_values, summarize)
 
 
@@ -118,7 +144,7 @@ def live_customer_figures(warehouse: Warehouse, lines: DataFrame, customers: Dat
         )
         return with_default_figures(customers.select("customer_id").join(figures, "customer_id", "left"))
 
-    tables = map(warehouse.table, (LIVE_CUSTOMER_FIGURES, CUSTOMER_LEDGER))
+    tables = OverlaidTable(warehouse, LIVE_CUSTOMER_FIGURES, "customer_id"), *_books(warehouse, CUSTOMER_LEDGER)
     return LiveMart(*tables, "customer_id", lines, order_values, summarize)
 
 
@@ -133,7 +159,7 @@ def live_category_sales(warehouse: Warehouse, lines: DataFrame, products: DataFr
             total("amount").alias("total_revenue"),
         )
 
-    tables = map(warehouse.table, (LIVE_CATEGORY_SALES, CATEGORY_LEDGER))
+    tables = warehouse.table(LIVE_CATEGORY_SALES), *_books(warehouse, CATEGORY_LEDGER)
     return LiveMart(*tables, "date", lines, lambda some_lines: order_category_sums(some_lines, products), summarize)
 
 
@@ -148,3 +174,12 @@ def with_change_kind(before: DataFrame, after: DataFrame, key: str) -> DataFrame
     )
     compared = before.select(key, figures.alias("before")).join(after.select(key, figures.alias("after")), key, "full")
     return compared.select(key, "after.*", kind.alias("change_kind"))
+
+
+def _books(warehouse: Warehouse, ledger: TableSpec) -> list[OverlaidTable]:
+    register = TableSpec(ledger.name.replace("ledger", "register"), _VERSION, sort_key=("order_id",))
+    return [OverlaidTable(warehouse, spec, "order_id") for spec in (ledger, register)]
+
+
+def _dated(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("date", day_of("order_ts"))

@@ -55,26 +55,21 @@ def customer_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def start_product_history(history: Table, products: DataFrame, as_of: date) -> None:
     """Store a first open version of each product. An id with several rows has no one true state and is left out."""
-    single = (
-        products.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.count("*").alias("copies"), *(F.max(column).alias(column) for column in _PRODUCT_VALUES))
-        .where(F.col("copies") == 1)
-    )
-    history.replace(_opened(single, as_of))
+    history.replace(_opened(_states(products).where("is_single"), as_of))
 
 
 def merge_product_snapshot(history: Table, products: DataFrame, as_of: date) -> None:
     """Record the snapshot `products` of the day `as_of`, which must not precede earlier snapshots.
 
     Changed and vanished products have their open version closed; changed and new ones get a version opened. A version
-    that would be closed on its own first day is dropped instead, so a corrected snapshot can be merged again.
+    that would be closed on its own first day is dropped instead, so a corrected snapshot can be merged again. An id
+    with several rows has no one true state, so its history stays as it is.
     """
     stored = history.read_or_empty()
     before = stored.where(F.isnull("valid_to")).select("product_id", F.struct(*_PRODUCT_VALUES).alias("before"))
-    after = products.select("product_id", F.struct(*_PRODUCT_VALUES).alias("after"))
+    after = _states(products).select("product_id", "is_single", F.struct(*_PRODUCT_VALUES).alias("after"))
     with scratch_scope(history.spark):
-        compared = before.join(after, "product_id", "full")
+        compared = before.join(after, "product_id", "full").where(~F.col("is_single").eqNullSafe(False))
         changes = materialize(compared.where(~F.col("before").eqNullSafe(F.col("after"))).drop("before"))
         changed = KeySet(changes, "product_id")
         closed = (
@@ -116,5 +111,12 @@ def sales_by_category_then_and_now(history: DataFrame, orders: DataFrame, lines:
     )
 
 
+def _states(products: DataFrame) -> DataFrame:
+    """One row per id, whose values count only if it `is_single`."""
+    values = (F.max(column).alias(column) for column in _PRODUCT_VALUES)
+    by_id = products.where(F.isnotnull("product_id")).groupBy("product_id")
+    return by_id.agg((F.count("*") == 1).alias("is_single"), *values)
+
+
 def _opened(products: DataFrame, as_of: date) -> DataFrame:
     return products.withColumns({"valid_from": F.lit(as_of), "valid_to": F.lit(None).cast(DATE)})

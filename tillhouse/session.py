@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs run best under."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -7,11 +10,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting once every partition of the smaller side has proved to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Two streams keep a row of state per order, which belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -24,3 +22,19 @@ def start_session(name: str = "tillhouse") -> SparkSession:
     for setting, value in RECOMMENDED_SETTINGS.items():
         spark.conf.set(setting, given.get(setting, value))
     return spark
+
+
+@contextmanager
+def with_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings within the block."""
+    before = {setting: spark.conf.get(setting, None) for setting in values}
+    for setting, value in values.items():
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        for setting, value in before.items():
+            if value is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, value)

@@ -1,14 +1,25 @@
 """Running a stream into warehouse tables."""
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.compaction import merge_small_files
+from tillhouse.session import with_settings
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Table
 
+# Some streams keep a row of state per order, which belongs on disk rather than on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
 
 def keep_current(
     tables: Sequence[Table],
@@ -34,4 +45,8 @@ def keep_current(
 
     writer = stream.writeStream.foreachBatch(take).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{result.root}/checkpoint")
+    # A stream copies the session's settings as it starts. Whatever the cluster itself sets wins.
+    given = stream.sparkSession.sparkContext.getConf()
+    state_store = {setting: given.get(setting, value) for setting, value in STATE_ON_DISK.items()}
+    with _starting, with_settings(stream.sparkSession, state_store):
+        return writer.start(checkpointLocation=f"{result.root}/checkpoint")

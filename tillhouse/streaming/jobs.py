@@ -1,11 +1,17 @@
 """The streams, connected to the tables of a data folder. Each is started with a warehouse, that folder and `every`."""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.changes.marts import LIVE_CATEGORY_SALES, LIVE_SALES_DAILY, live_category_sales, live_sales_daily
+from tillhouse.changes.marts import (
+    LIVE_CATEGORY_SALES,
+    LIVE_SALES_DAILY,
+    LiveMart,
+    live_category_sales,
+    live_sales_daily,
+)
 from tillhouse.changes.versions import CURRENT_ORDERS
 from tillhouse.models.staging import clean_products
 from tillhouse.sources.inputs import read_input, read_inputs, stream_input
@@ -24,27 +30,31 @@ def _reading(start: Callable[..., StreamingQuery], *tables: str) -> StreamJob:
     return job
 
 
-def _sales_daily(warehouse: Warehouse, data_dir: str, every: str | None = None) -> StreamingQuery:
-    mart = live_sales_daily(warehouse, read_input(warehouse.spark, data_dir, "src_order_items"))
-    return orders.follow_with_mart(mart, _feed(warehouse, data_dir), every)
+def _following(open_mart: Callable[[Warehouse, str], LiveMart]) -> StreamJob:
+    """A job that keeps a live mart current with the folder's order feed and lines."""
 
+    def job(warehouse: Warehouse, data_dir: str, every: str | None = None) -> StreamingQuery:
+        streams = (stream_input(warehouse.spark, data_dir, name) for name in ("order_feed", "src_order_items"))
+        return orders.follow_with_mart(partial(open_mart, warehouse, data_dir), *streams, every)
 
-def _category_sales(warehouse: Warehouse, data_dir: str, every: str | None = None) -> StreamingQuery:
-    lines, products = read_inputs(warehouse.spark, data_dir, "src_order_items", "src_products")
-    mart = live_category_sales(warehouse, lines, clean_products(products))
-    return orders.follow_with_mart(mart, _feed(warehouse, data_dir), every)
+    return job
 
 
-def _feed(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    return stream_input(warehouse.spark, data_dir, "order_feed")
+def _sales_daily(warehouse: Warehouse, data_dir: str) -> LiveMart:
+    return live_sales_daily(warehouse, read_input(warehouse.spark, data_dir, "src_order_items"))
+
+
+def _category_sales(warehouse: Warehouse, data_dir: str) -> LiveMart:
+    lines, products = read_inputs(warehouse.spark, data_dir, "src_order_items", "src_products")
+    return live_category_sales(warehouse, lines, clean_products(products))
 
 
 # Each stream, under the name of the table that it keeps current.
 STREAMS: dict[str, StreamJob] = {
     orders.DELIVERED_ORDERS.name: _reading(orders.load_deliveries, "order_feed"),
     CURRENT_ORDERS.name: _reading(orders.upsert_orders, "order_feed"),
-    LIVE_SALES_DAILY.name: _sales_daily,
-    LIVE_CATEGORY_SALES.name: _category_sales,
+    LIVE_SALES_DAILY.name: _following(_sales_daily),
+    LIVE_CATEGORY_SALES.name: _following(_category_sales),
     orders.ORDER_TOTALS.name: _reading(orders.total_orders, "src_orders", "raw_order_items"),
     counts.HOURLY_STATUS_COUNTS.name: _reading(counts.count_status_changes, "order_feed"),
     counts.SIGNUP_GATE.name: _reading(counts.gate_signups, "customer_signups"),

@@ -1,5 +1,6 @@
 """Streams that load orders and keep their totals."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.changes.deliveries import follow_cursor, offered_orders
-from tillhouse.changes.marts import LiveMart
+from tillhouse.changes.marts import LiveMart, order_news
 from tillhouse.changes.versions import CURRENT_ORDERS, apply_versions, newest_versions
 from tillhouse.functions.dates import with_whole_seconds
 from tillhouse.functions.money import line_amount, total_or_zero
@@ -57,9 +58,16 @@ def upsert_orders(warehouse: Warehouse, feed: DataFrame, every: str | None = Non
     return keep_current([table], feed, partial(apply_versions, table), reduce=newest_versions, every=every)
 
 
-def follow_with_mart(mart: LiveMart, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep a live mart current as orders are placed, paid, moved and cancelled."""
-    return keep_current([mart.table, mart.ledger], feed, mart.apply, reduce=newest_versions, every=every)
+def follow_with_mart(
+    open_mart: Callable[[], LiveMart], feed: DataFrame, lines: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Keep a live mart current as orders are placed, paid, moved and cancelled, and as their `lines` arrive.
+
+    The mart is opened anew for each batch, so that it sees all lines so far, whether they came before or after.
+    """
+    mart, events = open_mart(), stack([feed, lines.select("order_id")])
+    tables = [mart.table, mart.ledger.changes, mart.register.changes]
+    return keep_current(tables, events, lambda news: open_mart().apply(news), reduce=order_news, every=every)
 
 
 def total_orders(warehouse: Warehouse, orders: DataFrame, lines: DataFrame, every: str | None = None) -> StreamingQuery:
