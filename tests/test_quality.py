@@ -115,3 +115,9 @@ def test_freshness_allows_for_a_daily_load(spark, newest, waiting, status):
     source = loaded.union(frame(spark, CUSTOMERS, [(6, "Ed", "ed@example.com", newest)]))
     report = monitoring.freshness(source, loaded, "created_at")
     assert_rows(report.select("waiting_rows", "status"), [(waiting, status)])
+
+
+def test_a_raw_row_from_the_future_hides_no_outage(spark):
+    loaded = frame(spark, CUSTOMERS, [*small_shop.CUSTOMERS, (7, "Flo", "flo@example.com", "2099-01-01")])
+    source = frame(spark, CUSTOMERS, [*small_shop.CUSTOMERS, (6, "Ed", "ed@example.com", "2024-06-01")])
+    assert_rows(monitoring.freshness(source, loaded, "created_at"), [("2024-06-01", "2024-01-01", 1, "stale")])

@@ -29,9 +29,13 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def freshness(source: DataFrame, raw: DataFrame, column: str) -> DataFrame:
-    """One row: how far the newest time in a raw table's `column` lies behind the source's, and the rows in between."""
-    loaded_until = literal(raw.agg(F.max(whole_seconds(column))).first()[0]).cast(TIME)
+    """One row: how far the newest time in a raw table's `column` lies behind the source's, and the rows in between.
+
+    A raw time beyond the source's newest cannot have been loaded from it, and is ignored so that it hides no outage.
+    """
     time = whole_seconds(column)
+    source_until = literal(source.agg(F.max(time)).first()[0]).cast(TIME)
+    loaded_until = literal(raw.where(time <= source_until).agg(F.max(time)).first()[0]).cast(TIME)
     waiting = F.count_if(loaded_until.isNull() | (time > loaded_until))
     is_within_limit = F.max(time) <= loaded_until + STALE_AFTER
     return source.agg(

@@ -4,8 +4,9 @@ WITH times AS (
     UNION ALL SELECT 'orders', true, date_trunc('second', order_ts) FROM src_orders
     UNION ALL SELECT 'orders', false, date_trunc('second', order_ts) FROM raw_orders
 ), newest AS (
-    SELECT entity, max(time) FILTER (in_source) AS source_until, max(time) FILTER (NOT in_source) AS loaded_until
-    FROM (VALUES ('customers'), ('orders')) AS entities (entity) LEFT JOIN times USING (entity)
+    SELECT entity, max(horizon) AS source_until, max(time) FILTER (NOT in_source AND time <= horizon) AS loaded_until
+    FROM (VALUES ('customers'), ('orders')) AS entities (entity)
+    LEFT JOIN (SELECT *, max(time) FILTER (in_source) OVER (PARTITION BY entity) AS horizon FROM times) USING (entity)
     GROUP BY entity
 )
 SELECT

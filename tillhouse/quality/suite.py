@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import stack
-from tillhouse.schemas import INTEGER, STATUSES, TEXT, schema
+from tillhouse.schemas import ID, INTEGER, STATUSES, TEXT, schema
 from tillhouse.sources.literals import literal_rows
 
 
@@ -43,10 +43,10 @@ DECLARED_TESTS = (
 
 # Each kind of test, as an aggregate over a column's distinct values.
 _FAILURES = {
-    "unique": "count_if(value IS NOT NULL AND occurrences > 1)",
-    "not_null": "sum(occurrences) FILTER (WHERE value IS NULL)",
+    "unique": "count_if(NOT is_null AND occurrences > 1)",
+    "not_null": "sum(occurrences) FILTER (WHERE is_null)",
     "accepted_values": "count_if(is_unexpected)",
-    "relationships": "sum(occurrences) FILTER (WHERE value IS NOT NULL AND NOT has_parent)",
+    "relationships": "sum(occurrences) FILTER (WHERE NOT is_null AND NOT has_parent)",
 }
 _TESTS = schema(entry=INTEGER, model=TEXT, column_name=TEXT, test=TEXT)
 
@@ -63,12 +63,13 @@ def run_suite(models: Mapping[str, DataFrame], suite: Sequence[ColumnTests] = DE
     """One row per test, passed or not. `failures` is the length of the list that `checks` would give for it."""
     outcomes = (
         _tested_values(models, suite)
-        .groupBy("entry", "value")
+        .groupBy("entry", "number", "text")
         .agg(
             F.count_if(~F.col("is_parent")).alias("occurrences"),
             F.bool_or("is_parent").alias("has_parent"),
             F.bool_or("is_unexpected").alias("is_unexpected"),
         )
+        .withColumn("is_null", F.isnull("number") & F.isnull("text"))
         .groupBy("entry")
         .agg(*(F.expr(failures).alias(test) for test, failures in _FAILURES.items()))
         .unpivot("entry", list(_FAILURES), "test", "failures")
@@ -95,16 +96,21 @@ def _tested_values(models: Mapping[str, DataFrame], suite: Sequence[ColumnTests]
     """Every value that can bear on an `entry` of the suite, from a single pass over each model."""
     wanted = defaultdict(list)
     for entry, tests in enumerate(suite):
-        column = F.col(tests.column)
+        column, nothing = F.col(tests.column), F.lit(None)
+        # Most values are ids, which are far cheaper to shuffle and count as numbers.
+        typed = (column, nothing) if models[tests.model].schema[tests.column].dataType == ID else (nothing, column)
         is_unexpected = ~column.isin(*tests.accepted_values) if tests.accepted_values else False
         matters = F.lit(True) if tests.unique or tests.relationships else column.isNull() | is_unexpected
-        wanted[tests.model].append(F.when(matters, _value(entry, column, is_unexpected=is_unexpected)))
+        wanted[tests.model].append(F.when(matters, _value(entry, *typed, is_unexpected=is_unexpected)))
         if tests.relationships:
-            wanted[tests.relationships].append(_value(entry, column, is_parent=True))
+            wanted[tests.relationships].append(_value(entry, *typed, is_parent=True))
     values = stack(models[model].select(F.inline(F.array(*structs))) for model, structs in wanted.items())
     return values.where(F.isnotnull("entry"))
 
 
-def _value(entry: int, column: Column, is_parent: bool = False, is_unexpected: Column | bool = False) -> Column:
-    fields = {"entry": entry, "value": column.cast(TEXT), "is_parent": is_parent, "is_unexpected": is_unexpected}
+def _value(
+    entry: int, number: Column, text: Column, is_parent: bool = False, is_unexpected: Column | bool = False
+) -> Column:
+    fields = {"entry": entry, "number": number.cast(ID), "text": text.cast(TEXT)}
+    fields |= {"is_parent": is_parent, "is_unexpected": is_unexpected}
     return F.struct(*(F.lit(field).alias(name) for name, field in fields.items()))
