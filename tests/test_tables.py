@@ -170,10 +170,14 @@ def test_a_scratch_scope_deletes_all_but_what_it_is_told_to_keep(spark, notes):
     assert_rows(kept, OLD)
 
 
-def test_scratch_data_lies_in_the_shared_checkpoint_folder(spark):
-    path = scratch_path(spark)
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in path
+def test_scratch_data_lies_in_the_shared_checkpoint_folder(spark, tmp_path):
+    with patch.object(type(spark.conf), "get", return_value=str(tmp_path)):
+        assert scratch_path(spark).startswith(f"file://{tmp_path}/")
+
+
+def test_a_local_session_keeps_its_own_checkpoint_setting(spark):
+    scratch_path(spark)
+    assert spark.sparkContext.getCheckpointDir() is None or spark.conf.get("spark.checkpoint.dir", None)
 
 
 def test_a_cluster_must_name_its_checkpoint_folder(spark):

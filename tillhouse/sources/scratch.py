@@ -4,7 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +55,10 @@ def _application_folder(spark: SparkSession) -> Folder:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        shared = tempfile.mkdtemp(prefix="tillhouse-")
-        context.setCheckpointDir(shared)
+        shared = _local_folder()
     return Folder(spark, f"{shared}/tillhouse-{context.applicationId}")
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="tillhouse-")
