@@ -3,18 +3,23 @@
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import pytest
 
+from tests.odd_shop import odd_tables
 from tests.small_shop import CATEGORY_SALES, CUSTOMERS, DAILY_SALES, JOINED, LINES, ORDERS
-from tests.support import Stop, assert_rows, reopened
+from tests.support import Stop, assert_rows, frame, reopened, stopping_after
 from tillhouse.loads.cursor import Cursor, orders_cursor
+from tillhouse.loads.incremental import load_new_orders
 from tillhouse.loads.raw import full_refresh
 from tillhouse.models.marts import MARTS
+from tillhouse.models.staging import staging_layer
 from tillhouse.plans import build
 from tillhouse.plans.daily import BLOCKED, FAILED, OK, DataRejected, LoadPolicy, RunFailed, run_daily
-from tillhouse.schemas import RAW_CUSTOMERS, SALES_BY_CATEGORY, SALES_DAILY
+from tillhouse.schemas import RAW_CUSTOMERS, RAW_TABLES, SALES_BY_CATEGORY, SALES_DAILY
 from tillhouse.sources.shop import FolderShop
 from tillhouse.sources.warehouse import Warehouse
 
@@ -103,3 +108,34 @@ def test_a_mart_that_fails_keeps_its_table_and_does_not_hold_up_the_others(make_
         build.build_models(reopened(warehouse))
     assert_rows(warehouse.read(SALES_BY_CATEGORY), CATEGORY_SALES)
     assert_rows(warehouse.read(SALES_DAILY), DAILY_SALES[1:])
+
+
+@pytest.mark.parametrize("publications", [1, 2])
+def test_an_order_that_the_shop_deleted_leaves_no_lines_behind(spark, make_shop, warehouse, first_run, publications):
+    shop = make_shop(orders=ORDERS[:3] + ORDERS[4:], order_items=[line for line in LINES if line[0] != 13])
+    with stopping_after(publications), pytest.raises(Stop):
+        load_new_orders(shop, reopened(warehouse), lookback_days=7, with_lines=True)
+    steps = run_daily(spark, shop, warehouse.root, LoadPolicy(lookback_days=7, new_lines_only=True))
+    assert [step.row_count for step in steps if step.name.startswith("raw_order")] == [len(ORDERS) - 1, len(LINES) - 1]
+
+
+def test_a_run_reports_the_storage_that_nobody_reads(spark, make_shop, warehouse, caplog):
+    leftover = Path(warehouse.root) / RAW_CUSTOMERS.name / "data" / "failed"
+    leftover.mkdir(parents=True)
+    (leftover / "part").write_text("12345")
+    run_daily(spark, make_shop(), warehouse.root)
+    assert "5 bytes in 1 folders" in caplog.text and leftover.exists()
+
+
+def test_another_session_follows_later_runs_by_name(spark, make_shop, warehouse, first_run):
+    namespace, reader = f"shop_{uuid4().hex}", spark.newSession()
+    build.publish_by_name(warehouse, namespace)
+    assert_rows(reader.sql(f"SELECT * FROM {namespace}.dm_sales_daily"), DAILY_SALES)
+    run_daily(spark, make_shop(**NEXT_DAY), warehouse.root)
+    assert_rows(reader.sql(f"SELECT * FROM {namespace}.dm_sales_daily"), NEXT_DAILY_SALES)
+
+    later, odd = reopened(warehouse), odd_tables(seed=2)
+    for spec in RAW_TABLES.values():
+        later.table(spec).append(frame(spark, spec.schema, odd[spec.name]))
+    for name, rows in staging_layer(later.raw_layer()).items():
+        assert_rows(reader.table(f"{namespace}.{name}"), rows.collect())

@@ -8,10 +8,12 @@ from pyspark.errors import AnalysisException
 
 from tests.small_shop import CUSTOMERS, JOINED, LINES, LOADED_ORDERS, ORDERS
 from tests.support import Stop, assert_rows, files_of, plan_of, reopened, stopping_after, stored_keys
+from tillhouse.functions.dates import on_days
 from tillhouse.loads import housekeeping, incremental, raw
 from tillhouse.loads.cursor import orders_cursor
 from tillhouse.operators import compaction
-from tillhouse.schemas import LOAD_STATE, RAW_CUSTOMERS, RAW_ORDER_ITEMS, RAW_ORDERS, RAW_TABLES
+from tillhouse.schemas import LOAD_STATE, RAW_CUSTOMERS, RAW_ORDER_ITEMS, RAW_ORDERS, RAW_TABLES, TableSpec
+from tillhouse.sources.table import MissingTable
 
 FIRST_CURSOR = datetime(2024, 3, 3, 10, 0, 0, 500_000)
 TIED = (16, 1, "2024-03-03 10:00:00.5", "new")
@@ -180,3 +182,25 @@ def test_compacting_keeps_the_row_furthest_in_an_orders_life(make_shop, warehous
         housekeeping.compact_orders(warehouse)
         assert_rows(warehouse.read(RAW_ORDERS), [*LOADED_ORDERS[:2], repeats[1], *LOADED_ORDERS[3:]])
     assert all(keys == sorted(keys) for keys in stored_keys(warehouse.table(RAW_ORDERS)))
+
+
+def test_the_days_of_a_repair_reach_the_scan(loaded):
+    chosen = loaded.read(RAW_ORDERS).where(on_days("order_ts", [date(2024, 3, 3), date(2024, 3, 1), date(2024, 2, 29)]))
+    assert_rows(chosen, LOADED_ORDERS[:2] + LOADED_ORDERS[4:])
+    pushed = "Or(And(GreaterThanOrEqual(order_ts,2024-02-29T00:00),LessThanOrEqual(order_ts,2024-03-01T23:59"
+    assert pushed in plan_of(chosen)
+
+
+def test_a_query_replaces_any_existing_table_by_column_name_or_not_at_all(spark, make_shop, warehouse):
+    old = spark.sql("SELECT 'old' AS label, TIMESTAMP_NTZ '2020-01-01' AS latest, 1L AS total")
+    warehouse.publish(TableSpec("summary", old.schema), old)
+    shop, later = make_shop(), reopened(warehouse)
+    with pytest.raises(AnalysisException):
+        raw.load_from_query(shop, later, "SELECT 'lacks columns' AS label", "summary")
+    assert_rows(later.existing_table("summary").read(), old.collect())
+
+    query = "WITH o AS (FROM Orders) SELECT int(count(*)) AS total, max(order_ts) AS latest, '{all}' AS label FROM o;"
+    raw.load_from_query(shop, later, query, "summary")
+    assert_rows(later.existing_table("summary").read(), [("{all}", "2024-03-03 10:00:00", 6)])
+    with pytest.raises(MissingTable):
+        raw.load_from_query(shop, later, query, "unknown")

@@ -36,6 +36,8 @@ _POSITIONALS = {
     "job": dict(choices=STREAMS),
     "chart": dict(choices=CHARTS),
     "name": dict(choices=QUERIES, metavar="name", help="one of: %(choices)s"),
+    "target": dict(help="the name of a table of the warehouse"),
+    "namespace": dict(help="the catalog's database for the views"),
     "statement": dict(help="a Spark SQL query"),
 }
 _OPTIONS = {
@@ -50,6 +52,7 @@ _OPTIONS = {
     "random_seed": dict(type=int, default=ShopRecipe.seed, help="equal seeds make equal shops"),
     "reload_orders": dict(action="store_true", help="replace the raw orders instead of appending the new ones"),
     "new_lines_only": dict(action="store_true", help="load the lines of new orders instead of all lines"),
+    "rebuild": dict(action="store_true", help="start from a full build, as needed after any other job changed orders"),
     "with_lines": dict(action="store_true", help="load the lines of these orders too"),
     "lookback_days": dict(type=int, help="also reload this many days before the cursor"),
     "start_date": dict(type=date.fromisoformat, help="the first day to reload"),

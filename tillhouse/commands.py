@@ -16,8 +16,9 @@ from tillhouse.models import dashboards
 from tillhouse.models.marts import MARTS
 from tillhouse.models.staging import clean_products, staging_layer
 from tillhouse.operators.grouping import count_copies, labelled, stack
-from tillhouse.plans.build import build_models, describe_models, open_views
+from tillhouse.plans.build import build_models, describe_models, open_views, publish_by_name
 from tillhouse.plans.daily import LoadPolicy, report_frame, run_daily
+from tillhouse.plans.maintenance import MART_LEDGER, MartUpkeep
 from tillhouse.plans.seed import ShopRecipe, seed_if_empty
 from tillhouse.quality import constraints
 from tillhouse.quality.quarantine import outcome_counts, screen
@@ -71,6 +72,12 @@ def refresh(source: Shop, warehouse: Warehouse, table: str, now: datetime) -> No
     raw.full_refresh(source, warehouse, table, defaults={"created_at": now})
 
 
+@command
+def load_query(source: Shop, warehouse: Warehouse, target: str, statement: str) -> None:
+    """Replace an existing table with the result of a query over the shop's customers, products, orders, order_items."""
+    raw.load_from_query(source, warehouse, statement, target)
+
+
 @command
 def load_orders(source: Shop, warehouse: Warehouse, with_lines: bool, lookback_days: int | None) -> None:
     """Load the orders that are newer than the cursor, and advance it."""
@@ -131,6 +138,22 @@ def build(warehouse: Warehouse) -> DataFrame:
     return describe_models(build_models(warehouse))
 
 
+@command
+def maintain(source: Shop, warehouse: Warehouse, lookback_days: int | None, rebuild: bool) -> None:
+    """Load with a lookback, by default of seven days, and update the marts for just what changed."""
+    upkeep = MartUpkeep(warehouse)
+    if rebuild or not warehouse.table(MART_LEDGER).exists():
+        upkeep.rebuild()
+    upkeep.load(source, 7 if lookback_days is None else lookback_days)
+    upkeep.update()
+
+
+@command
+def publish(namespace: str, warehouse: Warehouse) -> None:
+    """Make the raw tables, staging views and marts queryable by name in the catalog, now and after each later load."""
+    publish_by_name(warehouse, namespace)
+
+
 @command
 def test(warehouse: Warehouse) -> None:
     """Run the data tests on the published models."""

@@ -4,7 +4,9 @@ from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse import schemas
 from tillhouse.functions.dates import timestamp
 from tillhouse.loads import housekeeping, incremental, raw, registration
 from tillhouse.loads.cursor import orders_cursor
@@ -13,6 +15,20 @@ from tillhouse.sources.inputs import input_path, read_input
 from tillhouse.sources.shop import FolderShop
 from tillhouse.sources.warehouse import Warehouse, sandbox
 
+_UNSUMMED = {"email": schemas.TEXT, "line_count": schemas.COUNT, "order_value": schemas.MONEY}
+_ORDER_TOTALS = schemas.TableSpec(
+    "order_totals", schemas.schema(order_id=schemas.ID, order_ts=schemas.TIME, status=schemas.TEXT, **_UNSUMMED)
+)
+# Customers are joined first, straight from a shuffle, where adaptive execution can split the guest account's orders.
+_TOTALS_PER_ORDER = """
+    SELECT coalesce(amount, 0) AS order_value, coalesce(lines, 0) AS line_count, email, status, order_ts, order_id
+    FROM orders
+    LEFT JOIN customers USING (customer_id)
+    LEFT JOIN (
+        SELECT order_id, count(*) AS lines, sum(qty * item_price) AS amount FROM order_items GROUP BY order_id
+    ) USING (order_id)
+"""
+
 
 def ensure_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete a warehouse that has only customers and orders, and describe its four raw tables."""
@@ -48,6 +64,15 @@ def full_refresh_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(RAW_ORDER_ITEMS)
 
 
+def full_load_from_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of order totals, first filled from the raw orders, after being replaced with a query over the source."""
+    warehouse = sandbox(spark, data_dir)
+    unsummed = read_input(spark, data_dir, "raw_orders").withColumns(dict.fromkeys(_UNSUMMED, F.lit(None)))
+    warehouse.publish(_ORDER_TOTALS, unsummed)
+    raw.load_from_query(FolderShop(spark, data_dir), warehouse, _TOTALS_PER_ORDER, _ORDER_TOTALS.name)
+    return warehouse.read(_ORDER_TOTALS)
+
+
 def incremental_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw orders after a cursor load, each row with the cursor that the load saved."""
     warehouse = sandbox(spark, data_dir, RAW_ORDERS, LOAD_STATE)

@@ -1,6 +1,7 @@
 """Creating the raw tables, and replacing one in full."""
 
 import logging
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillhouse.concurrency import results_of
 from tillhouse.functions.dates import literal, with_whole_seconds
 from tillhouse.operators.grouping import labelled, stack, summary_rows
-from tillhouse.schemas import RAW_TABLES, cast_to
+from tillhouse.schemas import RAW_TABLES, SHOP_TABLES, cast_to
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.table import Audit, Table
@@ -57,6 +58,22 @@ def full_refresh(
     log.info("replaced %s", spec.name)
 
 
+def load_from_query(shop: Shop, warehouse: Warehouse, query: str, target: str) -> None:
+    """Replace any existing table with the result of a Spark SQL `query`, as safely as `full_refresh` does.
+
+    The query reads the shop's tables as customers, products, orders and order_items. Its result is conformed to the
+    target's columns and types by name, so their order does not matter and further ones are ignored.
+    """
+    table = warehouse.existing_table(target)
+    with scratch_scope(warehouse.spark):
+        sources = {name: shop.read(name) for name in SHOP_TABLES if re.search(rf"\b{name}\b", query, re.IGNORECASE)}
+        named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in sources)
+        body = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        rows = warehouse.spark.sql(f"WITH {named} SELECT * FROM ({body}\n)" if sources else query, **sources)
+        table.replace(conform(rows, table.spec.schema))
+    log.info("replaced %s", target)
+
+
 def _describe(table: Table) -> DataFrame:
     stored = table.spark.read.parquet(*table.current().paths)
     columns = (

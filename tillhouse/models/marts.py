@@ -20,6 +20,9 @@ from tillhouse.models.sales import order_values, paid
 from tillhouse.operators.grouping import count_copies
 from tillhouse.operators.joins import skew_join
 from tillhouse.schemas import CUSTOMERS_ORDERS, SALES_BY_CATEGORY, SALES_DAILY, TableSpec
+from tillhouse.sources.scratch import materialize
+
+ORDER_VALUES = "order_values"
 
 
 def paid_orders_by_day(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -52,9 +55,14 @@ def product_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def sales_by_category(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Paid units and revenue per category. Categories without a paid line are absent."""
+    return category_totals(product_sales(orders, lines), products)
+
+
+def category_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The category mart, from `product_sales`."""
     catalogue = count_copies(products, "product_id", "category")
     return (
-        skew_join(catalogue, product_sales(orders, lines), "product_id", keys_like=products)
+        skew_join(catalogue, sales, "product_id", keys_like=products)
         .groupBy("category")
         .agg(
             F.sum(F.col("units") * F.col("copies")).alias("total_qty_sold"),
@@ -118,12 +126,18 @@ class Mart:
     revenue: str
 
     def compute(self, staging: Mapping[str, DataFrame]) -> DataFrame:
-        """The mart's rows, given the staging models by name."""
-        return self.function(*(staging[name] for name in self.inputs))
+        """The mart's rows, given the staging models by name, with or without what `with_order_values` adds."""
+        inputs = {ORDER_VALUES: staging["stg_order_items"], **staging}
+        return self.function(*(inputs[name] for name in self.inputs))
+
+
+def with_order_values(staging: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """`staging` with the stored sums of each order's lines, which two marts would otherwise each compute."""
+    return {**staging, ORDER_VALUES: materialize(order_values(staging["stg_order_items"]))}
 
 
 MARTS = (
-    Mart(SALES_DAILY, sales_daily, ("stg_orders", "stg_order_items"), "total_revenue"),
+    Mart(SALES_DAILY, sales_daily, ("stg_orders", ORDER_VALUES), "total_revenue"),
     Mart(SALES_BY_CATEGORY, sales_by_category, ("stg_orders", "stg_order_items", "stg_products"), "total_revenue"),
-    Mart(CUSTOMERS_ORDERS, customers_orders, ("stg_customers", "stg_orders", "stg_order_items"), "total_spend"),
+    Mart(CUSTOMERS_ORDERS, customers_orders, ("stg_customers", "stg_orders", ORDER_VALUES), "total_spend"),
 )

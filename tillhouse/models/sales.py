@@ -35,7 +35,12 @@ def paid(orders: DataFrame) -> DataFrame:
 
 
 def order_values(lines: DataFrame) -> DataFrame:
-    """`order_value` per order that has lines. Summing first shrinks the largest table and evens out huge orders."""
+    """`order_value` per order that has lines. Summing first shrinks the largest table and evens out huge orders.
+
+    Lines that are summed already pass through, so that several readers can share one stored sum.
+    """
+    if "order_value" in lines.columns:
+        return lines
     return lines.groupBy("order_id").agg(F.sum(line_amount()).alias("order_value"))
 
 

@@ -1,6 +1,7 @@
 """The staging layer: raw rows with cleaned values. No row is added, merged or dropped, so the data tests see all."""
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,18 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import whole_seconds
 from tillhouse.functions.text import clean_email
 
+_WHOLE_SECONDS = "{0} - make_dt_interval(0, 0, 0, extract(SECOND FROM {0}) % 1) AS {0}"
+# The columns of each staging model in SQL, for its view in the catalog.
+STAGING_COLUMNS = {
+    "customers": (
+        f"customer_id, trim(full_name) AS full_name, translate(trim(email), '{ascii_uppercase}', '{ascii_lowercase}') "
+        f"AS email, {_WHOLE_SECONDS.format('created_at')}"
+    ),
+    "products": "product_id, trim(name) AS name, trim(category) AS category, price",
+    "orders": f"order_id, customer_id, {_WHOLE_SECONDS.format('order_ts')}, status",
+    "order_items": "order_id, product_id, qty, item_price",
+}
+
 
 def clean_customers(raw_customers: DataFrame) -> DataFrame:
     """Trimmed names, trimmed lower-case emails and whole seconds. Customers whose emails collide stay separate."""

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import results_of
 from tillhouse.functions.money import total_or_zero
-from tillhouse.models.marts import MARTS, Mart
-from tillhouse.models.staging import staging_layer
+from tillhouse.models.marts import MARTS, Mart, with_order_values
+from tillhouse.models.staging import STAGING_COLUMNS, staging_layer
 from tillhouse.operators.grouping import labelled, stack
+from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.views import define_view, qualified
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -32,8 +34,21 @@ def publish_mart(warehouse: Warehouse, mart: Mart, staging: Mapping[str, DataFra
 def build_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Publish all seven models and return them by name. A mart that fails does not hold up the others."""
     staging = publish_staging(warehouse)
-    builds = {mart.spec.name: partial(publish_mart, warehouse, mart, staging) for mart in MARTS}
-    return staging | results_of(warehouse.spark, builds)
+    with scratch_scope(warehouse.spark):
+        inputs = with_order_values(staging)
+        builds = {mart.spec.name: partial(publish_mart, warehouse, mart, inputs) for mart in MARTS}
+        return staging | results_of(warehouse.spark, builds)
+
+
+def publish_by_name(warehouse: Warehouse, namespace: str) -> None:
+    """Let every session that shares the catalog query the raw tables, staging models and marts in `namespace`.
+
+    This is needed once. From then on each load and build repoints the views, and the staging views follow the raw ones.
+    """
+    warehouse.follow_in_catalog(namespace)
+    for name, columns in STAGING_COLUMNS.items():
+        raw = qualified(namespace, f"raw_{name}")
+        define_view(warehouse.spark, namespace, f"stg_{name}", f"SELECT {columns} FROM {raw}")
 
 
 def open_views(warehouse: Warehouse) -> None:

@@ -18,12 +18,14 @@ from tillhouse.concurrency import run_together
 from tillhouse.loads.cursor import orders_cursor
 from tillhouse.loads.incremental import load_new_order_items, reload_all_orders, store_new_orders
 from tillhouse.loads.raw import ensure_raw_tables, full_refresh
-from tillhouse.models.marts import MARTS, Mart
+from tillhouse.models.marts import MARTS, Mart, with_order_values
 from tillhouse.plans.build import mart_totals, publish_mart, publish_staging
 from tillhouse.quality import gate
 from tillhouse.quality.suite import SuiteFailed, require_passed, run_suite
 from tillhouse.schemas import COUNT, MONEY, RAW_CUSTOMERS, RAW_ORDER_ITEMS, RAW_TABLES, TEXT, schema
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.literals import literal_rows
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.shop import Shop, open_shop
 from tillhouse.sources.warehouse import Warehouse
 
@@ -102,6 +104,7 @@ class DailyRun:
         for stage in (self.load_raw_tables, self._save_cursor, self._apply_gate, self._build_models, self._test_models):
             if not self._has_failed():
                 stage()
+        self._report_retired()
         steps = list(self._steps.values())
         if self._errors:
             raise RunFailed(steps) from self._errors[0]
@@ -129,11 +132,20 @@ class DailyRun:
     def _build_models(self) -> None:
         staging = publish_staging(self._warehouse)
         self._models.update(staging)
-        self._take({mart.spec.name: partial(self._build, mart, staging) for mart in MARTS})
+        with scratch_scope(self._warehouse.spark):
+            # Should the shared sums fail, each mart tries by itself and reports its own failure.
+            shared = run_together(self._warehouse.spark, {"sums": partial(with_order_values, staging)})["sums"]
+            inputs = staging if shared.exception() else shared.result()
+            self._take({mart.spec.name: partial(self._build, mart, inputs) for mart in MARTS})
 
     def _test_models(self) -> None:
         self._take({TESTS: self._test})
 
+    def _report_retired(self) -> None:
+        if folders := self._warehouse.retired():
+            size = sum(Folder(self._warehouse.spark, folder).size() for folder in folders)
+            log.warning("%d bytes in %d folders are no longer read; `retired` lists them", size, len(folders))
+
     def _take(self, steps: Mapping[str, Callable[[], Step]]) -> None:
         """Run steps that do not depend on each other side by side, and note how each ended."""
         for name, outcome in run_together(self._warehouse.spark, steps).items():
@@ -151,7 +163,8 @@ class DailyRun:
         if table == "orders" and self._policy.reload_orders:
             self._newest_order = reload_all_orders(self._shop, self._warehouse)
         elif table == "orders":
-            self._newest_order = store_new_orders(self._shop, self._warehouse, self._policy.lookback_days)
+            days, prune_lines = self._policy.lookback_days, self._policy.new_lines_only
+            self._newest_order = store_new_orders(self._shop, self._warehouse, days, prune_lines)
         elif table == "order_items" and self._policy.new_lines_only:
             load_new_order_items(self._shop, self._warehouse, self._policy.lookback_days)
         else:

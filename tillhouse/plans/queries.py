@@ -1,16 +1,24 @@
 """Whole jobs and recovery drills, run on a sandbox that starts from the tables of a data folder."""
 
 from datetime import datetime
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import results_of
+from tillhouse.loads.raw import full_refresh
+from tillhouse.models.marts import MARTS
+from tillhouse.operators.grouping import stack
 from tillhouse.operators.joins import skew_join
 from tillhouse.plans import build, daily, seed
+from tillhouse.plans.maintenance import MartUpkeep
 from tillhouse.schemas import CUSTOMERS_ORDERS, LOAD_STATE, RAW_TABLES, SALES_BY_CATEGORY, SALES_DAILY, TEXT
 from tillhouse.sources.inputs import read_inputs
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.scratch import materialize, scratch_path
 from tillhouse.sources.shop import FolderShop, Shop
+from tillhouse.sources.views import qualified
 from tillhouse.sources.warehouse import Warehouse, sandbox
 
 
@@ -19,6 +27,42 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.describe_models(build.build_models(sandbox(spark, data_dir, *RAW_TABLES.values())))
 
 
+def publish_warehouse_by_name(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """What a second session reads by name in plain SQL after a build, after a new load, and after the next build."""
+    warehouse, shop = sandbox(spark, data_dir, *RAW_TABLES.values()), FolderShop(spark, data_dir)
+    reader, namespace = spark.newSession(), namespace or f"sandbox_{uuid4().hex}"
+    revenues = {f"{layer}_{table}": "NULL" for layer in ("raw", "stg") for table in RAW_TABLES}
+    revenues |= {mart.spec.name: f"coalesce(sum({mart.revenue}), 0)" for mart in MARTS}
+
+    def read_by_name(phase: str) -> DataFrame:
+        counts = (
+            f"SELECT '{phase}' AS phase, '{name}' AS object_name, count(*) AS row_count, "
+            f"CAST({revenue} AS DECIMAL(38, 2)) AS revenue FROM {qualified(namespace, name)}"
+            for name, revenue in revenues.items()
+        )
+        return materialize(reader.sql(" UNION ALL ".join(counts)), spark)
+
+    build.publish_by_name(warehouse, namespace)
+    build.build_models(warehouse)
+    built = read_by_name("built")
+    results_of(spark, {table: partial(full_refresh, shop, warehouse, table) for table in RAW_TABLES})
+    loaded = read_by_name("loaded")
+    build.build_models(warehouse)
+    return stack([built, loaded, read_by_name("rebuilt")])
+
+
+def maintain_marts_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of the three marts, built from the raw tables and then updated for a load with a week's lookback."""
+    warehouse = sandbox(spark, data_dir, *RAW_TABLES.values(), LOAD_STATE)
+    upkeep = MartUpkeep(warehouse)
+    upkeep.rebuild()
+    upkeep.load(FolderShop(spark, data_dir))
+    upkeep.update()
+    rows = stack(warehouse.read(mart.spec).withColumn("model", F.lit(mart.spec.name)) for mart in MARTS)
+    figures = "total_orders", "total_qty_sold", "total_revenue", "total_spend", "first_order_date", "last_order_date"
+    return rows.select("model", "date", "category", "customer_id", "full_name", "email", *figures)
+
+
 def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on the existing warehouse, and report how each step ended."""
     warehouse = sandbox(spark, data_dir, *RAW_TABLES.values(), LOAD_STATE)

@@ -91,3 +91,6 @@ CUSTOMERS_ORDERS = TableSpec(
         last_order_date=TIME,
     ),
 )
+
+# The tables that clients can query by name.
+NAMED_TABLES = {spec.name: spec for spec in (*RAW_TABLES.values(), SALES_DAILY, SALES_BY_CATEGORY, CUSTOMERS_ORDERS)}

@@ -44,6 +44,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._at(""))]
 
+    def size(self) -> int:
+        """The bytes of all files within the folder."""
+        return self._files.getContentSummary(self._at("")).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._at(name))

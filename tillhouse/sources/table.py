@@ -17,6 +17,7 @@ from tillhouse.functions.scatter import scatter
 from tillhouse.schemas import TableSpec, cast_to
 from tillhouse.sources.filesystem import Folder, plain_path
 from tillhouse.sources.literals import literal_rows
+from tillhouse.sources.views import select_files
 
 # Looks at rows that are written but not yet published, and raises to keep them from being published.
 Audit = Callable[[DataFrame], None]
@@ -39,9 +40,10 @@ class Version:
 
 
 class Table:
-    """One run's handle on the warehouse table stored under `root`."""
+    """One run's handle on the warehouse table stored under `root`. It calls `on_publish` after each new version."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, on_publish: Callable = lambda table: None):
+        self._on_publish = on_publish
         self.spark = spark
         self.root = root
         self.spec = spec
@@ -76,6 +78,10 @@ class Table:
             return literal_rows(self.spark, [], self.spec.schema)
         return self.spark.read.schema(self.spec.schema).parquet(*paths).select(*self.spec.schema.names)
 
+    def as_sql(self) -> str:
+        """A query for the published rows that any Spark session can run."""
+        return select_files(self.spec.schema, self._data.path, self.current().paths)
+
     def create(self) -> None:
         """Publish the table empty, unless it exists."""
         if not self.exists():
@@ -144,6 +150,7 @@ class Table:
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.spec.name} changed while this job was writing to it") from error
         self._newest_seen = Version(base.number + 1, tuple(paths))
+        self._on_publish(self)
         # The version just replaced is retired one publication later, so that its readers can finish.
         self._data.discard_made(keep=self._folders_of(self._newest_seen, base))
 

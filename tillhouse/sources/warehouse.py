@@ -1,14 +1,19 @@
 """A warehouse: a folder of tables."""
 
+import re
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import RAW_TABLES, TableSpec, schema
+from tillhouse.schemas import NAMED_TABLES, RAW_TABLES, TableSpec, schema
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.inputs import input_path
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import MissingTable, Table
+from tillhouse.sources.views import define_view
+
+# The folder with an empty file for each catalog namespace that follows the warehouse.
+_NAMESPACES = "_namespaces"
 
 
 class Warehouse:
@@ -24,9 +29,28 @@ class Warehouse:
         """The handle on a table, which need not exist yet."""
         with self._lock:
             if spec.name not in self._tables:
-                self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec)
+                self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec, self._repoint_views)
             return self._tables[spec.name]
 
+    def existing_table(self, name: str) -> Table:
+        """The handle on a published table. Unless it is a known one, its layout is taken from its files."""
+        paths = Table(self.spark, f"{self.root}/{name}", TableSpec(name, schema())).current().paths
+        if not paths:
+            raise MissingTable(f"{name} has not been published under {self.root}")
+        divisions = (entry.partition("=")[0] for entry in Folder(self.spark, paths[0]).names() if "=" in entry)
+        found = TableSpec(name, self.spark.read.parquet(*paths).schema, partition_by=next(divisions, None))
+        return self.table(NAMED_TABLES.get(name, found))
+
+    def follow_in_catalog(self, namespace: str) -> None:
+        """Give the raw tables and marts a view each in `namespace`, which all later runs repoint as they publish."""
+        if not re.fullmatch(r"[A-Za-z]\w*", namespace):
+            raise ValueError(f"{namespace!r} is not a plain name")
+        listed = Folder(self.spark, f"{self.root}/{_NAMESPACES}")
+        if not listed.has(namespace):
+            listed.create_text(namespace, "")
+        for table in filter(Table.exists, map(self.table, NAMED_TABLES.values())):
+            self._repoint_views(table)
+
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's published rows."""
         return self.table(spec).read()
@@ -42,10 +66,15 @@ class Warehouse:
 
     def retired(self) -> list[str]:
         """The folders of all tables that no reader needs any more; see `Table.retired`."""
-        names = sorted(Folder(self.spark, self.root).names())
+        names = sorted(set(Folder(self.spark, self.root).names()) - {_NAMESPACES})
         tables = (Table(self.spark, f"{self.root}/{name}", TableSpec(name, schema())) for name in names)
         return [folder for table in tables for folder in table.retired()]
 
+    def _repoint_views(self, table: Table) -> None:
+        if table.spec.name in NAMED_TABLES:
+            for namespace in Folder(self.spark, f"{self.root}/{_NAMESPACES}").names():
+                define_view(self.spark, namespace, table.spec.name, table.as_sql())
+
 
 def sandbox(spark: SparkSession, data_dir: str, *starting_tables: TableSpec) -> Warehouse:
     """A new warehouse in the shared scratch folder, for running a job without touching the tables of `data_dir`.
