@@ -1,8 +1,10 @@
 """Every query that has a plain SQL statement returns exactly what that statement does, by a plan that scales."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_shop import odd_tables
 from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, settings, write_data_folder
@@ -15,10 +17,20 @@ SAMPLE, ODD, EMPTY = "sample shop", "odd and skewed rows planned as if large", "
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scales(rows):
+    plan = plan_of(rows)
+    assert [operator for operator in UNSCALABLE if operator in plan] == []
+
+
+def checked_write(writer, *arguments, write=DataFrameWriter.parquet, **options):
+    """Most of a job's work is in what it stores on the way, so those plans are held to the same rule."""
+    assert_scales(writer._df)
+    write(writer, *arguments, **options)
+
+
 def compare(query, spark, folder):
     result = query(spark, folder)
-    plan = plan_of(result)
-    assert [operator for operator in UNSCALABLE if operator in plan] == []
+    assert_scales(result)
     assert_matches_sql(result, folder, plain_sql(query))
 
 
@@ -33,7 +45,11 @@ def comparisons(request, spark, test_data, tmp_path_factory):
     }
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     cases = [(case["query"], case["tables"]) for case in selected]
-    with settings(large_session, AS_IF_LARGE), ThreadPoolExecutor(max_workers=6) as pool:
+    with (
+        settings(large_session, AS_IF_LARGE),
+        patch.object(DataFrameWriter, "parquet", checked_write),
+        ThreadPoolExecutor(max_workers=6) as pool,
+    ):
         yield {(query, tables): pool.submit(compare, query, *inputs[tables]) for query, tables in cases}
         pool.shutdown(cancel_futures=True)
 
