@@ -25,7 +25,7 @@ def near_duplicates(texts: dict, width: int, percent: int = 80) -> dict:
     groups = {doc_id: {doc_id} for doc_id in texts}
     for one, other in combinations(texts, 2):
         shared = len(sets[one] & sets[other])
-        if shared and 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared) and other not in groups[one]:
+        if shared and 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared):
             merged = groups[one] | groups[other]
             groups |= dict.fromkeys(merged, merged)
     return {doc_id: (len(sets[doc_id]), min(groups[doc_id])) for doc_id in texts}
@@ -59,7 +59,8 @@ def contamination(text: str | None, items: list, window: int = 13, width: int =
         span = min(size, width)
         for first in range(len(item) - size + 1 if item else 0):
             for at in range(len(words) - size + 1):
-                shared = [words[at + k : at + k + span] == item[first + k : first + k + span] for k in range(size - span + 1)]
+                here, there = words[at : at + size], item[first : first + size]
+                shared = [here[k : k + span] == there[k : k + span] for k in range(size - span + 1)]
                 if sum(shared) >= containment * len(shared) - 1e-9:
                     hit.update(range(at, at + size))
                     hitting.add(item_id)

@@ -60,7 +60,8 @@ def test_texts_made_of_control_strings_come_back_exactly(spark):
 
 def test_nulls_ties_repeats_and_a_long_text(spark):
     long = "é</s> " * 300_000
-    rows = [(None, None, "assistant", long), (None, 0, "user", None), (None, 0, None, "x"), *[(None, 1, "user", "b")] * 2]
+    rows = [(None, None, "assistant", long), (None, 0, "user", None), (None, 0, None, "x")]
+    rows += [(None, 1, "user", "b")] * 2
     said = [("", "x"), ("user", ""), ("user", "b"), ("user", "b"), ("assistant", long)]
     assert [row[:5] for row in audit_chats(format_chats(turns(spark, rows))).collect()] == [digests(None, said)]
 

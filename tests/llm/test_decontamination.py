@@ -22,8 +22,8 @@ TEXTS = [
     *(" ".join(QUESTION[start:end]) for start, end in [(0, 30), (0, 12), (0, 13), (17, 30), (6, 20)]),
     *(f"{prose(n, 20)} {edited(' '.join(QUESTION), n, n % 3)} {prose(-n, 5)}" for n in range(8)),
     ",\n".join(QUESTION).upper(),
-    *("GRößE don T panic", "GRÖßE don t panic", "ha " * 12, "ha " * 40, "words two words", "two", "an item without an id"),
-    *(f"solo {prose(1, 19)}", f"solo {prose(1, 20)}", "", None, "..."),
+    *("GRößE don T panic", "GRÖßE don t panic", "ha " * 12, "ha " * 40, "words two words", "two"),
+    *("an item without an id", f"solo {prose(1, 19)}", f"solo {prose(1, 20)}", "", None, "..."),
 ]
 
 
@@ -54,4 +54,5 @@ def test_contaminated_documents_go_and_the_others_keep_their_columns(spark, benc
 
 def test_empty_tables(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).isEmpty()
-    assert find_contamination(documents(spark, [(1, "solo")]), benchmark.limit(0)).collect() == [(1, 1, 0, [], [], False)]
+    unchecked = find_contamination(documents(spark, [(1, "solo")]), benchmark.limit(0))
+    assert unchecked.collect() == [(1, 1, 0, [], [], False)]

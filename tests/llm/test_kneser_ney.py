@@ -17,7 +17,8 @@ def zipf_text(seed: int, words: int) -> str:
     return " ".join(f"w{int(rng.paretovariate(0.4))}" for _ in range(words))
 
 
-TRAINING = [zipf_text(n, 5 * n) for n in range(60)] + [None, "", "A\ta\x0bÄ ä\xa0b </s>", "x" * 100_000, "w1 w2", "w1 w2"]
+TRAINING = [zipf_text(n, 5 * n) for n in range(60)]
+TRAINING += [None, "", "A\ta\x0bÄ ä\xa0b </s>", "x" * 100_000, "w1 w2", "w1 w2"]
 UNSEEN = [zipf_text(99, 60_000), "never seen", None, " \n", "W1\r\nw2", "x" * 99_999]
 
 

@@ -7,7 +7,8 @@ from tillhouse.llm.domains import fit_domain_classifier
 from tillhouse.llm.mixing import draw_mixture, fit_mixture, rate_documents
 from tillhouse.schemas import TEXT
 
-PURE = [(n, prose(n, 20 + n % 50, domain), domain) for n, domain in enumerate(["aa"] * 400 + ["bb"] * 150 + ["cc"] * 50)]
+DOMAINS = ["aa"] * 400 + ["bb"] * 150 + ["cc"] * 50
+PURE = [(n, prose(n, 20 + n % 50, domain), domain) for n, domain in enumerate(DOMAINS)]
 BLENDED = [(1000 + n, f"{prose(n, 40, 'aa')} {prose(n, 30, 'bb')}", None) for n in range(30)]
 ODD = [(2000, None, None), (2001, "", None), (None, "kalo", None), (2002, "kami", None), (2002, "kami", None)]
 
@@ -30,7 +31,8 @@ def test_expected_and_drawn_tokens_meet_the_targets(corpus, classifier):
     mixture = fit_mixture(corpus, classifier, {"aa": 1, "bb": 6, "cc": 3, "unknown": 5}, size=0.8)
     rows = rate_documents(corpus, mixture).collect()
     budget, by_id = 0.8 * sum(row.n_tokens for row in rows), {row.doc_id: row for row in rows}
-    assert expected_tokens(rows) == pytest.approx({"aa": 0.1 * budget, "bb": 0.6 * budget, "cc": 0.3 * budget}, rel=2e-3)
+    targets = {"aa": 0.1 * budget, "bb": 0.6 * budget, "cc": 0.3 * budget}
+    assert expected_tokens(rows) == pytest.approx(targets, rel=2e-3)
     assert sum(row.copies * row.n_tokens for row in rows) == pytest.approx(budget, rel=0.08)
     assert all(0 <= row.rate <= 4 and abs(row.copies - row.rate) < 1 for row in rows)
     assert all(by_id[n].posteriors[domain] > 0.9 for n, _, domain in PURE)

@@ -22,7 +22,8 @@ TEXTS = [
     *(numbered(0, 83), numbered(0, 103), numbered(500, 82), numbered(500, 103)),
     *(f"{prose(n, 25)} {prose('footer', 60)}" for n in range(100, 150)),
     *[prose("copy", 30)] * 20,
-    *(None, "", " \n", "Two words", "two\tWORDS ", "two", "ÄB", "äb", "a a a a a", "a a a a a a a", LONG, f"{LONG} end"),
+    *(None, "", " \n", "Two words", "two\tWORDS ", "two", "ÄB", "äb", "a a a a a", "a a a a a a a"),
+    *(LONG, f"{LONG} end"),
 ]
 
 

@@ -24,7 +24,8 @@ ROWS = CLEAN + ODD + [row for rows in PLANTED.values() for row in rows]
 @pytest.fixture
 def folder(tmp_path):
     write_file(tmp_path / "benchmark.parquet", schema(item_id=ID, text=TEXT), [(1, QUESTION)])
-    write_file(tmp_path / "labels.parquet", schema(doc_id=ID, quality=INTEGER), [(n, 1) for n in range(60)] + [(61, None)])
+    labels = [(n, 1) for n in range(60)] + [(61, None)]
+    write_file(tmp_path / "labels.parquet", schema(doc_id=ID, quality=INTEGER), labels)
     return str(tmp_path)
 
 

@@ -11,6 +11,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import bag
 from tillhouse.llm import queries
+from tillhouse.llm.__main__ import main
 from tillhouse.llm.entities import find_mentions
 from tillhouse.llm.recipe import TARGET_WEIGHTS
 from tillhouse.plain_sql import plain_sql
@@ -26,11 +27,12 @@ def column(sample, table, name) -> dict:
 
 
 @pytest.mark.parametrize("query", [queries.exact_duplicate_groups, queries.benchmark_contamination])
-def test_a_query_matches_its_statement(spark, test_data, query):
+def test_a_query_from_the_command_line_matches_its_statement(spark, test_data, tmp_path, query):
     folder, connection = test_data / "sf0.001", duckdb.connect()
     for table in ("documents", "benchmark"):
         connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-    result, stated = query(spark, str(folder)), connection.sql(plain_sql(query))
+    main([query.__name__, "--data", str(folder), "--output", str(tmp_path / "result")])
+    result, stated = spark.read.parquet(str(tmp_path / "result")), connection.sql(plain_sql(query))
     assert (result.columns, bag(result.collect())) == (stated.columns, bag(stated.fetchall()))
 
 

@@ -47,7 +47,7 @@ class Forest:
         return cls(shingle_words, percent, trees, min_agreement)
 
     def shingle_sets(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct shingle hashes of all texts, and their bounds. Too few words make one shingle, none make none."""
+        """The distinct shingle hashes of all texts, and their bounds. A text of too few words is one shingle."""
         words = Texts.of(column).words()
         hashes, lengths = words.hashes(), np.diff(words.bounds)
         sizes = np.maximum(lengths - self.shingle_words + 1, np.minimum(lengths, 1))
@@ -69,13 +69,14 @@ class Forest:
         fingerprints, signatures = np.zeros((len(sizes), 2), np.uint64), np.zeros((len(sizes), TOKENS), np.uint16)
         fingerprints[sizes > 0] = np.column_stack([np.add.reduceat(h, starts) for h in (shingles, mix(shingles))])
         low, high = shingles.astype(np.uint32), (shingles >> 32).astype(np.uint32)
-        signatures[sizes > 0] = np.array([np.minimum.reduceat(low * factor + high, starts) for factor in _PERMUTATIONS]).T
+        minima = [np.minimum.reduceat(low * factor + high, starts) for factor in _PERMUTATIONS]
+        signatures[sizes > 0] = np.array(minima).T
         return [sizes, [row.tobytes() for row in fingerprints], [row.tobytes() for row in signatures]]
 
     def descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         """From each set's `nodes`, those that it reaches `LEVELS_PER_STEP` levels down.
 
-        A node's hash selects one token or two, on average one over the similarity, and sets branch by their value there.
+        A node's hash selects one token or two, on average one over the similarity. Sets branch by their value there.
         """
         fork_below = int((100 / self.percent - 1) * (1 << 32))
         for batch in batches:
@@ -100,7 +101,8 @@ class Forest:
             for start, end in zip(bounds, bounds[1:]):
                 rows, columns = (start + np.flatnonzero(side[start:end]) for side in (is_row, is_column))
                 agreement = (signatures[rows, None] == signatures[columns]).sum(axis=2, dtype=np.uint8)
-                row, column = np.nonzero((agreement >= self.min_agreement) & (components[rows, None] != components[columns]))
+                are_apart = components[rows, None] != components[columns]
+                row, column = np.nonzero((agreement >= self.min_agreement) & are_apart)
                 pairs.append(np.stack([rows[row], columns[column]]))
                 held += len(row)
                 if held >= _PAIRS_PER_FLUSH or end == bounds[-1]:

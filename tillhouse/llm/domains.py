@@ -45,7 +45,7 @@ def fit_domain_classifier(documents: DataFrame, labels: DataFrame, sample_per_do
         sizes = class_sizes(usable, "domain")
         chosen = F.broadcast(sample_classes(usable, "domain", sizes, sample_per_domain).distinct())
         texts = documents.select("doc_id", "text").join(chosen, "doc_id")
-        described = annotate(texts, lambda column: [list_column(_describe(column)[1])], "features array<double>", ["domain"])
+        described = annotate(texts, _feature_column, "features array<double>", ["domain"])
         # The sample is bounded, and the fit passes over it many times, so more tasks would only add overhead.
         sample = materialize(described.repartition(2))
         drawn = class_sizes(sample, "domain")
@@ -54,7 +54,7 @@ def fit_domain_classifier(documents: DataFrame, labels: DataFrame, sample_per_do
             return DomainClassifier(domains, np.zeros((len(domains), BINS + 2)), np.zeros(len(domains)))
         label = F.array_position(F.lit(list(domains)), F.col("domain")) - 1
         weight = F.get(F.lit([sizes[domain] / drawn[domain] for domain in domains]), label.cast("int"))
-        rows = sample.select(array_to_vector("features").alias("features"), label.alias("label"), weight.alias("weight"))
+        rows = sample.select(array_to_vector("features"), label, weight).toDF("features", "label", "weight")
         fitted = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.003, maxIter=30).fit(rows)
     return DomainClassifier(domains, fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
 
@@ -64,6 +64,10 @@ def classify_domains(documents: DataFrame, classifier: DomainClassifier, carry:
     return annotate(documents, classifier.classify, "n_tokens long, posteriors array<double>", carry)
 
 
+def _feature_column(column: pa.Array) -> list[pa.Array]:
+    return [list_column(_describe(column)[1])]
+
+
 def _describe(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = Texts.of(column)
     tokens = np.diff(texts.words().bounds)

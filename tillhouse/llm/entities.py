@@ -12,6 +12,7 @@ KEY_PREFIXES = ("AKIA", "ghp_")
 NATIONAL_DIGITS = 10
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEXTET = r"(?::[0-9a-f]{1,4})"
 _GAP = r"[^\w\n(]{0,4}"
 # Each kind's sign, without which a line need not be searched, and its pattern. Earlier kinds win where two overlap.
 _PATTERNS = {
@@ -25,7 +26,7 @@ _PATTERNS = {
     "card": (r"\d{4}", r"(?<![\w+])([2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}))\b"),
     "ssn": (r"-\d\d-", r"(?<![\w-])(\d{3}-\d\d-\d{4})(?![\w-])"),
     "ipv4": (r"\.\d", rf"(?<!\w)(?<!\d\.)((?:{_OCTET}\.){{3}}{_OCTET})(?!\w|\.\d)"),
-    "ipv6": (":", r"(?i)(?<![\w:])([0-9a-f]{4}(?:(?::[0-9a-f]{1,4}){7}|(?::[0-9a-f]{1,4}){0,5}:(?::[0-9a-f]{1,4}){1,6}))\b"),
+    "ipv6": (":", rf"(?i)(?<![\w:])([0-9a-f]{{4}}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}}))\b"),
     "phone": (
         r"\d\d",
         rf"(?<![\w+])((?:\+\d{{1,3}}{_GAP})?\(\d{{3}}\){_GAP}\d{{3}}[ .-]\d{{4}}"

@@ -23,7 +23,7 @@ _BUCKET_SIZE_BITS = 4
 
 @dataclass(frozen=True)
 class HashArrays:
-    """The map stored in `folder`, a qualified address. With 32 tail bits, 1 absent hash in 400 million seems present."""
+    """The map in `folder`, a qualified address. With 32 tail bits, 1 absent hash in 400 million seems present."""
 
     folder: str
     shard_bits: int

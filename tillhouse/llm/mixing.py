@@ -125,7 +125,7 @@ def _try_steps(members: DataFrame, mixture: Mixture, steps: Sequence[np.ndarray]
     return [replace(mixture, expected=total, steps=(*mixture.steps, step)) for step, total in zip(steps, totals)]
 
 
-def _sum(members: DataFrame, term: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+def _sum(members: DataFrame, term: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
     """The sum over all batches of a small matrix made from their tokens and posteriors."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

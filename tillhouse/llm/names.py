@@ -20,7 +20,7 @@ GIVEN_NAMES = {
 }
 # Family names without the ending that shows the gender, where the script's languages have one.
 FAMILY_STEMS = {
-    "LATIN": "Baker Becker Dubois Fischer García Hughes Lambert Meyer Moreau Navarro Porter Romero Turner Wagner".split(),
+    "LATIN": "Baker Becker Dubois Fischer García Hughes Lambert Meyer Moreau Navarro Romero Turner Wagner".split(),
     "CYRILLIC": "Волков Козлов Лебедев Морозов Новиков Орлов Соколов".split(),
     "GREEK": "Αλεξάκ Βασιλάκ Γιαννάκ Μανωλάκ Πετράκ Σταυράκ".split(),
 }

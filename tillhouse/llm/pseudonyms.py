@@ -7,6 +7,7 @@ entities, so a frequent entity costs no more than a rare one. Only documents wit
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise, starmap
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,7 +22,8 @@ from tillhouse.operators.grouping import stack
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize, scratch_scope
 
-MAX_ROUNDS = 16
+# Each pass makes the attempts from one of these numbers up to the next.
+ATTEMPT_BOUNDS = (0, 1, 4, *range(2 * NARROW_ATTEMPTS, 32 * NARROW_ATTEMPTS, 2 * NARROW_ATTEMPTS))
 _ENTITY = ["kind", "value"]
 _MENTIONS = "mentions array<struct<start: int, end: int, kind: string, value: string>>"
 _REPLACED = "array<struct<start: int, end: int, kind: string>>"
@@ -58,12 +60,11 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """Each of the stored, distinct `entities` (`kind`, `value`) with its `surrogate`.
 
-    All make one attempt at first. The few that collide then make many at once, until each has won a surrogate.
+    All make one attempt at first. The few that collide then make several at once, until each has won a surrogate.
     """
     waiting, settled = entities, []
     taken = entities.select(F.col("value").alias("surrogate"))
-    for turn in range(MAX_ROUNDS):
-        attempts = range(1) if turn == 0 else range(max(1, 2 * (turn - 1) * NARROW_ATTEMPTS), 2 * turn * NARROW_ATTEMPTS)
+    for attempts in starmap(range, pairwise(ATTEMPT_BOUNDS)):
         fields = "attempt int, kind string, value string, surrogate string"
         proposals = map_batches(waiting, partial(_propose, key, attempts), fields)
         claims = proposals.groupBy("surrogate").agg(F.min(F.struct("attempt", *_ENTITY)).alias("claim"))

@@ -65,7 +65,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without the 200-byte strings that occur twice. They are indexed in three batches."""
+    """What is left of every document without the 200-byte strings that occur twice, indexed in three batches."""
     documents = read_corpus(spark, data_dir, "documents")
     with SuffixIndex(spark, scratch_path(spark)) as index:
         for number, batch in enumerate(id_batches(documents, 3)):

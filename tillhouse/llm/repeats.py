@@ -5,7 +5,7 @@ merge-scanned against the levels that exist, bucket by bucket and without a shuf
 it joins them as level 0, and two levels of equal size merge into the next, like the carries of a binary counter
 (Bentley and Saxe, 1980). After n batches there are at most log n levels, and no suffix has been rewritten more often.
 
-`suffixes` explains why a sparse array misses nothing. The arrays point into the corpus and hold none of it but the heads.
+`suffixes` explains why a sparse array misses nothing. The arrays point into the corpus and hold only the heads.
 """
 
 import json
@@ -74,7 +74,10 @@ class SuffixIndex:
         return [size for size, _ in self._state["levels"]]
 
     def add(self, documents: DataFrame, batch: str) -> None:
-        """Index a batch and record its matches, wholly or not at all. A `batch` name that is known is passed over."""
+        """Index a batch and record its matches, wholly or not at all. A `batch` name that is known is passed over.
+
+        `documents` should be read from storage, so that a task that is run again gets its rows in the same order.
+        """
         if batch in self._state["matches"]:
             return
         levels, keyed = list(self._state["levels"]), documents.select(*document_key(), whole_text().alias("text"))
@@ -139,7 +142,8 @@ def remove_repeats(
     """
     with scratch_scope(documents.sparkSession) as keep, freeing_shuffles(documents.sparkSession):
         spans = _repeated_spans(documents, materialize(index.matched_suffixes(batches)), index.min_bytes, piece_size)
-        lists = keep(spans.groupBy(DOCUMENT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
+        in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+        lists = keep(spans.groupBy(DOCUMENT_KEY).agg(in_order.alias("spans")))
     concerned, others = attach_findings(documents, lists)
     fields = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_bytes long, spans {_SPANS}, kept binary"
     cut = map_batches(concerned.select("doc_id", whole_text().alias("text"), "spans"), cut_out, fields)
@@ -171,6 +175,6 @@ def _repeated_spans(documents: DataFrame, suffixes: DataFrame, window: int, piec
         [
             compared.where(F.col("shard").isNull()).select(*DOCUMENT_KEY, "start", "end"),
             map_batches(blocks, partial(compare_pieces, window), SPAN_FIELDS),
-            suffixes.where(F.col("periodic") > 0).select(*DOCUMENT_KEY, start, (start + F.col("periodic")).alias("end")),
+            suffixes.where("periodic > 0").select(*DOCUMENT_KEY, start, (start + F.col("periodic")).alias("end")),
         ]
     )

@@ -17,7 +17,7 @@ from tillhouse.llm.texts import Texts, slices
 
 HEAD_BYTES = 24
 # A suffix at `position` was chosen by `windows` windows, the first of which starts `lead` bytes before it. If its
-# stretch repeats back to back, as in a row of dashes, only the first is stored and `periodic` is the length of them all.
+# stretch repeats back to back, as in a row of dashes, only the first is stored, and `periodic` is their total length.
 # `piece` is 0 for the first suffix with its head in a batch of texts and scatters the others, which are `repeated`.
 SUFFIX_FIELDS = (
     "head binary, piece int, repeated boolean, key_id long, key_hash long, position int, lead int, windows int, "
@@ -93,7 +93,7 @@ def compare_pieces(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[l
 
 
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """For rows of `doc_id`, `text` and sorted `spans`: the id, the size, the merged spans and what lies outside them."""
+    """For rows of `doc_id`, `text` and sorted `spans`: the id, the size, the merged spans and the other bytes."""
     for part in slices(batches):
         texts, merged, kept = part["text"].cast(pa.binary()).to_pylist(), [], []
         starts, ends = (field.to_numpy() for field in part["spans"].flatten().flatten())

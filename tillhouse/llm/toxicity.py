@@ -70,8 +70,10 @@ def fit_toxicity(
         lexicon = _learn_lexicon(sample.where("trains").select("text", "toxic"), lexicon_terms)
         # The sample is bounded, and boosting passes over it many times, so more tasks would only add overhead.
         measured = materialize(_features(sample, lexicon, ["toxic", "weight", "trains", "calibrates"]).repartition(2))
-        boosting = GBTClassifier(labelCol="toxic", weightCol="weight", maxIter=trees, maxDepth=depth, maxBins=128, seed=0)
-        forest = boosting.setStepSize(0.3).fit(measured.where("trains"))
+        boosting = GBTClassifier(
+            labelCol="toxic", weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=128, seed=0
+        )
+        forest = boosting.fit(measured.where("trains"))
         isotonic = IsotonicRegression(featuresCol="margin", labelCol="toxic", weightCol="weight", predictionCol="score")
         return ToxicityModel(prior, lexicon, forest, isotonic.fit(_with_margin(measured.where("calibrates"), forest)))
 
