@@ -19,7 +19,7 @@ from tillhouse.llm.mixing import draw_mixture
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.recipe import fit_target_mixture
 from tillhouse.session import start_session
-from tillhouse.sources.scratch import materialize, scratch_path, scratch_scope
+from tillhouse.sources.scratch import scratch_path, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,13 +70,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, and return the stored mix. What lay between them is deleted."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    *filters, (_, last_stage) = STAGES
+    """Apply all stages to the folder's `documents`, and return the stored mix."""
+    return _after(STAGES, spark, sf_dir)
+
+
+def _after(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored result of `stages`. What one of them wrote is deleted as soon as the next has finished with it."""
+    if not stages:
+        return read_corpus(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
     with scratch_scope(spark) as keep:
-        for _, stage in filters:
-            docs = materialize(stage(spark, docs, sf_dir))
-        return keep(last_stage(spark, docs, sf_dir))
+        return keep(stage(spark, _after(earlier, spark, sf_dir), sf_dir))
 
 
 if __name__ == "__main__":
