@@ -32,7 +32,7 @@ def forecast_revenue(orders: DataFrame, lines: DataFrame, cutoff: date, days: in
 
     by_weekday, weeks = history.groupBy(F.weekday("date").alias("weekday")), F.count("*")
     moments = by_weekday.agg(F.regr_sxy(amount, day), F.regr_sxx(amount, day), F.sum(amount), F.sum(day), weeks)
-    together, spread, amounts, offsets, count = map(math.fsum, zip([0] * 5, *moments.collect()))
+    together, spread, amounts, offsets, count = map(math.fsum, zip([0] * 5, *moments.drop("weekday").collect()))
     slope = together / (spread + SLOPE_PENALTY)
     trend = F.greatest((amounts - slope * offsets) / max(count, 1) + slope * day, F.lit(0.0))
     factor = (weeks * F.median(F.try_divide(amount, trend)) + PRIOR_WEEKS) / (weeks + PRIOR_WEEKS)
