@@ -38,6 +38,7 @@ def test_levels_merge_like_a_binary_counter_and_miss_no_repeat(spark, tmp_path):
             index.add(documents(spark, ROWS[number::5]), f"day {number}")
             sizes.append(index.level_sizes)
     assert sizes == [[1], [2], [2], [2, 1], [4], [4, 1]]
+    assert max(len(list(level.glob("*.zstd.parquet"))) for level in tmp_path.iterdir()) == 2
     with SuffixIndex(spark, str(tmp_path)) as index:
         assert_like_brute_force(remove_repeats(documents(spark, ROWS), index, piece_size=4), ROWS, 200)
 

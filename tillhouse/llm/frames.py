@@ -112,7 +112,9 @@ class SortedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, as one sorted file per bucket."""
-        self.aligned(rows.select(*self.read().columns)).write.insertInto(self._name)
+        # Rows of tables with the same buckets need no shuffle, but must then be read bucket by bucket.
+        with with_settings(self._spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
+            self.aligned(rows.select(*self.read().columns)).write.insertInto(self._name)
 
     def close(self) -> None:
         """Take the table out of the catalog. Its files stay."""
