@@ -4,12 +4,12 @@ Each package keeps them in its `sql` folder, one file per query function. They a
 reader, with no thought for scale, and the tests hold the Spark queries to them.
 """
 
+import inspect
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 
 def plain_sql(query: Callable) -> str | None:
     """The statement for a query function, or None if its result cannot be stated exactly."""
-    package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
