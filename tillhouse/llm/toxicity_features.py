@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.arrays import LOW_BYTES, find, mix, octets, owners, run_bounds
+from tillhouse.llm.arrays import LOW_BYTES, chain, find, mix, octets, owners
 from tillhouse.llm.texts import SPACE, Texts, Words, list_column, slices
 
 # Insults that count without training, and second-person pronouns, in English, German, French and Spanish.
@@ -123,16 +123,19 @@ def measure(lexicon: Lexicon, column: pa.Array) -> list[pa.Array]:
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """For rows of `text` and `toxic`: each term with the number of toxic and of clean texts that have it."""
+    """For rows of `text` and `toxic`: each term with its uses in toxic and in clean texts.
+
+    A text uses a stem once for each different word with it, so that repeating one word proves nothing.
+    """
     for part in slices(batches, _COUNTING_BYTES):
         words = _plain_words(Texts.of(part["text"]))[0]
-        text_of, labels = owners(words.bounds), part["toxic"].to_numpy()
-        for at, terms in _terms(words):
-            order = np.argsort(terms, kind="stable")
-            once = order[run_bounds(terms[order], text_of[at[order]])[:-1]]
-            runs = run_bounds(terms[once])
-            toxic = np.add.reduceat(labels[text_of[at[once]]], runs[:-1], dtype=np.int64)
-            yield [terms[once[runs[:-1]]].view(np.int64), toxic, np.diff(runs) - toxic]
+        text_of, terms = owners(words.bounds), _terms(words)
+        is_toxic, is_first = part["toxic"].to_numpy()[text_of] == 1, np.zeros(len(text_of), bool)
+        is_first[np.unique(chain(text_of.view(np.uint64), terms[0][1]), return_index=True)[1]] = True
+        for at, hashes in terms:
+            distinct, numbers, uses = np.unique(hashes[is_first[at]], return_inverse=True, return_counts=True)
+            toxic = np.bincount(numbers[is_toxic[at[is_first[at]]]], minlength=len(distinct))
+            yield [distinct.view(np.int64), toxic, uses - toxic]
 
 
 def _plain_words(texts: Texts) -> tuple[Words, np.ndarray]:
