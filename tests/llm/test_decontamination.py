@@ -2,6 +2,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, edited, prose
+from tillhouse.llm import frames
 from tillhouse.llm.decontamination import drop_contaminated, find_contamination
 from tillhouse.schemas import ID, TEXT, schema
 from tillhouse.sources.literals import literal_rows
@@ -47,7 +48,8 @@ def test_a_passage_at_the_end_of_a_long_text_and_repeated_rows(spark, benchmark)
     assert bag(find_contamination(documents(spark, rows), benchmark).collect()) == bag(expected)
 
 
-def test_contaminated_documents_go_and_the_others_keep_their_columns(spark, benchmark):
+def test_contaminated_documents_go_even_if_too_many_to_broadcast(spark, benchmark, as_if_large, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", 0)
     given = documents(spark, [(1, "solo"), (None, "two words"), (2, None), (3, "clean"), (3, "clean")])
     assert bag(drop_contaminated(given, benchmark).collect()) == bag(given.where("doc_id > 1").collect())
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.session import with_settings
 from tillhouse.sources.filesystem import Folder
 
-# 32 MB of ids. More are joined by a shuffle.
-MAX_BROADCAST_IDS = 4_000_000
+# These make a hash table of about 100 MB. More are joined by a shuffle.
+MAX_BROADCAST_IDS = 2_000_000
 DOCUMENT_KEY = ["key_id", "key_hash"]
 
 
@@ -63,21 +63,24 @@ def split_by_ids(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataF
 
     Few enough ids are broadcast, so that no text is shuffled.
     """
-    listed = _broadcast_if_few(ids.select(F.col("doc_id").alias("listed_id")).alias("listed"))
+    listed = ids.select(F.col("doc_id").alias("listed_id")).alias("listed")
+    if listed.count() <= MAX_BROADCAST_IDS:
+        listed = F.broadcast(listed)
     given, is_listed = documents.alias("given"), F.col("given.doc_id").eqNullSafe(F.col("listed.listed_id"))
     return given.join(listed, is_listed, "left_semi"), given.join(listed, is_listed, "left_anti")
 
 
 def attach_findings(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """`doc_id` and `text`, left-joined with stored `findings` by `DOCUMENT_KEY`, and those that surely have none."""
-    keyed = documents.select("doc_id", F.col("text").cast("string"), *document_key())
-    ids = _broadcast_if_few(findings.select("key_id"))
-    concerned = keyed.join(ids, "key_id", "left_semi").join(findings, DOCUMENT_KEY, "left")
-    return concerned, keyed.join(ids, "key_id", "left_anti").select("doc_id", "text")
-
+    """`doc_id` and `text`, left-joined with stored `findings` by `DOCUMENT_KEY`, and rows that surely have none.
 
-def _broadcast_if_few(ids: DataFrame) -> DataFrame:
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    With few enough findings, the second part is every other document, and these are not shuffled.
+    """
+    keyed = documents.select("doc_id", F.col("text").cast("string"), *document_key())
+    concerned, others = keyed, keyed.where(F.lit(False))
+    if findings.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(findings.select("key_id"))
+        concerned, others = keyed.join(ids, "key_id", "left_semi"), keyed.join(ids, "key_id", "left_anti")
+    return concerned.join(findings, DOCUMENT_KEY, "left"), others.select("doc_id", "text")
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:

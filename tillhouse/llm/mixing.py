@@ -109,7 +109,7 @@ def rate_documents(documents: DataFrame, mixture: Mixture, seed: int = 0, carry:
 
 
 def draw_mixture(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """Each document, with all its columns, once for each of its copies. `copy` numbers them from 1."""
+    """Each document, with all its columns, once for each of its copies. `copy`, made anew, numbers them from 1."""
     drawn = rate_documents(documents.drop("copy"), mixture, seed, [whole_row()]).where(F.col("copies") > 0)
     return drawn.select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
