@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 from tillhouse.llm.names import FAMILY_ENDINGS, FEMALE, GENDER_OF_NAME, GENDER_OF_TITLE, MALE, script_of
@@ -39,6 +40,7 @@ _SEARCHES = {
 }
 _NAME_SIGN = "|".join([*GENDER_OF_NAME, *GENDER_OF_TITLE])
 _HAS_NAME_SIGN = re.compile(rf"(?:{_NAME_SIGN})\.? ")
+_MAX_NAME_WORDS = 3
 _WORD = re.compile(r"[^\W\d_]+(?:-[^\W\d_]+|'[A-Z][^\W\d_]+)*")
 
 # Matches every text that has an entity, and few others. It suits a linear-time engine, to pass over clean texts fast.
@@ -104,16 +106,32 @@ def _names(text: str) -> Iterator[Mention]:
     if not _HAS_NAME_SIGN.search(text):
         return
     words, kinds = list(_WORD.finditer(text)), {}
-    for first, second in zip(words, words[1:]):
-        gap, name = text[first.end() : second.start()], second[0]
-        titled, called = first[0] in GENDER_OF_TITLE and gap in (" ", ". "), first[0] in GENDER_OF_NAME and gap == " "
-        if (titled or called) and name[0].isupper() and not name.isupper() and name not in (first[0], *GENDER_OF_TITLE):
-            kinds |= {part.upper(): (_name_kind(part), part) for part in ([first[0], name] if called else [name])}
+    for at, word in enumerate(words):
+        if word[0] in GENDER_OF_TITLE or word[0] in GENDER_OF_NAME:
+            kinds = _person(text, words[at : at + _MAX_NAME_WORDS]) | kinds
     for word in words:
         if word[0][0].isupper() and word[0].upper() in kinds:
             yield Mention(word.start(), word.end(), *kinds[word[0].upper()])
 
 
+def _person(text: str, words: list[re.Match]) -> dict[str, tuple[str, str]]:
+    """The kind and value of each name that the first of these words introduces, by the name in capitals."""
+    opening, names = words[0][0], []
+    for before, word in pairwise(words):
+        name, gaps = word[0], (" ", ". ") if before[0] in GENDER_OF_TITLE else (" ",)
+        looks_like_name = name[0].isupper() and not name.isupper() and name not in (before[0], *GENDER_OF_TITLE)
+        if not looks_like_name or text[before.end() : word.start()] not in gaps:
+            break
+        names.append(name)
+    if names and opening in GENDER_OF_NAME:
+        names.insert(0, opening)
+    kinds = {name: _name_kind(name) for name in names}
+    # A name that is not the last is a given name, of the gender that the opening word shows.
+    if gender := GENDER_OF_NAME.get(opening) or GENDER_OF_TITLE[opening]:
+        kinds |= {name: f"{gender}_given_name" for name in names[:-1] if name not in GENDER_OF_NAME}
+    return {name.upper(): (kind, name) for name, kind in kinds.items()}
+
+
 def _name_kind(name: str) -> str:
     """A family name has a gender only where its ending shows one, so relatives keep sharing theirs."""
     if name in GENDER_OF_NAME:

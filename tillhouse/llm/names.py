@@ -27,7 +27,8 @@ FAMILY_STEMS = {
 FAMILY_ENDINGS = {("CYRILLIC", FEMALE): "а", ("GREEK", FEMALE): "η", ("GREEK", MALE): "ης"}
 TITLES = {
     FEMALE: "Frau Madame Miss Mme Mrs Ms Señora Sra".split(),
-    MALE: "Dr Herr Monsieur Mr Prof Señor Sr".split(),
+    MALE: "Herr Monsieur Mr Señor Sr".split(),
+    None: "Dr Mx Prof".split(),
 }
 # For new names: consonants, vowels, the endings of female and of male given names, and that of a family stem.
 SOUNDS = {
