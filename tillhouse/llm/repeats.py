@@ -86,7 +86,7 @@ class SuffixIndex:
             matches = self._folder.new_subfolder()
             self._merge_scan(array, (path for _, path in levels)).write.parquet(matches)
             while levels and levels[-1][0] == size:
-                size, array = 2 * size, self._store(self._read(levels.pop()[1]).union(self._read(array)))
+                size, array = 2 * size, self._merged(levels.pop()[1], array)
         state = self._state | {"levels": [*levels, (size, array)], "matches": self._state["matches"] | {batch: matches}}
         self._folder.create_text(f"{len(state['matches']):010d}.json", json.dumps(state))
         self._state = state
@@ -114,6 +114,10 @@ class SuffixIndex:
             heads = heads.select(*_ORDER, F.coalesce("stored", "matched").alias("matched"))
         return heads.where("matched").select(_ORDER).distinct()
 
+    def _merged(self, *levels: str) -> str:
+        # Spark unites tables bucket by bucket only if they come as rows, which any filter sees to.
+        return self._store(stack(self._read(level).where(F.isnotnull("head")) for level in levels))
+
     def _store(self, suffixes: DataFrame) -> str:
         path = self._folder.new_subfolder()
         self._table(path).append(suffixes)
