@@ -33,7 +33,7 @@ def benchmark(spark):
     return literal_rows(spark, ITEMS, schema(item_id=ID, text=TEXT))
 
 
-@pytest.mark.parametrize("options", [{}, {"containment": 0.7}, {"max_broadcast_bytes": 0}], ids=str)
+@pytest.mark.parametrize("options", [{}, {"containment": 0.7}, {"shingles_per_pass": 8}], ids=str)
 def test_hits_equal_those_of_trying_every_window_everywhere(spark, benchmark, as_if_large, options):
     expected = []
     for doc_id, text in enumerate(TEXTS):

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import ascii_lower
 from tillhouse.llm.frames import split_by_ids, whole_text
+from tillhouse.operators.grouping import stack
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 # Words are parted by every ASCII character other than a letter or a digit.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Windows that take more memory than this are joined by a shuffle.
-MAX_BROADCAST_BYTES = 128 << 20
-_BYTES_PER_WORD = 24
+# So many hashes make a table of about 100 MB. A benchmark with more takes one pass over the corpus for each such part.
+SHINGLES_PER_PASS = 4_000_000
 
 
 def find_contamination(
@@ -33,7 +33,7 @@ def find_contamination(
     shingle_words: int = 3,
     containment: float = 1.0,
     min_hit_percent: int = 5,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    shingles_per_pass: int = SHINGLES_PER_PASS,
 ) -> DataFrame:
     """Per document: `doc_id`, `n_words`, `n_hit`, `hit_words` (places, from 0), `item_ids` and `contaminated`.
 
@@ -48,22 +48,18 @@ def find_contamination(
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")
     with scratch_scope(documents.sparkSession) as keep:
-        windows = materialize(_windows(benchmark, window_words, shingle_words))
-        weight = F.octet_length(F.concat_ws("", "window")) + _BYTES_PER_WORD * (F.size("window") + F.size("item_ids"))
-        widths, window_bytes = windows.agg(F.collect_set("width"), F.sum(weight)).first()
-        longest_prefix = window_words - math.floor(containment * window_words) + 1
-        ship = F.broadcast if (window_bytes or 0) * longest_prefix <= max_broadcast_bytes else lambda rows: rows
-
-        shingles = _document_shingles(documents, sorted(widths) or [shingle_words], window_words)
-        members = materialize(_window_shingles(windows))
-        in_corpus = shingles.select("shingle").join(ship(members.select("shingle").distinct()), "shingle", "left_semi")
-        rarity = materialize(in_corpus.groupBy("shingle").agg(F.count("*").alias("uses")))
+        members = materialize(_window_shingles(_windows(benchmark, window_words, shingle_words)))
+        widths = sorted(members.agg(F.collect_set("width")).first()[0]) or [shingle_words]
+        shingles = _document_shingles(documents, widths, window_words)
+
+        uses = (shingles.join(part, "shingle", "left_semi") for part in _broadcast_parts(members, shingles_per_pass))
+        rarity = materialize(stack(uses).groupBy("shingle").agg(F.count("*").alias("uses")))
         prefixes = materialize(_prefixes(skew_join(members, rarity, "shingle", "left"), containment))
 
+        marked = stack(shingles.join(part, "shingle", "left") for part in _broadcast_parts(prefixes, shingles_per_pass))
         # A document's first row stays even without a match, so that clean documents need no scan of their own.
-        matches = shingles.join(ship(prefixes), _is_occurrence(), "left")
-        found = matches.where(F.col("window").isNotNull() | (F.coalesce("place", F.lit(0)) == 0))
-        return keep(_per_document(found, min_hit_percent))
+        probes = materialize(marked.where(F.col("is_listed") | (F.coalesce("place", F.lit(0)) == 0)))
+        return keep(_per_document(skew_join(probes, prefixes, "shingle", "left"), min_hit_percent))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -109,8 +105,15 @@ def _document_shingles(documents: DataFrame, widths: Sequence[int], window_words
     )
 
 
+def _broadcast_parts(rows: DataFrame, per_part: int) -> list[DataFrame]:
+    """The distinct shingles of the stored `rows`, in as many parts as it takes for each to be broadcast."""
+    distinct = materialize(rows.select("shingle").distinct()).withColumn("is_listed", F.lit(True))
+    parts = max(math.ceil(distinct.count() / per_part), 1)
+    return [F.broadcast(distinct.where(F.pmod("shingle", parts) == part)) for part in range(parts)]
+
+
 def _prefixes(members: DataFrame, containment: float) -> DataFrame:
-    """Each window's rarest shingles, as `token`: one more than an occurrence may lack.
+    """Each window's rarest shingles: one more than an occurrence may lack.
 
     `missed` has the offsets of the rarer ones. Shingles that the corpus lacks fill the prefix first, and need no join.
     """
@@ -125,33 +128,37 @@ def _prefixes(members: DataFrame, containment: float) -> DataFrame:
         "width",
         "needed",
         "entry.offset",
-        F.col("entry.shingle").alias("token"),
+        "entry.shingle",
         F.slice("order.offset", F.lit(1), "rank").alias("missed"),
     )
 
 
+def _start() -> Column:
+    return F.col("place") - F.col("offset")
+
+
 def _is_occurrence() -> Column:
-    """Whether a document's shingle is the rarest that it shares with an occurrence of a window."""
-    start, size = F.col("place") - F.col("offset"), F.size("window")
+    """Whether the window fits into the document around the joined shingle, and has enough shingles in place there.
+
+    An occurrence that also has a rarer shingle of the prefix is left to that one.
+    """
 
     def is_shared(offset: Column) -> Column:
-        in_document = F.slice("nearby", start - F.col("nearby_from") + offset + 1, "width")
+        in_document = F.slice("nearby", _start() - F.col("nearby_from") + offset + 1, "width")
         return in_document == F.slice("window", offset + 1, "width")
 
-    fits = (size <= F.col("n_words")) & start.between(0, F.col("n_words") - size)
-    overlap = F.size(F.filter(F.sequence(F.lit(0), size - F.col("width")), is_shared))
-    verified = ~F.exists("missed", is_shared) & (overlap >= F.col("needed"))
-    return (F.col("shingle") == F.col("token")) & F.when(fits, verified).otherwise(False)
+    overlap = F.size(F.filter(F.sequence(F.lit(0), F.size("window") - F.col("width")), is_shared))
+    fits = (F.size("window") <= F.col("n_words")) & _start().between(0, F.col("n_words") - F.size("window"))
+    return F.when(fits, ~F.exists("missed", is_shared) & (overlap >= F.col("needed")))
 
 
 def _per_document(found: DataFrame, min_hit_percent: int) -> DataFrame:
-    def union(lists: Column | str) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists))))
+    def union(lists: Column) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.when(F.col("occurs"), lists)))))
 
-    start = F.col("place") - F.col("offset")
-    gathered = found.groupBy("doc_id", "text_hash", "n_words").agg(
-        union(F.sequence(start, start + F.size("window") - 1)).alias("hit_words"), union("item_ids").alias("item_ids")
-    )
+    covered = F.sequence(_start(), _start() + F.size("window") - 1)
+    by_document = found.withColumn("occurs", _is_occurrence()).groupBy("doc_id", "text_hash", "n_words")
+    gathered = by_document.agg(union(covered).alias("hit_words"), union(F.col("item_ids")).alias("item_ids"))
     n_words, n_hit = F.col("n_words").cast("long"), F.size("hit_words").cast("long")
     contaminated = ((n_hit > 0) & (100 * n_hit >= min_hit_percent * n_words)).alias("contaminated")
     return gathered.select("doc_id", n_words, n_hit.alias("n_hit"), "hit_words", "item_ids", contaminated)
