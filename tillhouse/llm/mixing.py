@@ -6,7 +6,7 @@ expected tokens per domain, sum(r_i t_i p_i), meet the targets in the least-squa
 The fit is projected gradient descent. The gap is measured in the metric of the inverse Gram matrix of the posteriors,
 in which a step of 1 is always safe, and each pass also tries longer steps. A step moves every rate by p_i . d for one
 short vector d and clips it, so the list of these vectors is the whole state: tasks replay it, and nothing is rewritten
-or shuffled. Only sums per domain reach the driver.
+or shuffled. Only sums per domain are collected.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
