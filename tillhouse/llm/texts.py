@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from tillhouse.llm.arrays import bounds_of, hash_spans, run_bounds
 
 SLICE_BYTES = 1 << 18
+# By default Spark sends 64 MB at once, of which the JVM and the worker each hold several copies outside the heap.
+MIN_BATCH_BYTES = 4 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 SPACE = ord(" ")
 # Lowers A-Z and turns tabs and line breaks into spaces.
 FOLDED = bytes.maketrans(f"{string.ascii_uppercase}\t\n\v\f\r".encode(), f"{string.ascii_lowercase}     ".encode())
@@ -95,8 +98,13 @@ def annotate(
     carry: Carry = ("doc_id",),
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """One row per document: the `carry` columns, then the `fields` that `measure` computes from a column of texts."""
-    carried = documents.select(*carry).schema
+    """One row per document: the `carry` columns, then the `fields` that `measure` computes from a column of texts.
+
+    Unless the cluster sets it, this lowers the session's limit on Arrow batches to a few slices.
+    """
+    spark, carried = documents.sparkSession, documents.select(*carry).schema
+    if not spark.sparkContext.getConf().contains(_BATCH_LIMIT):
+        spark.conf.set(_BATCH_LIMIT, max(MIN_BATCH_BYTES, 4 * slice_bytes))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         return ([*part.columns[1:], *measure(part["text"])] for part in slices(batches, slice_bytes))
