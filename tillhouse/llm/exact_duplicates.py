@@ -52,12 +52,14 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The entries that these rows of `doc_id` and digest would add: each new digest with its least id."""
-        firsts = digests.groupBy(DIGEST).agg(F.min("doc_id").alias("keep_id"))
+        # Unless these are stored, Spark joins before it groups, and all copies of a text meet in one task.
+        firsts = materialize(digests.groupBy(DIGEST).agg(F.min("doc_id").alias("keep_id")))
         return self._table.aligned(firsts).join(self.read().hint("merge"), DIGEST, "left_anti")
 
     def add(self, digests: DataFrame) -> None:
         """Append what is `unseen`. Doing so again, also after a stop midway, adds only what is still missing."""
-        self._table.append(self.unseen(digests))
+        with scratch_scope(digests.sparkSession):
+            self._table.append(self.unseen(digests))
 
 
 def mark_exact_duplicates(documents: DataFrame, index: DigestIndex, batches: int = 1) -> DataFrame:
