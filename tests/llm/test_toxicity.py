@@ -1,5 +1,7 @@
 """The insults and the rude stem "grumpf" in these texts are made up for the tests."""
 
+from itertools import permutations
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -46,3 +48,18 @@ def test_without_both_classes_all_texts_get_one_score(spark, rows, score):
     training = documents(spark, rows, toxic=INTEGER)
     scored = score_toxicity(documents(spark, [(5, "idiot")]), fit_toxicity(training, training))
     assert scored.collect() == [(5, score, score)]
+
+
+def test_one_text_of_each_class_is_enough_to_fit(spark):
+    training = documents(spark, [(1, "you idiot", 1), (2, "you idiot", 1), (3, "kalo", 0)], toxic=INTEGER)
+    rows = score_toxicity(training, fit_toxicity(training, training, trees=2)).collect()
+    assert len(rows) == 3 and all(0 <= row.score <= 1 for row in rows)
+
+
+def test_a_lexicon_that_only_remembers_its_texts_earns_no_trust(spark):
+    """Every text has a stem of its own in twelve forms, so its label can be learned by heart but never predicted."""
+    stems = ["".join(letters) for letters in permutations("abcdef")][::3]
+    rows = [(n, " ".join(stem + end for end in "ghijklmnopqr"), int(n % 4 == 0)) for n, stem in enumerate(stems)]
+    training = documents(spark, rows, toxic=INTEGER)
+    model = fit_toxicity(training, training, trees=3)
+    assert len(model.lexicon.terms) and not any(row.predicted for row in score_toxicity(training, model).collect())

@@ -3,8 +3,12 @@
 The features are densities of listed words, their closeness to second-person pronouns, and rates of capitals,
 punctuation and disguised letters. Besides a short list of insults, a lexicon of words and stems is learned from the
 labels, so the model follows them into any language. Scoring is one pass without a shuffle.
+
+A lexicon fits the texts that it was learned from too well, and so do trees. Each step is therefore cross-fitted: the
+trees see a text through the lexicon of the other folds, and the calibration through the trees of the other folds.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,27 +16,27 @@ import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import class_sizes, sample_classes, uniform, whole_text
+from tillhouse.concurrency import results_of
+from tillhouse.llm.frames import class_sizes, sample_classes, whole_text
 from tillhouse.llm.texts import Carry, annotate, map_batches
 from tillhouse.llm.toxicity_features import Lexicon, count_terms, measure
+from tillhouse.operators.grouping import stack
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 # A term enters the lexicon if it is this much likelier in a toxic text, with at least this log-likelihood ratio.
 MIN_LIFT, MIN_EVIDENCE = 8.0, 8.0
-# With fewer texts of a class than this, none can be spared, and all serve for both training and calibration.
-MIN_TO_HOLD_BACK = 100
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Without examples of both classes there are no `trees`, and every text gets the score `prior`."""
+    """Without examples of both classes there are no `forests`, and every text gets the score `prior`."""
 
     prior: float
     lexicon: Lexicon | None = None
-    trees: GBTClassificationModel | None = None
+    forests: tuple[GBTClassificationModel, ...] = ()
     calibration: IsotonicRegressionModel | None = None
 
 
@@ -41,41 +45,48 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     sample_per_class: int = 5_000,
-    calibration_share: float = 0.25,
+    folds: int = 3,
     lexicon_terms: int = 2_000,
     trees: int = 20,
     depth: int = 3,
 ) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, `toxic`), on a sample of about `sample_per_class` toxic and clean documents.
 
-    The sample is weighted back to the classes' true shares. `calibration_share` of it is kept from the lexicon and
-    the trees, and calibrates them. Labels other than 0 and 1 and labels without a document teach nothing, a null text
-    is empty, and copies of a text count once.
+    The sample is weighted back to the classes' true shares, and all of it serves the lexicon, the trees and their
+    calibration, in turns of `folds`. Labels other than 0 and 1 and labels without a document teach nothing, a null
+    text is empty, and copies of a text count once.
     """
+    if folds < 2:
+        raise ValueError("cross-fitting needs at least two folds")
+    spark = documents.sparkSession
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     sizes = class_sizes(usable, "toxic")
     chosen = F.broadcast(sample_classes(usable, "toxic", sizes, sample_per_class).distinct())
-    with scratch_scope(documents.sparkSession):
+    with scratch_scope(spark):
         texts = documents.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
-        sample = materialize(texts.select("text", "toxic").distinct())
+        sample = _in_folds(materialize(texts.select("text", "toxic").distinct()), folds)
         drawn = class_sizes(sample, "toxic")
         prior = sizes.get(1, 0) / max(sum(sizes.values()), 1)
         if len(drawn) < 2:
             return ToxicityModel(prior)
-        held_back = uniform("calibration", "text") < calibration_share
-        roles = [~held_back, held_back] if min(drawn.values()) >= MIN_TO_HOLD_BACK else [F.lit(True)] * 2
+        in_fold = {f"fold {number}": F.col("fold") == number for number in range(folds)}
+
+        counts, taught_by = _term_counts(sample, folds), {name: ~rows for name, rows in in_fold.items()}
+        learning = {
+            name: partial(_learn_lexicon, sample.where(rows), counts.where(rows), lexicon_terms)
+            for name, rows in (taught_by | {"all": F.lit(True)}).items()
+        }
+        lexicons = results_of(spark, learning)
+        unseen = (_features(sample.where(rows), lexicons[name], ["toxic", "fold"]) for name, rows in in_fold.items())
         weight = F.when(F.col("toxic") == 1, sizes[1] / drawn[1]).otherwise(sizes[0] / drawn[0])
-        sample = sample.withColumns({"trains": roles[0], "calibrates": roles[1], "weight": weight})
-
-        lexicon = _learn_lexicon(sample.where("trains").select("text", "toxic"), lexicon_terms)
         # The sample is bounded, and boosting passes over it many times, so more tasks would only add overhead.
-        measured = materialize(_features(sample, lexicon, ["toxic", "weight", "trains", "calibrates"]).repartition(2))
-        boosting = GBTClassifier(
-            labelCol="toxic", weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=128, seed=0
-        )
-        forest = boosting.fit(measured.where("trains"))
+        measured = materialize(stack(unseen).withColumn("weight", weight).repartition(2))
+
+        growing = {name: partial(_grow, measured.where(rows), trees, depth) for name, rows in taught_by.items()}
+        forests = results_of(spark, growing)
+        margins = stack(_with_margin(measured.where(rows), [forests[name]]) for name, rows in in_fold.items())
         isotonic = IsotonicRegression(featuresCol="margin", labelCol="toxic", weightCol="weight", predictionCol="score")
-        return ToxicityModel(prior, lexicon, forest, isotonic.fit(_with_margin(measured.where("calibrates"), forest)))
+        return ToxicityModel(prior, lexicons["all"], tuple(forests.values()), isotonic.fit(margins))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -84,18 +95,38 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     Only the text counts, and all of it, so equal texts tie. A null text is scored as the empty text, whose features
     are all 0. Repeated rows are repeated.
     """
-    if model.trees is None:
-        scored = documents.select("doc_id", F.lit(model.prior).alias("score"))
+    if model.forests:
+        measured = _features(documents, model.lexicon, ["doc_id"])
+        scored = model.calibration.transform(_with_margin(measured, model.forests))
     else:
-        scored = model.calibration.transform(_with_margin(_features(documents, model.lexicon, ["doc_id"]), model.trees))
+        scored = documents.select("doc_id", F.lit(model.prior).alias("score"))
     return scored.select("doc_id", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
-def _learn_lexicon(sample: DataFrame, size: int) -> Lexicon:
-    """The terms most surely tied to toxic texts, each weighted by the log-likelihood ratio of that tie."""
-    texts = {0: 1, 1: 1} | class_sizes(sample, "toxic")
-    counts = map_batches(sample, count_terms, "term long, toxic long, clean long")
-    terms = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+def _in_folds(sample: DataFrame, folds: int) -> DataFrame:
+    """The stored `sample` with a `fold`. Each class is dealt out evenly, and they start at different folds."""
+    keyed = sample.withColumn("lot", F.xxhash64("text", "toxic"))
+    turn = F.row_number().over(Window.partitionBy("toxic").orderBy("lot")) + F.col("toxic")
+    return materialize(keyed.join(F.broadcast(keyed.select("lot", (turn % folds).alias("fold"))), "lot").drop("lot"))
+
+
+def _term_counts(sample: DataFrame, folds: int) -> DataFrame:
+    """The uses of each `term` in the `toxic` and the `clean` texts of each `fold`."""
+
+    def counted(fold: int) -> DataFrame:
+        uses = map_batches(sample.where(F.col("fold") == fold), count_terms, "term long, toxic long, clean long")
+        return uses.withColumn("fold", F.lit(fold))
+
+    return materialize(_sum_uses(stack(map(counted, range(folds))), "term", "fold"))
+
+
+def _sum_uses(counts: DataFrame, *key: str) -> DataFrame:
+    return counts.groupBy(*key).agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def _learn_lexicon(sample: DataFrame, counts: DataFrame, size: int) -> Lexicon:
+    """The terms most surely tied to toxic texts, weighted by the log-likelihood ratio of that tie per toxic text."""
+    texts, terms = {0: 1, 1: 1} | class_sizes(sample, "toxic"), _sum_uses(counts, "term")
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def surprise(seen: Column, class_size: int) -> Column:
@@ -105,7 +136,7 @@ def _learn_lexicon(sample: DataFrame, size: int) -> Lexicon:
     lifted = terms.where(toxic / texts[1] >= MIN_LIFT * clean / texts[0])
     weighted = lifted.select("term", (surprise(toxic, texts[1]) + surprise(clean, texts[0])).alias("evidence"))
     best = weighted.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(size).toArrow()
-    return Lexicon.of(best["term"].to_numpy().view(np.uint64), best["evidence"].to_numpy())
+    return Lexicon.of(best["term"].to_numpy().view(np.uint64), best["evidence"].to_numpy() / texts[1])
 
 
 def _features(documents: DataFrame, lexicon: Lexicon, carry: Carry) -> DataFrame:
@@ -113,5 +144,17 @@ def _features(documents: DataFrame, lexicon: Lexicon, carry: Carry) -> DataFrame
     return measured.withColumn("features", array_to_vector("features"))
 
 
-def _with_margin(measured: DataFrame, forest: GBTClassificationModel) -> DataFrame:
-    return forest.transform(measured).withColumn("margin", vector_to_array(F.col("rawPrediction"))[1])
+def _grow(measured: DataFrame, trees: int, depth: int) -> GBTClassificationModel:
+    boosting = GBTClassifier(
+        labelCol="toxic", weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=128, seed=0
+    )
+    return boosting.fit(measured)
+
+
+def _with_margin(measured: DataFrame, forests: Sequence[GBTClassificationModel]) -> DataFrame:
+    """Add the mean `margin` of these forests."""
+    rows = measured.withColumn("margin", F.lit(0.0))
+    margin = F.col("margin") + vector_to_array(F.col("rawPrediction"))[1] / len(forests)
+    for forest in forests:
+        rows = forest.transform(rows).select(*measured.columns, margin.alias("margin"))
+    return rows
