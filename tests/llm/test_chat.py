@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag
 from tests.support import plan_of
-from tillhouse.llm.chat import INSTRUCT, Turn, format_chats
+from tillhouse.llm.chat import INSTRUCT, Turn, format_chats, parse_turns
 from tillhouse.llm.chat_audit import audit_chats
 from tillhouse.schemas import ID, TEXT, schema
 from tillhouse.sources.literals import literal_rows
@@ -66,6 +66,19 @@ def test_nulls_ties_repeats_and_a_long_text(spark):
     assert [row[:5] for row in audit_chats(format_chats(turns(spark, rows))).collect()] == [digests(None, said)]
 
 
+def test_repeated_and_missing_turn_numbers_do_not_swell_a_part(spark, any_size):
+    rng = random.Random(1)
+    rows = [(1, rng.choice([0, 1, 25, None]), rng.choice(["user", "assistant"]), f"t{n % 40}") for n in range(300)]
+    rows += [(2, 0, "user", "again")] * 95 + [(3, 0, "user", "hi"), (3, 1, "assistant", "hello"), (1, 12, "user", "x")]
+    in_order = sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, *row[2:]))
+    formatted = format_chats(turns(spark, rows), turns_per_part=10)
+    parts = sorted(formatted.select("conv_id", "part", F.size(parse_turns(F.col("text")))).collect())
+    assert max(size for *_, size in parts) == 10
+    assert [part[1:] for part in parts if part.conv_id == 2] == list(enumerate([10] * 9 + [5]))
+    expected = [digests(n, [row[2:] for row in in_order if row[0] == n]) for n in (1, 2, 3)]
+    assert bag(row[:5] for row in audit_chats(formatted).collect()) == bag(expected)
+
+
 def test_no_rows(spark):
     assert audit_chats(format_chats(turns(spark, []))).isEmpty()
 

@@ -12,6 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.grouping import count_copies
+from tillhouse.operators.joins import skew_join
+from tillhouse.operators.ordering import with_position, with_totals_before
+from tillhouse.sources.scratch import materialize
+
 START, UNKNOWN = "(start)", "(unknown)"
 
 
@@ -82,19 +87,22 @@ INSTRUCT = ChatTemplate(
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT, turns_per_part: int = 512) -> DataFrame:
-    """Format rows of `conv_id`, `turn`, `role` and `text`: one row per conversation and `turns_per_part` turn numbers.
+    """Format rows of `conv_id`, `turn`, `role` and `text`: each conversation in parts of at most `turns_per_part`.
 
     A row has `conv_id`, `part` (from 0), `is_last`, `segments` (each a `text` and its `loss` flag), `text` (all of
     them joined), `bad_turns` (the places in the part, from 0, of turns that the state machine does not allow) and
     `complete` (the conversation ends here, in a final state). Nothing is dropped for being out of order.
 
     Null texts and roles are empty, and long texts stay whole. Rows without a turn number come last, ties are ordered
-    by role and text, and repeated rows are separate turns. Rows without a `conv_id` form one conversation.
+    by role and text, and repeated rows are separate turns. Rows without a `conv_id` form one conversation. Other
+    columns are ignored, and no rows give no rows.
     """
+    if turns_per_part < 1:
+        raise ValueError("a part needs at least one turn")
     number = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", F.floor(number / turns_per_part).alias("block"), number.alias("turn"), role, text)
-    rows = rows.withColumn("key", F.struct("conv_id", "block"))
+    rows = _with_pieces(rows, turns_per_part).withColumn("key", F.struct("conv_id", "block", "piece"))
     parts = rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     linked = parts.join(_entry_states(rows, template), "key")
 
@@ -139,10 +147,25 @@ def trained_text(segments: Column) -> Column:
     return ChatTemplate.unescape(F.array_join(F.filter(segments, lambda segment: segment["loss"])["text"], ""))
 
 
+def _with_pieces(rows: DataFrame, size: int) -> DataFrame:
+    """Add `piece`, which cuts each block of turn numbers, in order, into runs of `size` rows.
+
+    Only repeated or missing turn numbers crowd a block beyond one piece. Such blocks are sorted across tasks.
+    """
+    keyed, whole = rows.withColumn("block_hash", F.xxhash64("conv_id", "block")), F.lit(0).cast("long").alias("piece")
+    crowded = materialize(count_copies(keyed, "block_hash", name="turns").where(F.col("turns") > size))
+    if crowded.isEmpty():
+        return rows.select("*", whole)
+    starts = materialize(with_totals_before(crowded, ["block_hash"], before=F.col("turns")))
+    placed = with_position(skew_join(keyed, starts, "block_hash"), ["block_hash", "turn", "role", "text"], "position")
+    cut = placed.select(*rows.columns, F.expr(f"(position - before - 1) div {size}").alias("piece"))
+    return skew_join(keyed, crowded, "block_hash", "left_anti").select(*rows.columns, whole).union(cut)
+
+
 def _entry_states(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     """Each part's number, and the state in which the part before it ends. No text is read for this."""
     ends = rows.groupBy("key").agg(F.max(F.struct("turn", "role"))["role"].alias("role"))
-    in_order = Window.partitionBy("key.conv_id").orderBy("key.block")
+    in_order = Window.partitionBy("key.conv_id").orderBy("key.block", "key.piece")
     return ends.select(
         "key",
         (F.row_number().over(in_order) - 1).alias("part"),
