@@ -7,11 +7,13 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import bag
 from tillhouse.llm import queries
 from tillhouse.llm.__main__ import main
+from tillhouse.llm.chat import parse_turns
 from tillhouse.llm.entities import find_mentions
 from tillhouse.llm.recipe import TARGET_WEIGHTS
 from tillhouse.plain_sql import plain_sql
@@ -36,6 +38,13 @@ def test_a_query_from_the_command_line_matches_its_statement(spark, test_data, t
     assert (result.columns, bag(result.collect())) == (stated.columns, bag(stated.fetchall()))
 
 
+def test_conversations_are_formatted_from_the_command_line(spark, sample, tmp_path):
+    main(["formatted_conversations", "--data", sample, "--output", str(tmp_path / "chats")])
+    written = spark.read.parquet(str(tmp_path / "chats")).select("conv_id", F.inline(parse_turns(F.col("text"))))
+    given = pq.read_table(f"{sample}/conversations.parquet", columns=["conv_id", "role", "text"])
+    assert bag(written.collect()) == bag(zip(*given.to_pydict().values()))
+
+
 def test_held_out_languages_are_recognised(spark, sample):
     languages, rows = column(sample, "documents", "lang"), queries.document_languages(spark, sample).collect()
     assert {row.doc_id: row.held_out for row in rows} == {n: crc32(str(n).encode()) % 5 == 0 for n in languages}

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.chat import format_chats
 from tillhouse.llm.corpus import read_corpus
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.exact_duplicates import DigestIndex, mark_exact_duplicates
@@ -101,6 +102,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with its segments and their loss flags. A long one comes in parts."""
+    return format_chats(read_corpus(spark, data_dir, "conversations"))
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document is in the fold that nothing is learned from. One without an id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
