@@ -16,11 +16,11 @@ import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import results_of
-from tillhouse.llm.frames import class_sizes, sample_classes, whole_text
+from tillhouse.llm.frames import class_sizes, sample_classes, uniform, whole_text
 from tillhouse.llm.texts import Carry, annotate, map_batches
 from tillhouse.llm.toxicity_features import Lexicon, count_terms, measure
 from tillhouse.operators.grouping import stack
@@ -104,10 +104,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
 
 def _in_folds(sample: DataFrame, folds: int) -> DataFrame:
-    """The stored `sample` with a `fold`. Each class is dealt out evenly, and they start at different folds."""
-    keyed = sample.withColumn("lot", F.xxhash64("text", "toxic"))
-    turn = F.row_number().over(Window.partitionBy("toxic").orderBy("lot")) + F.col("toxic")
-    return materialize(keyed.join(F.broadcast(keyed.select("lot", (turn % folds).alias("fold"))), "lot").drop("lot"))
+    """The stored `sample` with a `fold`. Each class is cut into equal parts by lot, starting at a fold of its own."""
+    lot, shares = uniform("fold", "text"), [number / folds for number in range(1, folds)]
+    by_class = sample.groupBy("toxic").agg(F.percentile(lot, shares)).collect()
+    passed = (((F.col("toxic") == toxic) & (lot > cut)).cast("int") for toxic, cuts in by_class for cut in cuts)
+    return sample.withColumn("fold", sum(passed, F.col("toxic")) % folds)
 
 
 def _term_counts(sample: DataFrame, folds: int) -> DataFrame:
