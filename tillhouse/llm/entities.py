@@ -1,11 +1,21 @@
 """Finding personal data in a text: addresses, numbers, secrets and the names of people."""
 
 import re
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import pairwise, permutations
 from typing import NamedTuple
 
-from tillhouse.llm.names import FAMILY_ENDINGS, FEMALE, GENDER_OF_NAME, GENDER_OF_TITLE, MALE, script_of
+from tillhouse.llm.names import (
+    FAMILY_ENDINGS,
+    FEMALE,
+    GENDER_OF_NAME,
+    GENDER_OF_TITLE,
+    INTRODUCTIONS,
+    MALE,
+    NEUTRAL,
+    PARTICLES,
+    script_of,
+)
 
 # The prefixes by which two widespread kinds of access key are known.
 KEY_PREFIXES = ("AKIA", "ghp_")
@@ -38,13 +48,15 @@ _SEARCHES = {
     kind: (re.compile(sign), re.compile(pattern, 0 if pattern.startswith("(?u)") else re.ASCII))
     for kind, (sign, pattern) in _PATTERNS.items()
 }
-_NAME_SIGN = "|".join([*GENDER_OF_NAME, *GENDER_OF_TITLE])
-_HAS_NAME_SIGN = re.compile(rf"(?:{_NAME_SIGN})\.? ")
-_MAX_NAME_WORDS = 3
+_INTRODUCING = f"(?i:{'|'.join(INTRODUCTIONS)})"
+_INTRODUCTION = re.compile(rf"\b{_INTRODUCING} ")
+_NAME_SIGN = f"(?:{'|'.join([*GENDER_OF_NAME, *GENDER_OF_TITLE, _INTRODUCING])})[. ]"
+_HAS_NAME_SIGN = re.compile(_NAME_SIGN)
+_MAX_NAME_WORDS, _MAX_PASSED_OVER = 3, 3
 _WORD = re.compile(r"[^\W\d_]+(?:-[^\W\d_]+|'[A-Z][^\W\d_]+)*")
 
 # Matches every text that has an entity, and few others. It suits a linear-time engine, to pass over clean texts fast.
-SIGNS = rf"@|\d|{'|'.join(KEY_PREFIXES)}|[a-fA-F]{{4}}:|(?:{_NAME_SIGN})\.? \p{{Lu}}"
+SIGNS = rf"@|\d|{'|'.join(KEY_PREFIXES)}|[a-fA-F]{{4}}:|{_NAME_SIGN} ?(?:(?:{'|'.join(PARTICLES)}) )*\p{{Lu}}"
 
 
 class Mention(NamedTuple):
@@ -58,8 +70,8 @@ class Mention(NamedTuple):
 
 def find_mentions(text: str) -> list[Mention]:
     """All mentions in the text, in order and without overlaps."""
-    taken, mentions = bytearray(len(text)), []
-    for mention in (*_structured(text), *_names(text)):
+    taken, mentions, structured = bytearray(len(text)), [], list(_structured(text))
+    for mention in (*structured, *_names(text, (found.value for found in structured if found.kind == "email"))):
         if not any(taken[mention.start : mention.end]):
             taken[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
             mentions.append(mention)
@@ -101,35 +113,51 @@ def _canonical(kind: str, written: str) -> str | None:
     return written
 
 
-def _names(text: str) -> Iterator[Mention]:
-    """A known given name or a title before a capitalized word introduces a person. Their names then count anywhere."""
-    if not _HAS_NAME_SIGN.search(text):
+def _names(text: str, emails: Iterable[str]) -> Iterator[Mention]:
+    """Once a text has shown that some words are a person's names, these count anywhere in it, also in capitals."""
+    spelled = {pair for email in emails for pair in pairwise(_WORD.findall(email.partition("@")[0]))}
+    if not spelled and not _HAS_NAME_SIGN.search(text):
         return
     words, kinds = list(_WORD.finditer(text)), {}
-    for at, word in enumerate(words):
-        if word[0] in GENDER_OF_TITLE or word[0] in GENDER_OF_NAME:
-            kinds = _person(text, words[at : at + _MAX_NAME_WORDS]) | kinds
+    for names, gender in _people(text, words, spelled):
+        for name in names:
+            # A name that is not the last is a given name.
+            is_unlisted_given = name != names[-1] and name not in GENDER_OF_NAME
+            kinds.setdefault(name.upper(), (f"{gender}_given_name" if is_unlisted_given else _name_kind(name), name))
     for word in words:
         if word[0][0].isupper() and word[0].upper() in kinds:
             yield Mention(word.start(), word.end(), *kinds[word[0].upper()])
 
 
-def _person(text: str, words: list[re.Match]) -> dict[str, tuple[str, str]]:
-    """The kind and value of each name that the first of these words introduces, by the name in capitals."""
-    opening, names = words[0][0], []
-    for before, word in pairwise(words):
-        name, gaps = word[0], (" ", ". ") if before[0] in GENDER_OF_TITLE else (" ",)
-        looks_like_name = name[0].isupper() and not name.isupper() and name not in (before[0], *GENDER_OF_TITLE)
-        if not looks_like_name or text[before.end() : word.start()] not in gaps:
+def _people(text: str, words: list[re.Match], spelled: set[tuple[str, str]]) -> Iterator[tuple[list[str], str]]:
+    """The names and gender of each person that a title, an introduction, a listed given name or a mailbox reveals."""
+    introduced = {phrase.end() for phrase in _INTRODUCTION.finditer(text)}
+    in_mailboxes = {part for pair in spelled for part in pair}
+    for at, word in enumerate(words):
+        if word[0] in GENDER_OF_TITLE:
+            yield _name_words(text, words, at)[1:], GENDER_OF_TITLE[word[0]] or NEUTRAL
+        elif word.start() in introduced or word[0] in GENDER_OF_NAME or word[0].lower() in in_mailboxes:
+            names = _name_words(text, words, at)
+            is_spelled = not spelled.isdisjoint(permutations(map(str.lower, names), 2))
+            if word.start() in introduced or is_spelled or (word[0] in GENDER_OF_NAME and len(names) > 1):
+                yield names, GENDER_OF_NAME.get(word[0], NEUTRAL)
+
+
+def _name_words(text: str, words: list[re.Match], at: int) -> list[str]:
+    """The capitalized words from number `at` on that can belong to one name. Initials and particles are passed over."""
+    names, end, gaps = [], words[at].start(), ("",)
+    for word in words[at : at + _MAX_NAME_WORDS + _MAX_PASSED_OVER]:
+        name = word[0]
+        is_initial = len(name) == 1 and name.isupper() and text.startswith(".", word.end())
+        is_new = name not in names and not (names and name in GENDER_OF_TITLE)
+        if text[end : word.start()] not in gaps:
+            break
+        if name[0].isupper() and not name.isupper() and is_new:
+            names.append(name)
+        elif not is_initial and name not in PARTICLES:
             break
-        names.append(name)
-    if names and opening in GENDER_OF_NAME:
-        names.insert(0, opening)
-    kinds = {name: _name_kind(name) for name in names}
-    # A name that is not the last is a given name, of the gender that the opening word shows.
-    if gender := GENDER_OF_NAME.get(opening) or GENDER_OF_TITLE[opening]:
-        kinds |= {name: f"{gender}_given_name" for name in names[:-1] if name not in GENDER_OF_NAME}
-    return {name.upper(): (kind, name) for name, kind in kinds.items()}
+        end, gaps = word.end(), (" ", ". ", ".") if is_initial or name in GENDER_OF_TITLE else (" ",)
+    return names[:_MAX_NAME_WORDS]
 
 
 def _name_kind(name: str) -> str:

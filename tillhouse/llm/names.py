@@ -2,7 +2,7 @@
 
 import unicodedata
 
-FEMALE, MALE = "female", "male"
+FEMALE, MALE, NEUTRAL = "female", "male", "neutral"
 
 GIVEN_NAMES = {
     ("LATIN", FEMALE): """
@@ -13,8 +13,10 @@ GIVEN_NAMES = {
         Ahmed Andreas Antonio Carlos Daniel David Diego François George Hans Jacques James Javier John José Juan
         Jürgen Klaus Lukas Michael Paul Peter Pierre Rahul Richard Robert Thomas William
     """.split(),
+    ("LATIN", NEUTRAL): "Alexis Charlie Dominique Jamie Leslie Robin Sasha".split(),
     ("CYRILLIC", FEMALE): "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     ("CYRILLIC", MALE): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
+    ("CYRILLIC", NEUTRAL): "Валя Женя Саша".split(),
     ("GREEK", FEMALE): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
     ("GREEK", MALE): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
 }
@@ -30,6 +32,9 @@ TITLES = {
     MALE: "Herr Monsieur Mr Señor Sr".split(),
     None: "Dr Mx Prof".split(),
 }
+# Phrases with which people give their name, and the small words that may stand within one.
+INTRODUCTIONS = ("ich heiße", "je m'appelle", "me llamo", "mein Name ist", "my name is", "меня зовут", "ονομάζομαι")
+PARTICLES = "al bin da de del den der di du la le van von".split()
 # For new names: consonants, vowels, the endings of female and of male given names, and that of a family stem.
 SOUNDS = {
     "LATIN": ("bdfgklmnprstv", "aeiou", {FEMALE: "na", MALE: "ro"}, "ton"),

@@ -11,14 +11,15 @@ from itertools import pairwise, starmap
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.entities import SIGNS, find_mentions
 from tillhouse.llm.frames import DOCUMENT_KEY, attach_findings, document_key
+from tillhouse.llm.names import FEMALE, MALE
 from tillhouse.llm.surrogates import NARROW_ATTEMPTS, invent, render
 from tillhouse.llm.texts import annotate, map_batches, slices
-from tillhouse.operators.grouping import stack
+from tillhouse.operators.grouping import count_copies, stack
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize, scratch_scope
 
@@ -45,9 +46,8 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     with scratch_scope(documents.sparkSession) as keep:
         found = annotate(documents, _detect, _MENTIONS, document_key())
         mentions = materialize(found.select(*DOCUMENT_KEY, F.inline("mentions")))
-        surrogates = assign_surrogates(materialize(mentions.select(_ENTITY).distinct()), key)
-        entity = F.concat_ws(":", *_ENTITY).alias("entity")
-        resolved = skew_join(mentions.select("*", entity), surrogates.select(entity, "surrogate"), "entity")
+        surrogates = assign_surrogates(materialize(_entities(mentions)), key)
+        resolved = skew_join(mentions.select("*", _entity()), surrogates.select(_entity(), "surrogate"), "entity")
         edit = F.struct("start", "end", "kind", "surrogate")
         edits = keep(resolved.groupBy(DOCUMENT_KEY).agg(F.sort_array(F.collect_set(edit)).alias("edits")))
     concerned, others = attach_findings(documents, edits)
@@ -77,6 +77,19 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     raise RuntimeError(f"the corpus leaves no free surrogate for some entities of kind {waiting.first().kind}")
 
 
+def _entity() -> Column:
+    """What a mention refers to. A name is one entity, whichever kind of name each text takes it for."""
+    kind = F.when(F.col("kind").endswith("name"), "name").otherwise(F.col("kind"))
+    return F.concat_ws(":", kind, "value").alias("entity")
+
+
+def _entities(mentions: DataFrame) -> DataFrame:
+    """Each entity once. Where texts differ on a name's kind, one that shows a gender wins, then the more frequent."""
+    readings = count_copies(mentions, *_ENTITY, name="uses")
+    merit = F.struct(F.col("kind").rlike(f"^({FEMALE}|{MALE})_"), "uses", "kind")
+    return readings.groupBy(_entity(), "value").agg(F.max_by("kind", merit).alias("kind")).select(_ENTITY)
+
+
 def _detect(column: pa.Array) -> list[list]:
     suspect = pc.match_substring_regex(column, SIGNS).to_pylist()
     return [[find_mentions(text.as_py()) if has_sign else [] for text, has_sign in zip(column, suspect)]]

@@ -81,7 +81,8 @@ def _invent_name(lots: _Lots, kind: str, value: str, widening: int) -> str:
     consonants, vowels, given_endings, stem_ending = SOUNDS[script]
     coined = "".join(lots.pick(consonants) + lots.pick(vowels) for _ in range(widening + 1)).capitalize()
     if is_given:
-        return coined + given_endings[gender] if widening else lots.pick(GIVEN_NAMES[script, gender])
+        listed = GIVEN_NAMES.get((script, gender))
+        return lots.pick(listed) if listed and not widening else coined + given_endings.get(gender, consonants[-1])
     stem = coined + stem_ending if widening else lots.pick(FAMILY_STEMS[script])
     return stem + FAMILY_ENDINGS.get((script, gender), "")
 
