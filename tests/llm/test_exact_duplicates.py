@@ -51,6 +51,17 @@ def test_the_index_is_merged_with_new_digests_without_being_shuffled(spark, tmp_
     assert not any("Exchange" in line for line in tree[-3:]) and "Scan parquet" in tree[-1]
 
 
+def test_a_new_index_absorbs_a_grown_one_into_one_file_per_bucket(spark, tmp_path):
+    old, new = (DigestIndex(spark, str(tmp_path / name), buckets) for name, buckets in (("old", 2), ("new", 3)))
+    with old, new:
+        for ids in (range(10, 40), range(60)):
+            old.add(documents(spark, ((n, str(n % 50)) for n in ids)).select("doc_id", text_digest()))
+        new.absorb(old)
+        assert [len(list((tmp_path / name).rglob("*.parquet"))) for name in ("old", "new")] == [4, 3]
+        new.absorb(old)
+        assert bag(new.read().collect()) == bag((sha256(str(n).encode()).hexdigest(), n) for n in range(50))
+
+
 def test_no_rows(spark, tmp_path):
     with DigestIndex(spark, str(tmp_path)) as index:
         assert drop_exact_duplicates(documents(spark, []), index, batches=2).isEmpty()

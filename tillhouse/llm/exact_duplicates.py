@@ -61,6 +61,14 @@ class DigestIndex:
         with scratch_scope(digests.sparkSession):
             self._table.append(self.unseen(digests))
 
+    def absorb(self, other: "DigestIndex") -> None:
+        """Add the texts of `other` that this index lacks. Like `add`, it can be repeated, and `other` stays as it is.
+
+        Every batch leaves one more file in each bucket. A new index that absorbs a grown one has a single sorted file
+        per bucket again, and may have more buckets.
+        """
+        self.add(other.read().withColumnRenamed("keep_id", "doc_id"))
+
 
 def mark_exact_duplicates(documents: DataFrame, index: DigestIndex, batches: int = 1) -> DataFrame:
     """Add the documents to `index` and return, per row, `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
