@@ -1,13 +1,15 @@
 """From raw documents to a training mix, in five stages.
 
-    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--work WORK_FOLDER]
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. It returns rows with the
 same columns, whatever further columns there are, and an empty table gives an empty table. Texts are always read whole.
-Each result is stored as Parquet in the shared checkpoint folder, so no stage is computed twice.
+Each result is stored as Parquet in the shared checkpoint folder, so no stage is computed twice. With a work folder,
+the results are kept there instead, and a run that was stopped goes on after its last finished stage.
 """
 
-import sys
+import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,7 @@ from tillhouse.llm.language import fit_language_filter, keep_identified
 from tillhouse.llm.mixing import draw_mixture
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.recipe import fit_target_mixture
+from tillhouse.llm.resumable import run_stages
 from tillhouse.session import start_session
 from tillhouse.sources.scratch import scratch_path, scratch_scope
 
@@ -83,8 +86,23 @@ def _after(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
         return keep(stage(spark, _after(earlier, spark, sf_dir), sf_dir))
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the mix as `arguments` say, or else the process's own."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="a folder with one NAME.parquet per table")
+    parser.add_argument("output", help="a new folder for the mix")
+    parser.add_argument("--work", help="a folder that keeps each stage's result, for a stopped run to go on from")
+    options = parser.parse_args(arguments)
+    spark = start_session("corpus pipeline")
+    if options.work:
+        receipts = run_stages(spark, STAGES, options.data, options.work)
+        for receipt in receipts:
+            print(f"{receipt.stages[-1]}: {receipt.documents:,} documents, {receipt.text_bytes:,} bytes of text")
+        spark.read.parquet(receipts[-1].path).write.parquet(options.output)
+    else:
+        with scratch_scope(spark):
+            run(spark, options.data).write.parquet(options.output)
+
+
 if __name__ == "__main__":
-    data_folder, output_folder = sys.argv[1:]
-    session = start_session("corpus pipeline")
-    with scratch_scope(session):
-        run(session, data_folder).write.parquet(output_folder)
+    main()

@@ -43,6 +43,15 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, folder
     assert mixed.columns == [*docs.columns, "copy"] and languages["de"] > 40 and 0 < languages["en"] < 80
 
 
+@pytest.mark.parametrize("resumable", [False, True])
+def test_the_command_writes_what_the_last_stage_kept(spark, folder, monkeypatch, capsys, resumable):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[1:2])
+    write_file(f"{folder}/documents.parquet", DOCUMENTS, [(1, "ka lo"), (2, "ka  lo")])
+    corpus_pipeline.main([folder, f"{folder}/mix", *(["--work", f"{folder}/work"] if resumable else [])])
+    assert spark.read.parquet(f"{folder}/mix").collect() == [(1, "ka lo")]
+    assert ("exact_dedup: 1 documents, 5 bytes" in capsys.readouterr().out) == resumable
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, folder):
     write_file(f"{folder}/documents.parquet", extended(DOCUMENTS, lang=TEXT), [])
     mixed = corpus_pipeline.run(spark, folder)
