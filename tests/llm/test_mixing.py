@@ -1,10 +1,13 @@
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from tests.llm.corpora import bag, documents, prose
 from tillhouse.llm.domains import fit_domain_classifier
 from tillhouse.llm.mixing import draw_mixture, fit_mixture, rate_documents
+from tillhouse.llm.texts import list_column
 from tillhouse.schemas import TEXT
 
 DOMAINS = ["aa"] * 400 + ["bb"] * 150 + ["cc"] * 50
@@ -27,6 +30,17 @@ def expected_tokens(rows) -> dict:
     return {name: sum(row.rate * row.n_tokens * row.posteriors[name] for row in rows) for name in ("aa", "bb", "cc")}
 
 
+def fit_stated(spark, texts, weights, **limits):
+    """The mixture of texts that each state their own tokens and their posteriors for two domains."""
+
+    def classify(column):
+        numbers = np.array([text.split() for text in column.to_pylist()], float).reshape(-1, 3)
+        return [numbers[:, 0].astype(np.int64), list_column(numbers[:, 1:].copy())]
+
+    stated = SimpleNamespace(domains=("aa", "bb"), classify=classify)
+    return fit_mixture(documents(spark, enumerate(texts)), stated, weights, **limits)
+
+
 def test_expected_and_drawn_tokens_meet_the_targets(corpus, classifier):
     mixture = fit_mixture(corpus, classifier, {"aa": 1, "bb": 6, "cc": 3, "unknown": 5}, size=0.8)
     rows = rate_documents(corpus, mixture).collect()
@@ -52,6 +66,31 @@ def test_targets_out_of_reach_push_rates_to_their_bounds(corpus, classifier):
     assert list(expected_tokens(rows).values()) == pytest.approx(mixture.expected)
 
 
+def test_a_domain_with_far_less_than_its_share_is_repeated_up_to_its_target(corpus, classifier, caplog):
+    rows = rate_documents(corpus, fit_mixture(corpus, classifier, {"aa": 2, "bb": 1, "cc": 7})).collect()
+    budget = sum(row.n_tokens for row in rows)
+    targets = {"aa": 0.2 * budget, "bb": 0.1 * budget, "cc": 0.7 * budget}
+    assert sum(row.n_tokens * row.posteriors["cc"] for row in rows) < targets["cc"] / 4
+    assert expected_tokens(rows) == pytest.approx(targets, abs=1e-4 * budget)
+    assert min(row.rate for row in rows) >= 0 and "misses" not in caplog.text
+
+
+def test_targets_are_met_where_nearly_all_tokens_have_to_go(spark):
+    mixture = fit_stated(spark, ["1000000 0.5 0.5", "1000000 0 1", "10 1 0"], {"aa": 9, "bb": 1})
+    assert mixture.expected == pytest.approx([1_800_000, 200_000], abs=200)
+
+
+@pytest.mark.parametrize("limit", [{"max_rate": 2}, {"max_steps": 0}])
+def test_a_target_that_a_limit_keeps_out_of_reach_is_reported(spark, caplog, limit):
+    mixture = fit_stated(spark, ["900 1 0", "100 0 1"], {"aa": 1, "bb": 1}, **limit)
+    assert mixture.miss > 0.29 and f"bb gets {mixture.expected[1]:.0f} for 500" in caplog.text
+
+
+def test_an_absent_domain_is_reported_and_does_not_inflate_the_mix(spark, caplog):
+    mixture = fit_stated(spark, ["500 1 0", "500 0.999 0.001"], {"aa": 1, "bb": 1})
+    assert mixture.expected == pytest.approx([500, 0], abs=2) and "misses a target" in caplog.text
+
+
 def test_a_long_text_is_classified_by_all_of_it(spark, classifier):
     long = documents(spark, [(1, f"{prose(1, 2_000, 'aa')} {prose(1, 200_000, 'cc')}")])
     [row] = rate_documents(long, fit_mixture(long, classifier, {})).collect()

@@ -43,6 +43,12 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, folder
     assert mixed.columns == [*docs.columns, "copy"] and languages["de"] > 40 and 0 < languages["en"] < 80
 
 
+def test_a_rare_language_gets_its_whole_share_of_the_mix(spark, folder):
+    rows = [(n, prose(n, 100, "aa" if n >= 6 else "bb"), "en" if n >= 6 else "de") for n in range(300)]
+    mixed = corpus_pipeline.mix_to_targets(spark, documents(spark, rows, lang=TEXT), folder)
+    assert Counter(row.lang for row in mixed.collect()) == pytest.approx({"en": 210, "de": 90}, rel=0.1)
+
+
 @pytest.mark.parametrize("resumable", [False, True])
 def test_the_command_writes_what_the_last_stage_kept(spark, folder, monkeypatch, capsys, resumable):
     monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[1:2])

@@ -1,14 +1,16 @@
 """Mixing a corpus to target weights when documents belong to domains only with some probability.
 
 Document i has t_i tokens and posteriors p_i, and is drawn r_i times on average. The rates are fitted so that the
-expected tokens per domain, sum(r_i t_i p_i), meet the targets in the least-squares sense, with 0 <= r_i <= max_rate.
+expected tokens per domain, sum(r_i t_i p_i), meet the targets in the least-squares sense, with r_i >= 0.
 
-The fit is projected gradient descent. The gap is measured in the metric of the inverse Gram matrix of the posteriors,
-in which a step of 1 is always safe, and each pass also tries longer steps. A step moves every rate by p_i . d for one
-short vector d and clips it, so the list of these vectors is the whole state: tasks replay it, and nothing is rewritten
-or shuffled. Only sums per domain are collected.
+The fit is projected gradient descent. So that a rare domain converges as fast as a common one, the gradient is scaled
+by the inverse Gram matrix of the posteriors, plus a damping. Each pass tries many dampings, of which the strongest is
+always safe, and keeps the best. A step moves every rate by p_i . d for one short vector d and clips it, so the list of
+these vectors is the whole state: tasks replay it, and nothing is rewritten or shuffled. Only sums per domain are
+collected.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -22,7 +24,10 @@ from tillhouse.llm.frames import uniform, whole_row, whole_text
 from tillhouse.llm.texts import Carry, annotate, map_batches, matrix_of
 from tillhouse.sources.scratch import materialize, scratch_scope
 
-STEP_SIZES = tuple(2.0**power for power in range(10))
+log = logging.getLogger(__name__)
+
+# As shares of the corpus's tokens.
+DAMPINGS = tuple(0.25**power for power in range(20))
 
 
 @dataclass(frozen=True)
@@ -36,6 +41,11 @@ class Mixture:
     max_rate: float
     steps: tuple[np.ndarray, ...] = ()
 
+    @property
+    def miss(self) -> float:
+        """The widest gap between a domain's expected tokens and its target, as a share of all targets."""
+        return np.abs(self.targets - self.expected).max() / self.targets.sum() if self.targets.any() else 0.0
+
     def rates(self, posteriors: np.ndarray) -> np.ndarray:
         """The rate of each document, by replaying the descent."""
         rates = np.full(len(posteriors), self.first_rate)
@@ -59,15 +69,18 @@ def fit_mixture(
     weights: Mapping[str, float],
     *,
     size: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = np.inf,
     tolerance: float = 1e-4,
     max_steps: int = 100,
 ) -> Mixture:
     """Fit rates on all documents, for a mix with `size` times their tokens that is divided by `weights`.
 
     A domain without a weight has weight 0. Weights of domains that the classifier does not know are ignored and the
-    others are scaled up; if none is left, the mix stays as it is. The descent ends when every domain is within
-    `tolerance` of its target, as a share of the mix, or when it makes no more progress.
+    others are scaled up; if none is left, the mix stays as it is. Unless a `max_rate` is given, the documents of a rare
+    domain are repeated as often as its target needs.
+
+    The descent ends when every domain is within `tolerance` of its target, as a share of the mix. If it runs out of
+    progress or of steps before that, the closest fit is returned, and a warning gives each domain's tokens and target.
     """
     if min(weights.values(), default=0) < 0 or not 0 < size <= max_rate:
         raise ValueError("weights cannot be negative, and the size must be above 0 and at most max_rate")
@@ -76,21 +89,25 @@ def fit_mixture(
         return Mixture(classifier, np.zeros(n), np.zeros(n), size, max_rate)
     with scratch_scope(documents.sparkSession):
         members = materialize(classify_domains(documents, classifier, carry=[]))
-        gram = _sum(members, lambda tokens, posteriors: (posteriors.T * tokens) @ posteriors, (n, n))
-        natural, metric = gram.sum(axis=1), np.linalg.pinv(gram, rcond=1e-10, hermitian=True)
+        natural = _sum(members, lambda tokens, posteriors: tokens @ posteriors, (n,))
         mixture = Mixture(classifier, size * natural.sum() * shares / shares.sum(), size * natural, size, max_rate)
 
         def loss(candidate: Mixture) -> float:
-            return (gap := candidate.targets - candidate.expected) @ metric @ gap
+            return (gap := candidate.targets - candidate.expected) @ gap
 
         for _ in range(max_steps):
-            gap = mixture.targets - mixture.expected
-            if np.abs(gap).max() <= tolerance * mixture.targets.sum():
+            if mixture.miss <= tolerance:
                 break
-            best = min(_try_steps(members, mixture, [length * metric @ gap for length in STEP_SIZES]), key=loss)
+            gap, gram = mixture.targets - mixture.expected, _gram(members, mixture)
+            steps = [np.linalg.solve(gram + damping * natural.sum() * np.eye(n), gap) for damping in DAMPINGS]
+            best = min(_try_steps(members, mixture, steps), key=loss)
             if loss(best) >= (1 - 10 * tolerance) * loss(mixture):
                 break
             mixture = best
+    if mixture.miss > tolerance:
+        totals = zip(classifier.domains, mixture.expected, mixture.targets)
+        details = ", ".join(f"{name} gets {tokens:.0f} for {target:.0f}" for name, tokens, target in totals)
+        log.warning("the mix misses a target by %.2f%% of its tokens: %s", 100 * mixture.miss, details)
     return mixture
 
 
@@ -125,6 +142,16 @@ def _try_steps(members: DataFrame, mixture: Mixture, steps: Sequence[np.ndarray]
     return [replace(mixture, expected=total, steps=(*mixture.steps, step)) for step, total in zip(steps, totals)]
 
 
+def _gram(members: DataFrame, mixture: Mixture) -> np.ndarray:
+    """The Gram matrix of the posteriors, weighted by tokens. Documents whose rate is held at a bound do not count."""
+
+    def gram(tokens: np.ndarray, posteriors: np.ndarray) -> np.ndarray:
+        rates = mixture.rates(posteriors)
+        return (posteriors.T * tokens * ((rates > 0) & (rates < mixture.max_rate))) @ posteriors
+
+    return _sum(members, gram, (len(mixture.targets),) * 2)
+
+
 def _sum(members: DataFrame, term: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
     """The sum over all batches of a small matrix made from their tokens and posteriors."""
 
