@@ -1,8 +1,9 @@
 """Finding personal data in a text: addresses, numbers, secrets and the names of people."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import pairwise, permutations
+from itertools import pairwise
 from typing import NamedTuple
 
 from tillhouse.llm.names import (
@@ -52,7 +53,6 @@ _INTRODUCING = f"(?i:{'|'.join(INTRODUCTIONS)})"
 _INTRODUCTION = re.compile(rf"\b{_INTRODUCING} ")
 _NAME_SIGN = f"(?:{'|'.join([*GENDER_OF_NAME, *GENDER_OF_TITLE, _INTRODUCING])})[. ]"
 _HAS_NAME_SIGN = re.compile(_NAME_SIGN)
-_MAX_NAME_WORDS, _MAX_PASSED_OVER = 3, 3
 _WORD = re.compile(r"[^\W\d_]+(?:-[^\W\d_]+|'[A-Z][^\W\d_]+)*")
 
 # Matches every text that has an entity, and few others. It suits a linear-time engine, to pass over clean texts fast.
@@ -132,32 +132,55 @@ def _names(text: str, emails: Iterable[str]) -> Iterator[Mention]:
 def _people(text: str, words: list[re.Match], spelled: set[tuple[str, str]]) -> Iterator[tuple[list[str], str]]:
     """The names and gender of each person that a title, an introduction, a listed given name or a mailbox reveals."""
     introduced = {phrase.end() for phrase in _INTRODUCTION.finditer(text)}
-    in_mailboxes = {part for pair in spelled for part in pair}
+    in_mailboxes, followers, read = {part for pair in spelled for part in pair}, defaultdict(set), 0
+    for part, follower in spelled:
+        followers[part] |= {follower} - {part}
     for at, word in enumerate(words):
-        if word[0] in GENDER_OF_TITLE:
-            yield _name_words(text, words, at)[1:], GENDER_OF_TITLE[word[0]] or NEUTRAL
-        elif word.start() in introduced or word[0] in GENDER_OF_NAME or word[0].lower() in in_mailboxes:
-            names = _name_words(text, words, at)
-            is_spelled = not spelled.isdisjoint(permutations(map(str.lower, names), 2))
-            if word.start() in introduced or is_spelled or (word[0] in GENDER_OF_NAME and len(names) > 1):
-                yield names, GENDER_OF_NAME.get(word[0], NEUTRAL)
-
-
-def _name_words(text: str, words: list[re.Match], at: int) -> list[str]:
-    """The capitalized words from number `at` on that can belong to one name. Initials and particles are passed over."""
-    names, end, gaps = [], words[at].start(), ("",)
-    for word in words[at : at + _MAX_NAME_WORDS + _MAX_PASSED_OVER]:
-        name = word[0]
+        is_title = word[0] in GENDER_OF_TITLE
+        is_sign = is_title or word.start() in introduced or word[0] in GENDER_OF_NAME or word[0].lower() in in_mailboxes
+        # Each run is read once, so a long one that is full of signs still takes linear time.
+        if not is_sign or at < read:
+            continue
+        run = _name_run(text, words, at)
+        read = at + len(run)
+        if is_title:
+            yield _name_words(run[1:]), GENDER_OF_TITLE[word[0]] or NEUTRAL
+        elif person := _revealed(run, introduced, followers):
+            yield _name_words(person), GENDER_OF_NAME.get(person[0][0], NEUTRAL)
+
+
+def _name_run(text: str, words: list[re.Match], at: int) -> list[re.Match]:
+    """All words from number `at` on that can belong to one name: capitalized ones, initials and particles."""
+    run, end, gaps = [], words[at].start(), ("",)
+    for place in range(at, len(words)):
+        word, name = words[place], words[place][0]
         is_initial = len(name) == 1 and name.isupper() and text.startswith(".", word.end())
-        is_new = name not in names and not (names and name in GENDER_OF_TITLE)
-        if text[end : word.start()] not in gaps:
+        if text[end : word.start()] not in gaps or (run and name in GENDER_OF_TITLE):
             break
-        if name[0].isupper() and not name.isupper() and is_new:
-            names.append(name)
-        elif not is_initial and name not in PARTICLES:
+        if not (_is_capitalized(name) or is_initial or name in PARTICLES):
             break
+        run.append(word)
         end, gaps = word.end(), (" ", ". ", ".") if is_initial or name in GENDER_OF_TITLE else (" ",)
-    return names[:_MAX_NAME_WORDS]
+    return run
+
+
+def _revealed(run: list[re.Match], introduced: set[int], followers: dict[str, set[str]]) -> list[re.Match]:
+    """All of a run if a mailbox spells two of its names, or else its rest from an introduction or a given name on."""
+    names = [word for word in run if _is_capitalized(word[0])]
+    parts = {name[0].lower() for name in names}
+    if any(not parts.isdisjoint(followers.get(part, ())) for part in parts):
+        return run
+    given = {name.start() for name, after in pairwise(names) if name[0] in GENDER_OF_NAME and name[0] != after[0]}
+    return next((run[at:] for at, word in enumerate(run) if word.start() in introduced or word.start() in given), [])
+
+
+def _name_words(run: list[re.Match]) -> list[str]:
+    """Each name in a run, once. Initials and particles are passed over."""
+    return list(dict.fromkeys(word[0] for word in run if _is_capitalized(word[0])))
+
+
+def _is_capitalized(word: str) -> bool:
+    return word[0].isupper() and not word.isupper()
 
 
 def _name_kind(name: str) -> str:
