@@ -142,6 +142,23 @@ def plan_of(result) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def counting_scans(spark):
+    """Count, per file, the actions within the block that read it. Gives a function that tells the most for a table."""
+    scans, frame_class = [], type(spark.range(0))
+
+    def counted(action):
+        def run(rows):
+            scans.extend(rows.inputFiles())
+            return action(rows)
+
+        return run
+
+    actions = {name: counted(getattr(frame_class, name)) for name in ("collect", "count")}
+    with patch.multiple(frame_class, write=property(counted(frame_class.write.fget)), **actions):
+        yield lambda table: max(Counter(file for file in scans if f"/{table}" in file).values(), default=0)
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings within the block."""

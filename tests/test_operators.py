@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import date
 from itertools import accumulate, pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, busiest_share, frame, plan_of, settings
 from tillhouse.operators.calendar import without_gaps
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.grouping import greatest_per_key
+from tillhouse.operators.grouping import count_copies, greatest_per_key
 from tillhouse.operators.joins import hot_keys, many_to_many_join, skew_join
 from tillhouse.operators.keys import KeySet
 from tillhouse.operators.ordering import (
@@ -45,6 +46,15 @@ def test_only_a_key_that_would_overload_a_task_is_hot(facts, as_if_large):
     assert hot_keys(facts, "number") == {}
 
 
+def test_known_counts_spread_a_hot_key_without_a_probe(facts, lookup, as_if_large):
+    counts = count_copies(facts, "key")
+    with patch("tillhouse.operators.joins.hot_keys", side_effect=AssertionError):
+        joined = skew_join(facts, lookup, "key", key_counts=counts)
+        assert skew_join(facts.limit(0), lookup, "key", key_counts=counts.limit(0)).isEmpty()
+    assert_rows(joined, [(key, number, LABELS[key]) for key, number in FACTS if key in LABELS])
+    assert busiest_share(joined) < 1 / 3
+
+
 def test_any_number_of_keys_can_be_hot(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
         assert len(hot_keys(spark.range(15_000).selectExpr("id % 150 AS key"), "key")) == 150

@@ -22,7 +22,7 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.schemas import CUSTOMERS_ORDERS, SALES_BY_CATEGORY, SALES_DAILY, TableSpec
 from tillhouse.sources.scratch import materialize
 
-ORDER_VALUES = "order_values"
+ORDER_VALUES, PRODUCT_SALES = "order_values", "product_sales"
 
 
 def paid_orders_by_day(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -44,7 +44,12 @@ def sales_daily(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def product_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Paid `units` and `revenue` per product id. Summing before meeting the catalogue evens out the best sellers."""
+    """Paid `units` and `revenue` per product id. Summing before meeting the catalogue evens out the best sellers.
+
+    Lines that are summed in this way already pass through, as in `order_values`.
+    """
+    if "revenue" in lines.columns:
+        return lines
     copies = F.col("copies")
     return (
         skew_join(lines, count_copies(paid(orders), "order_id"), "order_id")
@@ -126,18 +131,19 @@ class Mart:
     revenue: str
 
     def compute(self, staging: Mapping[str, DataFrame]) -> DataFrame:
-        """The mart's rows, given the staging models by name, with or without what `with_order_values` adds."""
-        inputs = {ORDER_VALUES: staging["stg_order_items"], **staging}
+        """The mart's rows, given the staging models by name, with or without the sums per order and product."""
+        lines = staging["stg_order_items"]
+        inputs = {ORDER_VALUES: lines, PRODUCT_SALES: lines, **staging}
         return self.function(*(inputs[name] for name in self.inputs))
 
 
 def with_order_values(staging: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """`staging` with the stored sums of each order's lines, which two marts would otherwise each compute."""
-    return {**staging, ORDER_VALUES: materialize(order_values(staging["stg_order_items"]))}
+    return {**staging, ORDER_VALUES: materialize(order_values(staging["stg_order_items"], counted=True))}
 
 
 MARTS = (
     Mart(SALES_DAILY, sales_daily, ("stg_orders", ORDER_VALUES), "total_revenue"),
-    Mart(SALES_BY_CATEGORY, sales_by_category, ("stg_orders", "stg_order_items", "stg_products"), "total_revenue"),
+    Mart(SALES_BY_CATEGORY, sales_by_category, ("stg_orders", PRODUCT_SALES, "stg_products"), "total_revenue"),
     Mart(CUSTOMERS_ORDERS, customers_orders, ("stg_customers", "stg_orders", ORDER_VALUES), "total_spend"),
 )

@@ -34,14 +34,21 @@ def paid(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("status") == PAID)
 
 
-def order_values(lines: DataFrame) -> DataFrame:
+def order_values(lines: DataFrame, *, counted: bool = False) -> DataFrame:
     """`order_value` per order that has lines. Summing first shrinks the largest table and evens out huge orders.
 
-    Lines that are summed already pass through, so that several readers can share one stored sum.
+    Lines that are summed already pass through, so that several readers can share one stored sum. `counted` adds
+    each order's `line_count`.
     """
     if "order_value" in lines.columns:
         return lines
-    return lines.groupBy("order_id").agg(F.sum(line_amount()).alias("order_value"))
+    counts = [F.count("*").alias("line_count")] if counted else []
+    return lines.groupBy("order_id").agg(F.sum(line_amount()).alias("order_value"), *counts)
+
+
+def line_counts(values: DataFrame) -> DataFrame:
+    """Each order id, null included, with its number of lines, from counted `order_values`."""
+    return values.select("order_id", "line_count")
 
 
 def order_category_sums(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -63,6 +63,15 @@ def _probe(column: _Probed, tasks: int) -> dict[object, int]:
     return hot
 
 
+def _hot_among(counts: DataFrame) -> dict[object, int]:
+    """`hot_keys` for rows that are counted already: `counts` has each key once, followed by its number of rows."""
+    tasks, size = shuffle_tasks(counts.sparkSession), counts[1]
+    rows, most = counts.agg(F.sum(size), F.max(size)).first()
+    least = max(MIN_SIGHTINGS, (rows or 0) // (2 * tasks) + 1)
+    hot = counts.where(size >= least).collect() if rows and most >= least else []
+    return {value: math.ceil(PIECES_PER_TASK * tasks * count / rows) for value, count in hot}
+
+
 @dataclass(frozen=True)
 class Salting:
     """Cuts the `hot` values of `key` into pieces, numbered in the column `salt`. Without any it changes nothing."""
@@ -90,18 +99,25 @@ class Salting:
 
 
 def skew_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, keys_like: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    keys_like: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts`, in which a key can be very frequent, with a `lookup` that has few rows per key.
 
     `how` is inner, left, left_semi or left_anti. Where `facts` are costly to compute, `keys_like` names a cheaper
-    frame with the same frequent keys.
+    frame with the same frequent keys. Where their rows per key are stored anyway, `key_counts` spares them the probe.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched lookup rows")
     if is_small(lookup):
         return facts.join(lookup, key, how)
-    salting = Salting(key, hot_keys(facts if keys_like is None else keys_like, key))
+    probed = facts if keys_like is None else keys_like
+    salting = Salting(key, hot_keys(probed, key) if key_counts is None else _hot_among(key_counts))
     return salting.split(facts).join(salting.repeat(lookup), [key, *salting.columns], how).drop(salting.salt)
 
 

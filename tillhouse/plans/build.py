@@ -31,11 +31,14 @@ def publish_mart(warehouse: Warehouse, mart: Mart, staging: Mapping[str, DataFra
     return published
 
 
-def build_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Publish all seven models and return them by name. A mart that fails does not hold up the others."""
+def build_models(warehouse: Warehouse, inputs: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Publish all seven models and return them by name. A mart that fails does not hold up the others.
+
+    A caller that has summed the current lines already passes the `inputs` for `Mart.compute`.
+    """
     staging = publish_staging(warehouse)
     with scratch_scope(warehouse.spark):
-        inputs = with_order_values(staging)
+        inputs = inputs or with_order_values(staging)
         builds = {mart.spec.name: partial(publish_mart, warehouse, mart, inputs) for mart in MARTS}
         return staging | results_of(warehouse.spark, builds)
 

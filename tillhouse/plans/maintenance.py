@@ -6,6 +6,8 @@ category, so that mart rests on stored sums per product instead: the pending ord
 load and put back in after it. Notes and sums share one table and change together, so every step can be repeated.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,16 @@ from tillhouse.functions.dates import day_of, on_days
 from tillhouse.functions.money import line_amount
 from tillhouse.loads.incremental import load_new_orders, orders_in_reach
 from tillhouse.loads.raw import full_refresh
-from tillhouse.models.marts import category_totals, customers_orders, sales_daily
-from tillhouse.models.sales import paid
-from tillhouse.models.staging import clean_customers, clean_orders, clean_products
+from tillhouse.models.marts import (
+    ORDER_VALUES,
+    PRODUCT_SALES,
+    category_totals,
+    customers_orders,
+    sales_daily,
+    with_order_values,
+)
+from tillhouse.models.sales import line_counts, order_values, paid
+from tillhouse.models.staging import clean_customers, clean_orders, clean_products, staging_layer
 from tillhouse.operators.grouping import count_copies, stack
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.keys import KeySet
@@ -55,10 +64,13 @@ class MartUpkeep:
         self._ledger = warehouse.table(MART_LEDGER)
 
     def rebuild(self) -> None:
-        """Build the marts and the sums from all raw rows."""
-        build_models(self._warehouse)
-        terms = _terms(self._warehouse.read(RAW_ORDERS), self._warehouse.read(RAW_ORDER_ITEMS), sign=1)
-        self._store([terms], notes=[])
+        """Build the marts and the sums from all raw rows. The category mart is made from the same sums."""
+        with scratch_scope(self._warehouse.spark):
+            inputs = with_order_values(staging_layer(self._warehouse.raw_layer()))
+            orders, lines = inputs["stg_orders"], inputs["stg_order_items"]
+            sums = materialize(_summed([_terms(orders, lines, sign=1, counts=line_counts(inputs[ORDER_VALUES]))]))
+            build_models(self._warehouse, inputs | {PRODUCT_SALES: _as_sales(sums)})
+            self._store(sums, notes=[])
 
     def load(self, shop: Shop, lookback_days: int = 7) -> None:
         """Replace customers and products, and reload the new and the recent orders with their lines."""
@@ -76,50 +88,63 @@ class MartUpkeep:
         """Bring the marts up to all loads since the last update. The notes go last, so a stop loses none."""
         with scratch_scope(self._warehouse.spark):
             notes = self._ledger.read().where(F.isnull("lines")).select(*_NOTES)
-            orders, lines = self._rows_of(KeySet(notes, "order_id"))
+            pending = KeySet(notes, "order_id")
+            orders, lines = self._rows_of(pending)
             touched = materialize(stack([notes, _as_notes(orders)]))
-            sums = materialize(_summed([self._sums(), _terms(orders, lines, sign=1)]))
+            days = {day for (day,) in touched.select("date").distinct().collect()}
+            customers = self._changed_customers(touched)
+            of_days, of_customers = self._sales_of(days, customers)
+            values = self._values_of(notes, of_days, of_customers)
+            terms = _terms(orders, lines, sign=1, counts=line_counts(values).where(pending.in_range))
+            sums = materialize(_summed([self._sums(), terms]))
             updates = {
-                SALES_DAILY.name: lambda: self._update_days(touched),
+                SALES_DAILY.name: lambda: self._update_days(days, of_days, values),
                 SALES_BY_CATEGORY.name: lambda: self._update_categories(sums),
-                CUSTOMERS_ORDERS.name: lambda: self._update_customers(touched),
+                CUSTOMERS_ORDERS.name: lambda: self._update_customers(customers, of_customers, values),
             }
             results_of(self._warehouse.spark, updates)
-            self._store([sums], notes=[])
+            self._store(sums, notes=[])
 
     def _note(self, reachable: DataFrame) -> None:
         notes = self._ledger.read().where(F.isnull("lines"))
         unnoted = reachable.select("order_id").distinct().join(notes, "order_id", "left_anti")
         orders, lines = self._rows_of(KeySet(materialize(unnoted), "order_id"))
-        self._store([self._sums(), _terms(orders, lines, sign=-1)], [notes, _as_notes(reachable), _as_notes(orders)])
+        sums = _summed([self._sums(), _terms(orders, lines, sign=-1)])
+        self._store(sums, [notes, _as_notes(reachable), _as_notes(orders)])
 
-    def _update_days(self, touched: DataFrame) -> None:
-        days = {day for (day,) in touched.select("date").distinct().collect()}
-        dated, undated = days - {None}, F.lit(None in days)
-        orders = self._warehouse.read(RAW_ORDERS).where(on_days("order_ts", dated) | (undated & F.isnull("order_ts")))
-        is_touched = F.when(F.isnull("date"), undated).otherwise(F.col("date").isin(dated))
+    def _update_days(self, days: set[date | None], orders: DataFrame, values: DataFrame) -> None:
+        is_touched = F.when(F.isnull("date"), None in days).otherwise(F.col("date").isin(days - {None}))
+        recomputed = sales_daily(orders, KeySet(orders, "order_id").candidates(values))
         mart = self._warehouse.table(SALES_DAILY)
-        mart.replace(mart.read().where(~is_touched).unionByName(sales_daily(*self._sales_of(orders))))
+        mart.replace(mart.read().where(~is_touched).unionByName(recomputed))
 
     def _update_categories(self, sums: DataFrame) -> None:
-        units, revenue = F.when(F.col("unit_terms") > 0, sums.units), F.when(F.col("revenue_terms") > 0, sums.revenue)
-        sales = sums.select("product_id", units.alias("units"), revenue.alias("revenue"))
         products = clean_products(self._warehouse.read(RAW_PRODUCTS))
-        self._warehouse.table(SALES_BY_CATEGORY).replace(category_totals(sales, products))
+        self._warehouse.table(SALES_BY_CATEGORY).replace(category_totals(_as_sales(sums), products))
 
-    def _update_customers(self, touched: DataFrame) -> None:
+    def _update_customers(self, keys: KeySet, orders: DataFrame, values: DataFrame) -> None:
         mart, customers = self._warehouse.table(CUSTOMERS_ORDERS), clean_customers(self._warehouse.read(RAW_CUSTOMERS))
-        signed = stack([customers.withColumn("sign", F.lit(1)), mart.read().withColumn("sign", F.lit(-1))])
+        has_id = F.isnotnull("customer_id")
+        affected = stack([keys.matching(customers), customers.where(~has_id)])
+        mart.replace(keys.others(mart.read().where(has_id)).unionByName(customers_orders(affected, orders, values)))
+
+    def _changed_customers(self, touched: DataFrame) -> KeySet:
+        mart, customers = self._warehouse.read(CUSTOMERS_ORDERS), clean_customers(self._warehouse.read(RAW_CUSTOMERS))
+        signed = stack([customers.withColumn("sign", F.lit(1)), mart.withColumn("sign", F.lit(-1))])
         contacts = signed.groupBy("customer_id", "full_name", "email").agg(F.sum("sign").alias("surplus"))
         changed = stack([touched, contacts.where(F.col("surplus") != 0)]).select("customer_id").distinct()
-        keys, has_id = KeySet(materialize(changed), "customer_id"), F.isnotnull("customer_id")
-        affected = stack([keys.matching(customers), customers.where(~has_id)])
-        recomputed = customers_orders(affected, *self._sales_of(keys.matching(self._warehouse.read(RAW_ORDERS))))
-        mart.replace(keys.others(mart.read().where(has_id)).unionByName(recomputed))
+        return KeySet(materialize(changed), "customer_id")
+
+    def _sales_of(self, days: set[date | None], customers: KeySet) -> list[DataFrame]:
+        """The paid orders on `days`, and those of `customers`."""
+        orders, undated = self._warehouse.read(RAW_ORDERS), F.lit(None in days) & F.isnull("order_ts")
+        parts = orders.where(on_days("order_ts", days - {None}) | undated), customers.matching(orders)
+        return [materialize(paid(clean_orders(part))) for part in parts]
 
-    def _sales_of(self, raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-        orders = materialize(paid(clean_orders(raw_orders)))
-        return orders, KeySet(orders, "order_id").candidates(self._warehouse.read(RAW_ORDER_ITEMS))
+    def _values_of(self, *orders: DataFrame) -> DataFrame:
+        """Stored `order_values` that cover all of `orders`, from a single scan of the lines."""
+        ids = KeySet(stack(orders), "order_id")
+        return materialize(order_values(ids.candidates(self._warehouse.read(RAW_ORDER_ITEMS)), counted=True))
 
     def _rows_of(self, ids: KeySet) -> tuple[DataFrame, DataFrame]:
         orders = materialize(ids.matching(self._warehouse.read(RAW_ORDERS)))
@@ -128,21 +153,30 @@ class MartUpkeep:
     def _sums(self) -> DataFrame:
         return self._ledger.read().where(F.isnotnull("lines"))
 
-    def _store(self, terms: list[DataFrame], notes: list[DataFrame]) -> None:
+    def _store(self, sums: DataFrame, notes: list[DataFrame]) -> None:
         pending = stack([self._ledger.read_paths([]), *notes]).select(*_NOTES).distinct()
-        self._ledger.replace(stack([_summed(terms), pending]))
+        self._ledger.replace(stack([sums, pending]))
 
 
 def _as_notes(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", day_of("order_ts").alias("date"), "customer_id")
 
 
-def _terms(orders: DataFrame, lines: DataFrame, sign: int) -> DataFrame:
-    """What each line of the paid `orders` adds to its product's sums, or with `sign` -1 takes from them."""
+def _as_sales(sums: DataFrame) -> DataFrame:
+    units, revenue = F.when(F.col("unit_terms") > 0, sums.units), F.when(F.col("revenue_terms") > 0, sums.revenue)
+    return sums.select("product_id", units.alias("units"), revenue.alias("revenue"))
+
+
+def _terms(orders: DataFrame, lines: DataFrame, sign: int, counts: DataFrame | None = None) -> DataFrame:
+    """What each line of the paid `orders` adds to its product's sums, or with `sign` -1 takes from them.
+
+    `counts` are the `line_counts`, if these are at hand.
+    """
     times, qty, amount = sign * F.col("copies"), F.col("qty"), line_amount()
     terms = (times, qty * times, F.when(qty.isNotNull(), times), amount * times, F.when(amount.isNotNull(), times))
     typed = (term.cast(kind).alias(name) for term, (name, kind) in zip(terms, _SUMS.items()))
-    return skew_join(lines, count_copies(paid(orders), "order_id"), "order_id").select("product_id", *typed)
+    sold = skew_join(lines, count_copies(paid(orders), "order_id"), "order_id", key_counts=counts)
+    return sold.select("product_id", *typed)
 
 
 def _summed(terms: list[DataFrame]) -> DataFrame:
