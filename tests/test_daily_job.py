@@ -11,7 +11,7 @@ import pytest
 
 from tests.odd_shop import odd_tables
 from tests.small_shop import CATEGORY_SALES, CUSTOMERS, DAILY_SALES, JOINED, LINES, ORDERS
-from tests.support import Stop, assert_rows, frame, reopened, stopping_after
+from tests.support import Stop, assert_rows, counting_scans, frame, reopened, stopping_after
 from tillhouse.loads.cursor import Cursor, orders_cursor
 from tillhouse.loads.incremental import load_new_orders
 from tillhouse.loads.raw import full_refresh
@@ -84,6 +84,23 @@ def test_failed_tests_are_signalled_and_leave_the_marts_published(spark, make_sh
     assert_rows(warehouse.read(SALES_DAILY), DAILY_SALES)
 
 
+def test_loaded_lines_are_read_only_for_their_sums_per_order_and_per_product(spark, make_shop, warehouse, as_if_large):
+    # Three lines of an unknown order, two of no order, and one order that comes twice.
+    lines = [*LINES, *[(99, 1, 1, "1.00")] * 3, *[(None, None, None, None)] * 2]
+    shop = make_shop(orders=[*ORDERS, ORDERS[3]], order_items=lines)
+    with counting_scans(spark) as scans_of, pytest.raises(DataRejected) as rejection:
+        run_daily(spark, shop, warehouse.root, LoadPolicy(reload_orders=True))
+    assert [step.row_count for step in rejection.value.steps] == [5, 4, 7, 12, 0, 2, 2, 5, 3 + 2 + 1]
+    assert_rows(warehouse.read(SALES_BY_CATEGORY), CATEGORY_SALES)
+    assert scans_of("raw_order_items") == 2
+
+
+def test_an_empty_shop_is_reported_with_no_rows(spark, make_shop, warehouse, as_if_large):
+    shop = make_shop(**dict.fromkeys(RAW_TABLES, []))
+    steps = run_daily(spark, shop, warehouse.root, LoadPolicy(reload_orders=True))
+    assert [(step.status, step.row_count) for step in steps] == [(OK, 0)] * 9
+
+
 def test_a_failed_load_blocks_all_later_steps(spark, make_shop, warehouse):
     class ShopWithoutProducts(FolderShop):
         def read(self, table, *bounds):

@@ -4,7 +4,7 @@ import logging
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,15 +46,17 @@ def full_refresh(
     *,
     defaults: Mapping[str, object] | None = None,
     audit: Audit | None = None,
+    tally: Observation | None = None,
 ) -> None:
     """Replace a raw table with the shop's `table`, conformed with `defaults` and sorted by its key.
 
     Readers see the old table until the new one is complete, and keep it if the load or its `audit` fails. The swap
-    retires the replaced copy, and nothing that a failed attempt wrote ever becomes part of the table.
+    retires the replaced copy, and nothing that a failed attempt wrote ever becomes part of the table. `tally` is told
+    the new table's `row_count`.
     """
     spec = RAW_TABLES[table]
     with scratch_scope(warehouse.spark):
-        warehouse.table(spec).replace(conform(shop.read(table), spec.schema, defaults), audit)
+        warehouse.table(spec).replace(conform(shop.read(table), spec.schema, defaults), audit, tally)
     log.info("replaced %s", spec.name)
 
 

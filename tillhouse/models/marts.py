@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import EPOCH, day_of, timestamp
 from tillhouse.functions.money import line_amount, or_zero, total
-from tillhouse.models.sales import order_values, paid
+from tillhouse.models.sales import line_counts, order_values, paid
 from tillhouse.operators.grouping import count_copies
 from tillhouse.operators.joins import skew_join
 from tillhouse.schemas import CUSTOMERS_ORDERS, SALES_BY_CATEGORY, SALES_DAILY, TableSpec
 from tillhouse.sources.scratch import materialize
 
-ORDER_VALUES, PRODUCT_SALES = "order_values", "product_sales"
+ORDER_VALUES, LINE_COUNTS, PRODUCT_SALES = "order_values", "line_counts", "product_sales"
 
 
 def paid_orders_by_day(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -43,24 +43,27 @@ def sales_daily(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def product_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def product_sales(orders: DataFrame, lines: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Paid `units` and `revenue` per product id. Summing before meeting the catalogue evens out the best sellers.
 
-    Lines that are summed in this way already pass through, as in `order_values`.
+    Lines that are summed in this way already pass through, as in `order_values`. Stored `line_counts`, given as
+    `counts`, spare the join its search for huge orders.
     """
     if "revenue" in lines.columns:
         return lines
     copies = F.col("copies")
     return (
-        skew_join(lines, count_copies(paid(orders), "order_id"), "order_id")
+        skew_join(lines, count_copies(paid(orders), "order_id"), "order_id", key_counts=counts)
         .groupBy("product_id")
         .agg(F.sum(F.col("qty") * copies).alias("units"), total(line_amount() * copies).alias("revenue"))
     )
 
 
-def sales_by_category(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def sales_by_category(
+    orders: DataFrame, lines: DataFrame, products: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """Paid units and revenue per category. Categories without a paid line are absent."""
-    return category_totals(product_sales(orders, lines), products)
+    return category_totals(product_sales(orders, lines, counts), products)
 
 
 def category_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -133,17 +136,23 @@ class Mart:
     def compute(self, staging: Mapping[str, DataFrame]) -> DataFrame:
         """The mart's rows, given the staging models by name, with or without the sums per order and product."""
         lines = staging["stg_order_items"]
-        inputs = {ORDER_VALUES: lines, PRODUCT_SALES: lines, **staging}
+        inputs = {ORDER_VALUES: lines, LINE_COUNTS: None, PRODUCT_SALES: lines, **staging}
         return self.function(*(inputs[name] for name in self.inputs))
 
 
 def with_order_values(staging: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """`staging` with the stored sums of each order's lines, which two marts would otherwise each compute."""
-    return {**staging, ORDER_VALUES: materialize(order_values(staging["stg_order_items"], counted=True))}
+    """`staging` with the stored sum and count of each order's lines, which the marts would otherwise each compute."""
+    values = materialize(order_values(staging["stg_order_items"], counted=True))
+    return {**staging, ORDER_VALUES: values, LINE_COUNTS: line_counts(values)}
 
 
 MARTS = (
     Mart(SALES_DAILY, sales_daily, ("stg_orders", ORDER_VALUES), "total_revenue"),
-    Mart(SALES_BY_CATEGORY, sales_by_category, ("stg_orders", PRODUCT_SALES, "stg_products"), "total_revenue"),
+    Mart(
+        SALES_BY_CATEGORY,
+        sales_by_category,
+        ("stg_orders", PRODUCT_SALES, "stg_products", LINE_COUNTS),
+        "total_revenue",
+    ),
     Mart(CUSTOMERS_ORDERS, customers_orders, ("stg_customers", "stg_orders", ORDER_VALUES), "total_spend"),
 )

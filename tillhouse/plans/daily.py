@@ -12,16 +12,16 @@ from datetime import datetime
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillhouse.concurrency import run_together
 from tillhouse.loads.cursor import orders_cursor
 from tillhouse.loads.incremental import load_new_order_items, reload_all_orders, store_new_orders
 from tillhouse.loads.raw import ensure_raw_tables, full_refresh
-from tillhouse.models.marts import MARTS, Mart, with_order_values
+from tillhouse.models.marts import LINE_COUNTS, MARTS, Mart, with_order_values
 from tillhouse.plans.build import mart_totals, publish_mart, publish_staging
 from tillhouse.quality import gate
-from tillhouse.quality.suite import SuiteFailed, require_passed, run_suite
+from tillhouse.quality.suite import SuiteFailed, ValueCounts, require_passed, run_suite
 from tillhouse.schemas import COUNT, MONEY, RAW_CUSTOMERS, RAW_ORDER_ITEMS, RAW_TABLES, TEXT, schema
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.literals import literal_rows
@@ -96,14 +96,17 @@ class DailyRun:
         self._policy = policy
         self._newest_order: datetime | None = None
         self._models: dict[str, DataFrame] = {}
+        self._counted: ValueCounts = {}
         self._steps = {name: Step(name, BLOCKED) for name in STEP_NAMES}
         self._errors: list[BaseException] = []
 
     def run(self) -> list[Step]:
         """Go through the stages until one fails; return the report, or raise `RunFailed` with it."""
-        for stage in (self.load_raw_tables, self._save_cursor, self._apply_gate, self._build_models, self._test_models):
-            if not self._has_failed():
-                stage()
+        stages = self.load_raw_tables, self._save_cursor, self._apply_gate, self._build_models, self._test_models
+        with scratch_scope(self._warehouse.spark):
+            for stage in stages:
+                if not self._has_failed():
+                    stage()
         self._report_retired()
         steps = list(self._steps.values())
         if self._errors:
@@ -132,11 +135,12 @@ class DailyRun:
     def _build_models(self) -> None:
         staging = publish_staging(self._warehouse)
         self._models.update(staging)
-        with scratch_scope(self._warehouse.spark):
-            # Should the shared sums fail, each mart tries by itself and reports its own failure.
-            shared = run_together(self._warehouse.spark, {"sums": partial(with_order_values, staging)})["sums"]
-            inputs = staging if shared.exception() else shared.result()
-            self._take({mart.spec.name: partial(self._build, mart, inputs) for mart in MARTS})
+        # Should the shared sums fail, each mart tries by itself and reports its own failure.
+        shared = run_together(self._warehouse.spark, {"sums": partial(with_order_values, staging)})["sums"]
+        inputs = staging if shared.exception() else shared.result()
+        if LINE_COUNTS in inputs:
+            self._counted = {("stg_order_items", "order_id"): inputs[LINE_COUNTS]}
+        self._take({mart.spec.name: partial(self._build, mart, inputs) for mart in MARTS})
 
     def _test_models(self) -> None:
         self._take({TESTS: self._test})
@@ -160,16 +164,20 @@ class DailyRun:
         return any(step.status == FAILED for step in self._steps.values())
 
     def _load(self, table: str) -> Step:
+        tally = None
         if table == "orders" and self._policy.reload_orders:
-            self._newest_order = reload_all_orders(self._shop, self._warehouse)
+            tally = Observation()
+            self._newest_order = reload_all_orders(self._shop, self._warehouse, tally)
         elif table == "orders":
             days, prune_lines = self._policy.lookback_days, self._policy.new_lines_only
             self._newest_order = store_new_orders(self._shop, self._warehouse, days, prune_lines)
         elif table == "order_items" and self._policy.new_lines_only:
             load_new_order_items(self._shop, self._warehouse, self._policy.lookback_days)
         else:
-            full_refresh(self._shop, self._warehouse, table)
-        return Step(RAW_TABLES[table].name, OK, self._warehouse.read(RAW_TABLES[table]).count())
+            tally = Observation()
+            full_refresh(self._shop, self._warehouse, table, tally=tally)
+        spec = RAW_TABLES[table]
+        return Step(spec.name, OK, tally.get["row_count"] if tally else self._warehouse.read(spec).count())
 
     def _gate(self) -> Step:
         verdict = gate.email_gate(self._warehouse.read(RAW_CUSTOMERS)).first()
@@ -182,7 +190,7 @@ class DailyRun:
 
     def _test(self) -> Step:
         try:
-            require_passed(run_suite(self._models))
+            require_passed(run_suite(self._models, counted=self._counted))
         except SuiteFailed as failure:
             log.error("%s", failure)
             return Step(TESTS, FAILED, failure.failures, detail=str(failure))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import stack
-from tillhouse.schemas import ID, INTEGER, STATUSES, TEXT, schema
+from tillhouse.schemas import COUNT, ID, INTEGER, STATUSES, TEXT, schema
 from tillhouse.sources.literals import literal_rows
 
 
@@ -50,6 +50,9 @@ _FAILURES = {
 }
 _TESTS = schema(entry=INTEGER, model=TEXT, column_name=TEXT, test=TEXT)
 
+# By model and column: each value of that column, null included, followed by its number of rows.
+ValueCounts = Mapping[tuple[str, str], DataFrame]
+
 
 class SuiteFailed(RuntimeError):
     """At least one data test failed. `failures` is the sum of their failures."""
@@ -59,13 +62,18 @@ class SuiteFailed(RuntimeError):
         self.failures = failures
 
 
-def run_suite(models: Mapping[str, DataFrame], suite: Sequence[ColumnTests] = DECLARED_TESTS) -> DataFrame:
-    """One row per test, passed or not. `failures` is the length of the list that `checks` would give for it."""
+def run_suite(
+    models: Mapping[str, DataFrame], suite: Sequence[ColumnTests] = DECLARED_TESTS, counted: ValueCounts | None = None
+) -> DataFrame:
+    """One row per test, passed or not. `failures` is the length of the list that `checks` would give for it.
+
+    A column whose values are `counted` already is tested on these counts, and not read again.
+    """
     outcomes = (
-        _tested_values(models, suite)
+        _tested_values(models, suite, counted or {})
         .groupBy("entry", "number", "text")
         .agg(
-            F.count_if(~F.col("is_parent")).alias("occurrences"),
+            F.sum("occurrences").alias("occurrences"),
             F.bool_or("is_parent").alias("has_parent"),
             F.bool_or("is_unexpected").alias("is_unexpected"),
         )
@@ -92,7 +100,7 @@ def require_passed(results: DataFrame) -> None:
         raise SuiteFailed(f"failed tests: {names}", sum(result.failures for result in failed))
 
 
-def _tested_values(models: Mapping[str, DataFrame], suite: Sequence[ColumnTests]) -> DataFrame:
+def _tested_values(models: Mapping[str, DataFrame], suite: Sequence[ColumnTests], counted: ValueCounts) -> DataFrame:
     """Every value that can bear on an `entry` of the suite, from a single pass over each model."""
     wanted = defaultdict(list)
     for entry, tests in enumerate(suite):
@@ -101,16 +109,24 @@ def _tested_values(models: Mapping[str, DataFrame], suite: Sequence[ColumnTests]
         typed = (column, nothing) if models[tests.model].schema[tests.column].dataType == ID else (nothing, column)
         is_unexpected = ~column.isin(*tests.accepted_values) if tests.accepted_values else False
         matters = F.lit(True) if tests.unique or tests.relationships else column.isNull() | is_unexpected
-        wanted[tests.model].append(F.when(matters, _value(entry, *typed, is_unexpected=is_unexpected)))
+        place = tests.model, tests.column
+        source, occurrences = (place, counted[place][1]) if place in counted else (tests.model, 1)
+        wanted[source].append(F.when(matters, _value(entry, *typed, occurrences, is_unexpected=is_unexpected)))
         if tests.relationships:
-            wanted[tests.relationships].append(_value(entry, *typed, is_parent=True))
-    values = stack(models[model].select(F.inline(F.array(*structs))) for model, structs in wanted.items())
+            wanted[tests.relationships].append(_value(entry, *typed, occurrences=0, is_parent=True))
+    sources = {**models, **counted}
+    values = stack(sources[source].select(F.inline(F.array(*structs))) for source, structs in wanted.items())
     return values.where(F.isnotnull("entry"))
 
 
 def _value(
-    entry: int, number: Column, text: Column, is_parent: bool = False, is_unexpected: Column | bool = False
+    entry: int,
+    number: Column,
+    text: Column,
+    occurrences: Column | int,
+    is_parent: bool = False,
+    is_unexpected: Column | bool = False,
 ) -> Column:
     fields = {"entry": entry, "number": number.cast(ID), "text": text.cast(TEXT)}
-    fields |= {"is_parent": is_parent, "is_unexpected": is_unexpected}
+    fields |= {"occurrences": F.lit(occurrences).cast(COUNT), "is_parent": is_parent, "is_unexpected": is_unexpected}
     return F.struct(*(F.lit(field).alias(name) for name, field in fields.items()))

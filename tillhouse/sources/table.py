@@ -11,7 +11,8 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.scatter import scatter
 from tillhouse.schemas import TableSpec, cast_to
@@ -91,9 +92,14 @@ class Table:
         """Make a Parquet file or folder of files the table's content without copying it. It is never changed."""
         self._publish(self.current(), [Folder(self.spark, path).path])
 
-    def replace(self, rows: DataFrame, audit: Audit | None = None) -> None:
-        """Swap in `rows` for the whole content once they are written and pass `audit`, and retire the replaced copy."""
-        base, folder = self.current(), self._write(self._clustered(rows))
+    def replace(self, rows: DataFrame, audit: Audit | None = None, tally: Observation | None = None) -> None:
+        """Swap in `rows` for the whole content once they are written and pass `audit`, and retire the replaced copy.
+
+        `tally` is told the `row_count` by the write itself.
+        """
+        base, rows = self.current(), self._clustered(rows)
+        # Counted after the shuffle, since choosing its ranges takes a pass of its own over what comes before.
+        folder = self._write(rows.observe(tally, F.count("*").alias("row_count")) if tally else rows)
         if audit:
             audit(self.read_paths([folder]))
         self._publish(base, [folder])
