sales_cube: shuffle once by order and once by customer

Symptom: The cube shuffled 362 MB for 0.04 GB of input.
Evidence: After the product join, rows were shuffled by order and category (70 MB) and again by order (65 MB), then by customer and group (85 MB) and again by customer (61 MB). Summing before these shuffles removed few rows.
Fix: Rows are dealt once by order and once by customer, to a number of tasks that follows the size of the lines, and the sums, windows and join share that layout. Very busy customers are cut into pieces and still count once. If a single order would overload a task, lines are summed first as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 632 -> 528 s, shuffle 2.91 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.47 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 906 -> 339 MB; at 6 GB of input CPU 2832 -> 2037 s, shuffle 22.30 -> 13.68 GB, spill 0.05 -> 0.00 GB, read 2.90 -> 3.37 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 1109 -> 807 MB; with hot keys, at 1 GB of input CPU 468 -> 512 s, shuffle 2.26 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.48 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 705 -> 570 MB.

@@ -3,6 +3,8 @@
 A `cube` with two distinct counts would shuffle every line 24 times. Instead, one row is marked as the first of its
 order, or of its customer, in each group. Distinct counts are then sums of marks, and only the sums of the finest groups
 are repeated for the subtotals.
+
+One shuffle by order serves the sums, the marks and the join of the orders, and one by customer their sums and marks.
 """
 
 from collections.abc import Sequence
@@ -13,24 +15,36 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_of
+from tillhouse.functions.dates import literal, month_of
 from tillhouse.functions.money import total
+from tillhouse.functions.ranges import any_of
 from tillhouse.models.sales import order_category_sums
+from tillhouse.operators.joins import Salting, hot_keys
+from tillhouse.operators.sizes import estimated_bytes, tasks_for
 
 DIMENSIONS = ("order_month", "category", "status")
 # The dimensions that each level of the cube keeps, in the order of Spark's `grouping_id`.
 _LEVELS = [list(compress(DIMENSIONS, kept)) for kept in product((True, False), repeat=len(DIMENSIONS))]
+# A task that both sums and sorts holds its rows several times over, so these steps get this many times the usual tasks.
+_TASK_FACTOR = 3
 
 
 def sales_cube(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Exact orders, customers, units and amount for each combination of month, category and status; null means all."""
-    marks = {f"customers_{level}": _opens_group(kept).cast("int") for level, kept in enumerate(_LEVELS)}
+    busy = Salting("customer_id", hot_keys(orders, "customer_id"))
+    is_busy = any_of([F.col("customer_id").eqNullSafe(literal(customer)) for customer in busy.hot])
+    marks = _marks(*busy.columns)
     finest = (
-        _per_customer(orders, lines, products)
+        _per_customer(orders, lines, products, busy)
         .withColumns(marks)
-        .groupBy(*DIMENSIONS)
+        .withColumns({"is_busy": is_busy, "customer_id": F.when(is_busy, F.col("customer_id"))})
+        .groupBy("is_busy", "customer_id", *DIMENSIONS)
         .agg(*(F.sum(column).alias(column) for column in ("orders", "opened_orders", "units", "amount", *marks)))
     )
+    if busy.hot:
+        # A busy customer was marked in each of their pieces. Their sums were kept apart, to be marked again as a whole.
+        again = _marks("is_busy").items()
+        finest = finest.withColumns({name: F.when(finest.is_busy, mark).otherwise(F.col(name)) for name, mark in again})
     return finest.cube(*DIMENSIONS).agg(
         F.when(F.grouping("category") == 0, F.sum("orders")).otherwise(F.sum("opened_orders")).alias("total_orders"),
         F.get(F.array(*map(F.sum, marks)), F.grouping_id().cast("int")).alias("total_customers"),
@@ -39,15 +53,20 @@ def sales_cube(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Data
     )
 
 
-def _per_customer(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Each customer's sums per finest group, which leaves even a guest account no more rows than the cube has."""
+def _per_customer(orders: DataFrame, lines: DataFrame, products: DataFrame, busy: Salting) -> DataFrame:
+    """Each customer's sums per finest group. A `busy` one, such as a guest account, has them once per piece."""
+    # The stored bytes of the lines serve as a generous guess at their number.
+    tasks = _TASK_FACTOR * tasks_for(lines.sparkSession, estimated_bytes(lines))
     # An order has one month and one status, so only a subtotal over categories could count it twice.
     opens_order = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
     return (
-        order_category_sums(lines, products)
+        order_category_sums(lines, products, tasks=tasks)
         .withColumn("opens_order", opens_order)
         .join(orders.withColumn("order_month", month_of("order_ts")), "order_id")
-        .groupBy("customer_id", *DIMENSIONS)
+        .select("order_id", "customer_id", *DIMENSIONS, "opens_order", "units", "amount")
+        .transform(busy.split)
+        .repartition(tasks, "customer_id", *busy.columns)
+        .groupBy("customer_id", *busy.columns, *DIMENSIONS)
         .agg(
             F.count("*").alias("orders"),
             F.count_if("opens_order").alias("opened_orders"),
@@ -57,13 +76,17 @@ def _per_customer(orders: DataFrame, lines: DataFrame, products: DataFrame) -> D
     )
 
 
-def _opens_group(kept: Sequence[str]) -> Column:
-    """Whether a row is its customer's first with these values of `kept`.
+def _marks(*within: str) -> dict[str, Column]:
+    return {f"customers_{level}": _opens_group(kept, within).cast("int") for level, kept in enumerate(_LEVELS)}
+
+
+def _opens_group(kept: Sequence[str], within: Sequence[str]) -> Column:
+    """Whether a row is its customer's first with these values of `kept` and `within`.
 
     Every level's dimensions lead one of the three rotations of all dimensions, so three sorts serve the eight levels.
     """
     rotations = (DIMENSIONS[start:] + DIMENSIONS[:start] for start in range(len(DIMENSIONS)))
     order = next(rotation for rotation in rotations if set(rotation[: len(kept)]) == set(kept))
-    in_turn = Window.partitionBy("customer_id").orderBy(*order)
+    in_turn = Window.partitionBy("customer_id", *within).orderBy(*order)
     changes = (~F.col(column).eqNullSafe(F.lag(column).over(in_turn)) for column in ("customer_id", *kept))
     return reduce(or_, changes)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of, month_of
 from tillhouse.functions.money import line_amount, total
 from tillhouse.functions.scatter import scatter
-from tillhouse.operators.joins import many_to_many_join, skew_join
+from tillhouse.operators.joins import hot_keys, many_to_many_join, skew_join
 from tillhouse.schemas import DATE, ID, INTEGER, MONEY, PAID, PRICE, TEXT, TIME, TableSpec, cast_to, schema
 
 PAID_LINES = TableSpec(
@@ -51,9 +51,15 @@ def line_counts(values: DataFrame) -> DataFrame:
     return values.select("order_id", "line_count")
 
 
-def order_category_sums(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """`units` and `amount` per order and category. `products` has one row per product, and unknown ones drop out."""
+def order_category_sums(lines: DataFrame, products: DataFrame, *, tasks: int | None = None) -> DataFrame:
+    """`units` and `amount` per order and category. `products` has one row per product, and unknown ones drop out.
+
+    With `tasks`, whole orders are dealt to so many, and a later window or join by order needs no shuffle of its own.
+    If an order would overload a task, the lines are summed before they are shuffled instead.
+    """
     categorized = skew_join(lines, products.select("product_id", "category"), "product_id")
+    if tasks and not hot_keys(lines, "order_id"):
+        categorized = categorized.repartition(tasks, "order_id")
     by_category = categorized.groupBy("order_id", "category")
     return by_category.agg(F.sum("qty").alias("units"), F.sum(line_amount()).alias("amount"))
 
